@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Hashable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -126,10 +126,13 @@ def with_sequence_columns(ordered: OrderedGroups, attach: DataFrame | None = Non
 
 
 class History:
-    """Users and their attempts, handing out the cheapest form of the attempts that has the columns asked for."""
+    """Users and their attempts, handing out the cheapest form of the attempts that has the columns asked for.
 
-    def __init__(self, users: DataFrame, attempts: DataFrame):
-        self.users = users
+    If the attempts are those of some users only, `population` gives each cross-user grain its statistics over all.
+    """
+
+    def __init__(self, users: DataFrame, attempts: DataFrame, population: Mapping[Hashable, DataFrame] | None = None):
+        self.users, self.population = users, population or {}
         self._raw = attempts
 
     def attempts(self, columns: Collection[str] = ()) -> DataFrame:
@@ -171,8 +174,8 @@ class StoredHistory(History):
     The stored rows are clustered by user, so that later aggregations shrink fully before they shuffle.
     """
 
-    def __init__(self, users: DataFrame, attempts: DataFrame):
-        super().__init__(users, attempts)
+    def __init__(self, users: DataFrame, attempts: DataFrame, population: Mapping[Hashable, DataFrame] | None = None):
+        super().__init__(users, attempts, population)
         known = users.select("id_user", *REGISTRATION, *(name for name in LABELS if name in users.columns))
         self._stored = materialize(with_sequence_columns(self._ordered, known).drop("prev_tx_id"))
         self._complete = with_registration_columns(with_row_columns(self._stored))

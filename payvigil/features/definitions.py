@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payvigil.features.attempts import History
+from payvigil.operators.frames import aliased
 from payvigil.operators.quantiles import exact_quantiles
 
 _LARGEST_LONG = 2**63 - 1
@@ -24,10 +25,6 @@ def names_in(expressions: Iterable[str]) -> frozenset[str]:
     return frozenset(re.findall(r"\w+", re.sub(r"'[^']*'", "", " ".join(expressions))))
 
 
-def aliased(expressions: Mapping[str, str]) -> list[Column]:
-    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
-
-
 @dataclass(frozen=True)
 class Aggregate:
     """`default` stands in where the aggregate is undefined or the user has no rows."""

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from payvigil.features.attempts import LABELS, History
 from payvigil.features.definitions import Grain
 from payvigil.functions.text import email_domain
-from payvigil.operators.categories import attach_category_values, encode_out_of_fold, smoothed_rate, stack_categories
+from payvigil.operators.categories import (
+    attach_category_values,
+    encode_with_rates,
+    out_of_fold_rates,
+    smoothed_rate,
+    stack_categories,
+)
 from payvigil.operators.folds import fraud_prior
 from payvigil.sources.scratch import materialize
 
@@ -58,26 +64,28 @@ def with_user_encodings(users: DataFrame) -> DataFrame:
         "gender_traffic_te": by_traffic(F.col("gender")),
         "country_traffic_te": by_traffic(or_unknown("reg_country")),
     }
-    return encode_out_of_fold(users, fields, USER_ENCODINGS, fraud_prior(users), spread_by=["id_user"])
+    prior = fraud_prior(users)
+    rates = out_of_fold_rates(users, fields, USER_ENCODINGS, prior)
+    return encode_with_rates(users, fields, rates, prior, spread_by=["id_user"])
 
 
-class EncodedAttempts(Grain):
-    """One row per user and combination of `ATTEMPT_FIELDS`: its `uses`, and each field's out-of-fold fraud rate.
+def _attempt_fields() -> dict[str, Column]:
+    return {f"{name}_risk": F.col(name) for name in ATTEMPT_FIELDS}
+
+
+def attempt_rates(usage: DataFrame, prior: float) -> DataFrame:
+    """The out-of-fold rates of `ATTEMPT_FIELDS`. They count attempts, while the prior that smooths them counts users."""
+    fields = _attempt_fields()
+    return out_of_fold_rates(usage, fields, dict.fromkeys(fields, SMOOTHING), prior, weight="uses")
 
-    The rates count attempts, while the prior that smooths them counts users.
-    """
+
+class EncodedAttempts(Grain):
+    """One row per user and combination of `ATTEMPT_FIELDS`: its `uses`, and each field's out-of-fold fraud rate."""
 
     def rows(self, history: History, columns: frozenset[str]) -> DataFrame:
-        usage = materialize(history.usage(ATTEMPT_FIELDS, LABELS))
-        fields = {f"{name}_risk": F.col(name) for name in ATTEMPT_FIELDS}
-        return encode_out_of_fold(
-            usage,
-            fields,
-            dict.fromkeys(fields, SMOOTHING),
-            fraud_prior(history.users),
-            spread_by=["id_user", *ATTEMPT_FIELDS],
-            weight="uses",
-        )
+        usage, prior = materialize(history.usage(ATTEMPT_FIELDS, LABELS)), fraud_prior(history.users)
+        rates = history.population[self] if self in history.population else attempt_rates(usage, prior)
+        return encode_with_rates(usage, _attempt_fields(), rates, prior, spread_by=["id_user", *ATTEMPT_FIELDS])
 
 
 ENCODED_ATTEMPTS = EncodedAttempts()

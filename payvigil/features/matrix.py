@@ -12,6 +12,7 @@ from payvigil.features.catalog import CROSS_USER_FEATURES, OWN_FEATURES, with_fe
 from payvigil.features.profile import EMAIL_PROVIDERS, email_columns, registration_columns
 from payvigil.operators.folds import assign_folds
 from payvigil.operators.parallel import run_parallel
+from payvigil.sources import schemas
 from payvigil.sources.scratch import materialize
 
 ROW_COLUMNS = ("id_user", "split", "is_fraud", "fold")
@@ -52,12 +53,18 @@ def feature_matrix(
     The target encodings leave out the same folds that the matrix hands to training. A `fold` column in `users` is
     kept; otherwise folds are dealt by id, or shuffled by `fold_seed`.
     """
-    users = materialize(users if "fold" in users.columns else assign_folds(users, seed=fold_seed))
+    users = users if "fold" in users.columns else assign_folds(users, seed=fold_seed)
+    users = materialize(users.select(*schemas.USERS.names, "fold"))
     history, profile = run_parallel(
         users.sparkSession, lambda: StoredHistory(users, attempts), lambda: with_profile(users, providers)
     )
+    return assemble_matrix(profile, history)
+
+
+def assemble_matrix(profile: DataFrame, history: StoredHistory) -> DataFrame:
+    """The matrix rows of the users in `profile`, a result of `with_profile`."""
     from_attempts = [*OWN_FEATURES, *CROSS_USER_FEATURES]
-    names = sorted([*from_attempts, *(name for name in profile.columns if name not in users.columns)])
+    from_profile = [name for name in profile.columns if name not in (*schemas.USERS.names, *ROW_COLUMNS)]
     return with_features(profile, history, from_attempts).selectExpr(
-        *ROW_COLUMNS, *(f"double({name}) AS {name}" for name in names)
+        *ROW_COLUMNS, *(f"double({name}) AS {name}" for name in sorted(from_attempts + from_profile))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from payvigil.features.attempts import History
 from payvigil.features.definitions import Grain, indicator, product
 from payvigil.functions.logic import flag, share
+from payvigil.operators.frames import aliased
 from payvigil.operators.skew import salted_join
 from payvigil.sources.scratch import materialize
 
@@ -25,17 +26,19 @@ class Links(Grain):
 
     key: str
 
+    def count_users(self, links: DataFrame) -> DataFrame:
+        """Per value in the distinct `links`: its `users`, and the `labelled` ones and `frauds` among them."""
+        counts = {"users": "count(*)", "labelled": "count(is_fraud)", "frauds": "count_if(is_fraud = 1)"}
+        return links.where(F.col(self.key).isNotNull()).groupBy(self.key).agg(*aliased(counts))
+
     def rows(self, history: History, columns: frozenset[str]) -> DataFrame:
-        labels = ["is_fraud"] if "toxicity" in columns else []
-        links = materialize(history.usage([self.key], labels).drop("uses"))
-        known, label = F.col(self.key).isNotNull(), F.col("is_fraud") if labels else F.lit(None).cast("int")
-        # Most values have one user and need no statistics, which keeps this side of the join small.
-        shared = (
-            links.where(known)
-            .groupBy(self.key)
-            .agg(F.count("*").alias("users"), F.count(label).alias("labelled"), F.sum(label).alias("frauds"))
-            .where(F.col("users") > 1)
-        )
+        usage = history.usage([self.key], ["is_fraud"] if "toxicity" in columns else [])
+        label = F.col("is_fraud") if "toxicity" in columns else F.lit(None).cast("int").alias("is_fraud")
+        links = materialize(usage.select("id_user", self.key, label))
+        counts = history.population[self] if self in history.population else self.count_users(links)
+        # Most values have one user and need no counts, which keeps this side of the join small.
+        shared = counts.where(F.col("users") > 1)
+        known, label = F.col(self.key).isNotNull(), F.col("is_fraud")
         others = share(F.col("frauds") - F.coalesce(label, F.lit(0)), F.col("labelled") - flag(label.isNotNull()))
         return salted_join(links, shared, [self.key], spread_by=["id_user"]).select(
             "id_user",

@@ -45,19 +45,17 @@ def smoothed_rate(frauds: Column, count: Column, prior: float, smoothing: Column
     return (frauds + smoothing * prior) / (count + smoothing)
 
 
-def encode_out_of_fold(
+def out_of_fold_rates(
     rows: DataFrame,
     fields: Mapping[str, Column],
     smoothing: Mapping[str, float],
     prior: float,
-    spread_by: Sequence[str],
     weight: str | None = None,
     n_folds: int = N_FOLDS,
 ) -> DataFrame:
-    """Add a column per field with the smoothed fraud rate of the row's category among the other folds.
+    """Per `field` and `category`, a `value` array: the smoothed fraud rate without each fold, then that with all.
 
-    `rows` has `is_fraud` and `fold`, both null for unlabelled rows, which learn from every fold. A row stands for
-    `weight` rows. Missing and unseen categories get the prior. One grouping serves all fields and all folds.
+    `rows` has `is_fraud` and `fold`, and each row stands for `weight` rows. One grouping serves all fields and folds.
     """
     size, label, fold = F.col("_size"), F.col("is_fraud"), F.col("fold")
     pull = F.coalesce(*(F.when(F.col("field") == name, smoothing[name]) for name in fields))
@@ -66,14 +64,22 @@ def encode_out_of_fold(
         counted = F.when(fold != held_out, size).otherwise(0)
         return smoothed_rate(F.sum(counted * label), F.sum(counted), prior, pull)
 
-    no_fold = n_folds
     kept = [label, fold, (F.col(weight) if weight else F.lit(1)).alias("_size")]
-    rates = (
+    return (
         stack_categories(rows.where(label.isNotNull()), fields, kept)
         .groupBy("field", "category")
-        .agg(F.array(*(rate_without(held_out) for held_out in [*range(n_folds), no_fold])).alias("value"))
+        .agg(F.array(*(rate_without(held_out) for held_out in range(n_folds + 1))).alias("value"))
     )
-    own = F.coalesce(fold, F.lit(no_fold))
+
+
+def encode_with_rates(
+    rows: DataFrame, fields: Mapping[str, Column], rates: DataFrame, prior: float, spread_by: Sequence[str]
+) -> DataFrame:
+    """Add a column per field with its category's rate from `out_of_fold_rates`, leaving out the row's own fold.
+
+    Rows without a fold learn from every fold. Missing and unseen categories get the prior.
+    """
+    own = F.coalesce(F.col("fold") + 1, F.lit(-1))
     return attach_category_values(rows, fields, rates, spread_by).withColumns(
-        {name: F.coalesce(F.get(name, own), F.lit(prior)) for name in fields}
+        {name: F.coalesce(F.element_at(name, own), F.lit(prior)) for name in fields}
     )

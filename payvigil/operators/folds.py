@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payvigil.operators.ordered import number_rows
@@ -38,3 +42,11 @@ def assign_folds(users: DataFrame, n_folds: int = N_FOLDS, seed: int | None = No
     return dealt.withColumn("fold", ((F.col("fold") - 1) % n_folds).cast("int")).unionByName(
         users.where(~labelled).withColumn("fold", F.lit(None).cast("int"))
     )
+
+
+def out_of_fold(by_fold: Sequence[Column]) -> Column:
+    """From one prediction per fold's model: that of the row's own `fold`, or the mean of all if it has none."""
+    prediction = F.when(F.col("fold").isNull(), reduce(add, by_fold) / len(by_fold))
+    for fold, value in enumerate(by_fold):
+        prediction = prediction.when(F.col("fold") == fold, value)
+    return prediction

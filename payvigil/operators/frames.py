@@ -15,6 +15,11 @@ def union_all(*frames: DataFrame | None) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), present)
 
 
+def aliased(expressions: Mapping[str, str]) -> list[Column]:
+    """Named columns from SQL expressions by name."""
+    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
+
+
 def as_rows(rows: Sequence[Mapping[str, Column | str | int]]) -> Column:
     """A generator for `select` that turns each input row into the given rows. Plain values are literals."""
     return F.inline(F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)))

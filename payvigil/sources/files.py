@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -37,3 +40,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there. Having no content, it is never half written."""
     file_system, location = resolve(spark, path)
     file_system.create(location, False).close()
+
+
+def write_json(spark: SparkSession, path: str, value: object) -> None:
+    """Create a small JSON file, failing if it is already there."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(json.dumps(value, indent=1).encode())
+
+
+def read_json(spark: SparkSession, path: str):
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from payvigil.operators.frames import union_all
 from payvigil.operators.skew import salted_join
 from payvigil.sources import files
+from payvigil.sources.scratch import materialize
 
 MAX_PENDING_CHANGES = 16
 
@@ -57,11 +58,20 @@ class VersionedFolder:
         live = set(self._live())
         return [self._folder(version) for version in self._versions() if version not in live]
 
-    def publish(self, write: Callable[[str], None], commit: str) -> str:
-        """The current folder, after having `write` fill a new one unless `commit` is what it already holds."""
-        if [version.commit for version in self._live()] != [commit]:
-            self._commit(_SNAPSHOT, commit, write)
-        return self.current()[0]
+    def holds(self, commit: str) -> bool:
+        """Whether the current contents are exactly those of `commit`."""
+        return [version.commit for version in self._live()] == [commit]
+
+    def latest(self) -> str:
+        """The folder of the last commit."""
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing has been committed to {self.path}.")
+        return self.current()[-1]
+
+    def publish(self, write: Callable[[str], None], commit: str | None = None) -> None:
+        """Replace the contents with a new folder that `write` fills, unless they are already those of `commit`."""
+        if commit is None or not self.holds(commit):
+            self._commit(_SNAPSHOT, commit or "full", write)
 
     def _folder(self, version: _Version) -> str:
         return files.join(self.path, version.name)
@@ -89,7 +99,7 @@ class StoredTable(VersionedFolder):
     """A table that can be replaced and either appended to or, given non-null `keys`, upserted.
 
     An upsert writes only the rows that change; reads lay them over the last snapshot, and every so many changes
-    are folded into a new one. Files are sorted by `sort_by`. If its first column is a coarse one such as a day,
+    are folded into a new one. Files are sorted by `sort_by`. If its first column is a coarse integer such as a day,
     reads restricted to some of its values skip the other row groups.
     """
 
@@ -119,20 +129,21 @@ class StoredTable(VersionedFolder):
         live = self._live(before=commit)
         if not live:
             return None
-        rows = self._restrict(self._load([version for version in live if version.kind != _CHANGE]), within)
+        restrict = self._restriction(within)
+        rows = restrict(self._load([version for version in live if version.kind != _CHANGE]))
         pending = [self._folder(version) for version in live if version.kind == _CHANGE]
         if not pending:
             return rows
         schema = StructType(list(self._schema)).add("_version", "integer").add("_removed", "boolean")
-        changes = self._restrict(self.spark.read.schema(schema).parquet(*pending), within)
+        changes = restrict(self.spark.read.schema(schema).parquet(*pending))
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
         latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1 AND NOT _removed")
         untouched = rows.join(changes.select(*self._keys), self._keys, "left_anti")
         return union_all(untouched, latest).select(*self._schema.names)
 
-    def replace(self, rows: DataFrame, commit: str = "full") -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        self._commit(_SNAPSHOT, commit, lambda folder: self._write(rows, folder))
+        self.publish(lambda folder: self._write(rows, folder))
         return self.read()
 
     def reuse_or_build(self, commit: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -144,6 +155,13 @@ class StoredTable(VersionedFolder):
         if not self.has(commit):
             self._commit(_APPEND, commit, lambda folder: self._write(rows, folder))
 
+    def append_unseen(self, rows: DataFrame, commit: str, identity: Sequence[str] | None = None) -> DataFrame:
+        """Append the distinct `rows` whose non-null `identity`, by default every column, is new; return them."""
+        seen = self.read_before(commit, within=rows.select(*identity or rows.columns))
+        unseen = rows.distinct() if seen is None else rows.distinct().join(seen, list(identity or rows.columns), "anti")
+        self.append(unseen, commit)
+        return self._load([version for version in self._versions() if version.commit == commit])
+
     def upsert(self, rows: DataFrame, commit: str, removed: DataFrame | None = None) -> None:
         """Insert or replace `rows` by key, and drop the keys in `removed`. No key may be in either twice, or in both."""
         if self.has(commit):
@@ -160,7 +178,7 @@ class StoredTable(VersionedFolder):
 
     def compact(self) -> None:
         """Rewrite the current rows as one snapshot."""
-        self.replace(self.read(), "compacted")
+        self.replace(self.read())
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self._partition_by, *self._sort_by) if self._sort_by else rows
@@ -177,11 +195,16 @@ class StoredTable(VersionedFolder):
         self._schema = self._schema or rows.schema
         return rows.select(*self._schema.names) if self._partition_by else rows
 
-    def _restrict(self, rows: DataFrame, within: DataFrame | None) -> DataFrame:
+    def _restriction(self, within: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
         if within is None:
-            return rows
-        if self._sort_by and self._sort_by[0] in within.columns:
-            values = within.agg(F.collect_set(self._sort_by[0])).first()[0]
-            rows = rows.where(f"{self._sort_by[0]} IN ({', '.join(map(str, values)) or 'NULL'})")
-        matching = salted_join(rows, within, within.columns, self._keys or rows.columns, how="left_semi")
-        return matching.select(*rows.columns)
+            return lambda rows: rows
+        wanted, in_range = materialize(within.distinct()), "true"
+        if self._sort_by and self._sort_by[0] in wanted.columns:
+            values = wanted.agg(F.collect_set(self._sort_by[0])).first()[0]
+            in_range = f"{self._sort_by[0]} IN ({', '.join(map(str, values)) or 'NULL'})"
+
+        def restrict(rows: DataFrame) -> DataFrame:
+            spread_by = self._keys or rows.columns
+            return salted_join(rows.where(in_range), wanted, wanted.columns, spread_by, "left_semi").select(rows.columns)
+
+        return restrict
