@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Hashable, Mapping, Sequence
-from functools import cached_property
+from functools import cache
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payvigil.functions import clock
 from payvigil.functions.logic import differs, flag
 from payvigil.functions.text import word_count
 from payvigil.operators.folds import assign_folds
-from payvigil.operators.ordered import OrderedGroups, count_before, group_min, group_sum, max_before, sum_before
+from payvigil.operators.frames import quoted
+from payvigil.operators.ordered import (
+    Accumulator,
+    OrderedGroups,
+    count_before,
+    group_min,
+    group_sum,
+    max_before,
+    sum_before,
+)
 from payvigil.operators.skew import salted_join
 from payvigil.sources.scratch import materialize
 
@@ -21,108 +31,108 @@ SESSION_GAP_SECONDS = 1800
 REGISTRATION = ("timestamp_reg", "reg_country")
 LABELS = ("is_fraud", "fold")
 
-REGISTRATION_COLUMNS = frozenset({"h_since_reg", "mm_card_reg", "mm_pay_reg", "mm_total"})
-SEQUENCE_COLUMNS = frozenset(
-    {
-        "prev_tx_id",
-        "prev_status",
-        "prev_type",
-        "prev_error",
-        "card_changed",
-        "tdiff",
-        "acceleration",
-        "fail_gap",
-        "init_gap",
-        "tx_rank",
-        "in_first_half",
-        "session_id",
-        "streak_id",
-        "first_succ_time",
-    }
-)
-
 _END_OF_TIME = 2**63 - 1
 
 
-def with_row_columns(attempts: DataFrame) -> DataFrame:
-    """Add the UTC calendar fields, the outcome, the holder-name measures and the card-to-payment mismatch."""
-    return attempts.withColumns(
-        {
-            "tx_micros": F.unix_micros("timestamp_tr"),
-            "tx_date": clock.utc_date("timestamp_tr"),
-            "tx_hour": clock.utc_hour("timestamp_tr"),
-            "tx_dow": F.weekday(clock.utc_date("timestamp_tr")),
-            "clock_hour": clock.period_number("timestamp_tr", clock.HOUR),
-            "is_night": clock.is_night("timestamp_tr"),
-            "is_fail": flag(F.col("status") == "fail"),
-            "holder_len": F.coalesce(F.length("card_holder"), F.lit(0)),
-            "holder_words": word_count("card_holder"),
-            "mm_card_pay": differs("card_country", "payment_country"),
-        }
-    )
-
-
-def with_registration_columns(attempts: DataFrame) -> DataFrame:
-    """Add the account's age and the remaining mismatches to attempts that carry their user's registration."""
+@cache
+def row_columns() -> dict[str, Column]:
+    """The UTC calendar fields, the outcome, the holder-name measures and the card-to-payment mismatch."""
+    return {
+        "tx_micros": F.unix_micros("timestamp_tr"),
+        "tx_date": clock.utc_date("timestamp_tr"),
+        "tx_hour": clock.utc_hour("timestamp_tr"),
+        "tx_dow": F.weekday(clock.utc_date("timestamp_tr")),
+        "clock_hour": clock.period_number("timestamp_tr", clock.HOUR),
+        "is_night": clock.is_night("timestamp_tr"),
+        "is_fail": flag(F.col("status") == "fail"),
+        "holder_len": F.coalesce(F.length("card_holder"), F.lit(0)),
+        "holder_words": word_count("card_holder"),
+        "mm_card_pay": differs("card_country", "payment_country"),
+    }
+
+
+@cache
+def account_columns() -> dict[str, Column]:
+    """The account's age and the remaining mismatches, for attempts that carry their user's `REGISTRATION`."""
     card_reg, pay_reg = differs("card_country", "reg_country"), differs("payment_country", "reg_country")
-    return attempts.withColumns(
-        {
-            "h_since_reg": clock.elapsed("timestamp_reg", "timestamp_tr", clock.HOUR),
-            "mm_card_reg": card_reg,
-            "mm_pay_reg": pay_reg,
-            "mm_total": F.col("mm_card_pay") + card_reg + pay_reg,
-        }
-    )
-
-
-def order_attempts(attempts: DataFrame, keys: Sequence[str] = ("id_user",)) -> OrderedGroups:
-    """Each user's attempts by time, missing times last, then by `tx_id`; every row knows the one before it."""
-    timed = attempts.withColumn("_sort_time", F.coalesce(F.unix_micros("timestamp_tr"), F.lit(_END_OF_TIME)))
-    previous = {
-        "prev_tx_id": "tx_id",
-        "prev_status": "status",
-        "prev_type": "transaction_type",
-        "prev_error": "error_group",
-        "_prev_card": "card_mask_hash",
-        "_prev_time": "timestamp_tr",
+    return {
+        "h_since_reg": clock.elapsed("timestamp_reg", "timestamp_tr", clock.HOUR),
+        "mm_card_reg": card_reg,
+        "mm_pay_reg": pay_reg,
+        "mm_total": row_columns()["mm_card_pay"] + card_reg + pay_reg,
     }
-    return OrderedGroups(timed, keys, ["_sort_time", "tx_id"], previous)
 
 
-def with_sequence_columns(ordered: OrderedGroups, attach: DataFrame | None = None) -> DataFrame:
-    """The attempts of `order_attempts` with every one of `SEQUENCE_COLUMNS`, from one shuffle and one sort.
+_PREVIOUS = {
+    "prev_status": "status",
+    "prev_type": "transaction_type",
+    "prev_error": "error_group",
+    "prev_card": "card_mask_hash",
+    "prev_time": "timestamp_tr",
+}
 
-    Times never fall along the order, so the latest earlier time of a kind is a running maximum. A streak is named
-    by the number of other attempts before it. Catalyst drops the window functions of the columns that go unused.
-    """
-    time, failed, is_init = F.col("timestamp_tr"), F.col("status") == "fail", F.col("transaction_type") == "card_init"
-    gap = clock.elapsed("_prev_time", time, clock.SECOND)
-    opens_session = 1 - flag(gap <= SESSION_GAP_SECONDS)
-    running = {
-        "_count": group_sum(F.lit(1)),
-        "_sessions": sum_before(opens_session),
-        "_non_fails": sum_before(1 - flag(failed)),
-        "_second_last_time": max_before(F.col("_prev_time")),
-        "_last_fail": max_before(F.when(failed, time)),
-        "_last_init": max_before(F.when(is_init, time)),
+
+def _gap() -> Column:
+    return clock.elapsed("prev_time", "timestamp_tr", clock.SECOND)
+
+
+def _opens_session() -> Column:
+    return 1 - flag(_gap() <= SESSION_GAP_SECONDS)
+
+
+@cache
+def _running() -> dict[str, Accumulator]:
+    """Times never fall along the order, so the latest earlier time of a kind is a running maximum."""
+    time, status = F.col("timestamp_tr"), F.col("status")
+    return {
+        "tx_rank": count_before(),
+        "history_size": group_sum(F.lit(1)),
+        "earlier_sessions": sum_before(_opens_session()),
+        "earlier_non_fails": sum_before(1 - flag(status == "fail")),
+        "second_last_time": max_before(F.col("prev_time")),
+        "last_fail": max_before(F.when(status == "fail", time)),
+        "last_init": max_before(F.when(F.col("transaction_type") == "card_init", time)),
+        "first_succ_time": group_min(F.when(status == "success", time)),
+    }
+
+
+@cache
+def sequence_columns() -> dict[str, Column]:
+    """An attempt's place in its user's history. A streak is named by the number of other attempts before it."""
+    failed, is_init = F.col("status") == "fail", F.col("transaction_type") == "card_init"
+    return {
+        **{name: F.col(name) for name in ("tx_rank", "first_succ_time", "prev_status", "prev_type", "prev_error")},
+        "card_changed": differs("card_mask_hash", "prev_card"),
+        "tdiff": _gap(),
+        "acceleration": clock.elapsed("second_last_time", "prev_time", clock.SECOND) - _gap(),
+        "fail_gap": F.when(failed, clock.elapsed("last_fail", "timestamp_tr", clock.SECOND)),
+        "init_gap": F.when(is_init, clock.elapsed("last_init", "timestamp_tr", clock.SECOND)),
+        "in_first_half": 2 * F.col("tx_rank") < F.col("history_size"),
+        "session_id": F.col("earlier_sessions") + _opens_session(),
+        "streak_id": F.when(failed, F.col("earlier_non_fails")),
     }
-    kept = {"tx_rank": count_before(), "first_succ_time": group_min(F.when(F.col("status") == "success", time))}
-    return (
-        ordered.accumulate(kept | running, attach)
-        .withColumns(
-            {
-                "card_changed": differs("card_mask_hash", "_prev_card"),
-                "tdiff": gap,
-                "acceleration": clock.elapsed("_second_last_time", "_prev_time", clock.SECOND) - gap,
-                "fail_gap": F.when(failed, clock.elapsed("_last_fail", time, clock.SECOND)),
-                "init_gap": F.when(is_init, clock.elapsed("_last_init", time, clock.SECOND)),
-                "in_first_half": 2 * F.col("tx_rank") < F.col("_count"),
-                "session_id": F.col("_sessions") + opens_session,
-                "streak_id": F.when(failed, F.col("_non_fails")),
-            }
-        )
-        .drop("_sort_time", "_prev_card", "_prev_time", *running)
-    )
+
+
+class Timeline:
+    """Each user's attempts by time, missing times last, then by `tx_id`, which may be of any sortable type."""
+
+    def __init__(self, attempts: DataFrame):
+        self._columns = attempts.columns
+        timed = attempts.withColumn("sort_time", F.coalesce(F.unix_micros("timestamp_tr"), F.lit(_END_OF_TIME)))
+        self._ordered = OrderedGroups(timed, ["id_user"], ["sort_time", "tx_id"], _PREVIOUS)
+
+    @property
+    def has_hot_users(self) -> bool:
+        return self._ordered.is_sliced
+
+    def rows(self, users: DataFrame | None = None) -> DataFrame:
+        """The attempts with `sequence_columns` and the columns of `users`, from one shuffle and one sort.
+
+        Catalyst drops the window functions of the columns that go unused.
+        """
+        joined = [] if users is None else [name for name in users.columns if name != "id_user"]
+        sequenced = self._ordered.accumulate(_running(), users).withColumns(sequence_columns())
+        return sequenced.selectExpr(*quoted([*self._columns, *joined, *sequence_columns()]))
 
 
 class History:
@@ -134,33 +144,36 @@ class History:
     def __init__(self, users: DataFrame, attempts: DataFrame, population: Mapping[Hashable, DataFrame] | None = None):
         self.users, self.population = users, population or {}
         self._raw = attempts
+        self._ordered: Timeline | None = None
+        self._lock = Lock()
 
-    def attempts(self, columns: Collection[str] = ()) -> DataFrame:
+    def attempts(self, columns: Collection[str]) -> DataFrame:
         """Every attempt, also those of unknown users, with at least those of `columns` that attempts can have."""
-        registered = not REGISTRATION_COLUMNS.isdisjoint(columns)
-        if not SEQUENCE_COLUMNS.isdisjoint(columns):
-            registration = self.users.select("id_user", *REGISTRATION) if registered else None
-            rows = with_sequence_columns(self._ordered, registration)
+        registered = not account_columns().keys().isdisjoint(columns)
+        if not sequence_columns().keys().isdisjoint(columns):
+            rows = self._timeline.rows(self.users.select("id_user", *REGISTRATION) if registered else None)
         else:
             rows = self._join_users(self._raw, REGISTRATION, spread_by=["tx_id"]) if registered else self._raw
-        rows = with_row_columns(rows)
-        return with_registration_columns(rows) if registered else rows
+        available = row_columns() | account_columns()
+        return rows.withColumns({name: value for name, value in available.items() if name in columns})
 
     def values(self, column: str) -> tuple[DataFrame, bool]:
         """Attempts with `column`, and whether a user may be hot; if so, the rows are cheap to sample."""
-        if column not in SEQUENCE_COLUMNS:
+        if column not in sequence_columns():
             return self._raw, True
         rows = self.attempts([column]).select("id_user", column)
-        return (materialize(rows), True) if self._ordered.is_sliced else (rows, False)
+        return (materialize(rows), True) if self._timeline.has_hot_users else (rows, False)
 
     def usage(self, keys: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
         """`uses`, the attempts per user and combination of `keys`, with the user's `labels` joined on afterwards."""
         counts = self._raw.groupBy("id_user", *keys).agg(F.count("*").alias("uses"))
         return self._join_users(counts, labels, spread_by=keys) if labels else counts
 
-    @cached_property
-    def _ordered(self) -> OrderedGroups:
-        return order_attempts(self._raw)
+    @property
+    def _timeline(self) -> Timeline:
+        with self._lock:
+            self._ordered = self._ordered or Timeline(self._raw)
+            return self._ordered
 
     def _join_users(self, rows: DataFrame, columns: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
         lacks_folds = "fold" in columns and "fold" not in self.users.columns
@@ -177,14 +190,14 @@ class StoredHistory(History):
     def __init__(self, users: DataFrame, attempts: DataFrame, population: Mapping[Hashable, DataFrame] | None = None):
         super().__init__(users, attempts, population)
         known = users.select("id_user", *REGISTRATION, *(name for name in LABELS if name in users.columns))
-        self._stored = materialize(with_sequence_columns(self._ordered, known).drop("prev_tx_id"))
-        self._complete = with_registration_columns(with_row_columns(self._stored))
+        self._stored = materialize(self._timeline.rows(known))
+        self._complete = self._stored.withColumns(row_columns() | account_columns())
 
-    def attempts(self, columns: Collection[str] = ()) -> DataFrame:
+    def attempts(self, columns: Collection[str]) -> DataFrame:
         return self._complete
 
     def values(self, column: str) -> tuple[DataFrame, bool]:
-        return self._stored, self._ordered.is_sliced
+        return self._stored, self._timeline.has_hot_users
 
     def usage(self, keys: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
         return self._stored.groupBy("id_user", *keys, *labels).agg(F.count("*").alias("uses"))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from payvigil.features import cards, encodings, network, payments, sequences, timing
 from payvigil.features.attempts import History
 from payvigil.features.definitions import Aggregate, Derived, Feature, Grain
+from payvigil.operators.frames import join_wide, quoted
 from payvigil.operators.parallel import map_parallel
 
 # Features that depend on nothing but the user's own record and attempts.
@@ -61,6 +63,9 @@ INTERMEDIATES: dict[str, Feature] = {
 
 CATALOG = OWN_FEATURES | CROSS_USER_FEATURES | INTERMEDIATES
 
+# Spark stops fusing operators into generated code at 100 fields, and a mean or a deviation takes several.
+_FEATURES_PER_PASS = 50
+
 
 def _with_inputs(names: Iterable[str]) -> dict[str, Feature]:
     """The named features and all those that they are derived from."""
@@ -74,14 +79,13 @@ def _with_inputs(names: Iterable[str]) -> dict[str, Feature]:
 
 
 def _with_aggregates(users: DataFrame, history: History, aggregates: dict[str, Aggregate]) -> DataFrame:
-    by_grain: dict[Grain, dict[str, str]] = defaultdict(dict)
+    by_grain: dict[Grain, list[tuple[str, str]]] = defaultdict(list)
     for name, feature in aggregates.items():
-        by_grain[feature.grain][name] = feature.sql
-    joined = users
-    for part in map_parallel(users.sparkSession, lambda grain: grain.per_user(history, by_grain[grain]), by_grain):
-        joined = joined.join(part, "id_user", "left")
+        by_grain[feature.grain].append((name, feature.sql))
+    passes = [(grain, dict(part)) for grain, features in by_grain.items() for part in batched(features, _FEATURES_PER_PASS)]
+    parts = map_parallel(users.sparkSession, lambda one: one[0].per_user(history, one[1]), passes)
     filled = (f"coalesce({name}, {feature.default}) AS {name}" for name, feature in aggregates.items())
-    return joined.selectExpr(*(f"`{name}`" for name in users.columns), *filled)
+    return join_wide(users, parts, "id_user").selectExpr(*quoted(users.columns), *filled)
 
 
 def _with_derived(frame: DataFrame, pending: dict[str, Derived]) -> DataFrame:

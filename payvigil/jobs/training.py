@@ -131,7 +131,7 @@ class TrainingRun:
     def ensemble(self) -> Ensemble:
         commit = _digest(self.dataset.fingerprint, self.effort, self.version)
         if self.models.holds(commit):
-            return load_ensemble(self.spark, self.location)
+            return Ensemble.load(self.spark, self.models.latest())
         trained = train_ensemble(self.dataset.matrix, recipes_for(self.version.boosters, self.features), self.effort)
         self.models.publish(lambda folder: trained.save(self.spark, folder), commit)
         return trained
@@ -216,11 +216,6 @@ class TrainingRun:
             return StoredTable(self.spark, files.join(self.location, name)).reuse_or_build(self._commit, build)
 
 
-def load_ensemble(spark: SparkSession, location: str) -> Ensemble:
-    """The fold models that a run stored at `location`."""
-    return Ensemble.load(spark, VersionedFolder(spark, files.join(location, "models")).latest())
-
-
 def run_end_to_end(dataset: Dataset, effort: Effort = FULL_EFFORT, ablation: bool = False) -> DataFrame:
     """Train the current version, write its reports and verdicts, and return the verdicts."""
     run = TrainingRun(dataset, effort)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,29 @@ def union_all(*frames: DataFrame | None) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), present)
 
 
+def join_wide(base: DataFrame, parts: Sequence[DataFrame], key: str) -> DataFrame:
+    """Left-join many tables with one row per `key` onto `base`.
+
+    Past 100 columns Spark no longer fuses a chain of joins, and copies every column at every link. So each table's
+    columns travel through the joins in one array per type, and are unpacked at the end.
+    """
+    joined, unpacked = base, []
+    for number, part in enumerate(parts):
+        arrays = defaultdict(list)
+        for name, kind in part.drop(key).dtypes:
+            array = f"`{kind} {number}`"
+            unpacked.append(f"get({array}, {len(arrays[array])}) AS `{name}`")
+            arrays[array].append(f"`{name}`")
+        packed = (f"array({', '.join(names)}) AS {array}" for array, names in arrays.items())
+        joined = joined.join(part.selectExpr(key, *packed), key, "left")
+    return joined.selectExpr(*quoted(base.columns), *unpacked)
+
+
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names as SQL expressions. `selectExpr` takes many of them far faster than `select` takes columns."""
+    return [f"`{name.replace('`', '``')}`" for name in names]
+
+
 def aliased(expressions: Mapping[str, str]) -> list[Column]:
     """Named columns from SQL expressions by name."""
     return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]

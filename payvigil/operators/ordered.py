@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from payvigil.functions.constants import count_below
@@ -29,9 +29,13 @@ class Accumulator:
     merge: Callable[[Column, Column], Column]
     whole_group: bool = False
 
+    def over(self, frame: WindowSpec) -> Column:
+        total = self.aggregate(self.value).over(frame)
+        return F.zeroifnull(total) if self.merge is _add else total
+
 
 def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
+    return F.zeroifnull(left) + F.zeroifnull(right)
 
 
 def sum_before(value: Column) -> Accumulator:
@@ -96,20 +100,14 @@ class OrderedGroups:
         """
         earlier = self._window.rowsBetween(Window.unboundedPreceding, -1)
         entire = self._window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        result = self._rows.withColumns(
-            {
-                name: part.aggregate(part.value).over(entire if part.whole_group else earlier)
-                for name, part in accumulators.items()
-            }
-        )
-        carried = dict.fromkeys(accumulators, F.lit(None))
+        within_slice = {name: part.over(entire if part.whole_group else earlier) for name, part in accumulators.items()}
+        result = self._rows.withColumns(within_slice)
         if self.is_sliced and accumulators:
-            result = result.join(F.broadcast(self._carried_over(accumulators)), self._partition, "left")
-            carried = {name: F.col(f"_carried_{name}") for name in accumulators}
-        result = result.select(
-            *self._rows.columns,
-            *(part.merge(F.col(name), carried[name]).alias(name) for name, part in accumulators.items()),
-        )
+            result = (
+                result.join(F.broadcast(self._carried_over(accumulators)), self._partition, "left")
+                .withColumns({name: part.merge(F.col(name), F.col(f"_carried_{name}")) for name, part in accumulators.items()})
+                .select(*result.columns)
+            )
         if attach is not None:
             result = result.join(self._once_per_slice(attach), self._partition, "left")
         return result.drop(_SLICE)

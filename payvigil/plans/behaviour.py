@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from payvigil.features import cards, encodings, network, payments, sequences, timing
-from payvigil.features.attempts import History, order_attempts, with_sequence_columns
+from payvigil.features.attempts import History, Timeline
 from payvigil.features.catalog import user_features
 from payvigil.features.matrix import feature_matrix
 from payvigil.sources.tables import read_table, read_users_and_attempts
@@ -31,7 +31,7 @@ def enrich_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attempt placed in its user's history: position, gap, session, card change and first success."""
-    sequenced = with_sequence_columns(order_attempts(read_table(spark, data_dir, "attempts")))
+    sequenced = Timeline(read_table(spark, data_dir, "attempts")).rows()
     return sequenced.select(
         "tx_id", "id_user", "tx_rank", "tdiff", "session_id", "prev_status", "card_changed", "first_succ_time"
     )

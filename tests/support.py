@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from payvigil.plans import sql
+from payvigil.sources import files
+from payvigil.sources.lines import ATTEMPT_LAYOUT, USER_LAYOUT
 from payvigil.sources.schemas import TABLES
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -34,9 +39,11 @@ def frame(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> DataFrame:
 
 
 def add_file(folder: Path | str, name: str, rows: Sequence[Mapping]) -> None:
+    """Add a file to a table, under a hidden name at first so that a running stream never sees half of it."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir())):05d}.parquet")
+    pq.write_table(arrow_table(name, rows), table / "_incoming")
+    (table / "_incoming").rename(table / f"part-{len(list(table.iterdir())):05d}.parquet")
 
 
 def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
@@ -46,6 +53,49 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def write_csv_files(data_dir: str, folder: Path) -> None:
+    """The users and attempts of a data folder as four headed files: train and test users and transactions."""
+    users, attempts = (pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in ("users", "attempts"))
+    in_train = {user["id_user"] for user in users if user["split"] == "train"}
+    for kind, rows, layout in (("users", users, USER_LAYOUT), ("transactions", attempts, ATTEMPT_LAYOUT)):
+        for split in ("train", "test"):
+            fields = [name for name in layout.fields if split == "train" or name != "is_fraud"]
+            with (folder / f"{split}_{kind}.csv").open("w", newline="", encoding="utf-8") as file:
+                writer = csv.DictWriter(file, fields, extrasaction="ignore")
+                writer.writeheader()
+                writer.writerows(row for row in rows if (row["id_user"] in in_train) == (split == "train"))
+
+
+class Stopped(Exception):
+    """Stands in for the end of the process."""
+
+
+@contextmanager
+def stopping_before_commit(table: str, commit: str = "") -> Iterator[None]:
+    """Stop a job after it has written a version of `table`, but before that version becomes visible."""
+    create_marker = files.create_marker
+
+    def create_or_stop(spark: SparkSession, path: str) -> None:
+        if f"/{table}/_commits/" in path and commit in Path(path).name:
+            raise Stopped(path)
+        create_marker(spark, path)
+
+    with patch.object(files, "create_marker", create_or_stop):
+        yield
+
+
+def tuned_f1(labels: Sequence[int], scores: Sequence[float]) -> tuple[float, float]:
+    """The lowest threshold with the best F1, and that F1, by trying them all."""
+    fraud, scores = np.asarray(labels) == 1, np.asarray(scores)
+    trials = [(t, 2 * (fraud & (scores > t)).sum() / (fraud.sum() + (scores > t).sum())) for t in np.arange(10, 190) / 200]
+    return max(trials, key=lambda trial: trial[1])
+
+
+def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return (np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])).mean() + 1) / 2
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}
