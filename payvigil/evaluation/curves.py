@@ -16,7 +16,8 @@ from payvigil.functions.logic import share
 from payvigil.operators.frames import as_rows
 from payvigil.operators.ordered import OrderedGroups, count_before, group_sum, max_before, sum_before
 from payvigil.operators.skew import task_row_limit
-from payvigil.sources.scratch import materialize, row_count
+from payvigil.sources.scratch import materialize
+from payvigil.sources.sizes import row_count
 
 TOP_PERCENTS = (1, 3, 5, 10)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from payvigil.evaluation.curves import area_under_roc, precision_gain, running_counts, stack_models
 from payvigil.functions.constants import constant_table
+from payvigil.functions.logic import share
 
 ROC_AUC_TOLERANCE = 0.002
 PR_AUC_TOLERANCE = 0.01
@@ -24,17 +25,18 @@ def _measure(scores: DataFrame, bin_of_score: Column, max_steps: int | None) ->
     tally = scores.groupBy("model", bin_of_score.alias("bin")).agg(
         F.count("*").alias("users"), F.sum("is_fraud").alias("frauds"), F.expr("min(score) < max(score) AS mixed")
     )
-    best_precision = "tp / (n_flagged - (users - frauds))"
-    worst_precision = "(tp - frauds + 1) / (n_flagged - frauds + 1)"
-    in_doubt = "FILTER (WHERE mixed AND frauds > 0 AND n_frauds < n_users)"
+    frauds_in_doubt = F.when(F.col("mixed"), share("frauds", "n_frauds")).otherwise(0)
+    legit_alongside = share(F.expr("users - frauds"), F.expr("n_users - n_frauds"))
+    best_precision = share("tp", F.expr("n_flagged - (users - frauds)"))
+    worst_precision = F.expr("(tp - frauds + 1) / (n_flagged - frauds + 1)")
     report = running_counts(tally.withColumnRenamed("bin", "score"), ["model"], max_steps).groupBy("model")
     rows = report.agg(
         F.sum("users").alias("n_users"),
         F.sum("frauds").alias("n_frauds"),
         area_under_roc().alias("roc_auc"),
         F.when(area_under_roc().isNotNull(), F.least(F.sum(precision_gain()), F.lit(1.0))).alias("pr_auc"),
-        F.expr(f"nvl(sum(frauds / n_frauds * (users - frauds) / (n_users - n_frauds)) {in_doubt}, 0) / 2 AS roc_error"),
-        F.expr(f"nvl(sum(frauds / n_frauds * ({best_precision} - {worst_precision})) {in_doubt}, 0) AS pr_error"),
+        F.sum(frauds_in_doubt * legit_alongside / 2).alias("roc_error"),
+        F.sum(frauds_in_doubt * (best_precision - worst_precision)).alias("pr_error"),
     ).collect()
     return {row.model: row.asDict() for row in rows}
 

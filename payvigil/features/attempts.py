@@ -25,6 +25,7 @@ from payvigil.operators.ordered import (
 )
 from payvigil.operators.skew import salted_join
 from payvigil.sources.scratch import materialize
+from payvigil.sources.sizes import with_same_rows
 
 SESSION_GAP_SECONDS = 1800
 
@@ -119,7 +120,7 @@ class Timeline:
     def __init__(self, attempts: DataFrame):
         self._columns = attempts.columns
         timed = attempts.withColumn("sort_time", F.coalesce(F.unix_micros("timestamp_tr"), F.lit(_END_OF_TIME)))
-        self._ordered = OrderedGroups(timed, ["id_user"], ["sort_time", "tx_id"], _PREVIOUS)
+        self._ordered = OrderedGroups(with_same_rows(timed, attempts), ["id_user"], ["sort_time", "tx_id"], _PREVIOUS)
 
     @property
     def has_hot_users(self) -> bool:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from payvigil.operators.frames import as_rows, union_all
 from payvigil.operators.skew import salted_join, task_row_limit
-from payvigil.sources.scratch import materialize, row_count
+from payvigil.sources.scratch import materialize
+from payvigil.sources.sizes import row_count
 
 STEPS_BEFORE_SPLITTING = 8
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from payvigil.functions.constants import count_below
 from payvigil.operators.skew import HOT_SAMPLES, SAMPLES_PER_SLICE, skew_sample
+from payvigil.sources.sizes import with_same_rows
 
 _SLICE = "_slice"
 
@@ -193,5 +194,6 @@ class OrderedGroups:
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group from 1 by ascending `order`; without `keys`, the whole table is one group."""
     helpers = {f"_order_{index}": column for index, column in enumerate(order)}
-    numbered = OrderedGroups(rows.withColumns(helpers), keys, list(helpers)).accumulate({name: count_before()})
+    sortable = with_same_rows(rows.withColumns(helpers), rows)
+    numbered = OrderedGroups(sortable, keys, list(helpers)).accumulate({name: count_before()})
     return numbered.withColumn(name, F.col(name) + 1).drop(*helpers)

@@ -11,14 +11,14 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payvigil.sources.scratch import row_count, stored_bytes
+from payvigil.sources.sizes import row_count, stored_size
 
 MIN_HOT_ROWS_SETTING = "spark.payvigil.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 200_000
 
 MAX_BROADCAST_ROWS_SETTING = "spark.payvigil.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
-MAX_BROADCAST_BYTES = 8 << 20
+MAX_BROADCAST_BYTES = 16 << 20
 
 MAX_HOT_KEYS = 8192
 SLICES_AT_THRESHOLD = 4
@@ -71,10 +71,10 @@ def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether `table` was materialized and measured to be small enough to send to every executor."""
+    """Whether `table` is stored and has been measured to be small enough to send to every executor."""
     limit = int(table.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
-    size = stored_bytes(table)
-    return size is not None and size <= MAX_BROADCAST_BYTES and row_count(table) <= limit
+    size = stored_size(table)
+    return size is not None and size.rows <= limit and size.uncompressed_bytes <= MAX_BROADCAST_BYTES
 
 
 def salted_join(

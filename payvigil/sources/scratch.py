@@ -12,20 +12,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
-from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from payvigil.sources import files
+from payvigil.sources.sizes import is_stored, read_parquet
 
 _application_folders: dict[tuple[str, str | None], str] = {}
 _folder_lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
-_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
-_locations: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-
 
 def _root_when_unset(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -87,26 +83,9 @@ def materialize(frame: DataFrame, session: SparkSession | None = None) -> DataFr
 
     The copy has no lineage, lets each reader scan only its own columns, and has a known size.
     """
-    if frame in _locations:
+    if is_stored(frame):
         return frame
     spark = session or frame.sparkSession
     folder = scratch_folder(spark, "table")
-    written = Observation()
-    frame.observe(written, F.count("*").alias("rows")).write.parquet(folder)
-    stored = spark.read.schema(frame.schema).parquet(folder)
-    _row_counts[stored] = written.get["rows"]
-    _locations[stored] = folder
-    return stored
-
-
-def row_count(frame: DataFrame) -> int:
-    """The number of rows, counted at most once for each DataFrame."""
-    if frame not in _row_counts:
-        _row_counts[frame] = frame.count()
-    return _row_counts[frame]
-
-
-def stored_bytes(frame: DataFrame) -> int | None:
-    """The size on disk of a frame that `materialize` returned; None for any other."""
-    folder = _locations.get(frame)
-    return None if folder is None else files.size_in_bytes(frame.sparkSession, folder)
+    frame.write.parquet(folder)
+    return read_parquet(spark, [folder], frame.schema)

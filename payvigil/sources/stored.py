@@ -20,6 +20,7 @@ from payvigil.operators.frames import union_all
 from payvigil.operators.skew import salted_join
 from payvigil.sources import files
 from payvigil.sources.scratch import materialize
+from payvigil.sources.sizes import read_parquet
 
 MAX_PENDING_CHANGES = 16
 
@@ -100,7 +101,8 @@ class StoredTable(VersionedFolder):
 
     An upsert writes only the rows that change; reads lay them over the last snapshot, and every so many changes
     are folded into a new one. Files are sorted by `sort_by`. If its first column is a coarse integer such as a day,
-    reads restricted to some of its values skip the other row groups.
+    reads restricted to some of its values skip the other row groups. `partition_by` and `file_format` are for
+    tables that are only ever replaced.
     """
 
     def __init__(
@@ -189,9 +191,10 @@ class StoredTable(VersionedFolder):
 
     def _load(self, versions: Sequence[_Version]) -> DataFrame:
         folders = [self._folder(version) for version in versions]
-        # Spark discovers partitions under one root at a time.
-        roots = [[folder] for folder in folders] if self._partition_by else [folders]
-        rows = union_all(*(self.spark.read.load(root, self._format, self._schema, header=True) for root in roots))
+        if self._format == "parquet":
+            rows = read_parquet(self.spark, folders, self._schema)
+        else:
+            rows = self.spark.read.load(folders, self._format, self._schema, header=True)
         self._schema = self._schema or rows.schema
         return rows.select(*self._schema.names) if self._partition_by else rows
 

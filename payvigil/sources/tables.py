@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payvigil.sources import files
 from payvigil.sources.schemas import TABLES
+from payvigil.sources.sizes import read_parquet
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -13,7 +14,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, [table_path(data_dir, name)], TABLES[name])
 
 
 def read_users_and_attempts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

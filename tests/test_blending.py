@@ -14,6 +14,7 @@ from payvigil.models.stacking import fit_linear_stack, fit_stack
 from payvigil.operators.folds import assign_folds
 from payvigil.operators.ranks import percentile_marks
 from payvigil.plans import scores
+from payvigil.sources.scratch import materialize
 from payvigil.sources.stored import VersionedFolder
 from payvigil.sources.tables import read_table
 from tests.support import by_key, run_sql, tuned_f1
@@ -24,7 +25,7 @@ MODELS = list(scores.CURRENT_MODELS)
 @pytest.fixture
 def scored(spark, awkward_dir):
     users = read_table(spark, awkward_dir, "users").select("id_user", "is_fraud")
-    return assign_folds(users.join(read_table(spark, awkward_dir, "risk_scores"), "id_user"))
+    return materialize(assign_folds(users.join(read_table(spark, awkward_dir, "risk_scores"), "id_user")))
 
 
 @pytest.mark.parametrize(("query", "degree", "weight"), [(scores.logistic_stack, 1, 1.0), (scores.polynomial_stack, 2, 0.5)])
