@@ -24,6 +24,7 @@ from payvigil.operators.ordered import (
     sum_before,
 )
 from payvigil.operators.skew import salted_join
+from payvigil.sources import schemas
 from payvigil.sources.scratch import materialize
 from payvigil.sources.sizes import with_same_rows
 
@@ -140,11 +141,14 @@ class History:
     """Users and their attempts, handing out the cheapest form of the attempts that has the columns asked for.
 
     If the attempts are those of some users only, `population` gives each cross-user grain its statistics over all.
+    Columns that the attempts leave out count as null.
     """
 
     def __init__(self, users: DataFrame, attempts: DataFrame, population: Mapping[Hashable, DataFrame] | None = None):
         self.users, self.population = users, population or {}
-        self._raw = attempts
+        absent = [field for field in schemas.ATTEMPTS if field.name not in attempts.columns]
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
+        self._raw = with_same_rows(attempts.withColumns(nulls), attempts) if nulls else attempts
         self._ordered: Timeline | None = None
         self._lock = Lock()
 
@@ -158,12 +162,14 @@ class History:
         available = row_columns() | account_columns()
         return rows.withColumns({name: value for name, value in available.items() if name in columns})
 
-    def values(self, column: str) -> tuple[DataFrame, bool]:
-        """Attempts with `column`, and whether a user may be hot; if so, the rows are cheap to sample."""
-        if column not in sequence_columns():
-            return self._raw, True
-        rows = self.attempts([column]).select("id_user", column)
-        return (materialize(rows), True) if self._timeline.has_hot_users else (rows, False)
+    def to_sample(self, columns: Collection[str]) -> tuple[DataFrame, bool]:
+        """`attempts`, and whether any user may be hot. If so, the rows are cheap enough to sample first."""
+        rows = self.attempts(columns)
+        if sequence_columns().keys().isdisjoint(columns):
+            return with_same_rows(rows, self._raw), True
+        if not self._timeline.has_hot_users:
+            return rows, False
+        return materialize(rows.select(*(name for name in rows.columns if name in {"id_user", *columns}))), True
 
     def usage(self, keys: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
         """`uses`, the attempts per user and combination of `keys`, with the user's `labels` joined on afterwards."""
@@ -197,8 +203,8 @@ class StoredHistory(History):
     def attempts(self, columns: Collection[str]) -> DataFrame:
         return self._complete
 
-    def values(self, column: str) -> tuple[DataFrame, bool]:
-        return self._stored, self._timeline.has_hot_users
+    def to_sample(self, columns: Collection[str]) -> tuple[DataFrame, bool]:
+        return with_same_rows(self._complete, self._raw), self._timeline.has_hot_users
 
     def usage(self, keys: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
         return self._stored.groupBy("id_user", *keys, *labels).agg(F.count("*").alias("uses"))

@@ -55,11 +55,7 @@ CROSS_USER_FEATURES: dict[str, Feature] = {
 }
 
 # Steps on the way to other features. They can be asked for, but models do not see them.
-INTERMEDIATES: dict[str, Feature] = {
-    **payments.AMOUNT_QUARTILES,
-    **payments.FIRST_CARD_COUNTRY,
-    **cards.DOMINANT_HOLDER,
-}
+INTERMEDIATES: dict[str, Feature] = payments.FIRST_CARD_COUNTRY | cards.DOMINANT_HOLDER
 
 CATALOG = OWN_FEATURES | CROSS_USER_FEATURES | INTERMEDIATES
 

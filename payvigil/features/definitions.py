@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from payvigil.features.attempts import History
 from payvigil.operators.frames import aliased
-from payvigil.operators.quantiles import exact_quantiles
+from payvigil.operators.quantiles import quantile_sql, rank_tally
 
 _LARGEST_LONG = 2**63 - 1
 
@@ -73,25 +73,29 @@ class Rollup(Grain):
     measures: Mapping[str, str] = field(default_factory=dict)
 
     def rows(self, history: History, columns: frozenset[str]) -> DataFrame:
-        measures = {"uses": "count(*)", "fails": "sum(is_fail)"}
-        measures |= {name: sql for name, sql in self.measures.items() if name in columns}
-        attempts = history.attempts(names_in([self.by, *measures.values()]))
-        return attempts.where(F.col(self.by).isNotNull()).groupBy("id_user", self.by).agg(*aliased(measures))
+        measures = self._measures(columns)
+        return self._tally(history.attempts(names_in([self.by, *measures.values()])), measures)
 
+    def _measures(self, columns: frozenset[str]) -> dict[str, str]:
+        optional = {"fails": "count_if(status = 'fail')", **self.measures}
+        return {"uses": "count(*)"} | {name: sql for name, sql in optional.items() if name in columns}
 
-@dataclass(eq=False)
-class Quantiles(Grain):
-    """The sorted values of one column of the user's attempts."""
+    def _tally(self, attempts: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+        return attempts.where(f"{self.by} IS NOT NULL").groupBy("id_user", self.by).agg(*aliased(measures))
 
-    of: str
 
-    def at(self, level: float) -> Aggregate:
-        return self.agg(repr(level))
+class Distribution(Rollup):
+    """A rollup by a number, whose rows can also have `below`, `total` and `mean`, and so give exact quantiles."""
 
-    def per_user(self, history: History, features: Mapping[str, str]) -> DataFrame:
-        rows, may_be_hot = history.values(self.of)
-        levels = {name: float(level) for name, level in features.items()}
-        return exact_quantiles(rows, "id_user", self.of, levels, may_be_hot)
+    def quantile(self, level: float) -> str:
+        return quantile_sql(self.by, level)
+
+    def rows(self, history: History, columns: frozenset[str]) -> DataFrame:
+        if columns.isdisjoint({"below", "total", "mean"}):
+            return super().rows(history, columns)
+        measures = self._measures(columns)
+        attempts, may_be_hot = history.to_sample(names_in([self.by, *measures.values()]))
+        return rank_tally(self._tally(attempts, measures), "id_user", self.by, attempts, may_be_hot)
 
 
 def derived(sql: str) -> Derived:

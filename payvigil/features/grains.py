@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from payvigil.features.definitions import Grain, Quantiles, Rollup
+from payvigil.features.definitions import Distribution, Grain, Rollup
 from payvigil.functions.clock import HOUR
 
 SPAN_IN_HOURS = f"(max(tx_micros) - min(tx_micros)) / {HOUR}"
@@ -34,8 +34,7 @@ CARD_COUNTRIES = Rollup("card_country", {"first_use": "min(struct(isnull(tx_micr
 DAYS = Rollup("tx_date", _CARD_COUNT)
 CLOCK_HOURS = Rollup("clock_hour", _CARD_COUNT)
 SESSIONS = Rollup("session_id", _CARD_COUNT)
-FAIL_STREAKS = Rollup("streak_id")
+FAIL_STREAKS = Rollup("streak_id", {"before_success": "count_if(timestamp_tr < first_succ_time)"})
 
-AMOUNTS = Rollup("amount")
-SORTED_AMOUNTS = Quantiles("amount")
-SORTED_GAPS = Quantiles("tdiff")
+AMOUNTS = Distribution("amount")
+GAPS = Distribution("tdiff")

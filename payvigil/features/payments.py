@@ -3,15 +3,7 @@
 from __future__ import annotations
 
 from payvigil.features.definitions import derived, indicator, product, ratio
-from payvigil.features.grains import (
-    AMOUNTS,
-    ATTEMPTS,
-    CARD_COUNTRIES,
-    CARDS,
-    DISTINCT_VALUES,
-    HOLDERS,
-    SORTED_AMOUNTS,
-)
+from payvigil.features.grains import AMOUNTS, ATTEMPTS, CARD_COUNTRIES, CARDS, DISTINCT_VALUES, HOLDERS
 
 # The values of transaction_type, error_group and card_type that get a count of their own.
 PAYMENT_TYPES = ("card_init", "card_recurring", "google-pay", "apple-pay", "resign")
@@ -70,8 +62,6 @@ TYPE_COUNTS = {
     "has_recurring": indicator("tt_card_recurring > 0"),
 }
 
-AMOUNT_QUARTILES = {"amt_q1": SORTED_AMOUNTS.at(0.25), "amt_q3": SORTED_AMOUNTS.at(0.75)}
-
 AMOUNT_STATS = {
     "amt_mean": ATTEMPTS.agg("avg(amount)"),
     "amt_max": ATTEMPTS.agg("max(amount)"),
@@ -79,8 +69,8 @@ AMOUNT_STATS = {
     "amt_sum": ATTEMPTS.agg("sum(amount)"),
     "amt_range": derived("amt_max - amt_min"),
     "amt_std": ATTEMPTS.agg("stddev_samp(amount)"),
-    "amt_median": SORTED_AMOUNTS.at(0.5),
-    "amt_iqr": derived("amt_q3 - amt_q1"),
+    "amt_median": AMOUNTS.agg(AMOUNTS.quantile(0.5)),
+    "amt_iqr": AMOUNTS.agg(f"{AMOUNTS.quantile(0.75)} - {AMOUNTS.quantile(0.25)}"),
     # Spark's skewness is the population's; the factor corrects its bias in small samples.
     "amt_skew": ATTEMPTS.agg(
         "CASE WHEN count(amount) > 2 AND min(amount) < max(amount) "

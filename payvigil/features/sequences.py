@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from payvigil.features.definitions import product, ratio
-from payvigil.features.grains import ATTEMPTS, CARDS, FAIL_STREAKS, SESSIONS, SORTED_GAPS
+from payvigil.features.grains import ATTEMPTS, CARDS, FAIL_STREAKS, GAPS, SESSIONS
 
 # A retry is rapid when it comes strictly under this many seconds after the last attempt of its kind.
 RAPID_FAIL_SECONDS = (10, 30, 60, 300)
 RAPID_INIT_SECONDS = (60, 300)
 
 GAP_STATS = {
-    "tdiff_min": ATTEMPTS.agg("min(tdiff)"),
-    "tdiff_mean": ATTEMPTS.agg("avg(tdiff)"),
-    "tdiff_std": ATTEMPTS.agg("stddev_samp(tdiff)"),
-    "tdiff_median": SORTED_GAPS.at(0.5),
-    "tdiff_q10": SORTED_GAPS.at(0.1),
+    "tdiff_min": GAPS.agg("min(tdiff)"),
+    "tdiff_mean": GAPS.agg("max(mean)"),
+    "tdiff_std": GAPS.agg("sqrt(try_divide(sum(uses * pow(tdiff - mean, 2)), sum(uses) - 1))"),
+    "tdiff_median": GAPS.agg(GAPS.quantile(0.5)),
+    "tdiff_q10": GAPS.agg(GAPS.quantile(0.1)),
 }
 
 VELOCITY_ACCELERATION = {
@@ -32,7 +32,7 @@ STREAK_STATS = {
     "max_consec_fails": FAIL_STREAKS.agg("max(uses)"),
     "num_fail_streaks": FAIL_STREAKS.count(),
     "avg_fail_streak": FAIL_STREAKS.agg("avg(uses)"),
-    "fails_before_first_succ": ATTEMPTS.count("status = 'fail' AND timestamp_tr < first_succ_time"),
+    "fails_before_first_succ": FAIL_STREAKS.agg("sum(before_success)"),
     "consec_fails_per_card": ratio("max_consec_fails", "u_cards"),
     "consec_fails_x_cards": product("max_consec_fails", "u_cards"),
 }

@@ -18,14 +18,3 @@ def constant_array(values: Sequence, element: DataType | str) -> Column:
 def constant_table(spark: SparkSession, rows: Sequence[dict], fields: str) -> DataFrame:
     """A few rows, such as a report's, as a DataFrame. `fields` is like "name: string, size: int"."""
     return spark.range(1, numPartitions=1).select(F.inline(constant_array(rows, f"struct<{fields}>")))
-
-
-def count_below(ascending: Sequence, element: DataType | str, value: Column) -> Column:
-    """How many of the sorted constants are strictly below `value`, by binary search."""
-    haystack = constant_array(ascending, element)
-    strides = [1 << power for power in reversed(range(len(ascending).bit_length()))]
-
-    def advance(below: Column, stride: Column) -> Column:
-        return F.when(F.get(haystack, below + stride - 1) < value, below + stride).otherwise(below)
-
-    return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)

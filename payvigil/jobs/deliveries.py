@@ -23,6 +23,7 @@ from payvigil.sources.stored import StoredTable
 
 CARD = "card_mask_hash"
 OWN_FEATURES = ("tx_count", "tx_fail", "u_cards", "max_consec_fails")
+WIDEST_CARD = "max_card_n_users"
 
 _INITIAL = "initial"
 
@@ -69,87 +70,81 @@ class UserStore:
 
 
 class FeatureStore:
-    """Per-user features under `location`, with the attempts and user-card links needed to keep them current.
+    """Per-user features of `users` and `attempts`, kept under `location` and updated by deliveries of attempts.
 
-    `own_features` may name any features of a user's own history. `max_card_n_users` is always kept; it can change
-    for users who did nothing, when someone else starts to use their card.
+    Beside the features it stores the delivered attempts and the links between users and cards, because
+    `max_card_n_users` can change for users who did nothing, when someone else starts to use their card.
     """
 
-    def __init__(self, spark: SparkSession, location: str, own_features: Sequence[str] = OWN_FEATURES):
-        self.spark, self.own_features = spark, list(own_features)
-        self.attempts = StoredTable(spark, files.join(location, "attempts"))
-        self.links = StoredTable(spark, files.join(location, "card_links"))
-        self.features = StoredTable(spark, files.join(location, "features"), keys=["id_user"])
-        self.quarantine = StoredTable(spark, files.join(location, "quarantine"))
-
-    def initialise(self, users: DataFrame, attempts: DataFrame) -> None:
-        def store_features() -> None:
-            self.links.append(_card_links(attempts), _INITIAL)
-            links = self.links.read()
-            own = user_features(users, attempts, self.own_features).withColumn("new_attempts", F.lit(0).cast("long"))
-            self.features.upsert(self._assemble(own, _widest_card(links, links)), _INITIAL)
+    def __init__(self, users: DataFrame, attempts: DataFrame, location: str):
+        self.spark, self.users, self.attempts = users.sparkSession, users, attempts
+        self.delivered = StoredTable(self.spark, files.join(location, "delivered_attempts"))
+        self.links = StoredTable(self.spark, files.join(location, "card_links"))
+        self.features = StoredTable(self.spark, files.join(location, "features"), keys=["id_user"])
+        self.quarantine = StoredTable(self.spark, files.join(location, "quarantine"))
 
-        original = attempts.select("*", F.lit(0).alias("delivery"), F.lit(None).cast("long").alias("line_hash"))
-        run_parallel(self.spark, store_features, lambda: self.attempts.append(original, _INITIAL))
+    def initialise(self) -> None:
+        if not self.features.exists():
+            links = self.links.append_unseen(_card_links(self.attempts), _INITIAL)
+            own = user_features(self.users, self.attempts, OWN_FEATURES).withColumn("new_attempts", F.expr("0L"))
+            self.features.upsert(_with_widest_card(own, _reach_of_links(links)), _INITIAL)
 
-    def refresh(self, users: DataFrame, lines: DataFrame) -> DataFrame:
+    def refresh(self, lines: DataFrame) -> DataFrame:
         """Add a delivery's valid attempts, rewrite the rows of the users that they affect, and return all rows."""
         with scratch_scope(self.spark):
             parsed, commit = _open_delivery(lines, ATTEMPT_LAYOUT)
             if not self.features.has(commit):
-                added = self._unseen_attempts(parsed, commit)
-                new_links = materialize(_card_links(added).join(self.links.read_before(commit), ["id_user", CARD], "anti"))
-                run_parallel(
+                added = self._append_attempts(parsed, commit)
+                own, reaches, _ = run_parallel(
                     self.spark,
+                    lambda: self._recompute_payers(added),
+                    lambda: self._reach_of_changed_cards(added, commit),
                     lambda: self.quarantine.append(faulty_lines(parsed), commit),
-                    lambda: self.attempts.append(added, commit),
-                    lambda: self.links.append(new_links, commit),
                 )
-                self.features.upsert(self._changed_rows(users, added, new_links), commit)
+                self.features.upsert(self._changed_rows(own, reaches), commit)
         return self.features.read()
 
-    def _unseen_attempts(self, parsed: DataFrame, commit: str) -> DataFrame:
-        """The valid records that no earlier delivery held, numbered as the next delivery."""
-        earlier = self.attempts.read_before(commit).where("delivery > 0")
-        number = earlier.agg(F.coalesce(F.max("delivery"), F.lit(0)) + 1).first()[0]
-        records = valid_records(parsed).withColumnRenamed("line_id", "tx_id").withColumn("delivery", F.lit(number))
-        return materialize(records.join(earlier, ["tx_id", "line_hash"], "anti").select(*earlier.columns))
+    def _append_attempts(self, parsed: DataFrame, commit: str) -> DataFrame:
+        """Store, and return, the valid records that no earlier delivery held."""
+        number = F.lit(len(self.features.current()) + len(self.features.superseded()))
+        records = valid_records(parsed).withColumnRenamed("line_id", "tx_id").withColumn("delivery", number)
+        return self.delivered.append_unseen(records, commit, identity=["tx_id", "line_hash"])
 
-    def _changed_rows(self, users: DataFrame, added: DataFrame, new_links: DataFrame) -> DataFrame:
+    def _recompute_payers(self, added: DataFrame) -> DataFrame:
+        """A delivered attempt may predate stored ones and split a streak, so a payer's whole history is read again."""
         payers = materialize(added.select("id_user").distinct())
-        own, (affected, widest) = run_parallel(
-            self.spark, lambda: self._recompute_own(users, payers), lambda: self._recompute_sharing(payers, new_links)
-        )
-        bystanders = self.features.read(within=affected).join(payers, "id_user", "anti").drop("max_card_n_users")
-        return self._assemble(union_all(own, bystanders), widest)
-
-    def _recompute_own(self, users: DataFrame, payers: DataFrame) -> DataFrame:
         # Line numbers and earlier ids may overlap, so equal times are ordered by delivery first.
-        history = materialize(self.attempts.read(within=payers).withColumn("tx_id", F.struct("delivery", "tx_id")))
-        delivered = history.where("delivery > 0").groupBy("id_user").agg(F.count("*").alias("new_attempts"))
-        return user_features(users.join(payers, "id_user", "semi"), history, self.own_features).join(delivered, "id_user")
+        everything = union_all(self.attempts.withColumn("delivery", F.lit(0)), self.delivered.read()).select(
+            F.struct("delivery", "tx_id").alias("tx_id"), "id_user", "timestamp_tr", "status", CARD
+        )
+        history = materialize(salted_join(everything, payers, ["id_user"], spread_by=["tx_id"], how="left_semi"))
+        delivered = history.where("tx_id.delivery > 0").groupBy("id_user").agg(F.count("*").alias("new_attempts"))
+        own = user_features(self.users.join(payers, "id_user", "left_semi"), history, OWN_FEATURES)
+        return materialize(own.join(delivered, "id_user"))
 
-    def _recompute_sharing(self, payers: DataFrame, new_links: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The payers and everyone on a card that gained a user, and the reach of their widest card."""
-        links = self.links.read()
+    def _reach_of_changed_cards(self, added: DataFrame, commit: str) -> DataFrame:
+        new_links = self.links.append_unseen(_card_links(added), commit)
+        return materialize(_reach_of_links(materialize(self.links.read(within=new_links.select(CARD)))))
 
-        def links_of(keys: DataFrame) -> DataFrame:
-            return salted_join(links, keys.distinct(), keys.columns, links.columns, how="left_semi")
+    def _changed_rows(self, own: DataFrame, reaches: DataFrame) -> DataFrame:
+        """A card never loses users, so a user's widest is the stored one or one of those that have just grown."""
+        stored = self.features.read(within=union_all(own, reaches).select("id_user"))
+        bystanders = stored.join(own, "id_user", "left_anti").drop(WIDEST_CARD)
+        return _with_widest_card(union_all(own, bystanders), union_all(reaches, stored))
 
-        affected = materialize(payers.union(links_of(new_links.select(CARD)).select("id_user")).distinct())
-        their_links = materialize(links_of(affected))
-        return affected, _widest_card(their_links, links_of(their_links.select(CARD)))
 
-    def _assemble(self, own: DataFrame, widest: DataFrame) -> DataFrame:
-        rows = own.join(widest, "id_user", "left").fillna({"max_card_n_users": 0})
-        return rows.select("id_user", "new_attempts", *self.own_features, "max_card_n_users")
+def _card_links(attempts: DataFrame) -> DataFrame:
+    return attempts.where(F.col(CARD).isNotNull()).select("id_user", CARD)
 
 
-def _card_links(attempts: DataFrame) -> DataFrame:
-    return attempts.where(F.col(CARD).isNotNull()).select("id_user", CARD).distinct()
+def _reach_of_links(links: DataFrame) -> DataFrame:
+    """Each link's user with the number of users of its card."""
+    shared = links.groupBy(CARD).count().where("count > 1")
+    joined = salted_join(links, shared, [CARD], spread_by=["id_user"])
+    return joined.select("id_user", F.coalesce("count", F.lit(1)).alias(WIDEST_CARD))
 
 
-def _widest_card(user_links: DataFrame, all_links: DataFrame) -> DataFrame:
-    reach = all_links.groupBy(CARD).agg(F.count("*").alias("reach"))
-    joined = salted_join(user_links, reach, [CARD], spread_by=["id_user"])
-    return joined.groupBy("id_user").agg(F.max("reach").alias("max_card_n_users"))
+def _with_widest_card(own: DataFrame, reaches: DataFrame) -> DataFrame:
+    widest = reaches.groupBy("id_user").agg(F.max(WIDEST_CARD).alias(WIDEST_CARD))
+    rows = own.join(widest, "id_user", "left").fillna({WIDEST_CARD: 0})
+    return rows.select("id_user", "new_attempts", *OWN_FEATURES, WIDEST_CARD)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import count
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,24 +73,22 @@ def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _groups_of_remainder(edges: DataFrame) -> DataFrame:
-    def union_find(remainder: pd.DataFrame) -> pd.DataFrame:
-        parent: dict[int, int] = {}
+    def smallest_connected(remainder: pd.DataFrame) -> pd.DataFrame:
+        nodes, ends = np.unique(remainder[["low", "high"]].to_numpy().ravel(), return_inverse=True)
+        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
+        while len(ends):
+            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+            while (root[root] != root).any():
+                root = root[root]
+            ends = root[ends]
+            ends = ends[ends[:, 0] != ends[:, 1]]
+        return pd.DataFrame({"node": nodes, "group": nodes[root]})
 
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for low, high in zip(remainder["low"].tolist(), remainder["high"].tolist()):
-            first, second = sorted((root(low), root(high)))
-            parent[second] = first
-        return pd.DataFrame({"node": list(parent), "group": [root(node) for node in parent]})
-
-    return materialize(_per_piece(edges.withColumn("piece", F.lit(0)), union_find, "node long, group long"))
+    return materialize(_per_piece(edges.withColumn("piece", F.lit(0)), smallest_connected, "node long, group long"))
 
 
 def _per_piece(rows: DataFrame, solve: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """`solve` is always a nested function, which travels with the task, so executors need not have this package."""
     return rows.groupBy("piece").applyInPandas(solve, schema)
 
 

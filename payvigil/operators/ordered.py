@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from payvigil.functions.constants import count_below
+from payvigil.operators.search import with_count_below
 from payvigil.operators.skew import HOT_SAMPLES, SAMPLES_PER_SLICE, skew_sample
 from payvigil.sources.sizes import with_same_rows
 
@@ -87,7 +87,7 @@ class OrderedGroups:
         self._partition = [*keys, _SLICE] if self.is_sliced else list(keys)
         self._window = Window.partitionBy(*self._partition).orderBy(*order)
         if self.is_sliced:
-            rows = rows.withColumn(_SLICE, F.when(self._in_hot_group(), self._cuts_below(rows)).otherwise(0))
+            rows = self._with_slice(rows)
         self._rows = self._with_previous(rows) if previous else rows
 
     @property
@@ -139,9 +139,10 @@ class OrderedGroups:
         hashes = ", ".join(f"{value}L" for value in self._cuts["_group"].unique().to_pylist())
         return F.expr(f"xxhash64({', '.join(['0', *self._keys])}) IN ({hashes})")
 
-    def _cuts_below(self, rows: DataFrame) -> Column:
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
         place = [*self._keys, *self._order]
-        return count_below(self._cuts.select(place).to_pylist(), rows.select(*place).schema, F.struct(*place))
+        sought = F.when(self._in_hot_group(), F.struct(*place))
+        return with_count_below(rows, _SLICE, sought, self._cuts.select(place).to_pylist(), rows.select(*place).schema)
 
     def _with_previous(self, rows: DataFrame) -> DataFrame:
         lagged = rows.withColumns({name: F.lag(column).over(self._window) for name, column in self._previous.items()})

@@ -1,32 +1,27 @@
-"""Quantiles per group, for groups of any size."""
+"""Exact quantiles per group, for groups of any size.
 
-from __future__ import annotations
+Spark's `percentile` holds a group's values in one buffer. Here the distinct values are counted and ranked, and the
+two that surround a position are picked by an ordinary aggregate, so no task sees more than a slice of a group.
+"""
 
-from collections.abc import Mapping
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payvigil.operators.ordered import OrderedGroups, group_sum, sum_before
 
 
-def exact_quantiles(
-    rows: DataFrame, key: str, value: str, levels: Mapping[str, float], may_be_hot: bool = True
-) -> DataFrame:
-    """One row per `key` with a value, and one column per level p, interpolated at sorted position p * (n - 1).
-
-    Spark's `percentile` holds a group's values in one buffer. This counts the distinct values, finds how many rows
-    lie below each, and picks the two that surround the position, so no task sees more than a slice of a group.
-    """
-    tally = rows.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count("*").alias("_ties"))
-    ranked = OrderedGroups(tally, [key], [value], probe=rows, may_be_hot=may_be_hot).accumulate(
-        {"_below": sum_before(F.col("_ties")), "_total": group_sum(F.col("_ties"))}
-    )
+def rank_tally(tally: DataFrame, key: str, value: str, probe: DataFrame | None, may_be_hot: bool = True) -> DataFrame:
+    """Extend the `uses` per `key` and non-null `value` with the uses `below` it, and the group's `total` and `mean`."""
+    uses = F.col("uses")
+    running = {"below": sum_before(uses), "total": group_sum(uses), "mean": group_sum(uses * F.col(value))}
+    ranked = OrderedGroups(tally, [key], [value], probe=probe, may_be_hot=may_be_hot).accumulate(running)
+    return ranked.withColumn("mean", F.expr("mean / total"))
 
-    def at_level(level: float) -> Column:
-        position = (F.col("_total") - 1) * level
-        lower = F.max(F.when(F.col("_below") <= F.floor(position), F.col(value)))
-        upper = F.max(F.when(F.col("_below") <= F.ceil(position), F.col(value)))
-        return lower + F.max(position - F.floor(position)) * (upper - lower)
 
-    return ranked.groupBy(key).agg(*(at_level(level).alias(name) for name, level in levels.items()))
+def quantile_sql(value: str, level: float) -> str:
+    """An aggregate over a ranked tally: the value at sorted position `level * (n - 1)`, linearly interpolated."""
+    position = f"(total - 1) * {level}D"
+    lower, upper = (f"max({value}) FILTER (WHERE below <= {end}({position}))" for end in ("floor", "ceil"))
+    return f"({lower} + max({position} - floor({position})) * ({upper} - {lower}))"

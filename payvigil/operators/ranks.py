@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payvigil.functions.constants import count_below
 from payvigil.operators.frames import as_rows
 from payvigil.operators.ordered import OrderedGroups, group_sum, sum_before
+from payvigil.operators.search import with_count_below
 from payvigil.operators.skew import salted_join
 from payvigil.sources.scratch import materialize
 
@@ -48,6 +48,8 @@ def percentile_marks(rows: DataFrame, scores: Sequence[str]) -> dict[str, list[f
     return {name: marks[name] or [] for name in scores}
 
 
-def estimated_percentile(score: str, marks: Sequence[float]) -> Column:
-    """The percentile of `score` in the population behind `marks`, to within one step plus the sketch's error."""
-    return count_below(marks, "double", F.col(score)) / PERCENTILE_STEPS
+def with_estimated_percentiles(rows: DataFrame, ranks: Mapping[str, str], marks: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Add each score's percentile in the population behind `marks`, to within one step plus the sketch's error."""
+    for name, score in ranks.items():
+        rows = with_count_below(rows, name, F.col(score), marks[score], "double")
+    return rows.withColumns({name: F.col(name) / PERCENTILE_STEPS for name in ranks})

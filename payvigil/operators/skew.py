@@ -17,7 +17,7 @@ MIN_HOT_ROWS_SETTING = "spark.payvigil.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 200_000
 
 MAX_BROADCAST_ROWS_SETTING = "spark.payvigil.maxBroadcastRows"
-DEFAULT_MAX_BROADCAST_ROWS = 200_000
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 16 << 20
 
 MAX_HOT_KEYS = 8192

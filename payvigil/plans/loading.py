@@ -46,7 +46,6 @@ def merge_user_delivery(spark: SparkSession, data_dir: str, output: str | None =
 
 def refresh_features_from_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store features, add the delivered attempts and update the users that they affect; every user's stored row."""
-    users, attempts = read_users_and_attempts(spark, data_dir)
-    store = FeatureStore(spark, output or scratch_folder(spark, "feature-store"))
-    store.initialise(users, attempts)
-    return store.refresh(users, _delivery(spark, data_dir, "attempt_lines", ATTEMPT_LAYOUT))
+    store = FeatureStore(*read_users_and_attempts(spark, data_dir), output or scratch_folder(spark, "feature-store"))
+    store.initialise()
+    return store.refresh(_delivery(spark, data_dir, "attempt_lines", ATTEMPT_LAYOUT))

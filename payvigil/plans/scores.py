@@ -12,7 +12,7 @@ from payvigil.features.catalog import with_features
 from payvigil.jobs.outputs import publish_blend, publish_table, publish_verdicts
 from payvigil.models import blending, stacking
 from payvigil.operators.folds import assign_folds
-from payvigil.operators.ranks import estimated_percentile, percentile_marks, with_rank_percentiles
+from payvigil.operators.ranks import percentile_marks, with_estimated_percentiles, with_rank_percentiles
 from payvigil.sources.scratch import materialize, scratch_folder
 from payvigil.sources.tables import read_table
 
@@ -124,8 +124,8 @@ def score_rank_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's percentile under each current model, to within half a point, without a shuffle of the rows."""
     scores = read_table(spark, data_dir, "risk_scores")
-    marks = percentile_marks(scores, CURRENT_MODELS)
-    return scores.select("id_user", *(estimated_percentile(name, marks[name]).alias(f"{name}_pctile") for name in marks))
+    ranks = {f"{name}_pctile": name for name in CURRENT_MODELS}
+    return with_estimated_percentiles(scores, ranks, percentile_marks(scores, CURRENT_MODELS)).select("id_user", *ranks)
 
 
 def weighted_blend_search(spark: SparkSession, data_dir: str) -> DataFrame:

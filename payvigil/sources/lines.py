@@ -46,7 +46,8 @@ _SOUND_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _COMPACT_TIME = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)\z"
-_FULL_TIME = rf"\A((?!0000)\d{{4}}-\d\d-\d\d[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?)(?:Z|([+-]{_HOUR_MINUTE}))?\z"
+_OFFSET = rf"[+-]{_HOUR_MINUTE}\z"
+_FULL_TIME = rf"\A((?!0000)\d{{4}}-\d\d-\d\d[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?)(?:Z|{_OFFSET})?\z"
 
 
 def parse_id(text: Column) -> Column:
@@ -67,7 +68,8 @@ def parse_time(text: Column) -> Column:
         F.regexp_replace(text, _COMPACT_TIME, "$1-$2-$3T$4:$5:$6")
     )
     wall_clock = F.concat(F.regexp_extract(extended, _FULL_TIME, 1), F.lit("Z")).try_cast("timestamp")
-    signed_hhmm = F.coalesce(F.replace(F.regexp_extract(extended, _FULL_TIME, 2), F.lit(":")).try_cast("long"), F.lit(0))
+    offset = F.replace(F.regexp_extract(text, _OFFSET, 0), F.lit(":"))
+    signed_hhmm = F.when(offset == "", 0).otherwise(offset.try_cast("long"))
     offset_minutes = F.call_function("div", signed_hhmm, F.lit(100)) * 60 + signed_hhmm % 100
     return F.timestamp_micros(F.unix_micros(wall_clock) - offset_minutes * 60 * SECOND)
 

@@ -24,8 +24,8 @@ def test_a_user_delivery_survives_a_stop_and_a_repeat(spark, awkward_dir, tmp_pa
 
 
 def test_a_feature_refresh_survives_a_stop_and_a_repeat(spark, awkward_dir, tmp_path):
-    store = FeatureStore(spark, str(tmp_path))
-    store.initialise(*read_users_and_attempts(spark, awkward_dir))
+    store = FeatureStore(*read_users_and_attempts(spark, awkward_dir), str(tmp_path))
+    store.initialise()
     before = store.features.read().toArrow()
     with stopping_before_commit("features", "delivery"), pytest.raises(Stopped):
         refresh_features_from_delivery(spark, awkward_dir, str(tmp_path))
@@ -40,10 +40,10 @@ def test_a_feature_refresh_survives_a_stop_and_a_repeat(spark, awkward_dir, tmp_
 def test_overlapping_deliveries_add_each_line_once(spark, awkward_dir, tmp_path):
     users, attempts = read_users_and_attempts(spark, awkward_dir)
     lines = read_table(spark, awkward_dir, "attempt_lines")
-    store = FeatureStore(spark, str(tmp_path))
-    store.initialise(users, attempts)
-    store.refresh(users, lines.where("line_id < 200"))
-    refreshed = store.refresh(users, lines.where("line_id >= 100"))
+    store = FeatureStore(users, attempts, str(tmp_path))
+    store.initialise()
+    store.refresh(lines.where("line_id < 200"))
+    refreshed = store.refresh(lines.where("line_id >= 100"))
     assert_same_rows(refreshed, run_sql("refresh_features_from_delivery", awkward_dir))
 
 
@@ -51,8 +51,8 @@ def test_only_payers_and_their_card_sharers_are_rewritten(spark, tmp_path):
     users = frame(spark, "users", [{"id_user": id_user} for id_user in (1, 2, 3)])
     attempts = frame(spark, "attempts", [{"tx_id": n, "id_user": n, "card_mask_hash": f"card-{n}"} for n in (1, 2, 3)])
     lines = frame(spark, "attempt_lines", [{"line_id": 1, "file_name": "test.csv", "line": "1,,,,,,,,,,,card-2,"}])
-    store = FeatureStore(spark, str(tmp_path))
-    store.initialise(users, attempts)
-    rows = by_key(store.refresh(users, lines))
+    store = FeatureStore(users, attempts, str(tmp_path))
+    store.initialise()
+    rows = by_key(store.refresh(lines))
     assert [(rows[n]["new_attempts"], rows[n]["max_card_n_users"]) for n in (1, 2, 3)] == [(1, 2), (0, 2), (0, 1)]
     assert by_key(spark.read.parquet(store.features.latest())).keys() == {1, 2}

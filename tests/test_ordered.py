@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from random import Random
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from payvigil.operators.frames import aliased
 from payvigil.operators.ordered import (
     OrderedGroups,
     count_before,
@@ -19,7 +21,8 @@ from payvigil.operators.ordered import (
     number_rows,
     sum_before,
 )
-from payvigil.operators.quantiles import exact_quantiles
+from payvigil.operators.quantiles import quantile_sql, rank_tally
+from payvigil.operators.search import with_count_below
 from payvigil.operators.skew import MAX_BROADCAST_ROWS_SETTING, fits_broadcast, salted_join
 from payvigil.sources.scratch import materialize
 from tests.support import assert_same_rows, by_key, settings
@@ -132,7 +135,9 @@ def test_only_a_measured_table_is_broadcast(spark, rows):
 
 def test_exact_quantiles_equal_numpy(rows, records, as_if_huge):
     levels = {"low": 0.0, "tenth": 0.1, "median": 0.5, "upper": 0.75, "high": 1.0}
-    actual = by_key(exact_quantiles(rows, "key", "value", levels), "key")
+    tally = rows.dropna(subset="value").groupBy("key", "value").agg(F.count("*").alias("uses"))
+    quantiles = aliased({name: quantile_sql("value", level) for name, level in levels.items()})
+    actual = by_key(rank_tally(tally, "key", "value", probe=rows).groupBy("key").agg(*quantiles), "key")
     values: dict[int, list[float]] = {}
     for row in records:
         if row["value"] is not None:
@@ -140,3 +145,10 @@ def test_exact_quantiles_equal_numpy(rows, records, as_if_huge):
     assert actual.keys() == values.keys()
     for key, group in values.items():
         assert [actual[key][name] for name in levels] == pytest.approx(np.quantile(group, list(levels.values())))
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 7, 8, 30_000])
+def test_the_search_equals_bisection(spark, size):
+    marks = sorted(Random(size).choices(range(100), k=size))
+    found = with_count_below(spark.range(-1, 102), "below", F.col("id"), marks, "long").collect()
+    assert found == [(value, bisect_left(marks, value)) for value in range(-1, 102)]

@@ -11,7 +11,8 @@ import pytest
 from payvigil.functions.constants import constant_table
 from payvigil.operators.parallel import run_parallel
 from payvigil.sources import stored
-from payvigil.sources.scratch import materialize, row_count, scratch_folder, scratch_scope
+from payvigil.sources.scratch import materialize, scratch_folder, scratch_scope
+from payvigil.sources.sizes import row_count
 from payvigil.sources.stored import StoredTable
 from tests.support import Stopped, stopping_before_commit
 
