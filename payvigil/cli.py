@@ -9,11 +9,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payvigil.errors import InputError
 from payvigil.features.profile import EMAIL_PROVIDERS
 from payvigil.jobs.outputs import publish_table
 from payvigil.jobs.scoring import score_dataset
 from payvigil.jobs.training import Dataset, TrainingRun, run_champion_challenger
-from payvigil.jobs.validation import InputError
 from payvigil.models.boosters import FULL_EFFORT, Effort
 from payvigil.plans import behaviour, learning, live, loading, population, scores, screening
 from payvigil.session import session_builder

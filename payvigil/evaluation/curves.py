@@ -92,7 +92,11 @@ def roc_auc(scores: DataFrame, by: Sequence[str] = (), max_steps: int | None = N
     return (
         score_curve(scores, by, max_steps)
         .groupBy(*by)
-        .agg(F.expr("sum(frauds) AS n_frauds"), F.expr("sum(users - frauds) AS n_legit"), area_under_roc().alias("roc_auc"))
+        .agg(
+            F.expr("sum(frauds) AS n_frauds"),
+            F.expr("sum(users - frauds) AS n_legit"),
+            area_under_roc().alias("roc_auc"),
+        )
     )
 
 

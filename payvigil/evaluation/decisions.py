@@ -38,6 +38,13 @@ def verdicts(scores: DataFrame, threshold: float) -> DataFrame:
     return scores.select("id_user", flag(F.col("score") > threshold).alias("is_fraud"))
 
 
+def verdict_changes(scores: DataFrame, threshold: float, previous_threshold: float) -> DataFrame:
+    """The users whom `score` and `previous_score`, each at its own threshold, judge differently."""
+    flagged, was_flagged = F.col("score") > threshold, F.col("previous_score") > previous_threshold
+    change = F.when(flagged, "flagged").otherwise("cleared").alias("change")
+    return scores.where(flagged != was_flagged).select("id_user", "is_fraud", "previous_score", "score", change)
+
+
 def route_to_bands(scores: DataFrame, cutoffs: Cutoffs = Cutoffs()) -> DataFrame:
     """Each user's band and, for those to review, their `queue_place`, riskiest first."""
     banded = materialize(scores.select("id_user", "score", cutoffs.band(F.col("score")).alias("band")))

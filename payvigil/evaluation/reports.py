@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from payvigil.evaluation.curves import precision_gain, score_curve, stack_models
 from payvigil.evaluation.thresholds import best_threshold, highest_step_below, tune_on_curve
 from payvigil.functions.logic import flag, share
+from payvigil.operators.folds import N_FOLDS
 from payvigil.operators.frames import as_rows
+from payvigil.sources.scratch import materialize
 
 ALL_FOLDS = -1
 
@@ -98,17 +100,48 @@ def compare_versions(scores: DataFrame) -> DataFrame:
     )
 
 
+def _outcomes(threshold: Column | float) -> list[Column]:
+    flagged, fraud = F.col("score") > threshold, F.col("is_fraud") == 1
+    return [
+        F.count("*").alias("n_users"),
+        F.count_if(flagged & fraud).alias("tp"),
+        F.count_if(flagged & ~fraud).alias("fp"),
+        F.count_if(~flagged & fraud).alias("fn"),
+    ]
+
+
 def errors_by_segment(scores: DataFrame, threshold: float, segment: str) -> DataFrame:
     """Where a threshold's hits, false alarms and misses fall, per value of `segment`, which has few values."""
-    flagged, fraud = F.col("score") > threshold, F.col("is_fraud") == 1
     return (
         scores.groupBy(segment)
-        .agg(
-            F.count("*").alias("n_users"),
-            F.count_if(flagged & fraud).alias("tp"),
-            F.count_if(flagged & ~fraud).alias("fp"),
-            F.count_if(~flagged & fraud).alias("fn"),
-        )
+        .agg(*_outcomes(threshold))
         .withColumn("recall", share("tp", F.col("tp") + F.col("fn")))
         .withColumn("share_of_missed", share("fn", F.sum("fn").over(Window.partitionBy())))
     )
+
+
+def held_out_thresholds(scores: DataFrame) -> DataFrame:
+    """Per `fold`: the threshold tuned on the other folds, its F1 there, and how it fares on this one.
+
+    An F1 that is reported on the rows that chose the threshold is optimistic; this shows by how much.
+    """
+    scores = materialize(scores.select("is_fraud", "fold", "score"))
+    others = scores.withColumn("held_out", F.expr(f"explode(sequence(0, {N_FOLDS - 1}))")).where("fold != held_out")
+    tuned = best_threshold(others, ["held_out"]).selectExpr("held_out AS fold", "threshold", "f1 AS tuning_f1")
+    return (
+        scores.join(F.broadcast(tuned), "fold")
+        .groupBy("fold", "threshold", "tuning_f1")
+        .agg(*_outcomes(F.col("threshold")))
+        .withColumn("held_out_f1", F.expr("2 * tp / greatest(2 * tp + fp + fn, 1)"))
+    )
+
+
+def calibration(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mean score against observed fraud rate per tenth of the score range, with each tenth's Brier score."""
+    tenth = F.least(F.floor(F.col("score") * 10), F.lit(9))
+    return scores.groupBy(*by, (tenth * 10).cast("int").alias("from_pct")).agg(
+        F.count("*").alias("n_users"),
+        F.avg("score").alias("mean_score"),
+        F.avg("is_fraud").alias("fraud_rate"),
+        F.avg(F.pow(F.col("score") - F.col("is_fraud"), 2)).alias("brier"),
+    )

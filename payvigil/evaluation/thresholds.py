@@ -33,7 +33,7 @@ def tune_on_curve(curve: DataFrame, by: Sequence[str], extra: Sequence[Column] =
     Each curve row has `step` and `lower_step`, the highest steps that flag its score and the next lower one. The
     thresholds in between flag the same users, so only the lowest of them is a candidate.
     """
-    candidate = "struct(2 * tp / (n_flagged + n_frauds) AS f1, -(lower_step + 1) AS preference, tp, n_flagged)"
+    candidate = "struct(2 * tp / (n_flagged + n_frauds) AS f1, -(lower_step + 1) AS lowness, tp, n_flagged)"
     return (
         curve.groupBy(*by)
         .agg(
@@ -45,7 +45,7 @@ def tune_on_curve(curve: DataFrame, by: Sequence[str], extra: Sequence[Column] =
         )
         .selectExpr(
             "* EXCEPT (best, flagged_by_fallback)",
-            f"coalesce(-best.preference, {FALLBACK_STEP}) / {GRID} AS threshold",
+            f"coalesce(-best.lowness, {FALLBACK_STEP}) / {GRID} AS threshold",
             "coalesce(best.tp, 0) AS tp",
             "coalesce(best.n_flagged - best.tp, flagged_by_fallback, 0) AS fp",
         )
@@ -66,7 +66,8 @@ def best_threshold(scores: DataFrame, by: Sequence[str] = (), margin: float = 0.
     With a `margin`, a score must exceed a threshold by more than that, so that rounding noise never flags a user.
     """
     steps = score_curve(scores.withColumn("score", highest_step_below("score", margin)), by, max_steps=GRID)
-    return tune_on_curve(steps.selectExpr("*", "score AS step", f"nvl(lower_score, {LOWEST_STEP - 1}) AS lower_step"), by)
+    curve = steps.selectExpr("*", "score AS step", f"coalesce(lower_score, {LOWEST_STEP - 1}) AS lower_step")
+    return tune_on_curve(curve, by)
 
 
 def counts_above(scores: DataFrame, percents: Sequence[int]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Hashable, Mapping, Sequence
 from functools import cache
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,15 +138,21 @@ class Timeline:
         return sequenced.selectExpr(*quoted([*self._columns, *joined, *sequence_columns()]))
 
 
+class Population(NamedTuple):
+    """What the cross-user features need to know of all users: the fraud prior, and each grain's statistics."""
+
+    prior: float
+    statistics: Mapping[Hashable, DataFrame]
+
+
 class History:
     """Users and their attempts, handing out the cheapest form of the attempts that has the columns asked for.
 
-    If the attempts are those of some users only, `population` gives each cross-user grain its statistics over all.
-    Columns that the attempts leave out count as null.
+    Pass `population` if these are only some of the users. Columns that the attempts leave out count as null.
     """
 
-    def __init__(self, users: DataFrame, attempts: DataFrame, population: Mapping[Hashable, DataFrame] | None = None):
-        self.users, self.population = users, population or {}
+    def __init__(self, users: DataFrame, attempts: DataFrame, population: Population | None = None):
+        self.users, self.population = users, population
         absent = [field for field in schemas.ATTEMPTS if field.name not in attempts.columns]
         nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
         self._raw = with_same_rows(attempts.withColumns(nulls), attempts) if nulls else attempts
@@ -194,7 +201,7 @@ class StoredHistory(History):
     The stored rows are clustered by user, so that later aggregations shrink fully before they shuffle.
     """
 
-    def __init__(self, users: DataFrame, attempts: DataFrame, population: Mapping[Hashable, DataFrame] | None = None):
+    def __init__(self, users: DataFrame, attempts: DataFrame, population: Population | None = None):
         super().__init__(users, attempts, population)
         known = users.select("id_user", *REGISTRATION, *(name for name in LABELS if name in users.columns))
         self._stored = materialize(self._timeline.rows(known))

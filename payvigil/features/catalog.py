@@ -78,7 +78,7 @@ def _with_aggregates(users: DataFrame, history: History, aggregates: dict[str, A
     by_grain: dict[Grain, list[tuple[str, str]]] = defaultdict(list)
     for name, feature in aggregates.items():
         by_grain[feature.grain].append((name, feature.sql))
-    passes = [(grain, dict(part)) for grain, features in by_grain.items() for part in batched(features, _FEATURES_PER_PASS)]
+    passes = [(grain, dict(part)) for grain in by_grain for part in batched(by_grain[grain], _FEATURES_PER_PASS)]
     parts = map_parallel(users.sparkSession, lambda one: one[0].per_user(history, one[1]), passes)
     filled = (f"coalesce({name}, {feature.default}) AS {name}" for name, feature in aggregates.items())
     return join_wide(users, parts, "id_user").selectExpr(*quoted(users.columns), *filled)

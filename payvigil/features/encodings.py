@@ -74,7 +74,7 @@ def _attempt_fields() -> dict[str, Column]:
 
 
 def attempt_rates(usage: DataFrame, prior: float) -> DataFrame:
-    """The out-of-fold rates of `ATTEMPT_FIELDS`. They count attempts, while the prior that smooths them counts users."""
+    """The out-of-fold rates of `ATTEMPT_FIELDS`. They count attempts, while the prior counts users."""
     fields = _attempt_fields()
     return out_of_fold_rates(usage, fields, dict.fromkeys(fields, SMOOTHING), prior, weight="uses")
 
@@ -83,8 +83,9 @@ class EncodedAttempts(Grain):
     """One row per user and combination of `ATTEMPT_FIELDS`: its `uses`, and each field's out-of-fold fraud rate."""
 
     def rows(self, history: History, columns: frozenset[str]) -> DataFrame:
-        usage, prior = materialize(history.usage(ATTEMPT_FIELDS, LABELS)), fraud_prior(history.users)
-        rates = history.population[self] if self in history.population else attempt_rates(usage, prior)
+        usage, population = materialize(history.usage(ATTEMPT_FIELDS, LABELS)), history.population
+        prior = population.prior if population else fraud_prior(history.users)
+        rates = population.statistics[self] if population else attempt_rates(usage, prior)
         return encode_with_rates(usage, _attempt_fields(), rates, prior, spread_by=["id_user", *ATTEMPT_FIELDS])
 
 

@@ -35,7 +35,7 @@ class Links(Grain):
         usage = history.usage([self.key], ["is_fraud"] if "toxicity" in columns else [])
         label = F.col("is_fraud") if "toxicity" in columns else F.lit(None).cast("int").alias("is_fraud")
         links = materialize(usage.select("id_user", self.key, label))
-        counts = history.population[self] if self in history.population else self.count_users(links)
+        counts = history.population.statistics[self] if history.population else self.count_users(links)
         # Most values have one user and need no counts, which keeps this side of the join small.
         shared = counts.where(F.col("users") > 1)
         known, label = F.col(self.key).isNotNull(), F.col("is_fraud")

@@ -12,7 +12,8 @@ from pyspark.sql.types import ArrayType, DataType
 
 def constant_array(values: Sequence, element: DataType | str) -> Column:
     """`values` as one array literal. Going through JSON takes one call to the JVM rather than one per element."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element}>" if isinstance(element, str) else ArrayType(element))
+    kind = f"array<{element}>" if isinstance(element, str) else ArrayType(element)
+    return F.from_json(F.lit(json.dumps(values)), kind)
 
 
 def constant_table(spark: SparkSession, rows: Sequence[dict], fields: str) -> DataFrame:

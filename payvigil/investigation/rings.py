@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from payvigil.functions.logic import share
 from payvigil.operators.categories import stack_categories
+from payvigil.operators.frames import union_all
 from payvigil.operators.graph import connected_groups, nearest_sources
 from payvigil.operators.skew import salted_join
 from payvigil.sources.scratch import materialize
@@ -22,22 +23,19 @@ def card_rings(attempts: DataFrame) -> DataFrame:
     """Each paying user's ring: its smallest id, its users and its cards. A user who shares no card is a ring of one."""
     links = materialize(_card_links(attempts))
     known = links.where(F.col("item").isNotNull())
-    rings = materialize(connected_groups(known))
-    # A card lies in one ring only, so crediting it to one of its users lets the rings' cards be summed.
-    owned = known.groupBy("item").agg(F.min("node").alias("node")).groupBy("node").agg(F.count("*").alias("cards"))
-    sizes = rings.join(owned, "node", "left").groupBy("group").agg(F.count("*").alias("users"), F.sum("cards").alias("all_cards"))
-    members = salted_join(rings, sizes, ["group"], spread_by=["node"])
-    return (
-        links.select("node")
-        .distinct()
-        .join(owned, "node", "left")
-        .join(members, "node", "left")
-        .select(
-            F.col("node").alias("id_user"),
-            F.coalesce("group", "node").alias("ring_id"),
-            F.coalesce("users", F.lit(1)).alias("ring_users"),
-            F.coalesce("all_cards", "cards", F.lit(0)).alias("ring_cards"),
-        )
+    rings = materialize(connected_groups(links))
+    payers = links.groupBy("node").agg(F.count("item").alias("cards"))
+    # Adding up the members' cards counts a shared one once per user; its first user takes the surplus off again.
+    shared = known.groupBy("item").agg(F.min("node").alias("node"), (1 - F.count("*")).alias("cards"))
+    shares = union_all(payers.withColumn("users", F.lit(1)), shared.where("cards < 0"))
+    totals = [F.sum("users").alias("users"), F.sum("cards").alias("cards")]
+    sizes = rings.join(shares.groupBy("node").agg(*totals), "node").groupBy("group").agg(*totals)
+    members = salted_join(rings, sizes.withColumnRenamed("cards", "all_cards"), ["group"], spread_by=["node"])
+    return payers.join(members, "node", "left").selectExpr(
+        "node AS id_user",
+        "coalesce(group, node) AS ring_id",
+        "coalesce(users, 1) AS ring_users",
+        "coalesce(all_cards, cards) AS ring_cards",
     )
 
 
@@ -48,7 +46,7 @@ def identity_rings(users: DataFrame, attempts: DataFrame, max_link_users: int =
     """
     values = stack_categories(attempts, {"c": F.col("card_mask_hash"), "h": F.col("card_holder")}, ["id_user"])
     links = values.select(F.col("id_user").alias("node"), F.concat("field", "category").alias("item")).distinct()
-    members = connected_groups(links, max_link_users).select(F.col("node").alias("id_user"), F.col("group").alias("ring_id"))
+    members = connected_groups(links, max_link_users).selectExpr("node AS id_user", "group AS ring_id")
     return (
         members.join(attempts.groupBy("id_user").count(), "id_user")
         .join(users.select("id_user", "is_fraud"), "id_user", "left")
@@ -66,6 +64,6 @@ def identity_rings(users: DataFrame, attempts: DataFrame, max_link_users: int =
 def distance_to_fraud(users: DataFrame, attempts: DataFrame) -> DataFrame:
     """Each user's fewest shared-card hops to a known fraud, and the smallest such fraud; null if there is no path."""
     frauds = users.where(F.col("is_fraud") == 1).select(F.col("id_user").alias("node"))
-    reached = nearest_sources(_card_links(attempts).where(F.col("item").isNotNull()), frauds)
+    reached = nearest_sources(_card_links(attempts), frauds)
     distances = reached.select(F.col("node").alias("id_user"), "hops", F.col("source").alias("nearest_fraud"))
     return users.select("id_user").join(distances, "id_user", "left")

@@ -6,8 +6,6 @@ A delivery that is applied again, or resumed after a stop, therefore ends in the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -50,5 +50,5 @@ def load_users(lines: DataFrame, output: str) -> Loaded:
 
 
 def load_attempts(lines: DataFrame, output: str) -> Loaded:
-    """Replace `attempts` and `attempts_quarantine` under `output`. Attempts have no key, so the line number is theirs."""
+    """Replace `attempts` and `attempts_quarantine` under `output`. An attempt's line number becomes its key."""
     return _store(parse_delivery(lines, ATTEMPT_LAYOUT).withColumnRenamed("line_id", "tx_id"), output, "attempts")

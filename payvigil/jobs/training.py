@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -190,8 +190,9 @@ class TrainingRun:
     def write_verdicts(self) -> DataFrame:
         """Write the unlabelled users' verdicts under the dataset's output, and return them with their grounds."""
         written = publish_verdicts(self.unlabelled, self.blend.threshold, self.dataset.output)
+        grounds = {"method": self.blend.method, "threshold": self.blend.threshold, "oof_f1": self.blend.f1}
         return written.join(self.unlabelled.select("id_user", "score"), "id_user").withColumns(
-            {"method": F.lit(self.blend.method), "threshold": F.lit(self.blend.threshold), "oof_f1": F.lit(self.blend.f1)}
+            {name: F.lit(value) for name, value in grounds.items()}
         )
 
     def summary(self) -> DataFrame:
@@ -227,7 +228,7 @@ def run_champion_challenger(dataset: Dataset, effort: Effort = FULL_EFFORT) -> D
     """Train both versions on the same folds, write the winner's verdicts, and return their comparison."""
     champion, challenger = runs = [TrainingRun(dataset, effort, version) for version in (CHAMPION, CHALLENGER)]
     summaries = map_parallel(dataset.matrix.sparkSession, TrainingRun.summary, runs)
-    both = union_all(*(run.labelled.select("is_fraud", "score", F.lit(run.version.name).alias("model")) for run in runs))
+    both = union_all(*(run.labelled.withColumn("model", F.lit(run.version.name)) for run in runs))
     comparison, _ = run_parallel(
         dataset.spark,
         lambda: publish_table(compare_versions(both), dataset.output, "comparison"),

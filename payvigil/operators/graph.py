@@ -1,9 +1,9 @@
 """Connected groups and distances among nodes that are linked by shared items.
 
-The input is always a table of distinct (`node`, `item`) links, such as users and their cards. Nodes are never paired
-up, so an item with a million nodes costs a million rows. Each step is written to scratch space, which keeps plans
-short and survives the loss of executors. Pieces that have been measured to fit in a task are finished there, since
-a long thin chain would otherwise need one Spark job per link.
+The input is always a table of distinct (`node`, `item`) links, such as users and their cards; a null item links
+nobody. Nodes are never paired up, so an item with a million nodes costs a million rows. Each step is written to
+scratch space, which keeps plans short and survives the loss of executors. Pieces that have been measured to fit in a
+task are finished there, since a long thin chain would otherwise need one Spark job per link.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def connected_groups(links: DataFrame, max_item_nodes: int | None = None) -> Dat
     merges = []
     while row_count(edges) > task_row_limit(links.sparkSession):
         merges.append(_choose_targets(edges, seed=len(merges)))
-        edges = _contract(edges, merges[-1])
+        edges = _merge_nodes(edges, merges[-1])
     groups = _groups_of_remainder(edges)
     if not merges:
         return groups
@@ -65,7 +65,7 @@ def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("target")))
 
 
-def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
+def _merge_nodes(edges: DataFrame, targets: DataFrame) -> DataFrame:
     moved = edges
     for end, other in (("low", "high"), ("high", "low")):
         moved = salted_join(moved, targets.toDF(end, f"new_{end}"), [end], spread_by=[other], probe=edges)
@@ -122,11 +122,15 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _advance(frontier: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The nodes one hop beyond the frontier, and the links whose items the search has still not reached."""
-    marked = materialize(salted_join(links, frontier, ["node"], spread_by=["item"]))
     waiting = F.col("hops").isNull()
-    items = marked.where(~waiting).groupBy("item").agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
+
+    def nearest_per(rows: DataFrame, key: str) -> DataFrame:
+        return rows.where(~waiting).groupBy(key).agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
+
+    marked = materialize(salted_join(links, frontier, ["node"], spread_by=["item"]))
+    items = nearest_per(marked, "item")
     offers = materialize(salted_join(marked.where(waiting).select("node", "item"), items, ["item"], ["node"]))
-    beyond = offers.where(~waiting).groupBy("node").agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
+    beyond = nearest_per(offers, "node").withColumn("hops", F.col("hops") + 1)
     return materialize(beyond), offers.where(waiting).select("node", "item")
 
 

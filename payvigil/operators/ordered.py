@@ -104,9 +104,10 @@ class OrderedGroups:
         within_slice = {name: part.over(entire if part.whole_group else earlier) for name, part in accumulators.items()}
         result = self._rows.withColumns(within_slice)
         if self.is_sliced and accumulators:
+            merged = {name: part.merge(F.col(name), F.col(f"_carried_{name}")) for name, part in accumulators.items()}
             result = (
                 result.join(F.broadcast(self._carried_over(accumulators)), self._partition, "left")
-                .withColumns({name: part.merge(F.col(name), F.col(f"_carried_{name}")) for name, part in accumulators.items()})
+                .withColumns(merged)
                 .select(*result.columns)
             )
         if attach is not None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payvigil.operators.frames import as_rows
@@ -48,7 +48,9 @@ def percentile_marks(rows: DataFrame, scores: Sequence[str]) -> dict[str, list[f
     return {name: marks[name] or [] for name in scores}
 
 
-def with_estimated_percentiles(rows: DataFrame, ranks: Mapping[str, str], marks: Mapping[str, Sequence[float]]) -> DataFrame:
+def with_estimated_percentiles(
+    rows: DataFrame, ranks: Mapping[str, str], marks: Mapping[str, Sequence[float]]
+) -> DataFrame:
     """Add each score's percentile in the population behind `marks`, to within one step plus the sketch's error."""
     for name, score in ranks.items():
         rows = with_count_below(rows, name, F.col(score), marks[score], "double")

@@ -48,6 +48,6 @@ def user_target_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_risk_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the fraud rate of every country, brand, currency and traffic source, with the prior, as a lookup table."""
+    """Publish the fraud rate of every country, brand, currency and traffic source, with the prior, for lookups."""
     risks = encodings.category_risks(*read_users_and_attempts(spark, data_dir))
     return publish_table(risks, output or scratch_folder(spark, "lookup"), "category_risks").drop("prior")

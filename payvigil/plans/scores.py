@@ -35,8 +35,8 @@ def _scored_in_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(assign_folds(_scored(spark, data_dir).select("id_user", "is_fraud", *CURRENT_MODELS)))
 
 
-def _tuned_threshold(spark: SparkSession, data_dir: str) -> float:
-    return thresholds.best_threshold(_labelled(spark, data_dir)).first().threshold
+def _tuned_threshold(spark: SparkSession, data_dir: str, model: str = MAIN_MODEL) -> float:
+    return thresholds.best_threshold(_labelled(spark, data_dir).withColumn("score", F.col(model))).first().threshold
 
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +87,23 @@ def compare_score_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.compare_versions(curves.stack_models(labelled, list(versions.values())))
 
 
+def verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users who would be newly flagged, or cleared, if the main score replaced the previous one."""
+    tuned = [_tuned_threshold(spark, data_dir, model) for model in (MAIN_MODEL, PREVIOUS_MODEL)]
+    scored = _scored(spark, data_dir).withColumnRenamed(PREVIOUS_MODEL, "previous_score")
+    return decisions.verdict_changes(scored, *tuned)
+
+
+def held_out_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main score's F1 in each fold at the threshold tuned on the other four."""
+    return reports.held_out_thresholds(assign_folds(_scored(spark, data_dir)).where("fold IS NOT NULL"))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's scores can be read as probabilities: mean score against fraud rate, in ten bands."""
+    return reports.calibration(curves.stack_models(_labelled(spark, data_dir), ALL_MODELS), ["model"])
+
+
 def missed_fraud_by_card_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the main score's misses spread over the number of cards that a user has."""
     labelled = _labelled(spark, data_dir)

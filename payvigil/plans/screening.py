@@ -43,4 +43,5 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_sharing_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of accounts on each card and each holder name, estimated in one shuffle."""
-    return estimated_degrees(read_table(spark, data_dir, "attempts"), {"card": "card_mask_hash", "holder": "card_holder"})
+    keys = {"card": "card_mask_hash", "holder": "card_holder"}
+    return estimated_degrees(read_table(spark, data_dir, "attempts"), keys)

@@ -12,9 +12,13 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def jvm_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system and path objects behind `path`."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = jvm_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,17 +27,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the entries in `folder`; none if it does not exist."""
+def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """Sorted names of the entries in `folder` that match the glob `pattern`; none if it does not exist."""
     file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    found = file_system.listStatus(location, jvm_class(spark, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    return sorted(found[index].getPath().getName() for index in range(len(found)))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payvigil.errors import InputError
 from payvigil.functions.clock import SECOND
 from payvigil.operators.ordered import number_rows
-from payvigil.sources import schemas
+from payvigil.sources import files, schemas
 from payvigil.sources.scratch import materialize
 
 # Besides empty text, the field values that stand for a missing value.
@@ -142,7 +143,8 @@ def parse_lines(lines: DataFrame, layout: Layout, missing_tokens: tuple[str, ...
     fault = F.when(~F.size("_fields").eqNullSafe(expected), "fields")
     for name, field in layout.typed.items():
         in_line = expected > layout.fields.index(name)
-        fault = fault.when(F.col(f"_{name}").isNull() & (in_line if field.required else F.col(name).isNotNull()), field.fault)
+        needs_value = in_line if field.required else F.col(name).isNotNull()
+        fault = fault.when(needs_value & F.col(f"_{name}").isNull(), field.fault)
 
     valid = F.col("fault").isNull()
     return (
@@ -168,11 +170,14 @@ def parse_delivery(lines: DataFrame, layout: Layout) -> DataFrame:
 def read_line_files(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """The lines of a folder's CSV files of one kind, numbered from 1 in the order of file names and lines.
 
-    Large files are still read in parallel blocks. Fields are taken by position, so a header that names other
-    columns, or the same in another order, is an error.
+    If no file is named after the kind, all CSV files are taken. Large files are still read in parallel blocks.
+    Fields are taken by position, so a header that names other columns, or the same in another order, is an error.
     """
+    pattern = next((glob for glob in (layout.file_pattern, "*.csv*") if files.children(spark, folder, glob)), None)
+    if pattern is None:
+        raise InputError(f"{folder} holds neither the input tables nor CSV files.")
     blocks = materialize(
-        spark.read.text(folder, pathGlobFilter=layout.file_pattern).select(
+        spark.read.text(folder, pathGlobFilter=pattern).select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("place"),
@@ -180,10 +185,10 @@ def read_line_files(spark: SparkSession, folder: str, layout: Layout) -> DataFra
         )
     )
     names = F.replace("line", F.lit('"'))
-    is_header = names.rlike(r"(?:\A|,)id_user(?:,|\z)") & names.contains(layout.fields[1])
+    is_header = names.rlike(r"(?:\A|,)id_user(?:,|\z)") & names.contains("timestamp_")
     declared = {",".join(layout.fields), ",".join(layout.fields[: len(layout.fields) - layout.labelled])}
     stray = blocks.where(F.col("line").contains("id_user") & is_header & ~names.isin(*declared)).first()
     if stray is not None:
-        raise ValueError(f"{stray.file_name} has the columns {stray.line}; expected {','.join(layout.fields)}.")
+        raise InputError(f"{stray.file_name} has the columns {stray.line}; expected {','.join(layout.fields)}.")
     numbered = number_rows(blocks, [F.col("file_name"), F.col("block"), F.col("place")], "line_id")
     return numbered.select(*schemas.LINES.names)

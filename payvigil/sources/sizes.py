@@ -10,6 +10,8 @@ from weakref import WeakKeyDictionary, WeakSet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from payvigil.sources.files import jvm_class
+
 MAX_FOOTERS_READ = 32
 
 
@@ -59,10 +61,10 @@ def with_same_rows(projection: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def _sum_footers(spark: SparkSession, paths: Sequence[str]) -> Size:
-    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
-    path_of, uri_of = getattr(jvm, "org.apache.hadoop.fs.Path"), getattr(jvm, "java.net.URI")
-    input_file = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
-    open_reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
+    path_of, uri_of = jvm_class(spark, "org.apache.hadoop.fs.Path"), jvm_class(spark, "java.net.URI")
+    input_file = jvm_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
+    open_reader = jvm_class(spark, "org.apache.parquet.hadoop.ParquetFileReader").open
+    settings = spark._jsc.hadoopConfiguration()
     rows = size = 0
     for path in paths:
         with closing(open_reader(input_file(path_of(uri_of(path)), settings))) as reader:

@@ -43,6 +43,7 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path)
+        self._known: list[_Version] = []
 
     def has(self, commit: str) -> bool:
         return any(version.commit == commit for version in self._versions())
@@ -78,7 +79,11 @@ class VersionedFolder:
         return files.join(self.path, version.name)
 
     def _versions(self) -> list[_Version]:
-        return [_Version(*name.split("-", 3)) for name in files.children(self.spark, files.join(self.path, "_commits"))]
+        """All versions in order. Markers never change, so they are fetched again only when there is a new one."""
+        markers = files.join(self.path, "_commits")
+        if files.children(self.spark, markers, f"{len(self._known):08d}-*"):
+            self._known = [_Version(*name.split("-", 3)) for name in files.children(self.spark, markers)]
+        return self._known
 
     def _live(self, before: str | None = None) -> list[_Version]:
         live: list[_Version] = []
@@ -91,9 +96,13 @@ class VersionedFolder:
         return live
 
     def _commit(self, kind: str, commit: str, write: Callable[[str], None]) -> None:
-        version = _Version(f"{len(self._versions()):08d}", kind, uuid.uuid4().hex[:8], commit)
+        earlier = self._versions()
+        version = _Version(f"{len(earlier):08d}", kind, uuid.uuid4().hex[:8], commit)
         write(self._folder(version))
+        if self._versions() != earlier:
+            raise RuntimeError(f"Another writer has committed to {self.path} in the meantime.")
         files.create_marker(self.spark, files.join(self.path, "_commits", version.name))
+        self._known = [*earlier, version]
 
 
 class StoredTable(VersionedFolder):
@@ -165,7 +174,7 @@ class StoredTable(VersionedFolder):
         return self._load([version for version in self._versions() if version.commit == commit])
 
     def upsert(self, rows: DataFrame, commit: str, removed: DataFrame | None = None) -> None:
-        """Insert or replace `rows` by key, and drop the keys in `removed`. No key may be in either twice, or in both."""
+        """Insert or replace `rows` by key, and drop the keys in `removed`. Together they name each key once."""
         if self.has(commit):
             return
         if not self.exists():
@@ -208,6 +217,7 @@ class StoredTable(VersionedFolder):
 
         def restrict(rows: DataFrame) -> DataFrame:
             spread_by = self._keys or rows.columns
-            return salted_join(rows.where(in_range), wanted, wanted.columns, spread_by, "left_semi").select(rows.columns)
+            matching = salted_join(rows.where(in_range), wanted, wanted.columns, spread_by, how="left_semi")
+            return matching.select(rows.columns)
 
         return restrict

@@ -52,7 +52,8 @@ class CardSharing(StreamJob):
             .groupBy(CARD)
             .agg(*aliased(places))
         )
-        self.cards.upsert(uses.groupBy(CARD).agg(F.sum("n_users").alias("n_users")).join(first_two, CARD, "left"), commit)
+        counts = uses.groupBy(CARD).agg(F.sum("n_users").alias("n_users"))
+        self.cards.upsert(counts.join(first_two, CARD, "left"), commit)
 
     def result(self) -> DataFrame:
         """The cards with two or more users."""

@@ -108,7 +108,7 @@ def _join_streaks(hours: DataFrame) -> DataFrame:
 
 
 class CardSwitchAlerts(_ReorderingJob):
-    """Alerts on a change of card right after a fraud decline, and withdraws the alert if an attempt turns up between."""
+    """Alerts on a change of card right after a fraud decline; withdraws the alert if an attempt turns up between."""
 
     logged_columns = ("error_group", "card_mask_hash")
     _compared = (*_ORDER, *logged_columns)

@@ -70,7 +70,8 @@ class Sessions(StreamJob):
         arrivals = batch.groupBy(*_SLOT).agg(*aliased(counts)).withColumn("is_new", F.lit(True))
         stored = self.slots.read_before(commit, within=batch.select("id_user"))
         earlier = {f"old_{end}": f"{_MERGED[end]} FILTER (WHERE is_new IS NULL)" for end in ("first", "last")}
-        slots = union_all(arrivals, stored).groupBy(*_SLOT).agg(*aliased(_MERGED | earlier | {"arrived": "any(is_new)"}))
+        measures = aliased(_MERGED | earlier | {"arrived": "bool_or(is_new)"})
+        slots = union_all(arrivals, stored).groupBy(*_SLOT).agg(*measures)
 
         in_order = Window.partitionBy("id_user").orderBy("slot")
 
@@ -89,7 +90,8 @@ class Sessions(StreamJob):
     def _summarise(self, slots: DataFrame) -> DataFrame:
         identities = self.identities.read(within=slots.select("day"))
         distinct = {"s_cards": "count(DISTINCT card_mask_hash)", "s_holders": "count(DISTINCT card_holder)"}
-        variety = salted_join(identities, slots, _SLOT, _IDENTITY, how="inner").groupBy(*_SESSION).agg(*aliased(distinct))
+        in_sessions = salted_join(identities, slots, _SLOT, spread_by=_IDENTITY, how="inner")
+        variety = in_sessions.groupBy(*_SESSION).agg(*aliased(distinct))
         return (
             slots.groupBy(*_SESSION)
             .agg(*aliased(_MERGED))

@@ -19,7 +19,8 @@ def _period_counts(attempts: DataFrame, name: str, period: Column) -> DataFrame:
     timed = attempts.where(F.col("timestamp_tr").isNotNull())
     rows = timed.select("id_user", period.alias(name), "card_mask_hash", "status")
     counts = {"uses": "count_if(first_seen = 0)", "cards": "sum(first_seen)", "fails": "count_if(status = 'fail')"}
-    return with_first_sightings(rows, ["id_user", name, "card_mask_hash"]).groupBy("id_user", name).agg(*aliased(counts))
+    sighted = with_first_sightings(rows, ["id_user", name, "card_mask_hash"])
+    return sighted.groupBy("id_user", name).agg(*aliased(counts))
 
 
 class HourlyVelocity(StreamJob):

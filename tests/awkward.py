@@ -25,10 +25,21 @@ _EMAILS = [
     "",
     None,
 ]
-_HOLDERS = ["OLENA KOVAL", "olena koval", " OLENA\tKOVAL ", "Zoë\u00a0Koval", "ОЛЬГА 💳", "x y " * 900, HOT_CARD, " ", "", None]
+_HOLDERS = [
+    "OLENA KOVAL",
+    "olena koval",
+    " OLENA\tKOVAL ",
+    "Zoë Koval",
+    "ОЛЬГА 💳",
+    "x y " * 900,
+    HOT_CARD,
+    " ",
+    "",
+    None,
+]
 _COUNTRIES = ["Avaria", "Avaria", "Avaria", "AVARIA", "Borland", "unk", "", None]
 _ERRORS = ["fraud", "antifraud", "Fraud", "3ds error", "do not honor", "cvv error", " ", "", None, None]
-_TYPES = ["card_init", "card_init", "card_init", "card_recurring", "google-pay", "apple-pay", "resign", "CARD_INIT", None]
+_TYPES = ["card_init"] * 3 + ["card_recurring", "google-pay", "apple-pay", "resign", "CARD_INIT", None]
 _AMOUNTS = [0.0, -0.0, -3.5, 0.1, 0.1, 0.99, 1.0, 4.99, 5.0, 14.99, 7.5e6, None]
 _PAUSES = [0, 0, 1e-6, 5, 10, 30, 59.999999, 60, 300, 1800, 1800.000001, 3600, 20_000, 86_400]
 _SCORES = [0.0, 0.0, 0.0, 0.0, 0.05, 0.3, 0.35, 0.5, 0.9, 0.945, 1.0]
@@ -83,7 +94,8 @@ def _attempts(random: Random) -> list[dict]:
         for _ in range(400 if id_user == HOT_USER else random.choice([0, 1, 1, 2, 3, 5, 6, 20])):
             clock += random.choice(_PAUSES)
             chain = [f"chain-{id_user}", f"chain-{id_user + 1}"]
-            cards = [HOT_CARD, f"own-{id_user}-{random.randrange(30)}", "", None] if id_user < 50 else [*chain * 4, None]
+            own = f"own-{id_user}-{random.randrange(30)}" if id_user < 50 else None
+            cards = [HOT_CARD, own, "", None] if own else [*chain * 4, None]
             rows.append(
                 {
                     "id_user": id_user,

@@ -87,7 +87,8 @@ def stopping_before_commit(table: str, commit: str = "") -> Iterator[None]:
 def tuned_f1(labels: Sequence[int], scores: Sequence[float]) -> tuple[float, float]:
     """The lowest threshold with the best F1, and that F1, by trying them all."""
     fraud, scores = np.asarray(labels) == 1, np.asarray(scores)
-    trials = [(t, 2 * (fraud & (scores > t)).sum() / (fraud.sum() + (scores > t).sum())) for t in np.arange(10, 190) / 200]
+    grid = np.arange(10, 190) / 200
+    trials = [(t, 2 * (fraud & (scores > t)).sum() / (fraud.sum() + (scores > t).sum())) for t in grid]
     return max(trials, key=lambda trial: trial[1])
 
 
@@ -130,7 +131,7 @@ def by_key(rows: DataFrame, key: str = "id_user") -> dict:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any row order; floating-point values may differ by rounding."""
     actual, expected = (rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda f: pa.types.is_floating(f.type))]
     for got, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):

@@ -28,7 +28,9 @@ def scored(spark, awkward_dir):
     return materialize(assign_folds(users.join(read_table(spark, awkward_dir, "risk_scores"), "id_user")))
 
 
-@pytest.mark.parametrize(("query", "degree", "weight"), [(scores.logistic_stack, 1, 1.0), (scores.polynomial_stack, 2, 0.5)])
+@pytest.mark.parametrize(
+    ("query", "degree", "weight"), [(scores.logistic_stack, 1, 1.0), (scores.polynomial_stack, 2, 0.5)]
+)
 def test_stacks_agree_with_spark_ml(spark, awkward_dir, scored, query, degree, weight):
     vectors = VectorAssembler(inputCols=MODELS, outputCol="scores").transform(scored)
     rows = PolynomialExpansion(degree=degree, inputCol="scores", outputCol="features").transform(vectors)
@@ -58,7 +60,7 @@ def test_the_gradient_vanishes_even_if_a_score_separates_the_classes(scored, wei
 
 
 def test_training_rows_of_one_class_predict_it(spark):
-    rows = spark.sql("VALUES (1, 1, 0, 0.9D), (2, 0, 0, 0.1D), (3, 0, 1, 0.2D)").toDF("id_user", "is_fraud", "fold", "p")
+    rows = spark.sql("VALUES (1, 1, 0, 0.9D), (2, 0, 0, 0.1D), (3, 0, 1, 0.2D) AS users(id_user, is_fraud, fold, p)")
     assert by_key(rows.withColumn("score", fit_linear_stack(rows, ["p"]).probability()))[1]["score"] == 0
     frauds = rows.withColumn("is_fraud", F.lit(1))
     assert {row[0] for row in frauds.select(fit_linear_stack(frauds, ["p"]).probability()).collect()} == {1}

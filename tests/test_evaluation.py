@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, by_key, run_sql, write_tables
 
 @pytest.fixture
 def four_users(spark):
-    return spark.sql("VALUES (1, 0.9D, 1), (2, 0.8D, 0), (3, 0.7D, 1), (4, 0.1D, 0)").toDF("id_user", "score", "is_fraud")
+    return spark.sql("VALUES (1, 0.9D, 1), (2, 0.8D, 0), (3, 0.7D, 1), (4, 0.1D, 0) AS users(id_user, score, is_fraud)")
 
 
 def test_hand_computed_metrics(four_users):
@@ -75,7 +75,8 @@ def test_estimated_ranking_metrics_hold_their_tolerances(spark):
     shapes = {"spread": signal, "tied": signal.round(1), "packed": 0.6 + signal * 1e-9, "tiny": signal * 1e-12}
     wide = spark.createDataFrame(pa.table({"is_fraud": labels, **shapes}))
     stacked = curves.stack_models(wide, list(shapes))
-    exact = by_key(reports.evaluate(stacked, ["model"]).join(curves.roc_auc(stacked, ["model"]), ["model", "n_frauds"]), "model")
+    areas = curves.roc_auc(stacked, ["model"]).select("model", "roc_auc")
+    exact = by_key(reports.evaluate(stacked, ["model"]).join(areas, "model"), "model")
     for model, estimate in by_key(estimated_ranking_metrics(wide, list(shapes)), "model").items():
         assert (estimate["n_users"], estimate["n_frauds"]) == (labels.size, labels.sum())
         assert estimate["roc_auc"] == pytest.approx(exact[model]["roc_auc"], abs=ROC_AUC_TOLERANCE)
@@ -120,8 +121,9 @@ def test_estimated_quartiles_are_close_in_rank(spark, data_dir):
 
 def test_estimated_degrees_are_close_and_exact_for_few_users(spark, tmp_path):
     degrees = {"": 1, "pair": 2, "family": 9, "office": 700, "wallet": 60_000}
-    uses = [{"id_user": n, "card_mask_hash": card, "card_holder": "pair"} for card, d in degrees.items() for n in range(d)]
+    uses = [{"id_user": n, "card_mask_hash": c, "card_holder": "pair"} for c in degrees for n in range(degrees[c])]
     estimates = screening.approx_sharing_degrees(spark, write_tables(tmp_path, attempts=[*uses, *uses, {"id_user": 1}]))
-    expected = {("card", card): (2 * d, d) for card, d in degrees.items()} | {("holder", "pair"): (2 * len(uses), 60_000)}
+    expected = {("card", card): (2 * degree, degree) for card, degree in degrees.items()}
+    expected["holder", "pair"] = (2 * len(uses), 60_000)
     actual = {row[:2]: row[2:] for row in estimates.collect()}
     assert actual == {key: (n, pytest.approx(d, rel=0.03)) for key, (n, d) in expected.items()}

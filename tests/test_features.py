@@ -58,7 +58,7 @@ CASES = {
         [{"status": "fail", "card_mask_hash": "C"}, {"status": "success", "card_mask_hash": "C"}],
         {"fail_same_card_cnt": 1, "fails_before_first_succ": 0},
     ),
-    "each missing time is a session": ({}, [{"seconds": None}, {"seconds": None}, {}], {"num_sessions": 3, "active_days": 1}),
+    "each missing time is a session": ({}, [{"seconds": None}] * 2 + [{}], {"num_sessions": 3, "active_days": 1}),
     "no attempts": ({}, [], {"has_tx": 0, "tx_per_hour": 100, "tx_per_day": 1, "txte_currency_mean": 0}),
     "a lone fail has no shift": (
         {},
@@ -117,8 +117,9 @@ def test_the_newer_blocks(case_rows):
 
 
 def test_the_first_of_equally_frequent_names_dominates(spark):
-    attempts = [{"tx_id": index, "id_user": 1, "card_holder": name} for index, name in enumerate(["B", "A", None, None])]
-    features = user_features(frame(spark, "users", [{"id_user": 1}]), frame(spark, "attempts", attempts), ["dominant_holder"])
+    attempts = [{"tx_id": n, "id_user": 1, "card_holder": name} for n, name in enumerate(["B", "A", None, None])]
+    users = frame(spark, "users", [{"id_user": 1}])
+    features = user_features(users, frame(spark, "attempts", attempts), ["dominant_holder"])
     assert features.first().dominant_holder == "A"
 
 
@@ -129,7 +130,8 @@ def test_a_product_of_huge_counts_saturates(spark):
 
 def test_target_encoding_leaves_out_the_own_fold(spark):
     rows = spark.sql(
-        "VALUES (0, 'a', 0, 1), (1, 'a', 1, 0), (2, 'b', 0, 0), (3, NULL, 1, 0), (4, 'a', NULL, NULL), (5, 'c', NULL, NULL)"
+        "VALUES (0, 'a', 0, 1), (1, 'a', 1, 0), (2, 'b', 0, 0), (3, NULL, 1, 0), "
+        "(4, 'a', NULL, NULL), (5, 'c', NULL, NULL)"
     ).toDF("id_user", "key", "fold", "is_fraud")
     fields = {"rate": F.col("key")}
     encoded = encode_with_rates(rows, fields, out_of_fold_rates(rows, fields, {"rate": 2}, 0.25), 0.25, ["id_user"])

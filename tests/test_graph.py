@@ -32,9 +32,12 @@ def mixed_graph() -> set[tuple[int, str]]:
 def relax(links: set[tuple[int, str]], best: dict, step) -> dict:
     """Offer every node what its neighbours have, until nothing improves."""
     neighbours = [(a, b) for a, item in links for b, other in links if item == other and a != b]
-    while better := {b: step(best[a]) for a, b in neighbours if a in best and (b not in best or step(best[a]) < best[b])}:
+    while True:
+        offers = [(b, step(best[a])) for a, b in neighbours if a in best]
+        better = {node: offer for node, offer in offers if node not in best or offer < best[node]}
+        if not better:
+            return best
         best |= better
-    return best
 
 
 def links_frame(spark, links):

@@ -53,7 +53,8 @@ def rows(spark, records):
 
 @pytest.fixture
 def uncoalesced(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+    fixed = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, fixed):
         yield
 
 

@@ -18,7 +18,7 @@ from tests.support import Stopped, stopping_before_commit
 
 
 def pairs(spark, values: dict):
-    return constant_table(spark, [{"key": key, "value": value} for key, value in values.items()], "key: int, value: int")
+    return constant_table(spark, [{"key": key, "value": values[key]} for key in values], "key: int, value: int")
 
 
 def test_upserts_and_removals_follow_a_dictionary_through_compactions(spark, tmp_path, monkeypatch):
@@ -68,6 +68,12 @@ def test_replacing_touches_no_other_file(spark, tmp_path):
     assert first.collect() == [(1, 1)]
 
 
+def test_a_second_writer_is_noticed(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="Another writer"):
+        StoredTable(spark, tmp_path).publish(lambda _: StoredTable(spark, tmp_path).replace(pairs(spark, {1: 1})))
+    assert StoredTable(spark, tmp_path).read().collect() == [(1, 1)]
+
+
 def test_reading_a_table_without_commits_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, tmp_path).read()

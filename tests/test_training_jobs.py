@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from payvigil.cli import main
+from payvigil.errors import InputError
 from payvigil.evaluation.decisions import Cutoffs
 from payvigil.features.matrix import NEWER_FEATURES
 from payvigil.jobs import training
 from payvigil.jobs.training import Dataset, TrainingRun
-from payvigil.jobs.validation import InputError
 from payvigil.models.boosters import QUICK_EFFORT
 from payvigil.plans import learning
 from payvigil.sources.stored import StoredTable
@@ -93,7 +93,7 @@ def test_a_stopped_run_is_finished_from_its_stages(spark, sample_dir, output, ru
     }
 
 
-def test_the_command_line_reports_and_scores_without_fitting(spark, sample_dir, output, run, without_fitting, tmp_path, capsys):
+def test_the_command_line_reuses_stored_models(spark, sample_dir, output, run, without_fitting, tmp_path, capsys):
     effort = ["--max-rounds", str(QUICK_EFFORT.max_rounds), "--max-depth", str(QUICK_EFFORT.max_depth)]
     assert main(["train", sample_dir, output, *effort], spark) == 0
     assert "threshold_sweep" in capsys.readouterr().out
@@ -108,6 +108,7 @@ def test_the_winner_of_the_comparison_writes_the_verdicts(spark, sample_dir, out
     assert len(rows) == 5 and promoted == ("f1" in wins or len(wins) >= 3)
 
     champion = TrainingRun(run.dataset, QUICK_EFFORT, training.CHAMPION)
+    assert_same_rows(learning.train_previous_ensemble(spark, sample_dir, output), champion.blended.drop("score"))
     assert (rows["f1"]["champion"], rows["f1"]["challenger"]) == (champion.blend.f1, run.blend.f1)
     assert verdict_lines(spark, output) == expected_verdict_lines(run if promoted else champion)
     versions = StoredTable(spark, f"{output}/versions").read().groupBy("version", "n_features").count()
@@ -157,7 +158,8 @@ def test_live_scores_end_at_the_batch_scores(spark, sample_dir, run, tmp_path):
 
 def test_csv_files_give_the_same_inputs_as_tables(spark, tiny_dir, tmp_path):
     write_csv_files(tiny_dir, tmp_path)
-    from_files, from_tables = (Dataset(spark, source, str(tmp_path / "out")).inputs for source in (str(tmp_path), tiny_dir))
+    output = str(tmp_path / "out")
+    from_files, from_tables = (Dataset(spark, source, output).inputs for source in (str(tmp_path), tiny_dir))
     for loaded, stored in zip(from_files, from_tables):
         assert_same_rows(loaded.drop("tx_id"), stored.drop("tx_id").replace("", None))
 
