@@ -66,8 +66,10 @@ def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
-    score_dataset(_dataset(spark, options), options.models)
-    _show_verdicts(spark, options.output)
+    scored = score_dataset(_dataset(spark, options), options.models)
+    _show("scores", scored)
+    if "score" in scored.columns:
+        _show_verdicts(spark, options.output)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -115,7 +117,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     try:
         options.run(spark or session_builder().getOrCreate(), options)
-    except InputError as error:
+    except (InputError, FileNotFoundError) as error:
         print(f"payvigil: {error}", file=sys.stderr)
         return 1
     return 0

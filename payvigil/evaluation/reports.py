@@ -127,9 +127,9 @@ def held_out_thresholds(scores: DataFrame) -> DataFrame:
     """
     scores = materialize(scores.select("is_fraud", "fold", "score"))
     others = scores.withColumn("held_out", F.expr(f"explode(sequence(0, {N_FOLDS - 1}))")).where("fold != held_out")
-    tuned = best_threshold(others, ["held_out"]).selectExpr("held_out AS fold", "threshold", "f1 AS tuning_f1")
+    one_per_fold = best_threshold(others, ["held_out"]).selectExpr("held_out AS fold", "threshold", "f1 AS tuning_f1")
     return (
-        scores.join(F.broadcast(tuned), "fold")
+        scores.join(F.broadcast(one_per_fold), "fold")
         .groupBy("fold", "threshold", "tuning_f1")
         .agg(*_outcomes(F.col("threshold")))
         .withColumn("held_out_f1", F.expr("2 * tp / greatest(2 * tp + fp + fn, 1)"))

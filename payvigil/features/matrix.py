@@ -56,7 +56,7 @@ def feature_matrix(
     users = users if "fold" in users.columns else assign_folds(users, seed=fold_seed)
     users = materialize(users.select(*schemas.USERS.names, "fold"))
     history, profile = run_parallel(
-        users.sparkSession, lambda: StoredHistory(users, attempts), lambda: with_profile(users, providers)
+        users.sparkSession, lambda: StoredHistory(users, attempts), lambda: materialize(with_profile(users, providers))
     )
     return assemble_matrix(profile, history)
 

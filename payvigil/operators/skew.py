@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from payvigil.sources.sizes import row_count, stored_size
 
 MIN_HOT_ROWS_SETTING = "spark.payvigil.minHotKeyRows"
-DEFAULT_MIN_HOT_ROWS = 200_000
+DEFAULT_MIN_HOT_ROWS = 50_000
 
 MAX_BROADCAST_ROWS_SETTING = "spark.payvigil.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000

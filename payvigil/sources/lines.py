@@ -44,6 +44,7 @@ MISSING_TOKENS = (
 # Possessive quantifiers keep matching linear, and off the stack, on very long or broken lines.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _SOUND_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD_CONTENT = r'"?((?<=")(?:[^"]++|"")*+|[^,"]*+)"?,'
 
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _COMPACT_TIME = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)\z"
@@ -121,8 +122,8 @@ def holds_record() -> Column:
 
 
 def _split_fields(line: Column) -> Column:
-    """The fields, still in their quotes; null if the quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    """The fields without their outer quotes; null if the quoting is broken."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_SOUND_LINE), quoted)
 
 
@@ -134,30 +135,32 @@ def parse_lines(lines: DataFrame, layout: Layout, missing_tokens: tuple[str, ...
     """
     is_train = F.col("file_name").startswith("train")
     expected = F.when(is_train, len(layout.fields)).otherwise(len(layout.fields) - layout.labelled)
-    missing = F.lit(["", *missing_tokens])
+    missing = [F.lit(token) for token in ("", *missing_tokens)]
 
-    def unquoted(index: int) -> Column:
-        raw = f"get(_fields, {index})"
-        return F.expr(f"""if(startswith({raw}, '"'), replace(substr({raw}, 2, length({raw}) - 2), '""', '"'), {raw})""")
+    def text(name: str) -> Column:
+        field = F.expr(f"get(_fields, {layout.fields.index(name)})")
+        return F.when(~field.isin(missing), field)
 
     fault = F.when(~F.size("_fields").eqNullSafe(expected), "fields")
     for name, field in layout.typed.items():
-        in_line = expected > layout.fields.index(name)
-        needs_value = in_line if field.required else F.col(name).isNotNull()
-        fault = fault.when(needs_value & F.col(f"_{name}").isNull(), field.fault)
-
-    valid = F.col("fault").isNull()
+        needs_value = expected > layout.fields.index(name) if field.required else F.isnotnull(f"_{name}")
+        fault = fault.when(needs_value & F.isnull(name), field.fault)
+
+    valid, doubled_quote, quote = F.isnull("fault"), F.lit('""'), F.lit('"')
+    values = {
+        name: F.col(name) if name in layout.typed else F.replace(text(name), doubled_quote, quote)
+        for name in layout.fields
+    }
     return (
         lines.withColumn("_fields", _split_fields(F.col("line")))
-        .withColumns({name: unquoted(index) for index, name in enumerate(layout.fields)})
-        .withColumns({name: F.when(~F.array_contains(missing, F.col(name)), F.col(name)) for name in layout.fields})
-        .withColumns({f"_{name}": field.parse(F.col(name)) for name, field in layout.typed.items()})
+        .withColumns({f"_{name}": text(name) for name in layout.typed})
+        .withColumns({name: field.parse(F.col(f"_{name}")) for name, field in layout.typed.items()})
         .withColumn("fault", fault)
         .select(
             *lines.columns,
             F.when(is_train, "train").otherwise("test").alias("split"),
             "fault",
-            *(F.when(valid, F.col(f"_{name}" if name in layout.typed else name)).alias(name) for name in layout.fields),
+            *(F.when(valid, value).alias(name) for name, value in values.items()),
         )
     )
 
