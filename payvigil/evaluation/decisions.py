@@ -87,3 +87,9 @@ def two_stage_policy(scores: DataFrame, budget_pct: int = 10, review_accuracy_pc
         )
         .withColumn("chosen", (F.row_number().over(best_first) == 1) & F.col("within_budget") & (F.col("f1") > 0))
     )
+
+
+def propose_cutoffs(scores: DataFrame, threshold: float) -> Cutoffs:
+    """The cut-offs that `two_stage_policy` chooses; if none fit its budget, block above `threshold` without review."""
+    chosen = two_stage_policy(scores).where("chosen").first()
+    return Cutoffs(chosen.low_pct / 100, chosen.high_pct / 100) if chosen else Cutoffs(threshold, threshold)

@@ -104,7 +104,7 @@ class FeatureStore:
 
     def _append_attempts(self, parsed: DataFrame, commit: str) -> DataFrame:
         """Store, and return, the valid records that no earlier delivery held."""
-        number = F.lit(len(self.features.current()) + len(self.features.superseded()))
+        number = F.lit(self.delivered.commit_count() + 1)
         records = valid_records(parsed).withColumnRenamed("line_id", "tx_id").withColumn("delivery", number)
         return self.delivered.append_unseen(records, commit, identity=["tx_id", "line_hash"])
 

@@ -51,6 +51,9 @@ class VersionedFolder:
     def exists(self) -> bool:
         return bool(self._versions())
 
+    def commit_count(self) -> int:
+        return len(self._versions())
+
     def current(self) -> list[str]:
         """The folders that make up the current contents."""
         return [self._folder(version) for version in self._live()]
@@ -184,7 +187,7 @@ class StoredTable(VersionedFolder):
             self.compact()
         gone = None if removed is None else removed.select(*self._keys, F.lit(True).alias("_removed"))
         changes = union_all(rows.withColumn("_removed", F.lit(False)), gone)
-        changes = self._sorted(changes.withColumn("_version", F.lit(len(self._versions()))))
+        changes = self._sorted(changes.withColumn("_version", F.lit(self.commit_count())))
         self._commit(_CHANGE, commit, changes.write.parquet)
 
     def compact(self) -> None:

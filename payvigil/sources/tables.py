@@ -21,10 +21,8 @@ def read_users_and_attempts(spark: SparkSession, data_dir: str) -> tuple[DataFra
     return read_table(spark, data_dir, "users"), read_table(spark, data_dir, "attempts")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table as a stream: the files it has now, then any that are added to it."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """The table as a stream: the files it has now, then any that are added to it. A backlog comes in batches."""
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file but takes a pattern, which matches a folder just as well.
     return reader.parquet(files.join(data_dir, f"{{{name}.parquet}}"))

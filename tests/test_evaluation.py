@@ -29,6 +29,12 @@ def test_hand_computed_metrics(four_users):
 def test_no_policy_is_chosen_when_none_fits_the_budget(four_users):
     policy = decisions.two_stage_policy(four_users).collect()
     assert len(policy) == 110 and not any(row.chosen for row in policy)
+    assert decisions.propose_cutoffs(four_users, 0.4) == decisions.Cutoffs(0.4, 0.4)
+
+
+def test_the_proposed_cutoffs_block_all_frauds_and_review_nobody_if_they_can(four_users):
+    separated = four_users.selectExpr("is_fraud", "if(is_fraud = 1, 0.99D, 0.42D) AS score")
+    assert decisions.propose_cutoffs(separated, 0.5) == decisions.Cutoffs(low=0.45, high=0.9)
 
 
 def test_a_score_on_a_grid_point_is_not_flagged_there(spark):

@@ -139,7 +139,7 @@ def test_live_scores_end_at_the_batch_scores(spark, sample_dir, run, tmp_path):
     cutoffs = Cutoffs(low=run.blend.threshold / 2, high=run.blend.threshold)
     for arrivals in (attempts[1::2], attempts[::2]):
         add_file(tmp_path, "attempts", arrivals)
-        job = LiveVerdicts(spark, str(tmp_path / "job"), cutoffs).prepare(run)
+        job = LiveVerdicts(spark, str(tmp_path / "job")).prepare(run, cutoffs)
         moves = job.catch_up(stream_table(spark, str(tmp_path), "attempts"))
 
     bands, batch = by_key(job.bands.read()), by_key(run.blended)
