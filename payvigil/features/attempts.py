@@ -14,7 +14,7 @@ from payvigil.functions import clock
 from payvigil.functions.logic import differs, flag
 from payvigil.functions.text import word_count
 from payvigil.operators.folds import assign_folds
-from payvigil.operators.frames import quoted
+from payvigil.operators.frames import aliased, names_in, quoted
 from payvigil.operators.ordered import (
     Accumulator,
     OrderedGroups,
@@ -138,6 +138,10 @@ class Timeline:
         return sequenced.selectExpr(*quoted([*self._columns, *joined, *sequence_columns()]))
 
 
+def tally(attempts: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+    return attempts.groupBy("id_user", *keys).agg(*aliased({"uses": "count(*)", **measures}))
+
+
 class Population(NamedTuple):
     """What the cross-user features need to know of all users: the fraud prior, and each grain's statistics."""
 
@@ -178,10 +182,13 @@ class History:
             return rows, False
         return materialize(rows.select(*(name for name in rows.columns if name in {"id_user", *columns}))), True
 
-    def usage(self, keys: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
-        """`uses`, the attempts per user and combination of `keys`, with the user's `labels` joined on afterwards."""
-        counts = self._raw.groupBy("id_user", *keys).agg(F.count("*").alias("uses"))
-        return self._join_users(counts, labels, spread_by=keys) if labels else counts
+    def usage(self, keys: Sequence[str], user_columns: Sequence[str] = (), **measures: str) -> DataFrame:
+        """Per user and combination of `keys`: the number of attempts as `uses`, and any other SQL `measures`.
+
+        `user_columns` are joined on afterwards, when there are far fewer rows to shuffle.
+        """
+        counts = tally(self.attempts(names_in([*keys, *measures.values()])), keys, measures)
+        return self._join_users(counts, user_columns, spread_by=keys) if user_columns else counts
 
     @property
     def _timeline(self) -> Timeline:
@@ -213,5 +220,5 @@ class StoredHistory(History):
     def to_sample(self, columns: Collection[str]) -> tuple[DataFrame, bool]:
         return with_same_rows(self._complete, self._raw), self._timeline.has_hot_users
 
-    def usage(self, keys: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
-        return self._stored.groupBy("id_user", *keys, *labels).agg(F.count("*").alias("uses"))
+    def usage(self, keys: Sequence[str], user_columns: Sequence[str] = (), **measures: str) -> DataFrame:
+        return tally(self._complete, [*keys, *user_columns], measures)

@@ -6,25 +6,19 @@ features. Features of one grain are computed in one aggregation, whichever modul
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payvigil.features.attempts import History
-from payvigil.operators.frames import aliased
+from payvigil.features.attempts import REGISTRATION, History, tally
+from payvigil.operators.frames import aliased, names_in
 from payvigil.operators.quantiles import quantile_sql, rank_tally
 
 _LARGEST_LONG = 2**63 - 1
 
 
-def names_in(expressions: Iterable[str]) -> frozenset[str]:
-    """The identifiers that SQL expressions mention outside of quotes."""
-    return frozenset(re.findall(r"\w+", re.sub(r"'[^']*'", "", " ".join(expressions))))
-
-
 @dataclass(frozen=True)
 class Aggregate:
     """`default` stands in where the aggregate is undefined or the user has no rows."""
@@ -66,22 +60,20 @@ class Grain:
 class Rollup(Grain):
     """One row per user and non-null value of `by`, such as a card or a day, with `measures` of its attempts.
 
-    Both levels aggregate before they shuffle, so a user with very many values is never gathered in one task.
+    Rows also have `uses`, `fails` and the user's registration. Both levels aggregate before they shuffle, so a user
+    with very many values is never gathered in one task.
     """
 
     by: str
     measures: Mapping[str, str] = field(default_factory=dict)
 
     def rows(self, history: History, columns: frozenset[str]) -> DataFrame:
-        measures = self._measures(columns)
-        return self._tally(history.attempts(names_in([self.by, *measures.values()])), measures)
+        registration = [name for name in REGISTRATION if name in columns]
+        return history.usage([self.by], registration, **self._measures(columns)).where(f"{self.by} IS NOT NULL")
 
     def _measures(self, columns: frozenset[str]) -> dict[str, str]:
-        optional = {"fails": "count_if(status = 'fail')", **self.measures}
-        return {"uses": "count(*)"} | {name: sql for name, sql in optional.items() if name in columns}
-
-    def _tally(self, attempts: DataFrame, measures: Mapping[str, str]) -> DataFrame:
-        return attempts.where(f"{self.by} IS NOT NULL").groupBy("id_user", self.by).agg(*aliased(measures))
+        offered = {"fails": "count_if(status = 'fail')", **self.measures}
+        return {name: sql for name, sql in offered.items() if name in columns}
 
 
 class Distribution(Rollup):
@@ -95,7 +87,8 @@ class Distribution(Rollup):
             return super().rows(history, columns)
         measures = self._measures(columns)
         attempts, may_be_hot = history.to_sample(names_in([self.by, *measures.values()]))
-        return rank_tally(self._tally(attempts, measures), "id_user", self.by, attempts, may_be_hot)
+        values = tally(attempts.where(f"{self.by} IS NOT NULL"), [self.by], measures)
+        return rank_tally(values, "id_user", self.by, attempts, may_be_hot)
 
 
 def derived(sql: str) -> Derived:

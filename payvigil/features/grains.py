@@ -1,4 +1,4 @@
-"""The levels at which a user's own attempts are summarised. Every rollup also has `uses` and `fails`."""
+"""The levels at which a user's own attempts are summarised."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from payvigil.functions.clock import HOUR
 SPAN_IN_HOURS = f"(max(tx_micros) - min(tx_micros)) / {HOUR}"
 
 _CARD_COUNT = {"cards": "count(DISTINCT card_mask_hash)"}
-_FIRST_AGE = {"first_age_h": "min(h_since_reg)"}
+_FIRST_USE = {"first_micros": "min(tx_micros)"}
 
 ATTEMPTS = Grain()
 
@@ -25,10 +25,10 @@ CARDS = Rollup(
         "lifespan_h": SPAN_IN_HOURS,
         "used_early": "bool_or(in_first_half)",
         "used_late": "bool_or(NOT in_first_half)",
-        **_FIRST_AGE,
+        **_FIRST_USE,
     },
 )
-HOLDERS = Rollup("card_holder", _CARD_COUNT | _FIRST_AGE)
+HOLDERS = Rollup("card_holder", _CARD_COUNT | _FIRST_USE)
 CARD_COUNTRIES = Rollup("card_country", {"first_use": "min(struct(isnull(tx_micros), tx_micros, tx_id))"})
 
 DAYS = Rollup("tx_date", _CARD_COUNT)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from payvigil.features.definitions import product, ratio
 from payvigil.features.grains import ATTEMPTS, CARDS, CLOCK_HOURS, DAYS, HOLDERS, SPAN_IN_HOURS
+from payvigil.functions.clock import HOUR
 
 # Hours after registration at which the cumulative early windows close.
 EARLY_WINDOW_HOURS = (1, 6, 24, 72, 168)
@@ -46,11 +47,12 @@ HOURLY_VELOCITY = {
 def _early_counts(hours: int) -> dict:
     """A card or a name is in a window exactly if its first use is, so one rollup serves every window."""
     early_fail = f"h_since_reg <= {hours} AND status = 'fail'"
+    first_used_early = f"first_micros - unix_micros(timestamp_reg) <= {hours * HOUR}"
     counts = {
         "count": ATTEMPTS.count(f"h_since_reg <= {hours}"),
         "fails": ATTEMPTS.count(early_fail),
-        "cards": CARDS.count(f"first_age_h <= {hours}"),
-        "holders": HOLDERS.count(f"first_age_h <= {hours}"),
+        "cards": CARDS.count(first_used_early),
+        "holders": HOLDERS.count(first_used_early),
     }
     if hours <= FIRST_DAY_HOURS:
         counts["init_fail"] = ATTEMPTS.count(f"{early_fail} AND transaction_type = 'card_init'")

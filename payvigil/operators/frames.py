@@ -1,7 +1,8 @@
-"""Small helpers on whole DataFrames."""
+"""Small helpers for combining DataFrames and for writing their columns as SQL."""
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -39,6 +40,11 @@ def quoted(names: Iterable[str]) -> list[str]:
     return [f"`{name.replace('`', '``')}`" for name in names]
 
 
+def names_in(expressions: Iterable[str]) -> frozenset[str]:
+    """The identifiers that SQL expressions mention outside of quotes."""
+    return frozenset(re.findall(r"\w+", re.sub(r"'[^']*'", "", " ".join(expressions))))
+
+
 def aliased(expressions: Mapping[str, str]) -> list[Column]:
     """Named columns from SQL expressions by name."""
     return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
