@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies the session's settings when it starts, so jobs that share a session must start one at a time.
+_starting = Lock()
+
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -75,7 +79,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", files.join(self.location, "checkpoint"))
             .foreachBatch(self._on_batch)
         )
-        with _defaults(self.spark, STATE_STORE_DEFAULTS):
+        with _starting, _defaults(self.spark, STATE_STORE_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

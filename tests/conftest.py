@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from payvigil.operators.skew import MAX_BROADCAST_ROWS_SETTING, MIN_HOT_ROWS_SETTING
 from payvigil.session import session_builder
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import AS_IF_HUGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,8 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -33,9 +31,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths of huge ones: hot keys are split and no table is broadcast."""
-    huge = {MIN_HOT_ROWS_SETTING: "8", MAX_BROADCAST_ROWS_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, huge):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from payvigil.operators.skew import MAX_BROADCAST_ROWS_SETTING, MIN_HOT_ROWS_SETTING
 from payvigil.plans import sql
 from payvigil.sources import files
 from payvigil.sources.lines import ATTEMPT_LAYOUT, USER_LAYOUT
@@ -24,6 +25,9 @@ from payvigil.sources.schemas import TABLES
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
+# Settings under which small tables take the paths of huge ones: hot keys are split and no table is broadcast.
+AS_IF_HUGE = {MIN_HOT_ROWS_SETTING: "8", MAX_BROADCAST_ROWS_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def at(seconds: float | None) -> datetime | None:
     return None if seconds is None else START + timedelta(seconds=seconds)

@@ -36,7 +36,7 @@ def test_stacks_agree_with_spark_ml(spark, awkward_dir, scored, query, degree, w
     rows = PolynomialExpansion(degree=degree, inputCol="scores", outputCol="features").transform(vectors)
     by_fold = []
     for fold in range(5):
-        training = rows.where(F.col("fold") != fold)
+        training = rows.where(F.col("fold") != fold).coalesce(1)
         penalty = 1 / (weight * training.count())
         model = LogisticRegression(labelCol="is_fraud", regParam=penalty, standardization=False, tol=1e-9).fit(training)
         by_fold.append(dict(model.transform(rows).select("id_user", vector_to_array("probability")[1]).collect()))

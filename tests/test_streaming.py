@@ -15,7 +15,7 @@ from payvigil.streaming.ingest import AttemptIngest
 from payvigil.streaming.sequences import CardSwitchAlerts, FailStreaks
 from payvigil.streaming.sessions import Sessions
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_same_rows, at, run_sql, stopping_before_commit
+from tests.support import add_file, assert_same_rows, at, run_sql, settings, stopping_before_commit
 
 BATCHES = 4
 
@@ -34,6 +34,12 @@ INTERRUPTIONS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.mark.parametrize(("query", "table"), INTERRUPTIONS)
 def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, awkward_dir, tmp_path, monkeypatch, query, table):
     monkeypatch.setattr(stored, "MAX_PENDING_CHANGES", 2)
