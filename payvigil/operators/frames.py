@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_LONG_CHAIN = 8
+
 
 def union_all(*frames: DataFrame | None) -> DataFrame:
     """The rows of all frames that are not None, matched by column name; missing columns become null."""
@@ -21,18 +23,24 @@ def join_wide(base: DataFrame, parts: Sequence[DataFrame], key: str) -> DataFram
     """Left-join many tables with one row per `key` onto `base`.
 
     Past 100 columns Spark no longer fuses a chain of joins, and copies every column at every link. So each table's
-    columns travel through the joins in one array per type, and are unpacked at the end.
+    columns travel through the joins in one array per type, and are unpacked at the end. Packed columns cannot be
+    pruned, so those of `base` are packed only for a long chain.
     """
-    joined, unpacked = base, []
-    for number, part in enumerate(parts):
+    unpacked: dict[str, str] = dict(zip(base.columns, quoted(base.columns)))
+
+    def pack(table: DataFrame, number: int) -> DataFrame:
         arrays = defaultdict(list)
-        for name, kind in part.drop(key).dtypes:
+        for name, kind in table.drop(key).dtypes:
             array = f"`{kind} {number}`"
-            unpacked.append(f"get({array}, {len(arrays[array])}) AS `{name}`")
-            arrays[array].append(f"`{name}`")
-        packed = (f"array({', '.join(names)}) AS {array}" for array, names in arrays.items())
-        joined = joined.join(part.selectExpr(key, *packed), key, "left")
-    return joined.selectExpr(*quoted(base.columns), *unpacked)
+            unpacked[name] = f"get({array}, {len(arrays[array])}) AS `{name}`"
+            arrays[array].append(name)
+        packed = (f"array({', '.join(quoted(names))}) AS {array}" for array, names in arrays.items())
+        return table.selectExpr(key, *packed)
+
+    joined = pack(base, 0) if len(parts) >= _LONG_CHAIN else base
+    for number, part in enumerate(parts, start=1):
+        joined = joined.join(pack(part, number), key, "left")
+    return joined.selectExpr(*unpacked.values())
 
 
 def quoted(names: Iterable[str]) -> list[str]:
