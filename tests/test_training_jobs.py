@@ -9,12 +9,12 @@ import pytest
 
 from payvigil.cli import main
 from payvigil.errors import InputError
-from payvigil.evaluation.decisions import Cutoffs
+from payvigil.evaluation.decisions import Cutoffs, propose_cutoffs
 from payvigil.features.matrix import NEWER_FEATURES
 from payvigil.jobs import training
 from payvigil.jobs.training import Dataset, TrainingRun
 from payvigil.models.boosters import QUICK_EFFORT
-from payvigil.plans import learning
+from payvigil.plans import learning, live
 from payvigil.sources.stored import StoredTable
 from payvigil.sources.tables import read_table, stream_table
 from payvigil.streaming.verdicts import LiveVerdicts
@@ -156,6 +156,13 @@ def test_live_scores_end_at_the_batch_scores(spark, sample_dir, run, tmp_path):
     assert set(replayed.values()) == {"pass", "review", "block"}
 
 
+def test_the_live_query_uses_stored_models_and_proposed_cutoffs(spark, sample_dir, output, run, without_fitting):
+    moves = live.stream_live_verdicts(spark, sample_dir, output).collect()
+    cutoffs = propose_cutoffs(run.labelled, run.blend.threshold)
+    assert moves and all(move.previous_band == "pass" and move.score > cutoffs.low for move in moves)
+    assert all((move.band == "block") == (move.score > cutoffs.high) for move in moves)
+
+
 def test_csv_files_give_the_same_inputs_as_tables(spark, tiny_dir, tmp_path):
     write_csv_files(tiny_dir, tmp_path)
     output = str(tmp_path / "out")
