@@ -1,3 +1,10 @@
 """Payment-risk analytics on Spark: behavioural features, boosted ensembles, decisions and live monitors."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run in tasks travel with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,6 +11,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payvigil.functions.constants import constant_table
 from payvigil.sources.sizes import row_count, stored_size
 
 MIN_HOT_ROWS_SETTING = "spark.payvigil.minHotKeyRows"
@@ -63,9 +64,10 @@ def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
                 sample.groupBy(F.xxhash64(*keys).alias("_key"))
                 .agg(F.floor(F.count("*") / SAMPLES_PER_SLICE).alias("_ways"))
                 .where(F.col("_ways") >= SLICES_AT_THRESHOLD)
-                .toArrow()
+                .collect()
             )
-            salts = rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+            if hot:
+                salts = constant_table(rows.sparkSession, [key.asDict() for key in hot], "_key: long, _ways: long")
         known[tuple(keys)] = salts
     return known[tuple(keys)]
 

@@ -78,7 +78,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
-def materialize(frame: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(frame: DataFrame, session: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Write `frame` to scratch space and read it back, in `session` if one is given.
 
     The copy has no lineage, lets each reader scan only its own columns, and has a known size.
@@ -87,5 +87,5 @@ def materialize(frame: DataFrame, session: SparkSession | None = None) -> DataFr
         return frame
     spark = session or frame.sparkSession
     folder = scratch_folder(spark, "table")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression=compression)
     return read_parquet(spark, [folder], frame.schema)
