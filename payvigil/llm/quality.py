@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -202,22 +203,33 @@ def _typical(compared: DataFrame) -> DataFrame:
 
 
 def _repeated_words(all_words: Column) -> Column:
-    """The number of words in runs of three that occur more than once. Sorting the runs puts equal ones together."""
+    """The number of words in runs of three that occur more than once.
 
-    def run_at(_: Column, at: Column) -> Column:
-        run = F.concat_ws(" ", *(all_words[at + shift] for shift in range(_REPEAT_WINDOW)))
-        return F.struct(run.alias("run"), at.alias("at"))
-
-    def covered(ordered: Column) -> Column:
-        def has_twin(found: Column, index: Column) -> Column:
-            before, after = (F.get(ordered, index + step)["run"] for step in (-1, 1))
-            return (found["run"] == before) | (found["run"] == after)
+    Sorting puts equal runs together. Numbers sort far faster than text, so all runs are first sorted as a hash with
+    their position in the lower bits, and only those that share a hash are then sorted by their words.
+    """
 
-        spans = F.transform(F.filter(ordered, has_twin)["at"], lambda at: F.sequence(at, at + _REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    def run_at(at: Column) -> Column:
+        return F.concat_ws(" ", *(all_words[at + shift if shift else at] for shift in range(_REPEAT_WINDOW)))
 
     openers = F.slice(all_words, 1, F.greatest(F.size(all_words) - _REPEAT_WINDOW + 1, F.lit(0)))
-    return bind(F.sort_array(F.transform(openers, run_at)), covered)
+    hashed = F.transform(openers, lambda _, at: F.shiftleft(F.crc32(run_at(at)), 31).bitwiseOR(at))
+    suspects = F.transform(_twins(hashed, lambda both: F.shiftright(both, 31)), lambda both: (both % 2**31).cast("int"))
+    spelled = F.transform(suspects, lambda at: F.struct(run_at(at).alias("run"), at.alias("at")))
+    repeated = _twins(spelled, lambda found: found["run"])["at"]
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda at: F.sequence(at, at + _REPEAT_WINDOW - 1)))))
+
+
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their `key` with another. Values must sort by that key first."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def has_twin(value: Column, index: Column) -> Column:
+            return (key(value) == key(F.get(ordered, index - 1))) | (key(value) == key(F.get(ordered, index + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(values), with_equal_neighbour)
 
 
 def _tally(values: Column) -> Column:
