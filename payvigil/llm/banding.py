@@ -4,6 +4,9 @@ Copies are first folded into one node. The buckets that have the same lowest mem
 texts that collide in many bands are brought together once. A neighbourhood that is too large for a task is dealt into
 blocks, and each pair of blocks is a tile. A tile returns a row per text: its number of links and a node that it is
 connected to. Two texts that meet in several neighbourhoods are compared only in the lowest, so no link counts twice.
+
+Where only the classes matter, each text is first checked against the lowest member of its neighbourhood, the hub.
+Those that match it need not be compared with each other, so a huge group of near copies costs one check per text.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from payvigil.llm.columns import IDENTITY, doc_id, identified_rows, identity, whole_text
 from payvigil.operators.components import connected_components, smallest_connected
+from payvigil.operators.frames import union_all
 from payvigil.operators.skew import salted_join
 from payvigil.sources.scratch import materialize
 
@@ -29,8 +33,10 @@ _COLUMNS_PER_PRODUCT = 8192
 Verifier = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 
 
-def similarity_classes(docs: DataFrame, sketch: Column, verify: Verifier, block_texts: int = BLOCK_TEXTS) -> DataFrame:
-    """Per row: `doc_id`, its identity, `class_id`, `class_size`, `n_links` and `is_first` in its class.
+def similarity_classes(
+    docs: DataFrame, sketch: Column, verify: Verifier, block_texts: int = BLOCK_TEXTS, count_links: bool = False
+) -> DataFrame:
+    """Per row: `doc_id`, its identity, `class_id`, `class_size`, `is_first` in its class and, on request, `n_links`.
 
     `sketch` is a struct of `digest`, equal only for copies, and `bands`, an array of hashes. `n_links` counts the
     other rows that are copies or verified partners; a class is what links connect, named by its smallest id.
@@ -45,13 +51,18 @@ def similarity_classes(docs: DataFrame, sketch: Column, verify: Verifier, block_
     )
     nodes = materialize(folded.withColumn("node", F.monotonically_increasing_id()))
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, verify)
-
+    seats = _seats(nodes)
+    candidates = nodes.join(seats, "node", "left_semi").select("node", "copies", "first.*")
     texts = docs.select(*identity(), whole_text().alias("text")).dropDuplicates(IDENTITY)
-    tiles = _deal_into_tiles(texts.join(_neighbourhoods(nodes, block_texts), IDENTITY))
-    found = tiles.groupBy("hub", "low", "high").applyInArrow(compare, "node long, root long, links long")
-    return _describe_classes(rows, nodes, materialize(found))
+    texts = materialize(texts.join(candidates, IDENTITY).select("node", "copies", "text"))
+
+    spokes = None
+    if not count_links:
+        spokes = materialize(_compare_with_hubs(_in_blocks(seats, texts, block_texts), verify))
+        seats = seats.join(spokes, ["hub", "node"], "left").withColumn("settled", F.col("root").isNotNull())
+    found = materialize(_compare_in_tiles(_in_blocks(seats, texts, block_texts), verify))
+    classes = _describe_classes(rows, nodes, union_all(found, spokes))
+    return classes if count_links else classes.drop("n_links")
 
 
 def first_of_each_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -74,27 +85,57 @@ def shared_counts(values: np.ndarray, owners: np.ndarray, count: int) -> np.ndar
     return shared
 
 
-def _neighbourhoods(nodes: DataFrame, block_texts: int) -> DataFrame:
-    """Each node that shares a bucket, with its `seats`: at most one per band, naming a hub and its blocks."""
+def _seats(nodes: DataFrame) -> DataFrame:
+    """A row for each `node` and `hub` of a bucket that it shares, of which it has at most one per band."""
     members = nodes.select("node", F.xxhash64("digest").alias("rank"), F.explode("bands").alias("band"))
     hubs = members.groupBy("band").agg(F.min("rank").alias("hub"), F.count("*").alias("size")).where("size > 1")
     met = salted_join(members.drop("rank"), hubs, ["band"], spread_by=["node"], how="inner")
-    seats = materialize(met.select("node", "hub").distinct().join(nodes.drop("bands", "digest"), "node"))
-    blocks = F.ceil(F.greatest(F.count("*") / block_texts, F.least(F.sum("bytes") / BLOCK_BYTES, F.count("*"))))
-    sized = salted_join(seats, seats.groupBy("hub").agg(blocks.alias("blocks")), ["hub"], spread_by=["node"])
-    by_node = sized.groupBy("node", "copies", "first").agg(F.collect_list(F.struct("hub", "blocks")).alias("seats"))
-    return by_node.select("node", "copies", "seats", *(f"first.{name}" for name in IDENTITY))
-
-
-def _deal_into_tiles(members: DataFrame) -> DataFrame:
-    seated = members.select("node", "copies", "text", F.col("seats.hub").alias("hubs"), F.inline("seats"))
-    paired = seated.select(
-        "*",
-        F.pmod(F.xxhash64("node"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-    )
-    ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return paired.withColumns(ends).drop("blocks", "other")
+    seats = met.select("node", "hub").distinct().join(nodes, "node")
+    return materialize(seats.selectExpr("node", "hub", "bytes", "xxhash64(digest) = hub AS is_hub", "false AS settled"))
+
+
+def _in_blocks(seats: DataFrame, texts: DataFrame, block_texts: int) -> DataFrame:
+    """Seats with their text, their node's `hubs` and their `block`. Of all `blocks`, the first `open` are unsettled."""
+
+    def blocks_for(wanted: Column) -> Column:
+        count, size = F.count_if(wanted), F.sum(F.when(wanted, F.col("bytes")))
+        return F.ceil(F.greatest(count / block_texts, F.least(size / BLOCK_BYTES, count)))
+
+    settled, draw = F.col("settled"), F.xxhash64("node")
+    sizes = seats.groupBy("hub").agg(blocks_for(~settled).alias("open"), blocks_for(settled).alias("closed"))
+    block = F.when(settled, F.col("open") + F.pmod(draw, "closed")).otherwise(F.pmod(draw, "open"))
+    seat = F.struct("hub", "is_hub", "settled", "open", F.expr("open + closed AS blocks"), block.alias("block"))
+    by_node = salted_join(seats, sizes, ["hub"], ["node"]).groupBy("node").agg(F.collect_list(seat).alias("seats"))
+    seated = texts.join(by_node, "node").select(*texts.columns, F.col("seats.hub").alias("hubs"), F.inline("seats"))
+    return seated.where("open > 0")
+
+
+def _compare_with_hubs(seated: DataFrame, verify: Verifier) -> DataFrame:
+    """`hub` and `node` for the hub itself, whose node is `root`, and for each member that is linked to it."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        at = block["is_hub"].to_numpy().argmax()
+        others = np.delete(np.arange(len(block)), at)
+        linked = others[verify(block["text"].combine_chunks(), np.full_like(others, at), others)]
+        settled = block.select(["hub", "node"]).take(np.append(linked, at))
+        return settled.append_column("root", pa.repeat(block["node"][at], len(settled)))
+
+    homes = F.when(F.col("is_hub"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
+    dealt = seated.select("hub", "node", "is_hub", "text", F.explode(homes).alias("block"))
+    compared = dealt.groupBy("hub", "block").applyInArrow(compare, "hub long, node long, root long")
+    return compared.groupBy("hub", "node").agg(F.min("root").alias("root"))
+
+
+def _compare_in_tiles(seated: DataFrame, verify: Verifier) -> DataFrame:
+    """Compare each two blocks of a neighbourhood, unless both are settled."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _links_in_tile(tile, verify)
+
+    paired = seated.withColumn("other", F.expr("explode(sequence(0, if(settled, open, blocks) - 1))"))
+    ends = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    tiles = paired.select("hub", *ends, "block", "node", "copies", "hubs", "text").groupBy("hub", "low", "high")
+    return tiles.applyInArrow(compare, "node long, root long, links long")
 
 
 def _links_in_tile(tile: pa.Table, verify: Verifier) -> pa.Table:

@@ -43,13 +43,13 @@ class JaccardJoin(NamedTuple):
 
         A class is everything that links connect, and is named by its smallest id.
         """
-        return self._classes(docs).drop(*IDENTITY)
+        return self._classes(docs, count_links=True).drop(*IDENTITY)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The row with the smallest id of each class, with all its columns."""
-        return first_of_each_class(docs, self._classes(docs))
+        return first_of_each_class(docs, self._classes(docs, count_links=False))
 
-    def _classes(self, docs: DataFrame) -> DataFrame:
+    def _classes(self, docs: DataFrame, count_links: bool) -> DataFrame:
         bands, rows = choose_banding(self.threshold, self.recall, self.max_hashes)
         multipliers = random_bits(bands * rows, "minhash", self.seed).astype(np.uint32).reshape(bands, rows) | 1
         ngram = self.ngram
@@ -60,7 +60,7 @@ class JaccardJoin(NamedTuple):
             return pa.concat_arrays([_sketch(texts[part], ngram, multipliers) for part in parts])
 
         verify = partial(_similar_enough, ngram=ngram, threshold=self.threshold)
-        return similarity_classes(docs, sketch(whole_text()), verify, self.block_texts)
+        return similarity_classes(docs, sketch(whole_text()), verify, self.block_texts, count_links)
 
 
 def choose_banding(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:

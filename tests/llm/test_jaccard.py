@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from payvigil.llm import jaccard
 from payvigil.llm.jaccard import JaccardJoin, choose_banding
 from payvigil.llm.queries import near_duplicate_classes, read_documents
 from tests.llm.corpus import classes_of, documents, odd_rows, prose, tally, words_of
@@ -51,11 +52,25 @@ def test_matches_brute_force_on_the_sample(spark, sample_dir):
 
 def test_deduplication_keeps_the_first_row_of_each_class_with_its_columns(spark):
     docs = documents(spark, corpus())
-    kept = JaccardJoin().deduplicate(docs)
+    kept = JaccardJoin(block_texts=16).deduplicate(docs)
     assert kept.columns == docs.columns
     assert tally(kept.select("doc_id")) == tally({(name,) for _, name, _ in brute_force(corpus())})
 
 
+def test_a_group_of_near_copies_is_deduplicated_in_few_checks_per_text(spark, monkeypatch):
+    checks, similar_enough = spark.sparkContext.accumulator(0), jaccard._similar_enough
+
+    def counting(texts, left, right, **settings):
+        checks.add(len(left))
+        return similar_enough(texts, left, right, **settings)
+
+    monkeypatch.setattr(jaccard, "_similar_enough", counting)
+    text = prose(Random(21), 150)
+    docs = documents(spark, [(number, f"{text} {number}") for number in range(3000)])
+    assert [row.doc_id for row in JaccardJoin().deduplicate(docs).collect()] == [0]
+    assert 3000 <= checks.value < 10 * 3000
+
+
 def test_different_texts_under_one_id_are_different_documents(spark):
     rows = [(1, "red"), (1, "green"), (None, "blue"), (None, "black"), (None, "red")]
     assert tally(JaccardJoin().deduplicate(documents(spark, rows)).select("doc_id", "text")) == tally(rows[:4])
