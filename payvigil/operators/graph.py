@@ -2,166 +2,101 @@
 
 The input is always a table of distinct (`node`, `item`) links, such as users and their cards; a null item links
 nobody. Nodes are never paired up, so an item with a million nodes costs a million rows. Each step is written to
-scratch space, which keeps plans short and survives the loss of executors. Pieces that have been measured to fit in a
-task are finished there, since a long thin chain would otherwise need one Spark job per link.
+scratch space, which keeps plans short and survives the loss of executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import count
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payvigil.operators.components import connected_components
 from payvigil.operators.frames import as_rows, union_all
-from payvigil.operators.skew import salted_join, task_row_limit
+from payvigil.operators.skew import salted_join
 from payvigil.sources.scratch import materialize
-from payvigil.sources.sizes import row_count
-
-STEPS_BEFORE_SPLITTING = 8
 
 
 def connected_groups(links: DataFrame, max_item_nodes: int | None = None) -> DataFrame:
     """`node` and `group`, the smallest node that it is connected to, for every node that shares an item.
 
-    Items with more than `max_item_nodes` nodes, if given, link nobody. Every contraction merges each node into the
-    neighbour with the lowest hash, which removes a constant share of the nodes whatever the shape of the graph, so
-    their number grows only with its logarithm (Bögeholz, Brand and Todor, In-database connected component analysis).
+    Items with more than `max_item_nodes` nodes, if given, link nobody.
     """
     links = materialize(links)
     hubs = links.groupBy("item").agg(F.min("node").alias("hub"), F.count("*").alias("nodes")).where("nodes > 1")
     if max_item_nodes is not None:
         hubs = hubs.where(F.col("nodes") <= max_item_nodes)
-    edges = _simple_edges(salted_join(links, hubs, ["item"], spread_by=["node"], how="inner"), "node", "hub")
-
-    merges = []
-    while row_count(edges) > task_row_limit(links.sparkSession):
-        merges.append(_choose_targets(edges, seed=len(merges)))
-        edges = _merge_nodes(edges, merges[-1])
-    groups = _groups_of_remainder(edges)
-    if not merges:
-        return groups
-
-    for merge in reversed(merges):
-        inherited = salted_join(merge, groups.withColumnRenamed("node", "target"), ["target"], spread_by=["node"])
-        groups = materialize(inherited.select("node", F.coalesce("group", "target").alias("group")))
-    smallest = groups.groupBy("group").agg(F.min("node").alias("smallest"))
-    return salted_join(groups, smallest, ["group"], spread_by=["node"]).select("node", F.col("smallest").alias("group"))
-
-
-def _simple_edges(pairs: DataFrame, left: str, right: str) -> DataFrame:
-    ends = [F.least(left, right).alias("low"), F.greatest(left, right).alias("high")]
-    return materialize(pairs.where(F.col(left) != F.col(right)).select(*ends).distinct())
-
-
-def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that it merges into."""
-    low, high = F.col("low"), F.col("high")
-    winner = F.when(F.xxhash64(F.lit(seed), low) < F.xxhash64(F.lit(seed), high), low).otherwise(high)
-    offers = edges.select(as_rows([{"node": end, "offer": winner} for end in (low, high)]))
-    return materialize(offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("target")))
-
-
-def _merge_nodes(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    moved = edges
-    for end, other in (("low", "high"), ("high", "low")):
-        moved = salted_join(moved, targets.toDF(end, f"new_{end}"), [end], spread_by=[other], probe=edges)
-    return _simple_edges(moved, "new_low", "new_high")
-
-
-def _groups_of_remainder(edges: DataFrame) -> DataFrame:
-    def smallest_connected(remainder: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(remainder[["low", "high"]].to_numpy().ravel(), return_inverse=True)
-        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root[root] != root).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        return pd.DataFrame({"node": nodes, "group": nodes[root]})
-
-    return materialize(_per_piece(edges.withColumn("piece", F.lit(0)), smallest_connected, "node long, group long"))
-
-
-def _per_piece(rows: DataFrame, solve: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """`solve` is always a nested function, which travels with the task, so executors need not have this package."""
-    return rows.groupBy("piece").applyInPandas(solve, schema)
+    spokes = salted_join(links, hubs, ["item"], spread_by=["node"], how="inner")
+    return connected_components(spokes.select("node", "hub"))
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """`node`, `hops` and `source` for every node that a chain of shared items connects to a `node` of `sources`.
 
-    `source` is the smallest of the nearest sources. The search spreads from all sources at once and drops each link
-    once it is used. If it runs long, the graph that is left is split into its connected groups, and those that fit
-    in a task are finished side by side.
+    `source` is the smallest of the nearest sources. Nodes and items are the vertices of one graph. Nodes with one
+    item are set aside, and stretches without a fork are bridged by pointer doubling, in rounds that grow with the
+    logarithm of their length. The search then takes one round per fork on the way, however long the stretches are.
     """
-    limit = task_row_limit(links.sparkSession)
     links = materialize(links)
     shared = links.groupBy("item").count().where("count > 1").select("item")
     links = materialize(salted_join(links, shared, ["item"], spread_by=["node"], how="left_semi"))
-    frontier = materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
-    reached, next_split = [frontier], STEPS_BEFORE_SPLITTING
-    for step in count():
-        if not row_count(frontier):
-            break
-        if row_count(links) <= limit:
-            reached.append(_search_pieces(links.withColumn("piece", F.lit(0)), frontier))
-            break
-        if step == next_split:
-            pieces, links = _split_off_small_groups(links, limit)
-            reached.append(_search_pieces(pieces, frontier))
-            next_split *= 2
-        frontier, links = _advance(frontier, links)
-        reached.append(frontier)
-    return union_all(*reached)
-
-
-def _advance(frontier: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes one hop beyond the frontier, and the links whose items the search has still not reached."""
-    waiting = F.col("hops").isNull()
-
-    def nearest_per(rows: DataFrame, key: str) -> DataFrame:
-        return rows.where(~waiting).groupBy(key).agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-
-    marked = materialize(salted_join(links, frontier, ["node"], spread_by=["item"]))
-    items = nearest_per(marked, "item")
-    offers = materialize(salted_join(marked.where(waiting).select("node", "item"), items, ["item"], ["node"]))
-    beyond = nearest_per(offers, "node").withColumn("hops", F.col("hops") + 1)
-    return materialize(beyond), offers.where(waiting).select("node", "item")
-
-
-def _split_off_small_groups(links: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The links of connected groups that fit in a task, dealt into pieces of about that size, and the other links."""
-    grouped = salted_join(links, connected_groups(links), ["node"], spread_by=["item"], how="inner")
-    grouped = materialize(grouped)
-    sized = materialize(salted_join(grouped, grouped.groupBy("group").count(), ["group"], ["node", "item"]))
-    piece = F.pmod(F.xxhash64("group"), F.lit(row_count(sized) // limit + 1)).alias("piece")
-    small = F.col("count") <= limit
-    return sized.where(small).select("node", "item", piece), sized.where(~small).select("node", "item")
-
-
-def _search_pieces(pieces: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The nodes beyond the frontier, for pieces that each hold whole connected groups."""
-
-    def breadth_first(piece: pd.DataFrame) -> pd.DataFrame:
-        items_of, nodes_of = {}, {}
-        for node, item in zip(piece["node"].tolist(), piece["item"].tolist()):
-            items_of.setdefault(node, []).append(item)
-            nodes_of.setdefault(item, []).append(node)
-        # Starting in the order of the sources keeps every later level in that order, so the smallest arrives first.
-        starts = piece.loc[piece["hops"] >= 0, ["node", "hops", "source"]].drop_duplicates().sort_values("source")
-        queue = list(starts.itertuples(index=False, name=None))
-        seen = set(starts["node"])
-        for node, hops, source in queue:
-            for item in items_of[node]:
-                arrivals = [other for other in nodes_of.pop(item, ()) if other not in seen]
-                seen.update(arrivals)
-                queue.extend((other, hops + 1, source) for other in arrivals)
-        return pd.DataFrame(queue[len(starts) :], columns=starts.columns)
-
-    marked = salted_join(pieces, frontier, ["node"], spread_by=["item"]).fillna(-1, ["hops", "source"])
-    return _per_piece(marked, breadth_first, "node long, hops int, source long")
+    starts = sources.select(_vertex("node").alias("tail"), F.lit(0).alias("steps"), F.col("node").alias("source"))
+    relays = union_all(links.groupBy("node").count().where("count > 1"), sources).select("node")
+    arcs = _arcs_to_forks(salted_join(links, relays, ["node"], spread_by=["item"], how="left_semi"), starts)
+
+    forks = _search(arcs, starts)
+    reached = _nearest(union_all(forks, _offers(arcs, forks)))
+    last_steps = links.select(_vertex("node").alias("tail"), _vertex("item").alias("head"), F.lit(1).alias("length"))
+    nodes = _nearest(union_all(starts, _offers(last_steps, reached)))
+    return nodes.selectExpr("bigint(substring(tail, 2)) AS node", "int(steps div 2) AS hops", "source")
+
+
+def _vertex(kind: str) -> Column:
+    return F.concat(F.lit(kind[0]), F.col(kind).cast("string"))
+
+
+def _arcs_to_forks(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """From each vertex (`tail`) through each of its neighbours: the first fork, end or start (`head`), and how far."""
+    node, item = _vertex("node"), _vertex("item")
+    edges = materialize(links.select(as_rows([{"tail": node, "head": item}, {"tail": item, "head": node}])))
+    passages = (
+        edges.groupBy("head")
+        .agg(F.count("*").alias("degree"), F.min("tail").alias("one"), F.max("tail").alias("other"))
+        .where("degree = 2")
+        .join(starts.select(F.col("tail").alias("head")), "head", "left_anti")
+    )
+    # An arc is named by its `tail` and `first` step. One that ends in a passage continues by the step `onward`.
+    arcs = salted_join(edges, passages, ["head"], spread_by=["tail"]).selectExpr(
+        "tail", "head AS first", "head", "if(tail = one, other, one) AS onward", "1 AS length"
+    )
+    unfinished = None
+    while True:
+        arcs, is_open = materialize(arcs), F.col("onward").isNotNull()
+        before, unfinished = unfinished, arcs.where(is_open).count()
+        # If a round finishes no arc, the rest run in circles that no search can enter.
+        if unfinished in (0, before):
+            return arcs.where(~is_open).select("tail", "head", "length")
+        sequels = arcs.selectExpr("tail AS head", "first AS onward", "struct(head, onward, length) AS sequel")
+        doubled = arcs.where(is_open).join(sequels, ["head", "onward"])
+        doubled = doubled.selectExpr("tail", "first", "sequel.head", "sequel.onward", "length + sequel.length AS length")
+        arcs = union_all(arcs.where(~is_open), doubled)
+
+
+def _offers(arcs: DataFrame, reached: DataFrame) -> DataFrame:
+    """For each arc whose head has been reached, the way to a source that this gives its tail."""
+    joined = salted_join(arcs, reached.withColumnRenamed("tail", "head"), ["head"], spread_by=["tail"], how="inner")
+    return joined.selectExpr("tail", "steps + length AS steps", "source")
+
+
+def _nearest(ways: DataFrame, *tie_breaks: str) -> DataFrame:
+    return ways.groupBy("tail").agg(F.min(F.struct("steps", "source", *tie_breaks)).alias("way")).select("tail", "way.*")
+
+
+def _search(arcs: DataFrame, starts: DataFrame) -> DataFrame:
+    """The best way from each fork to a source. Only the forks whose way has just improved make offers."""
+    between_forks = salted_join(arcs, arcs.selectExpr("head AS tail").distinct(), ["tail"], ["head"], "left_semi")
+    between_forks, known = materialize(between_forks), starts.withColumn("improved", F.lit(True))
+    while True:
+        offers = _offers(between_forks, known.where("improved")).withColumn("improved", F.lit(True))
+        known = materialize(_nearest(union_all(known.withColumn("improved", F.lit(False)), offers), "improved"))
+        if known.where("improved").isEmpty():
+            return known.drop("improved")

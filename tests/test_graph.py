@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from random import Random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 
+from payvigil.operators import components, graph
 from payvigil.operators.graph import connected_groups, nearest_sources
-from payvigil.operators.skew import MIN_HOT_ROWS_SETTING
-from tests.support import settings
+from tests.support import AS_IF_HUGE, settings
 
 
 def chain(nodes: list[int], name: str) -> set[tuple[int, str]]:
@@ -17,12 +18,13 @@ def chain(nodes: list[int], name: str) -> set[tuple[int, str]]:
 
 
 def mixed_graph() -> set[tuple[int, str]]:
-    """A shuffled chain, a rising one, a star on one item, a node with many items, huge ids and random links."""
+    """Two chains, a circle, a star on one item, a node with many items, huge ids and random links."""
     random = Random(3)
     return (
         chain(random.sample(range(1000, 1060), 60), "shuffled")
         | chain(list(range(2000, 2060)), "rising")
         | chain([2**62 + 1, -(2**62) - 1, 2**62 + 3], "huge")
+        | {(5000 + index, f"circle-{(index + step) % 7}") for index in range(7) for step in (0, 1)}
         | {(node, "wallet") for node in range(3000, 3200)}
         | {(node, f"spoke-{index}") for index in range(50) for node in (3000, 4000 + index)}
         | {(random.randrange(150), f"random-{random.randrange(150)}") for _ in range(200)}
@@ -45,14 +47,14 @@ def links_frame(spark, links):
     return spark.createDataFrame(pa.table({"node": nodes, "item": items}))
 
 
-@pytest.fixture(params=["200000", "70"], ids=["fits a task", "distributed"])
-def task_size(spark, request):
-    with settings(spark, {MIN_HOT_ROWS_SETTING: request.param}):
+@pytest.fixture(params=[{}, AS_IF_HUGE], ids=["broadcast joins", "salted joins"])
+def joins(spark, request):
+    with settings(spark, request.param):
         yield
 
 
 @pytest.mark.parametrize("max_item_nodes", [None, 199])
-def test_connected_groups(spark, task_size, max_item_nodes):
+def test_connected_groups(spark, joins, max_item_nodes):
     links = mixed_graph()
     linking = {link for link in links if max_item_nodes is None or link[1] != "wallet"}
     groups = relax(linking, {node: node for node, _ in linking}, lambda group: group)
@@ -60,9 +62,30 @@ def test_connected_groups(spark, task_size, max_item_nodes):
     assert sorted(connected_groups(links_frame(spark, links), max_item_nodes).collect()) == sorted(expected.items())
 
 
-def test_nearest_sources(spark, task_size):
+def test_nearest_sources(spark, joins):
     links, sources = mixed_graph(), [2000, 2040, 2**62 + 1, 3100, 3050, 5, 17, 90, 777_777]
     expected = relax(links, {node: (0, node) for node in sources}, lambda best: (best[0] + 1, best[1]))
     actual = nearest_sources(links_frame(spark, links), spark.createDataFrame(pa.table({"node": sources}))).collect()
     assert sorted((node, (hops, source)) for node, hops, source in actual) == sorted(expected.items())
     assert expected[2020] == (20, 2000)
+
+
+def test_a_long_chain_takes_few_rounds_even_if_no_task_sees_much_of_it(spark):
+    nodes = Random(4).sample(range(10_000), 4000)
+    with (
+        settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}),
+        patch.object(components, "_large_star", wraps=components._large_star) as rounds,
+    ):
+        groups = connected_groups(links_frame(spark, chain(nodes, "long"))).collect()
+    assert dict(groups) == dict.fromkeys(nodes, min(nodes))
+    assert 5 <= rounds.call_count <= 14
+
+
+def test_the_search_crosses_a_long_chain_with_hangers_on_in_few_steps(spark):
+    nodes = Random(5).sample(range(10_000), 4000)
+    links = chain(nodes, "long") | {(20_000 + index, f"long-{index}") for index in range(1, 4000)}
+    with patch.object(graph, "materialize", wraps=graph.materialize) as steps:
+        reached = nearest_sources(links_frame(spark, links), spark.range(nodes[0], nodes[0] + 1).toDF("node")).collect()
+    expected = {node: hops for hops, node in enumerate(nodes)} | {20_000 + hops: hops for hops in range(1, 4000)}
+    assert {row.node: row.hops for row in reached} == expected
+    assert steps.call_count <= 22
