@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def join(folder: str, *names: str) -> str:
@@ -36,6 +37,18 @@ def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(found[index].getPath().getName() for index in range(len(found)))
 
 
+def relative_path(spark: SparkSession, path: Column, folder: str) -> Column:
+    """What follows `folder` in full paths below it."""
+    file_system, location = resolve(spark, folder)
+    depth = file_system.makeQualified(location).depth()
+    return F.regexp_replace(path, rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there. Having no content, it is never half written."""
     file_system, location = resolve(spark, path)

@@ -19,23 +19,34 @@ from pyspark.sql.types import StructType
 from payvigil.operators.frames import union_all
 from payvigil.operators.skew import salted_join
 from payvigil.sources import files
+from payvigil.sources.buckets import BUCKET, SMALL_PAGES, in_buckets_of, sorted_by_bucket
 from payvigil.sources.scratch import materialize
 from payvigil.sources.sizes import read_parquet
 
-MAX_PENDING_CHANGES = 16
+# The newest folders are merged once this many of them are of a similar size.
+MERGE_WIDTH = 4
 
 _SNAPSHOT, _APPEND, _CHANGE = "snapshot", "append", "change"
 
 
 class _Version(NamedTuple):
+    """A snapshot replaces all versions before it; any other replaces the last `merges` of them."""
+
     number: str
     kind: str
+    merges: str
     token: str
     commit: str
 
     @property
     def name(self) -> str:
-        return "-".join(self)
+        kind = f"{self.kind}_{self.merges}" if self.merges else self.kind
+        return "-".join([self.number, kind, self.token, self.commit])
+
+    @classmethod
+    def named(cls, name: str) -> _Version:
+        number, kind, token, commit = name.split("-", 3)
+        return cls(number, *kind.partition("_")[::2], token, commit)
 
 
 class VersionedFolder:
@@ -85,7 +96,7 @@ class VersionedFolder:
         """All versions in order. Markers never change, so they are fetched again only when there is a new one."""
         markers = files.join(self.path, "_commits")
         if files.children(self.spark, markers, f"{len(self._known):08d}-*"):
-            self._known = [_Version(*name.split("-", 3)) for name in files.children(self.spark, markers)]
+            self._known = [_Version.named(name) for name in files.children(self.spark, markers)]
         return self._known
 
     def _live(self, before: str | None = None) -> list[_Version]:
@@ -93,14 +104,13 @@ class VersionedFolder:
         for version in self._versions():
             if version.commit == before:
                 break
-            if version.kind == _SNAPSHOT:
-                live.clear()
-            live.append(version)
+            kept = 0 if version.kind == _SNAPSHOT else len(live) - int(version.merges or 0)
+            live[kept:] = [version]
         return live
 
-    def _commit(self, kind: str, commit: str, write: Callable[[str], None]) -> None:
+    def _commit(self, kind: str, commit: str, write: Callable[[str], None], merges: int = 0) -> None:
         earlier = self._versions()
-        version = _Version(f"{len(earlier):08d}", kind, uuid.uuid4().hex[:8], commit)
+        version = _Version(f"{len(earlier):08d}", kind, str(merges or ""), uuid.uuid4().hex[:8], commit)
         write(self._folder(version))
         if self._versions() != earlier:
             raise RuntimeError(f"Another writer has committed to {self.path} in the meantime.")
@@ -111,10 +121,11 @@ class VersionedFolder:
 class StoredTable(VersionedFolder):
     """A table that can be replaced and either appended to or, given non-null `keys`, upserted.
 
-    An upsert writes only the rows that change; reads lay them over the last snapshot, and every so many changes
-    are folded into a new one. Files are sorted by `sort_by`. If its first column is a coarse integer such as a day,
-    reads restricted to some of its values skip the other row groups. `partition_by` and `file_format` are for
-    tables that are only ever replaced.
+    An upsert writes only the rows that change, and reads lay them over the older ones. Small folders are merged with
+    each other and leave large ones alone, so their number, and the times a row is rewritten, grow only with the
+    logarithm of the table's size. Files are sorted by a hash of `lookup`, by default the first key, so that reading
+    some of its values skips the rest. `partition_by`, `sort_by` and `file_format` are for tables that are only ever
+    replaced.
     """
 
     def __init__(
@@ -122,6 +133,7 @@ class StoredTable(VersionedFolder):
         spark: SparkSession,
         path: str,
         keys: Sequence[str] = (),
+        lookup: str | None = None,
         sort_by: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
@@ -129,6 +141,7 @@ class StoredTable(VersionedFolder):
     ):
         super().__init__(spark, path)
         self._keys, self._sort_by, self._partition_by = list(keys), list(sort_by), list(partition_by)
+        self._lookup = lookup or next(iter(keys), None)
         self._format, self._schema = file_format, schema
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
@@ -143,31 +156,29 @@ class StoredTable(VersionedFolder):
         live = self._live(before=commit)
         if not live:
             return None
-        restrict = self._restriction(within)
-        rows = restrict(self._load([version for version in live if version.kind != _CHANGE]))
-        pending = [self._folder(version) for version in live if version.kind == _CHANGE]
+        load = self._loader(within)
+        rows = load([version for version in live if version.kind != _CHANGE])
+        pending = [version for version in live if version.kind == _CHANGE]
         if not pending:
             return rows
-        schema = StructType(list(self._schema)).add("_version", "integer").add("_removed", "boolean")
-        changes = restrict(self.spark.read.schema(schema).parquet(*pending))
-        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
-        latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1 AND NOT _removed")
+        changes = load(pending)
         untouched = rows.join(changes.select(*self._keys), self._keys, "left_anti")
-        return union_all(untouched, latest).select(*self._schema.names)
+        return union_all(untouched, self._newest(changes).where("NOT _removed")).select(rows.columns)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        self.publish(lambda folder: self._write(rows, folder))
+        self.publish(self._writer(rows))
         return self.read()
 
     def reuse_or_build(self, commit: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored rows if they are those of `commit`; otherwise `build` replaces them first."""
-        self.publish(lambda folder: self._write(build(), folder), commit)
+        self.publish(lambda folder: self._writer(build())(folder), commit)
         return self.read()
 
     def append(self, rows: DataFrame, commit: str) -> None:
         if not self.has(commit):
-            self._commit(_APPEND, commit, lambda folder: self._write(rows, folder))
+            self._merge_newest()
+            self._commit(_APPEND, commit, self._writer(rows))
 
     def append_unseen(self, rows: DataFrame, commit: str, identity: Sequence[str] | None = None) -> DataFrame:
         """Append the distinct `rows` whose non-null `identity`, by default every column, is new; return them."""
@@ -181,46 +192,72 @@ class StoredTable(VersionedFolder):
         if self.has(commit):
             return
         if not self.exists():
-            self._commit(_SNAPSHOT, commit, lambda folder: self._write(rows, folder))
+            self._commit(_SNAPSHOT, commit, self._writer(rows))
             return
-        if len(self._live()) > MAX_PENDING_CHANGES:
-            self.compact()
+        self._merge_newest()
         gone = None if removed is None else removed.select(*self._keys, F.lit(True).alias("_removed"))
         changes = union_all(rows.withColumn("_removed", F.lit(False)), gone)
-        changes = self._sorted(changes.withColumn("_version", F.lit(self.commit_count())))
-        self._commit(_CHANGE, commit, changes.write.parquet)
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one snapshot."""
-        self.replace(self.read())
+        self._commit(_CHANGE, commit, self._writer(changes.withColumn("_version", F.lit(self.commit_count()))))
 
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self._partition_by, *self._sort_by) if self._sort_by else rows
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        self._sorted(rows).write.partitionBy(self._partition_by).save(folder, self._format, header=True)
-        self._schema = rows.schema
-
-    def _load(self, versions: Sequence[_Version]) -> DataFrame:
-        folders = [self._folder(version) for version in versions]
+    def _merge_newest(self) -> None:
+        """Merge back to the oldest folder that those after it outweigh several times, if there is one."""
+        live = self._live()
+        if len(live) < MERGE_WIDTH:
+            return
+        sizes = [files.total_bytes(self.spark, self._folder(version)) for version in live]
+        starts = range(len(live) - MERGE_WIDTH + 1)
+        first = next((index for index in starts if MERGE_WIDTH * sizes[index] <= 2 * sum(sizes[index + 1 :])), None)
+        if first == 0:
+            self.replace(self.read())
+        elif first is not None:
+            kind, rows = live[first].kind, self._load(live[first:])
+            self._commit(kind, "merge", self._writer(self._newest(rows) if kind == _CHANGE else rows), len(live) - first)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
+        return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
+        def write(folder: str) -> None:
+            if self._lookup:
+                writer = sorted_by_bucket(rows, self._lookup).write.options(**SMALL_PAGES)
+            else:
+                ordered = rows.sortWithinPartitions(*self._partition_by, *self._sort_by) if self._sort_by else rows
+                writer = ordered.write.partitionBy(self._partition_by)
+            writer.save(folder, self._format, header=True)
+            if "_version" not in rows.columns:
+                self._schema = rows.schema
+
+        return write
+
+    def _columns(self) -> StructType:
+        if self._schema is None:
+            self._schema = self.spark.read.load(self.current()[0], self._format, header=True).drop(BUCKET).schema
+        return self._schema
+
+    def _load(self, versions: Sequence[_Version], with_bucket: bool = False) -> DataFrame:
+        """The rows of versions that are either all changes or all not."""
+        folders, schema = [self._folder(version) for version in versions], StructType(list(self._columns()))
+        if versions[0].kind == _CHANGE:
+            schema.add("_version", "integer").add("_removed", "boolean")
+        if with_bucket:
+            schema.add(BUCKET, "integer")
         if self._format == "parquet":
-            rows = read_parquet(self.spark, folders, self._schema)
+            rows = read_parquet(self.spark, folders, schema)
         else:
-            rows = self.spark.read.load(folders, self._format, self._schema, header=True)
-        self._schema = self._schema or rows.schema
-        return rows.select(*self._schema.names) if self._partition_by else rows
+            rows = self.spark.read.load(folders, self._format, schema, header=True)
+        return rows.select(*schema.names) if self._partition_by else rows
 
-    def _restriction(self, within: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    def _loader(self, within: DataFrame | None) -> Callable[[Sequence[_Version]], DataFrame]:
         if within is None:
-            return lambda rows: rows
-        wanted, in_range = materialize(within.distinct()), "true"
-        if self._sort_by and self._sort_by[0] in wanted.columns:
-            values = wanted.agg(F.collect_set(self._sort_by[0])).first()[0]
-            in_range = f"{self._sort_by[0]} IN ({', '.join(map(str, values)) or 'NULL'})"
-
-        def restrict(rows: DataFrame) -> DataFrame:
-            spread_by = self._keys or rows.columns
-            matching = salted_join(rows.where(in_range), wanted, wanted.columns, spread_by, how="left_semi")
+            return self._load
+        as_stored = (F.col(name).cast(self._columns()[name].dataType) for name in within.columns)
+        wanted = materialize(within.select(*as_stored).distinct())
+        nearby = in_buckets_of(wanted, self._lookup) if self._lookup in wanted.columns else None
+
+        def load(versions: Sequence[_Version]) -> DataFrame:
+            rows = self._load(versions) if nearby is None else self._load(versions, True).where(nearby).drop(BUCKET)
+            matching = salted_join(rows, wanted, wanted.columns, self._keys or rows.columns, how="left_semi")
             return matching.select(rows.columns)
 
-        return restrict
+        return load

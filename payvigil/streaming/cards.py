@@ -65,8 +65,8 @@ class ToxicCardAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.cards = self.table("toxic_cards")
-        self.labelled = self.table("labelled_users")
+        self.cards = self.table("toxic_cards", lookup=CARD)
+        self.labelled = self.table("labelled_users", lookup="id_user")
         self.alerts = self.table("alerts")
 
     def prepare(self, users: DataFrame, history: DataFrame, edition: str = "initial") -> ToxicCardAlerts:
@@ -83,8 +83,10 @@ class ToxicCardAlerts(StreamJob):
         return attempts.where(F.col(CARD).isNotNull()).select("tx_id", "id_user", "timestamp_tr", CARD)
 
     def apply(self, batch: DataFrame, commit: str) -> None:
-        hits = salted_join(batch, self.cards.read(), [CARD], spread_by=["tx_id"], how="inner")
-        alerts = salted_join(hits, self.labelled.read(), ["id_user"], spread_by=["tx_id"], how="left_anti", probe=batch)
+        cards = self.cards.read(within=batch.select(CARD))
+        hits = materialize(salted_join(batch, cards, [CARD], spread_by=["tx_id"], how="inner"))
+        labelled = self.labelled.read(within=hits.select("id_user"))
+        alerts = salted_join(hits, labelled, ["id_user"], spread_by=["tx_id"], how="left_anti")
         self.alerts.append(alerts.select(*batch.columns, "labelled_users", "fraud_users", "toxicity"), commit)
 
     def result(self) -> DataFrame:

@@ -29,9 +29,9 @@ class FirstDayActivity(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.registrations = self.table("registrations")
-        self.waiting = self.table("waiting")
-        self.seen_values = self.table("seen_values")
+        self.registrations = self.table("registrations", lookup="id_user")
+        self.waiting = self.table("waiting", keys=["id_user", "tx_id"])
+        self.seen_values = self.table("seen_values", lookup="id_user")
         self.profiles = self.table("profiles", keys=["id_user"])
 
     def transform(self, users: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ class FirstDayActivity(StreamJob):
     def apply(self, batch: DataFrame, commit: str) -> None:
         new_users = batch.where("tx_id IS NULL").select("id_user", "timestamp_reg")
         arrivals = batch.where("tx_id IS NOT NULL").select(*_ATTEMPT)
-        candidates = union_all(arrivals, self.waiting.read_before(commit, within=new_users.select("id_user")))
+        released = self.waiting.read_before(commit, within=new_users.select("id_user"))
+        candidates = union_all(arrivals, released)
         known = union_all(new_users, self.registrations.read_before(commit, within=arrivals.select("id_user")))
         matched = salted_join(candidates, known.withColumn("known", F.lit(True)), ["id_user"], spread_by=["tx_id"])
         early = clock.elapsed("timestamp_reg", "timestamp_tr", clock.HOUR) <= FIRST_DAY_HOURS
@@ -49,7 +50,7 @@ class FirstDayActivity(StreamJob):
         run_parallel(
             self.spark,
             lambda: self.registrations.append(new_users, commit),
-            lambda: self.waiting.append(matched.where("known IS NULL").select(*_ATTEMPT), commit),
+            lambda: self.waiting.upsert(matched.where("known IS NULL").select(*_ATTEMPT), commit, removed=released),
             lambda: self._count(matched.where("known"), commit),
         )
 

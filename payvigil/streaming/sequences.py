@@ -30,7 +30,7 @@ class _ReorderingJob(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.log = self.table("log", sort_by=["day"])
+        self.log = self.table("log", lookup="day")
         self.hours = self.table("hours", keys=_HOUR)
 
     def transform(self, attempts: DataFrame) -> DataFrame:
@@ -133,8 +133,7 @@ class CardSwitchAlerts(_ReorderingJob):
             F.col("prev_error_group").alias("prev_error"),
             ((F.col("micros") - F.col("prev_micros")) / clock.SECOND).alias("gap_seconds"),
         )
-        standing = self.alerts.read_before(commit)
-        withdrawn = None if standing is None else standing.join(pairs.where(~is_alert), "tx_id", "left_semi")
+        withdrawn = self.alerts.read_before(commit, within=pairs.where(~is_alert).select("tx_id"))
         self.alerts.upsert(raised, commit, removed=withdrawn)
 
     def result(self) -> DataFrame:

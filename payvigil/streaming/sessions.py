@@ -31,7 +31,7 @@ class Sessions(StreamJob):
         super().__init__(spark, location)
         self.gap_seconds = gap_seconds
         self.slots = self.table("slots", keys=_SLOT)
-        self.identities = self.table("identities", sort_by=["day"])
+        self.identities = self.table("identities", lookup="day")
         self.sessions = self.table("sessions", keys=_SESSION)
 
     def transform(self, attempts: DataFrame) -> DataFrame:

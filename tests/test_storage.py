@@ -10,19 +10,17 @@ import pytest
 
 from payvigil.functions.constants import constant_table
 from payvigil.operators.parallel import run_parallel
-from payvigil.sources import stored
 from payvigil.sources.scratch import materialize, scratch_folder, scratch_scope
 from payvigil.sources.sizes import row_count
 from payvigil.sources.stored import StoredTable
-from tests.support import Stopped, stopping_before_commit
+from tests.support import Stopped, settings, stopping_before_commit
 
 
 def pairs(spark, values: dict):
     return constant_table(spark, [{"key": key, "value": values[key]} for key in values], "key: int, value: int")
 
 
-def test_upserts_and_removals_follow_a_dictionary_through_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_PENDING_CHANGES", 3)
+def test_upserts_and_removals_follow_a_dictionary_through_compactions(spark, tmp_path):
     random, expected = Random(1), {}
     for step in range(9):
         keys = random.sample(range(12), 6)
@@ -37,6 +35,35 @@ def test_upserts_and_removals_follow_a_dictionary_through_compactions(spark, tmp
     assert dict(table.read(within=wanted).collect()) == {key: value for key, value in expected.items() if key < 6}
 
 
+def rows_scanned(spark, frame) -> int:
+    """The rows that Parquet hands to Spark for `frame`, before any filter."""
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        frame.collect()
+        scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (scans.apply(index).metrics() for index in range(scans.size()))
+    return sum(own.apply("numOutputRows").value() for own in metrics if own.contains("numFiles"))
+
+
+@pytest.mark.parametrize("keyed", [True, False], ids=["upserts", "appends"])
+def test_thirty_small_batches_neither_rewrite_nor_read_a_large_table(spark, tmp_path, keyed):
+    def reopened() -> StoredTable:
+        return StoredTable(spark, tmp_path, keys=["key"] * keyed, lookup="key")
+
+    reopened().replace(spark.range(300_000, numPartitions=2).selectExpr("int(id) AS key", "0 AS value"))
+    (large,), expected = reopened().current(), {(key, 0) for key in range(40)}
+    for step in range(1, 31):
+        if keyed:
+            reopened().upsert(pairs(spark, {0: step}), f"step_{step}", removed=pairs(spark, {step: None}))
+            expected = {(key, value) for key, value in expected if key not in (0, step)}
+        else:
+            reopened().append(pairs(spark, {0: step}), f"step_{step}")
+        expected.add((0, step))
+        assert len(reopened().current()) <= 8 and reopened().current()[0] == large
+
+    assert sorted(reopened().read(within=spark.range(40).toDF("key")).collect()) == sorted(expected)
+    assert 0 < rows_scanned(spark, reopened().read(within=spark.range(77, 78).toDF("key"))) < 300_000 / 20
+
+
 def test_a_commit_is_applied_once(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     for commit, key in [("a", 1), ("b", 2), ("a", 3)]:

@@ -42,7 +42,7 @@ def few_state_partitions(spark):
 
 @pytest.mark.parametrize(("query", "table"), INTERRUPTIONS)
 def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, awkward_dir, tmp_path, monkeypatch, query, table):
-    monkeypatch.setattr(stored, "MAX_PENDING_CHANGES", 2)
+    monkeypatch.setattr(stored, "MERGE_WIDTH", 2)
     source, output = str(tmp_path / "source"), str(tmp_path / "output")
     tables = {name: Random(name).sample(rows, len(rows)) for name, rows in awkward_tables().items()}
     if query is live.stream_toxic_card_alerts:
