@@ -6,14 +6,19 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from payvigil.errors import InputError
 from payvigil.features.profile import EMAIL_PROVIDERS
+from payvigil.jobs.backtest import run_backtest
+from payvigil.jobs.dataset import Dataset
+from payvigil.jobs.ingest import import_report
 from payvigil.jobs.outputs import publish_table
+from payvigil.jobs.promotion import run_champion_challenger
 from payvigil.jobs.scoring import score_dataset
-from payvigil.jobs.training import Dataset, TrainingRun, run_champion_challenger
+from payvigil.jobs.training import TrainingRun
 from payvigil.models.boosters import FULL_EFFORT, Effort
 from payvigil.plans import behaviour, learning, live, loading, population, scores, screening
 from payvigil.session import session_builder
@@ -60,18 +65,30 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
-    _show("comparison", run_champion_challenger(_dataset(spark, options), _effort(options)))
+    promotion = run_champion_challenger(_dataset(spark, options), _effort(options))
+    _show("comparison", promotion.comparison)
+    _show("promoted version", promotion.report)
     _show("versions", StoredTable(spark, files.join(options.output, "versions")).read())
     _show_verdicts(spark, options.output)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
-    scored = score_dataset(_dataset(spark, options), options.models)
+    scored = score_dataset(spark, options.input, options.output, options.models)
     _show("scores", scored)
     if "score" in scored.columns:
         _show_verdicts(spark, options.output)
 
 
+def _backtest(spark: SparkSession, options: argparse.Namespace) -> None:
+    _show("metrics", run_backtest(_dataset(spark, options), options.cut, _effort(options)).metrics)
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    _show("columns", import_report(spark, options.input, options.output))
+    for name in ("users_by_file", "attempts_by_file"):
+        _show(name, StoredTable(spark, files.join(options.output, name)).read())
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = named_queries()[options.name]
     keeps_files = "output" in inspect.signature(query).parameters
@@ -80,9 +97,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    dataset = argparse.ArgumentParser(add_help=False)
-    dataset.add_argument("input", help="folder with users.parquet and attempts.parquet, or with the CSV files")
-    dataset.add_argument("output", help="folder for stages, reports and verdicts; a rerun reuses what is there")
+    folders = argparse.ArgumentParser(add_help=False)
+    folders.add_argument("input", help="folder with users.parquet and attempts.parquet, or with the CSV files")
+    folders.add_argument("output", help="folder for stages, reports and verdicts; a rerun reuses what is there")
+
+    dataset = argparse.ArgumentParser(add_help=False, parents=[folders])
     dataset.add_argument("--providers", nargs="+", default=EMAIL_PROVIDERS, help="email domains with their own code")
     dataset.add_argument("--fold-seed", type=int, help="shuffle the folds with this seed rather than deal them by id")
 
@@ -97,7 +116,12 @@ def _parser() -> argparse.ArgumentParser:
     train.set_defaults(run=_train)
     compare = commands.add_parser("compare", parents=[dataset, effort], help="train both versions and use the winner")
     compare.set_defaults(run=_compare)
-    score = commands.add_parser("score", parents=[dataset], help="write verdicts from stored models")
+    backtest = commands.add_parser("backtest", parents=[dataset, effort], help="train on the past, test on later users")
+    backtest.add_argument("--cut", required=True, type=datetime.fromisoformat, help="a date or time; UTC by default")
+    backtest.set_defaults(run=_backtest)
+    load = commands.add_parser("import", parents=[folders], help="load headed CSV files into typed tables")
+    load.set_defaults(run=_import)
+    score = commands.add_parser("score", parents=[folders], help="write verdicts from stored models")
     score.add_argument("--models", required=True, help="a version's folder from training, such as OUTPUT/challenger")
     score.set_defaults(run=_score)
     query = commands.add_parser("query", help="run one named query")

@@ -110,6 +110,21 @@ def _outcomes(threshold: Column | float) -> list[Column]:
     ]
 
 
+def evaluate_at(scores: DataFrame, threshold: float, by: Sequence[str]) -> DataFrame:
+    """F1, precision and recall at a threshold that was chosen elsewhere, beside PR-AUC and the Brier score."""
+    decided = scores.groupBy(*by).agg(*_outcomes(threshold))
+    return decided.join(evaluate(scores, by).select(*by, "n_frauds", "pr_auc", "brier"), list(by)).selectExpr(
+        *by,
+        "n_users",
+        "n_frauds",
+        "2 * tp / greatest(2 * tp + fp + fn, 1) AS f1",
+        "tp / greatest(tp + fp, 1) AS precision",
+        "tp / greatest(tp + fn, 1) AS recall",
+        "pr_auc",
+        "brier",
+    )
+
+
 def errors_by_segment(scores: DataFrame, threshold: float, segment: str) -> DataFrame:
     """Where a threshold's hits, false alarms and misses fall, per value of `segment`, which has few values."""
     return (
@@ -137,8 +152,11 @@ def held_out_thresholds(scores: DataFrame) -> DataFrame:
 
 
 def calibration(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Mean score against observed fraud rate per tenth of the score range, with each tenth's Brier score."""
-    tenth = F.least(F.floor(F.col("score") * 10), F.lit(9))
+    """Mean score against observed fraud rate per tenth of the score range, with each tenth's Brier score.
+
+    Like the decision bands, a tenth holds its upper end but not its lower; the first also holds 0.
+    """
+    tenth = sum(flag(F.col("score") > edge / 10) for edge in range(1, 10))
     return scores.groupBy(*by, (tenth * 10).cast("int").alias("from_pct")).agg(
         F.count("*").alias("n_users"),
         F.avg("score").alias("mean_score"),

@@ -119,15 +119,20 @@ def sequence_columns() -> dict[str, Column]:
 class Timeline:
     """Each user's attempts by time, missing times last, then by `tx_id`, which may be of any sortable type."""
 
-    def __init__(self, attempts: DataFrame):
+    def __init__(self, attempts: DataFrame, may_be_hot: bool = True):
         self._columns = attempts.columns
         timed = attempts.withColumn("sort_time", F.coalesce(F.unix_micros("timestamp_tr"), F.lit(_END_OF_TIME)))
-        self._ordered = OrderedGroups(with_same_rows(timed, attempts), ["id_user"], ["sort_time", "tx_id"], _PREVIOUS)
+        self._ordered = OrderedGroups(
+            with_same_rows(timed, attempts), ["id_user"], ["sort_time", "tx_id"], _PREVIOUS, may_be_hot=may_be_hot
+        )
 
     @property
     def has_hot_users(self) -> bool:
         return self._ordered.is_sliced
 
+    def is_hot_user(self) -> Column:
+        return self._ordered.in_hot_group() if self.has_hot_users else F.lit(False)
+
     def rows(self, users: DataFrame | None = None) -> DataFrame:
         """The attempts with `sequence_columns` and the columns of `users`, from one shuffle and one sort.
 
@@ -202,23 +207,19 @@ class History:
         return salted_join(rows, users.select("id_user", *columns), ["id_user"], spread_by, probe=self._raw)
 
 
-class StoredHistory(History):
-    """A history whose attempts are sequenced, joined to `users` and stored once, for many features to share.
-
-    The stored rows are clustered by user, so that later aggregations shrink fully before they shuffle.
-    """
+class SequencedHistory(History):
+    """A history whose attempts already are `Timeline` rows with their users' columns, for many features to share."""
 
-    def __init__(self, users: DataFrame, attempts: DataFrame, population: Population | None = None):
-        super().__init__(users, attempts, population)
-        known = users.select("id_user", *REGISTRATION, *(name for name in LABELS if name in users.columns))
-        self._stored = materialize(self._timeline.rows(known))
-        self._complete = self._stored.withColumns(row_columns() | account_columns())
+    def __init__(self, users: DataFrame, rows: DataFrame, may_be_hot: bool):
+        super().__init__(users, rows)
+        self._complete = with_same_rows(rows.withColumns(row_columns() | account_columns()), rows)
+        self._may_be_hot = may_be_hot
 
     def attempts(self, columns: Collection[str]) -> DataFrame:
         return self._complete
 
     def to_sample(self, columns: Collection[str]) -> tuple[DataFrame, bool]:
-        return with_same_rows(self._complete, self._raw), self._timeline.has_hot_users
+        return self._complete, self._may_be_hot
 
     def usage(self, keys: Sequence[str], user_columns: Sequence[str] = (), **measures: str) -> DataFrame:
         return tally(self._complete, [*keys, *user_columns], measures)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -74,14 +74,25 @@ def _with_inputs(names: Iterable[str]) -> dict[str, Feature]:
     return needed
 
 
-def _with_aggregates(users: DataFrame, history: History, aggregates: dict[str, Aggregate]) -> DataFrame:
+def aggregates_per_user(history: History, features: Mapping[str, Feature]) -> list[DataFrame]:
+    """The aggregates among `features`, as a few tables keyed by user. Each grain is aggregated once."""
     by_grain: dict[Grain, list[tuple[str, str]]] = defaultdict(list)
-    for name, feature in aggregates.items():
-        by_grain[feature.grain].append((name, feature.sql))
+    for name, feature in features.items():
+        if isinstance(feature, Aggregate):
+            by_grain[feature.grain].append((name, feature.sql))
     passes = [(grain, dict(part)) for grain in by_grain for part in batched(by_grain[grain], _FEATURES_PER_PASS)]
-    parts = map_parallel(users.sparkSession, lambda one: one[0].per_user(history, one[1]), passes)
-    filled = (f"coalesce({name}, {feature.default}) AS {name}" for name, feature in aggregates.items())
-    return join_wide(users, parts, "id_user").selectExpr(*quoted(users.columns), *filled)
+    return map_parallel(history.users.sparkSession, lambda one: one[0].per_user(history, one[1]), passes)
+
+
+def complete_features(joined: DataFrame, features: Mapping[str, Feature], as_doubles: bool = False) -> DataFrame:
+    """Fill in the defaults of the aggregates in `joined`, and add the features that are derived from them."""
+    columns = dict(zip(joined.columns, quoted(joined.columns)))
+    for name, feature in features.items():
+        if isinstance(feature, Aggregate):
+            value = f"double({name})" if as_doubles and name not in INTERMEDIATES else name
+            columns[name] = f"coalesce({value}, {feature.default}) AS {name}"
+    derived = {name: feature for name, feature in features.items() if isinstance(feature, Derived)}
+    return _with_derived(joined.selectExpr(*columns.values()), derived)
 
 
 def _with_derived(frame: DataFrame, pending: dict[str, Derived]) -> DataFrame:
@@ -95,12 +106,10 @@ def _with_derived(frame: DataFrame, pending: dict[str, Derived]) -> DataFrame:
 def with_features(users: DataFrame, history: History, names: Iterable[str]) -> DataFrame:
     """Add the named features, and those they rest on, to `users`.
 
-    Each grain is aggregated once. The results are all partitioned by user, so joining them needs no more shuffles.
+    The aggregates are all partitioned by user, so joining them needs no more shuffles.
     """
     needed = _with_inputs(names)
-    aggregates = {name: feature for name, feature in needed.items() if isinstance(feature, Aggregate)}
-    derived = {name: feature for name, feature in needed.items() if isinstance(feature, Derived)}
-    return _with_derived(_with_aggregates(users, history, aggregates), derived)
+    return complete_features(join_wide(users, aggregates_per_user(history, needed), "id_user"), needed)
 
 
 def user_features(users: DataFrame, attempts: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payvigil.features.attempts import REGISTRATION, History, tally
+from payvigil.operators.categories import stack_categories
 from payvigil.operators.frames import aliased, names_in
 from payvigil.operators.quantiles import quantile_sql, rank_tally
 
-_LARGEST_LONG = 2**63 - 1
-
 
 @dataclass(frozen=True)
 class Aggregate:
@@ -91,6 +90,26 @@ class Distribution(Rollup):
         return rank_tally(values, "id_user", self.by, attempts, may_be_hot)
 
 
+@dataclass(eq=False)
+class Values(Grain):
+    """One row per user, `field` and distinct non-null value of that field, which is a SQL expression in `fields`.
+
+    Several distinct counts in one aggregation would copy every attempt once for each. Here the fields are made
+    distinct together first, which leaves about one row per user to copy.
+    """
+
+    fields: Mapping[str, str]
+
+    def distinct(self, name: str) -> Aggregate:
+        return self.count(name)
+
+    def rows(self, history: History, columns: frozenset[str]) -> DataFrame:
+        used = {name: sql for name, sql in self.fields.items() if name in columns}
+        combinations = history.attempts(names_in(used.values())).select("id_user", *aliased(used)).distinct()
+        values = stack_categories(combinations, {name: F.col(name) for name in used}, ["id_user"]).distinct()
+        return values.withColumns({name: F.col("field") == name for name in used})
+
+
 def derived(sql: str) -> Derived:
     return Derived(lambda: F.expr(sql), names_in([sql]))
 
@@ -101,8 +120,8 @@ def ratio(part: str, whole: str, floor: float = 1) -> Derived:
 
 
 def product(left: str, right: str) -> Derived:
-    """An interaction term. Two counts of a huge account can exceed a long together; the product then saturates."""
-    return derived(f"coalesce(try_multiply({left}, {right}), {_LARGEST_LONG})")
+    """An interaction term. Two counts of a huge account can overflow a long together, but not the matrix's doubles."""
+    return derived(f"{left} * {right}")
 
 
 def indicator(condition: str) -> Derived:

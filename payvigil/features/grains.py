@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from payvigil.features.definitions import Distribution, Grain, Rollup
+from payvigil.features.definitions import Distribution, Grain, Rollup, Values
 from payvigil.functions.clock import HOUR
 
 SPAN_IN_HOURS = f"(max(tx_micros) - min(tx_micros)) / {HOUR}"
@@ -12,8 +12,12 @@ _FIRST_USE = {"first_micros": "min(tx_micros)"}
 
 ATTEMPTS = Grain()
 
-# Distinct counts copy each row once per counted column, so they stay apart from the many plain aggregates.
-DISTINCT_VALUES = Grain()
+VALUES = Values(
+    {
+        "error": "nullif(error_group, '')",
+        **{name: name for name in ("card_brand", "card_country", "currency", "payment_country", "transaction_type")},
+    }
+)
 
 CARDS = Rollup(
     "card_mask_hash",

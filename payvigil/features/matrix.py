@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from payvigil.features import encodings, network, payments, sequences
-from payvigil.features.attempts import StoredHistory
-from payvigil.features.catalog import CROSS_USER_FEATURES, OWN_FEATURES, with_features
+from payvigil.features.attempts import REGISTRATION, History, Population, SequencedHistory, Timeline
+from payvigil.features.catalog import (
+    CATALOG,
+    CROSS_USER_FEATURES,
+    INTERMEDIATES,
+    OWN_FEATURES,
+    aggregates_per_user,
+    complete_features,
+)
 from payvigil.features.profile import EMAIL_PROVIDERS, email_columns, registration_columns
 from payvigil.operators.folds import assign_folds
+from payvigil.operators.frames import join_wide, union_all
 from payvigil.operators.parallel import run_parallel
 from payvigil.sources import schemas
-from payvigil.sources.scratch import materialize
+from payvigil.sources.scratch import cached, materialize
 
 ROW_COLUMNS = ("id_user", "split", "is_fraud", "fold")
 
@@ -55,16 +63,43 @@ def feature_matrix(
     """
     users = users if "fold" in users.columns else assign_folds(users, seed=fold_seed)
     users = materialize(users.select(*schemas.USERS.names, "fold"))
-    history, profile = run_parallel(
-        users.sparkSession, lambda: StoredHistory(users, attempts), lambda: materialize(with_profile(users, providers))
-    )
-    return assemble_matrix(profile, history)
+    return assemble_matrix(users, attempts, lambda: with_profile(users, providers))
 
 
-def assemble_matrix(profile: DataFrame, history: StoredHistory) -> DataFrame:
-    """The matrix rows of the users in `profile`, a result of `with_profile`."""
-    from_attempts = [*OWN_FEATURES, *CROSS_USER_FEATURES]
-    from_profile = [name for name in profile.columns if name not in (*schemas.USERS.names, *ROW_COLUMNS)]
-    return with_features(profile, history, from_attempts).selectExpr(
-        *ROW_COLUMNS, *(f"double({name}) AS {name}" for name in sorted(from_attempts + from_profile))
-    )
+def assemble_matrix(
+    users: DataFrame, attempts: DataFrame, profile: Callable[[], DataFrame], population: Population | None = None
+) -> DataFrame:
+    """The matrix rows of `users`, whose `with_profile` rows `profile` gives.
+
+    Ordinary users' attempts are shuffled once and kept on the executors by user, so that none of their many rollups
+    shuffles again. Only accounts too large for a task are sliced, and aggregated level by level.
+    """
+    spark, timeline = users.sparkSession, Timeline(attempts)
+    known, is_hot = users.select("id_user", *REGISTRATION), timeline.is_hot_user()
+
+    def own_aggregates(history: History) -> DataFrame:
+        every_payer, *others = aggregates_per_user(history, OWN_FEATURES | INTERMEDIATES)
+        return materialize(join_wide(every_payer, others, "id_user"))
+
+    def of_ordinary_users() -> DataFrame:
+        by_user = attempts.where(~is_hot).repartition("id_user")
+        with cached(Timeline(by_user, may_be_hot=False).rows(known)) as rows:
+            # Spark relies on the partitioning of cached rows only once they have been computed.
+            rows.count()
+            return own_aggregates(SequencedHistory(users, rows, may_be_hot=False))
+
+    def of_hot_users() -> DataFrame | None:
+        if not timeline.has_hot_users:
+            return None
+        rows = materialize(Timeline(attempts.where(is_hot)).rows(known.where(is_hot)))
+        return own_aggregates(SequencedHistory(users, rows, may_be_hot=True))
+
+    def from_other_users() -> DataFrame:
+        history = History(users, attempts, population)
+        base, parts = run_parallel(spark, profile, lambda: aggregates_per_user(history, CROSS_USER_FEATURES))
+        return materialize(join_wide(base, parts, "id_user"))
+
+    ordinary, hot, rest = run_parallel(spark, of_ordinary_users, of_hot_users, from_other_users)
+    matrix = complete_features(rest.join(union_all(ordinary, hot), "id_user", "left"), CATALOG, as_doubles=True)
+    names = sorted(set(matrix.columns) - {*schemas.USERS.names, *ROW_COLUMNS, *INTERMEDIATES})
+    return matrix.selectExpr(*ROW_COLUMNS, *(f"double({name}) AS {name}" for name in names))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from payvigil.features.definitions import derived, indicator, product, ratio
-from payvigil.features.grains import AMOUNTS, ATTEMPTS, CARD_COUNTRIES, CARDS, DISTINCT_VALUES, HOLDERS
+from payvigil.features.grains import AMOUNTS, ATTEMPTS, CARD_COUNTRIES, CARDS, HOLDERS, VALUES
 
 # The values of transaction_type, error_group and card_type that get a count of their own.
 PAYMENT_TYPES = ("card_init", "card_recurring", "google-pay", "apple-pay", "resign")
@@ -94,7 +94,7 @@ AMOUNT_PATTERNS = {
 
 ERROR_PROFILE = {
     "err_count": ATTEMPTS.count("error_group != ''"),
-    "err_unique": DISTINCT_VALUES.agg("count(DISTINCT nullif(error_group, ''))"),
+    "err_unique": VALUES.distinct("error"),
     **_count_each("err", "error_group", ERROR_GROUPS),
     "fraud_err_cards": CARDS.count("hit_fraud"),
     "antifraud_err_cards": CARDS.count("hit_antifraud"),
@@ -111,12 +111,12 @@ ERROR_PROFILE = {
 
 DIVERSITY_COUNTS = {
     "u_cards": CARDS.count(),
-    "u_brands": DISTINCT_VALUES.agg("count(DISTINCT card_brand)"),
-    "u_card_ctry": DISTINCT_VALUES.agg("count(DISTINCT card_country)"),
-    "u_curr": DISTINCT_VALUES.agg("count(DISTINCT currency)"),
-    "u_pay_ctry": DISTINCT_VALUES.agg("count(DISTINCT payment_country)"),
+    "u_brands": VALUES.distinct("card_brand"),
+    "u_card_ctry": VALUES.distinct("card_country"),
+    "u_curr": VALUES.distinct("currency"),
+    "u_pay_ctry": VALUES.distinct("payment_country"),
     "u_holders": HOLDERS.count(),
-    "u_tx_types": DISTINCT_VALUES.agg("count(DISTINCT transaction_type)"),
+    "u_tx_types": VALUES.distinct("transaction_type"),
     **_count_each("ct", "card_type", FUNDING_TYPES),
     "pct_credit": ratio("ct_credit", "tx_count"),
     "pct_prepaid": ratio("ct_prepaid", "tx_count"),

@@ -12,14 +12,7 @@ from payvigil.functions.logic import flag
 from payvigil.functions.text import digit_count, email_domain, email_local, ordinal_code
 
 # The mail providers and traffic sources that have a code of their own, in code order.
-EMAIL_PROVIDERS = (
-    "plumpost.example",
-    "yarrowmail.example",
-    "oxbowbox.example",
-    "heronmail.example",
-    "ivorysky.example",
-    "pikevault.example",
-)
+EMAIL_PROVIDERS = ("gmail.com", "yahoo.com", "outlook.com", "hotmail.com", "icloud.com", "protonmail.com")
 TRAFFIC_SOURCES = ("organic", "ppc", "cpa", "remarketing")
 
 

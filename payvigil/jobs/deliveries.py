@@ -23,12 +23,19 @@ CARD = "card_mask_hash"
 OWN_FEATURES = ("tx_count", "tx_fail", "u_cards", "max_consec_fails")
 WIDEST_CARD = "max_card_n_users"
 
-_INITIAL = "initial"
+INITIAL = "initial"
+
+_NEEDED = ("id_user", "timestamp_tr", "status", CARD)
 
 
 def _open_delivery(lines: DataFrame, layout: Layout) -> tuple[DataFrame, str]:
-    """The parsed lines, and a commit id that neither their order nor redelivered lines can change."""
-    parsed = materialize(parse_delivery(lines, layout).withColumn("line_hash", F.xxhash64(*schemas.LINES.names)))
+    """The parsed lines, and a commit id that neither their order nor redelivered lines can change.
+
+    A line is identified by its `place` and `line_hash`. For a line of a file, the place is that within the file.
+    """
+    place = F.col("line_no" if "line_no" in lines.columns else "line_id")
+    identity = {"place": place, "line_hash": F.xxhash64(place, "file_name", "line")}
+    parsed = materialize(parse_delivery(lines, layout).withColumns(identity))
     digest = parsed.agg(F.hex(F.coalesce(F.bit_xor("line_hash"), F.lit(0)))).first()[0]
     return parsed, f"delivery_{digest}"
 
@@ -42,50 +49,60 @@ class UserStore:
         self.quarantine = StoredTable(spark, files.join(location, "quarantine"))
 
     def initialise(self, users: DataFrame) -> None:
-        self.users.upsert(users, _INITIAL)
+        self.users.upsert(users, INITIAL)
 
     def merge(self, lines: DataFrame) -> DataFrame:
         """Upsert the last valid record of each user, writing only rows that change.
 
         Returns the merged table with each row's `outcome`: 'inserted', 'updated' or 'unchanged'.
         """
+        changes, _ = self.apply(lines)
+        merged = self.users.read().join(changes.select("id_user", "outcome"), "id_user", "left")
+        return merged.fillna({"outcome": "unchanged"})
+
+    def apply(self, lines: DataFrame) -> tuple[DataFrame, str]:
+        """Merge as above, and return the changed rows with their `outcome` and `old_label`, and the commit id."""
         parsed, commit = _open_delivery(lines, USER_LAYOUT)
         record = F.struct(*schemas.USERS.names)
         latest = valid_records(parsed).groupBy("id_user").agg(F.max_by(record, "line_id").alias("new"))
-        stored = self.users.read_before(commit).select("id_user", record.alias("old"))
+        stored = self.users.read_before(commit, within=latest.select("id_user")).select("id_user", record.alias("old"))
         changes = materialize(
             latest.join(stored, "id_user", "left")
             .where(~F.col("new").eqNullSafe(F.col("old")))
-            .select("new.*", F.when(F.col("old").isNull(), "inserted").otherwise("updated").alias("outcome"))
+            .selectExpr("new.*", "if(old IS NULL, 'inserted', 'updated') AS outcome", "old.is_fraud AS old_label")
         )
         run_parallel(
             self.spark,
             lambda: self.quarantine.append(faulty_lines(parsed), commit),
-            lambda: self.users.upsert(changes.drop("outcome"), commit),
+            lambda: self.users.upsert(changes.drop("outcome", "old_label"), commit),
         )
-        merged = self.users.read().join(changes.select("id_user", "outcome"), "id_user", "left")
-        return merged.fillna({"outcome": "unchanged"})
+        return changes, commit
 
 
 class FeatureStore:
     """Per-user features of `users` and `attempts`, kept under `location` and updated by deliveries of attempts.
 
-    Beside the features it stores the delivered attempts and the links between users and cards, because
+    Beside the features it stores the attempts by user and the links between users and cards, because
     `max_card_n_users` can change for users who did nothing, when someone else starts to use their card.
     """
 
     def __init__(self, users: DataFrame, attempts: DataFrame, location: str):
         self.spark, self.users, self.attempts = users.sparkSession, users, attempts
-        self.delivered = StoredTable(self.spark, files.join(location, "delivered_attempts"))
-        self.links = StoredTable(self.spark, files.join(location, "card_links"))
+        self.delivered = StoredTable(self.spark, files.join(location, "delivered_attempts"), lookup="id_user")
+        self.earlier = StoredTable(self.spark, files.join(location, "earlier_attempts"), lookup="id_user")
+        self.links = StoredTable(self.spark, files.join(location, "card_links"), lookup=CARD)
         self.features = StoredTable(self.spark, files.join(location, "features"), keys=["id_user"])
         self.quarantine = StoredTable(self.spark, files.join(location, "quarantine"))
 
     def initialise(self) -> None:
         if not self.features.exists():
-            links = self.links.append_unseen(_card_links(self.attempts), _INITIAL)
+            links, _ = run_parallel(
+                self.spark,
+                lambda: self.links.append_unseen(_card_links(self.attempts), INITIAL),
+                lambda: self.earlier.append(self.attempts.select("tx_id", *_NEEDED), INITIAL),
+            )
             own = user_features(self.users, self.attempts, OWN_FEATURES).withColumn("new_attempts", F.expr("0L"))
-            self.features.upsert(_with_widest_card(own, _reach_of_links(links)), _INITIAL)
+            self.features.upsert(_with_widest_card(own, _reach_of_links(links)), INITIAL)
 
     def refresh(self, lines: DataFrame) -> DataFrame:
         """Add a delivery's valid attempts, rewrite the rows of the users that they affect, and return all rows."""
@@ -106,16 +123,14 @@ class FeatureStore:
         """Store, and return, the valid records that no earlier delivery held."""
         number = F.lit(self.delivered.commit_count() + 1)
         records = valid_records(parsed).withColumnRenamed("line_id", "tx_id").withColumn("delivery", number)
-        return self.delivered.append_unseen(records, commit, identity=["tx_id", "line_hash"])
+        return self.delivered.append_unseen(records, commit, identity=["id_user", "place", "line_hash"])
 
     def _recompute_payers(self, added: DataFrame) -> DataFrame:
         """A delivered attempt may predate stored ones and split a streak, so a payer's whole history is read again."""
         payers = materialize(added.select("id_user").distinct())
+        both = union_all(self.earlier.read(payers).withColumn("delivery", F.lit(0)), self.delivered.read(payers))
         # Line numbers and earlier ids may overlap, so equal times are ordered by delivery first.
-        everything = union_all(self.attempts.withColumn("delivery", F.lit(0)), self.delivered.read()).select(
-            F.struct("delivery", "tx_id").alias("tx_id"), "id_user", "timestamp_tr", "status", CARD
-        )
-        history = materialize(salted_join(everything, payers, ["id_user"], spread_by=["tx_id"], how="left_semi"))
+        history = materialize(both.select(F.struct("delivery", "tx_id").alias("tx_id"), *_NEEDED))
         delivered = history.where("tx_id.delivery > 0").groupBy("id_user").agg(F.count("*").alias("new_attempts"))
         own = user_features(self.users.join(payers, "id_user", "left_semi"), history, OWN_FEATURES)
         return materialize(own.join(delivered, "id_user"))

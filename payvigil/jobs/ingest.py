@@ -4,21 +4,27 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payvigil.errors import InputError
+from payvigil.functions.constants import constant_table
 from payvigil.jobs.outputs import publish_table
-from payvigil.operators.frames import union_all
-from payvigil.operators.parallel import run_parallel
-from payvigil.sources.lines import ATTEMPT_LAYOUT, USER_LAYOUT, parse_delivery
+from payvigil.operators.categories import stack_categories
+from payvigil.operators.frames import aliased, union_all
+from payvigil.operators.parallel import map_parallel
+from payvigil.sources.lines import ATTEMPT_LAYOUT, USER_LAYOUT, Layout, parse_delivery, read_line_files
 from payvigil.sources.scratch import cached
 
+SPLITS = ("train", "test")
+
 
 class Loaded(NamedTuple):
-    """The stored results of a load."""
+    """The stored results of a load: valid records, faulty lines, and the number of both in each file."""
 
     records: DataFrame
     quarantine: DataFrame
+    by_file: DataFrame
 
     def every_line(self) -> DataFrame:
         """One row per record line: its number, split and fault, then its fields, null if it is faulty."""
@@ -27,7 +33,7 @@ class Loaded(NamedTuple):
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("fault").isNull()).drop("file_name", "line", "fault")
+    return parsed.where(F.col("fault").isNull()).drop("file_name", "line", "line_no", "fault")
 
 
 def faulty_lines(parsed: DataFrame) -> DataFrame:
@@ -35,20 +41,89 @@ def faulty_lines(parsed: DataFrame) -> DataFrame:
 
 
 def _store(parsed: DataFrame, output: str, name: str) -> Loaded:
+    counts = {"n_loaded": "count_if(fault IS NULL)", "n_rejected": "count(fault)"}
+    tables = {
+        name: valid_records(parsed),
+        f"{name}_quarantine": faulty_lines(parsed),
+        f"{name}_by_file": parsed.groupBy("file_name", "split").agg(*aliased(counts)),
+    }
     with cached(parsed):
-        records, quarantine = run_parallel(
-            parsed.sparkSession,
-            lambda: publish_table(valid_records(parsed), output, name),
-            lambda: publish_table(faulty_lines(parsed), output, f"{name}_quarantine"),
-        )
-    return Loaded(records, quarantine)
+        return Loaded(*map_parallel(parsed.sparkSession, lambda own: publish_table(tables[own], output, own), tables))
 
 
 def load_users(lines: DataFrame, output: str) -> Loaded:
-    """Replace `users` and `users_quarantine` under `output`."""
+    """Replace `users`, `users_quarantine` and `users_by_file` under `output`."""
     return _store(parse_delivery(lines, USER_LAYOUT), output, "users")
 
 
 def load_attempts(lines: DataFrame, output: str) -> Loaded:
-    """Replace `attempts` and `attempts_quarantine` under `output`. An attempt's line number becomes its key."""
+    """Replace `attempts` and its quarantine and counts under `output`. An attempt's line number becomes its key."""
     return _store(parse_delivery(lines, ATTEMPT_LAYOUT).withColumnRenamed("line_id", "tx_id"), output, "attempts")
+
+
+class Imported(NamedTuple):
+    """The train and the test source of one `kind`, as loaded, with the header of each of their files."""
+
+    kind: str
+    layout: Layout
+    loaded: Loaded
+    headers: DataFrame
+
+    def totals(self) -> DataFrame:
+        return self.loaded.by_file.groupBy("split").agg(*(F.sum(own).alias(own) for own in ("n_loaded", "n_rejected")))
+
+    def column_report(self) -> DataFrame:
+        """Per source and declared column: its place in the first file's header, and its missing and distinct values."""
+        records, keys = self.loaded.records, ["split", "field"]
+        comparable = {"timestamp": F.unix_micros, "double": lambda name: F.col(name) + 0.0}
+        kinds = {name: kind for name, kind in records.dtypes if name in self.layout.fields}
+        values = {name: comparable.get(kind, F.col)(name).cast("string") for name, kind in kinds.items()}
+        counts = {"n_present": "count(*)", "n_distinct": "count(DISTINCT category)"}
+        profiles = stack_categories(records, values, ["split"]).groupBy(*keys).agg(*aliased(counts))
+
+        split = F.when(F.col("file_name").startswith("train"), "train").otherwise("test").alias("split")
+        first_headers = self.headers.groupBy(split).agg(F.min_by("header.places", "file_name").alias("places"))
+        declared = [
+            {"split": own, "index": index, "field": name}
+            for own in SPLITS
+            for index, name in enumerate(self.layout.fields_in(own))
+        ]
+        return (
+            constant_table(records.sparkSession, declared, "split: string, index: int, field: string")
+            .join(first_headers, "split", "left")
+            .join(self.totals(), "split", "left")
+            .join(profiles, keys, "left")
+            .fillna(0)
+            .selectExpr(
+                f"concat(split, '_{self.kind}') AS source",
+                "field AS column_name",
+                "places[index] AS header_place",
+                "n_loaded",
+                "n_rejected",
+                "n_loaded - n_present AS n_missing",
+                "n_distinct",
+            )
+        )
+
+
+def import_files(spark: SparkSession, folder: str, output: str) -> list[Imported]:
+    """Load the users and then the attempts from a folder of headed CSV files, into tables under `output`.
+
+    A source that has records but no valid one stops the import, since its format is then not what is expected.
+    """
+    kinds = {"users": (USER_LAYOUT, load_users), "transactions": (ATTEMPT_LAYOUT, load_attempts)}
+
+    def import_kind(kind: str) -> Imported:
+        layout, load = kinds[kind]
+        found = read_line_files(spark, folder, layout)
+        imported = Imported(kind, layout, load(found.lines, output), found.headers)
+        if lost := imported.totals().where("n_loaded = 0").first():
+            raise InputError(f"None of the {lost.n_rejected} records of {lost.split}_{kind} is valid; see {output}.")
+        return imported
+
+    return map_parallel(spark, import_kind, kinds)
+
+
+def import_report(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Run `import_files`, and account for every declared column of the four sources."""
+    return union_all(*(imported.column_report() for imported in import_files(spark, folder, output)))

@@ -2,40 +2,28 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payvigil import __version__
 from payvigil.evaluation.curves import top_percent_capture
 from payvigil.evaluation.decisions import two_stage_policy
-from payvigil.evaluation.reports import ALL_FOLDS, classification_report, compare_versions, evaluate, leaderboard
+from payvigil.evaluation.reports import ALL_FOLDS, classification_report, evaluate, leaderboard
 from payvigil.evaluation.thresholds import threshold_sweep
-from payvigil.features.matrix import NEWER_FEATURES, feature_matrix, feature_names
-from payvigil.features.profile import EMAIL_PROVIDERS
-from payvigil.jobs.ingest import load_attempts, load_users
-from payvigil.jobs.outputs import publish_table, publish_verdicts
-from payvigil.jobs.validation import require_readable_times, require_unique_users
+from payvigil.features.matrix import NEWER_FEATURES, feature_names
+from payvigil.jobs.dataset import Dataset, digest
+from payvigil.jobs.outputs import publish_verdicts
 from payvigil.models.blending import Blend, best_blend, blend_report, load_blends, save_blends, tune_blends
 from payvigil.models.boosters import CURRENT_BOOSTERS, FULL_EFFORT, PREVIOUS_BOOSTERS, Booster, Effort
-from payvigil.models.diagnostics import block_ablation, fold_report, top_features
-from payvigil.models.ensemble import Ensemble, recipes_for, train_ensemble
-from payvigil.operators.folds import assign_folds
-from payvigil.operators.frames import union_all
-from payvigil.operators.parallel import map_parallel, run_parallel
-from payvigil.sources import files, schemas
-from payvigil.sources.lines import ATTEMPT_LAYOUT, USER_LAYOUT, read_line_files
+from payvigil.models.diagnostics import block_ablation, fold_report, learning_curves, top_features
+from payvigil.models.ensemble import Ensemble, FoldModels, recipes_for, train_ensemble
+from payvigil.operators.parallel import map_parallel
+from payvigil.sources import files
 from payvigil.sources.scratch import scratch_scope
 from payvigil.sources.stored import StoredTable, VersionedFolder
-from payvigil.sources.tables import read_users_and_attempts, table_path
-
-
-def _digest(*parts: object) -> str:
-    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
 
 
 @dataclass(frozen=True)
@@ -52,65 +40,6 @@ CHAMPION = ModelVersion("champion", PREVIOUS_BOOSTERS, without=NEWER_FEATURES)
 MAIN_MODEL_ONLY = ModelVersion("main_model", CURRENT_BOOSTERS[:1])
 
 
-class Dataset:
-    """Users and attempts in `source`, and their feature matrix, stored under `output`.
-
-    `source` holds either the tables users.parquet and attempts.parquet, or train and test CSV files of users and
-    transactions. The matrix is rebuilt only when those files or the settings have changed.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: str,
-        output: str,
-        providers: Sequence[str] = EMAIL_PROVIDERS,
-        fold_seed: int | None = None,
-    ):
-        self.spark, self.source, self.output = spark, source, output
-        self.providers, self.fold_seed = tuple(providers), fold_seed
-        self._has_tables = files.exists(spark, table_path(source, "users"))
-
-    @cached_property
-    def fingerprint(self) -> str:
-        """Stands for the settings and for the names, sizes and times of the input files, whose contents it skips."""
-        listing = self.spark.read.format("binaryFile")
-        if self._has_tables:
-            tables = [table_path(self.source, name) for name in ("users", "attempts")]
-            found = listing.load(tables, recursiveFileLookup=True)
-        else:
-            found = listing.load(self.source, pathGlobFilter="*.csv*")
-        stamp = found.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-        return _digest(__version__, stamp, self.providers, self.fold_seed)
-
-    @cached_property
-    def matrix(self) -> DataFrame:
-        table = StoredTable(self.spark, files.join(self.output, "features"))
-        with scratch_scope(self.spark):
-            return table.reuse_or_build(self.fingerprint, lambda: feature_matrix(*self.inputs, self.providers))
-
-    @cached_property
-    def inputs(self) -> tuple[DataFrame, DataFrame]:
-        """Users, with their folds, and attempts.
-
-        An unreadable time or a repeated user stops the run; other faulty lines are set aside under `inputs`.
-        """
-        users, attempts = read_users_and_attempts(self.spark, self.source) if self._has_tables else self._load_files()
-        require_unique_users(users)
-        return assign_folds(users, seed=self.fold_seed), attempts
-
-    def _load_files(self) -> tuple[DataFrame, DataFrame]:
-        folder = files.join(self.output, "inputs")
-        users, attempts = run_parallel(
-            self.spark,
-            lambda: load_users(read_line_files(self.spark, self.source, USER_LAYOUT), folder),
-            lambda: load_attempts(read_line_files(self.spark, self.source, ATTEMPT_LAYOUT), folder),
-        )
-        require_readable_times(users.quarantine)
-        require_readable_times(attempts.quarantine)
-        return users.records.select(*schemas.USERS.names), attempts.records.select(*schemas.ATTEMPTS.names)
-
-
 class TrainingRun:
     """One model version on a dataset. Each stage is computed on first use, unless an earlier run has stored it.
 
@@ -129,13 +58,22 @@ class TrainingRun:
 
     @cached_property
     def ensemble(self) -> Ensemble:
-        commit = _digest(self.dataset.fingerprint, self.effort, self.version)
+        commit = digest(self.dataset.fingerprint, self.effort, self.version)
         if self.models.holds(commit):
             return Ensemble.load(self.spark, self.models.latest())
         trained = train_ensemble(self.dataset.matrix, recipes_for(self.version.boosters, self.features), self.effort)
-        self.models.publish(lambda folder: trained.save(self.spark, folder), commit)
+
+        def save(folder: str) -> None:
+            trained.save(self.spark, folder)
+            self.dataset.save_settings(folder)
+
+        self.models.publish(save, commit)
         return trained
 
+    @property
+    def main_model(self) -> FoldModels:
+        return next(iter(self.ensemble.members.values()))
+
     @cached_property
     def scores(self) -> DataFrame:
         """Every user's score from each booster: out of fold if labelled, else the mean over the folds."""
@@ -168,9 +106,8 @@ class TrainingRun:
         return self.blended.where(F.col("is_fraud").isNull())
 
     def write_reports(self, ablation: bool = False) -> dict[str, DataFrame]:
-        """Store the reports on the out-of-fold scores under `reports`. Ablation refits the main model nine times."""
+        """Store the reports on the out-of-fold scores under `reports`. Ablation refits the main model eight times."""
         labelled, models = self.labelled, list(self.ensemble.members)
-        main = self.ensemble.members[models[0]]
         reports = {
             "metrics": lambda: evaluate(labelled),
             "classification": lambda: classification_report(labelled),
@@ -179,14 +116,18 @@ class TrainingRun:
             "two_stage_policy": lambda: two_stage_policy(labelled),
             "leaderboard": lambda: leaderboard(labelled, models),
             "blends": lambda: blend_report(self.spark, self.blends),
-            "folds": lambda: fold_report(labelled.withColumn("score", F.col(models[0])), main, self.effort),
-            "feature_importance": lambda: top_features(self.spark, main),
+            "folds": lambda: fold_report(labelled, self.ensemble, self.effort),
+            "learning_curves": lambda: learning_curves(labelled, self.ensemble, self.effort),
+            "feature_importance": lambda: top_features(self.spark, self.main_model),
         }
         if ablation:
-            reports["ablation"] = lambda: block_ablation(self.dataset.matrix.drop(*self.version.without), self.effort)
+            reports["ablation"] = self.ablation
         stored = map_parallel(self.spark, lambda name: self._stage(f"reports/{name}", reports[name]), reports)
         return dict(zip(reports, stored))
 
+    def ablation(self) -> DataFrame:
+        return block_ablation(self.dataset.matrix.drop(*self.version.without), self.main_model, self.effort)
+
     def write_verdicts(self) -> DataFrame:
         """Write the unlabelled users' verdicts under the dataset's output, and return them with their grounds."""
         written = publish_verdicts(self.unlabelled, self.blend.threshold, self.dataset.output)
@@ -210,7 +151,7 @@ class TrainingRun:
 
     @cached_property
     def _commit(self) -> str:
-        return _digest(list(self.ensemble.members), self.models.current())
+        return digest(list(self.ensemble.members), self.models.current())
 
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         with scratch_scope(self.spark):
@@ -222,17 +163,3 @@ def run_end_to_end(dataset: Dataset, effort: Effort = FULL_EFFORT, ablation: boo
     run = TrainingRun(dataset, effort)
     run.write_reports(ablation)
     return run.write_verdicts()
-
-
-def run_champion_challenger(dataset: Dataset, effort: Effort = FULL_EFFORT) -> DataFrame:
-    """Train both versions on the same folds, write the winner's verdicts, and return their comparison."""
-    champion, challenger = runs = [TrainingRun(dataset, effort, version) for version in (CHAMPION, CHALLENGER)]
-    summaries = map_parallel(dataset.matrix.sparkSession, TrainingRun.summary, runs)
-    both = union_all(*(run.labelled.withColumn("model", F.lit(run.version.name)) for run in runs))
-    comparison, _ = run_parallel(
-        dataset.spark,
-        lambda: publish_table(compare_versions(both), dataset.output, "comparison"),
-        lambda: publish_table(union_all(*summaries), dataset.output, "versions"),
-    )
-    (challenger if comparison.first().promoted else champion).write_verdicts()
-    return comparison

@@ -136,13 +136,14 @@ class OrderedGroups:
             return None
         return cuts.append_column(_SLICE, pa.array(range(1, cuts.num_rows + 1), pa.int32()))
 
-    def _in_hot_group(self) -> Column:
+    def in_hot_group(self) -> Column:
+        """Whether a row's keys are those of a sliced group. There must be one."""
         hashes = ", ".join(f"{value}L" for value in self._cuts["_group"].unique().to_pylist())
         return F.expr(f"xxhash64({', '.join(['0', *self._keys])}) IN ({hashes})")
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         place = [*self._keys, *self._order]
-        sought = F.when(self._in_hot_group(), F.struct(*place))
+        sought = F.when(self.in_hot_group(), F.struct(*place))
         return with_count_below(rows, _SLICE, sought, self._cuts.select(place).to_pylist(), rows.select(*place).schema)
 
     def _with_previous(self, rows: DataFrame) -> DataFrame:
@@ -176,7 +177,7 @@ class OrderedGroups:
             return part.merge(others.over(before), others.over(after)) if part.whole_group else others.over(before)
 
         return (
-            self._rows.where(self._in_hot_group())
+            self._rows.where(self.in_hot_group())
             .groupBy(*self._partition)
             .agg(*(part.aggregate(part.value).alias(name) for name, part in accumulators.items()))
             .select(

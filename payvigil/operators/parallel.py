@@ -14,7 +14,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 PARALLEL_JOBS_SETTING = "spark.payvigil.parallelJobs"
-DEFAULT_PARALLEL_JOBS = 8
+DEFAULT_PARALLEL_JOBS = 16
 
 
 def map_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

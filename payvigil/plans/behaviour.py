@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payvigil.evaluation.drift import feature_drift
 from payvigil.features import cards, encodings, network, payments, sequences, timing
 from payvigil.features.attempts import History, Timeline
 from payvigil.features.catalog import user_features
-from payvigil.features.matrix import feature_matrix
+from payvigil.features.matrix import feature_matrix, feature_names
+from payvigil.plans.settings import SHOP_PROVIDERS
 from payvigil.sources.tables import read_table, read_users_and_attempts
 
 
@@ -17,9 +19,15 @@ def _per_user(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataF
     return user_features(*read_users_and_attempts(spark, data_dir), names)
 
 
-def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_feature_matrix(spark: SparkSession, data_dir: str, providers: Sequence[str] = SHOP_PROVIDERS) -> DataFrame:
     """Every user with their split, label, fold and all 276 features."""
-    return feature_matrix(*read_users_and_attempts(spark, data_dir))
+    return feature_matrix(*read_users_and_attempts(spark, data_dir), providers)
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str, providers: Sequence[str] = SHOP_PROVIDERS) -> DataFrame:
+    """How far each of the 276 features differs between train and test users."""
+    matrix = build_feature_matrix(spark, data_dir, providers)
+    return feature_drift(matrix, feature_names(matrix))
 
 
 def enrich_attempts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payvigil.jobs.deliveries import FeatureStore, UserStore
 from payvigil.jobs.ingest import load_attempts, load_users
+from payvigil.jobs.late_labels import ToxicityStore
 from payvigil.jobs.validation import input_faults
 from payvigil.sources import files
 from payvigil.sources.lines import ATTEMPT_LAYOUT, USER_LAYOUT, Layout, read_line_files
@@ -17,7 +18,7 @@ def _delivery(spark: SparkSession, data_dir: str, table: str, layout: Layout) ->
     """The delivery's table of lines or, if the folder has none, the lines of its CSV files."""
     if files.exists(spark, table_path(data_dir, table)):
         return read_table(spark, data_dir, table)
-    return read_line_files(spark, data_dir, layout)
+    return read_line_files(spark, data_dir, layout).lines
 
 
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +50,10 @@ def refresh_features_from_delivery(spark: SparkSession, data_dir: str, output: s
     store = FeatureStore(*read_users_and_attempts(spark, data_dir), output or scratch_folder(spark, "feature-store"))
     store.initialise()
     return store.refresh(_delivery(spark, data_dir, "attempt_lines", ATTEMPT_LAYOUT))
+
+
+def propagate_late_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store toxicity, merge the delivered labels and update everyone who shares a card or name with their users."""
+    store = ToxicityStore(spark, output or scratch_folder(spark, "toxicity-store"))
+    store.initialise(*read_users_and_attempts(spark, data_dir))
+    return store.apply(_delivery(spark, data_dir, "user_lines", USER_LAYOUT))

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from payvigil.features import encodings, profile
 from payvigil.jobs.outputs import publish_table
 from payvigil.operators import folds
+from payvigil.plans.settings import SHOP_PROVIDERS
 from payvigil.sources.scratch import materialize, scratch_folder
 from payvigil.sources.tables import read_table, read_users_and_attempts
 
 
-def email_profile(spark: SparkSession, data_dir: str, providers: Sequence[str] = profile.EMAIL_PROVIDERS) -> DataFrame:
+def email_profile(spark: SparkSession, data_dir: str, providers: Sequence[str] = SHOP_PROVIDERS) -> DataFrame:
     """Each user's email address by length, digits, underscore and provider code."""
     columns = profile.email_columns(providers)
     return read_table(spark, data_dir, "users").withColumns(columns).select("id_user", *columns)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 from payvigil.errors import InputError
 from payvigil.functions.clock import SECOND
 from payvigil.operators.ordered import number_rows
+from payvigil.operators.skew import salted_join
 from payvigil.sources import files, schemas
 from payvigil.sources.scratch import materialize
 
+CSV_FILES = "*.csv*"
+
 # Besides empty text, the field values that stand for a missing value.
 MISSING_TOKENS = (
     "NA",
@@ -92,6 +96,9 @@ class Layout:
     file_pattern: str
     labelled: bool = False
 
+    def fields_in(self, split: str) -> list[str]:
+        return list(self.fields[:-1] if self.labelled and split != "train" else self.fields)
+
 
 USER_LAYOUT = Layout(
     fields=tuple(name for name in schemas.USERS.names if name != "split"),
@@ -121,6 +128,15 @@ def holds_record() -> Column:
     return line.isNotNull() & (line != "") & ~line.startswith("id_user,")
 
 
+def _is_train() -> Column:
+    return F.col("file_name").startswith("train")
+
+
+def _declared_fields(layout: Layout) -> Column:
+    """The names of the fields that a line's file must have."""
+    return F.when(_is_train(), F.lit(layout.fields_in("train"))).otherwise(F.lit(layout.fields_in("test")))
+
+
 def _split_fields(line: Column) -> Column:
     """The fields without their outer quotes; null if the quoting is broken."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
@@ -130,20 +146,24 @@ def _split_fields(line: Column) -> Column:
 def parse_lines(lines: DataFrame, layout: Layout, missing_tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """Add `split`, `fault` and the typed fields to `lines`, a batch or a stream.
 
-    `fault` is 'fields' for broken quoting or a wrong field count, else that of the first invalid field, else null.
-    A faulty line has no field values.
+    Fields are in the layout's order, unless the line has a `header` that names them. `fault` is 'fields' for broken
+    quoting or a wrong field count, else that of the first invalid field, else null. A faulty line has no values.
     """
-    is_train = F.col("file_name").startswith("train")
-    expected = F.when(is_train, len(layout.fields)).otherwise(len(layout.fields) - layout.labelled)
-    missing = [F.lit(token) for token in ("", *missing_tokens)]
+    is_train, missing = _is_train(), [F.lit(token) for token in ("", *missing_tokens)]
+    declared = F.size(_declared_fields(layout))
+    places = {name: F.lit(place) for place, name in enumerate(layout.fields)}
+    expected = declared
+    if "header" in lines.columns:
+        places = {name: F.get("header.places", place) - 1 for name, place in places.items()}
+        expected = F.col("header.width")
 
     def text(name: str) -> Column:
-        field = F.expr(f"get(_fields, {layout.fields.index(name)})")
+        field = F.get("_fields", places[name])
         return F.when(~field.isin(missing), field)
 
     fault = F.when(~F.size("_fields").eqNullSafe(expected), "fields")
     for name, field in layout.typed.items():
-        needs_value = expected > layout.fields.index(name) if field.required else F.isnotnull(f"_{name}")
+        needs_value = declared > layout.fields.index(name) if field.required else F.isnotnull(f"_{name}")
         fault = fault.when(needs_value & F.isnull(name), field.fault)
 
     valid, doubled_quote, quote = F.isnull("fault"), F.lit('""'), F.lit('"')
@@ -157,7 +177,7 @@ def parse_lines(lines: DataFrame, layout: Layout, missing_tokens: tuple[str, ...
         .withColumns({name: field.parse(F.col(f"_{name}")) for name, field in layout.typed.items()})
         .withColumn("fault", fault)
         .select(
-            *lines.columns,
+            *lines.drop("header").columns,
             F.when(is_train, "train").otherwise("test").alias("split"),
             "fault",
             *(F.when(valid, value).alias(name) for name, value in values.items()),
@@ -167,31 +187,59 @@ def parse_lines(lines: DataFrame, layout: Layout, missing_tokens: tuple[str, ...
 
 def parse_delivery(lines: DataFrame, layout: Layout) -> DataFrame:
     """One parsed row per record line; a redelivered line, which repeats its whole row, counts once."""
-    return parse_lines(lines.where(holds_record()).distinct(), layout)
+    return parse_lines(lines if "header" in lines.columns else lines.where(holds_record()).distinct(), layout)
 
 
-def read_line_files(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    """The lines of a folder's CSV files of one kind, numbered from 1 in the order of file names and lines.
+class LineFiles(NamedTuple):
+    """Record lines, and each file's `header`: its `width`, and the `places` of the declared fields, from 1."""
 
-    If no file is named after the kind, all CSV files are taken. Large files are still read in parallel blocks.
-    Fields are taken by position, so a header that names other columns, or the same in another order, is an error.
+    lines: DataFrame
+    headers: DataFrame
+
+
+def read_line_files(spark: SparkSession, folder: str, layout: Layout) -> LineFiles:
+    """The record lines of a folder's CSV files of one kind, each of which may itself be a folder of parts.
+
+    `line_id` numbers all lines from 1 in the order of file names, and `line_no` those of one file, so that it stays
+    the same when files are added. If no file is named after the kind, all CSV files are taken. Large files are still
+    read in parallel blocks. A file's first line names its columns, in any order and among any others, and it is an
+    error if a declared one is lacking. A file whose first line names none of them has them in the declared order.
     """
-    pattern = next((glob for glob in (layout.file_pattern, "*.csv*") if files.children(spark, folder, glob)), None)
+    pattern = next((glob for glob in (layout.file_pattern, CSV_FILES) if files.children(spark, folder, glob)), None)
     if pattern is None:
         raise InputError(f"{folder} holds neither the input tables nor CSV files.")
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     blocks = materialize(
-        spark.read.text(folder, pathGlobFilter=pattern).select(
-            F.col("_metadata.file_name").alias("file_name"),
+        spark.read.text(files.join(folder, pattern)).select(
+            files.relative_path(spark, path, folder).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line"),
         )
     )
-    names = F.replace("line", F.lit('"'))
-    is_header = names.rlike(r"(?:\A|,)id_user(?:,|\z)") & names.contains("timestamp_")
-    declared = {",".join(layout.fields), ",".join(layout.fields[: len(layout.fields) - layout.labelled])}
-    stray = blocks.where(F.col("line").contains("id_user") & is_header & ~names.isin(*declared)).first()
-    if stray is not None:
-        raise InputError(f"{stray.file_name} has the columns {stray.line}; expected {','.join(layout.fields)}.")
-    numbered = number_rows(blocks, [F.col("file_name"), F.col("block"), F.col("place")], "line_id")
-    return numbered.select(*schemas.LINES.names)
+    numbered = materialize(number_rows(blocks, [F.col("file_name"), F.col("block"), F.col("place")], "line_id"))
+    headers = _read_headers(numbered, layout)
+    joined = salted_join(numbered, headers, ["file_name"], spread_by=["line_id"])
+    records = joined.where((F.col("line") != "") & ~F.col("line").eqNullSafe(F.col("header_line")))
+    line_no = (F.col("line_id") - F.col("first_id") + 1).alias("line_no")
+    return LineFiles(records.select(*schemas.LINES.names, line_no, "header"), headers.select("file_name", "header"))
+
+
+def _read_headers(numbered: DataFrame, layout: Layout) -> DataFrame:
+    firsts = numbered.groupBy("file_name").agg(F.min("line_id").alias("first_id"), F.min_by("line", "line_id").alias("line"))
+    declared, found = _declared_fields(layout), _split_fields(F.col("line"))
+    is_header = F.arrays_overlap(found, declared)
+    names = F.when(is_header, found).otherwise(declared)
+    places = F.transform(declared, lambda name: F.array_position(names, name).cast("int"))
+    headers = materialize(
+        firsts.select(
+            "file_name",
+            "first_id",
+            F.when(is_header, F.col("line")).alias("header_line"),
+            F.struct(F.size(names).alias("width"), places.alias("places")).alias("header"),
+            F.array_join(F.array_except(declared, names), ", ").alias("lacking"),
+        )
+    )
+    if incomplete := headers.where("lacking != ''").first():
+        raise InputError(f"The header of {incomplete.file_name} lacks {incomplete.lacking}.")
+    return headers

@@ -46,6 +46,8 @@ ATTEMPTS = _schema(
     payment_country=StringType(),
 )
 
+ATTEMPT_FEED = StructType([*_schema(arrival_id=LongType(), delivery_no=IntegerType(), arrived_at=TimestampType()), *ATTEMPTS])
+
 RISK_SCORES = _schema(id_user=LongType(), p1=DoubleType(), p2=DoubleType(), p3=DoubleType(), p_old=DoubleType())
 
 LINES = _schema(line_id=LongType(), file_name=StringType(), line=StringType())
@@ -53,6 +55,7 @@ LINES = _schema(line_id=LongType(), file_name=StringType(), line=StringType())
 TABLES = {
     "users": USERS,
     "attempts": ATTEMPTS,
+    "attempt_feed": ATTEMPT_FEED,
     "risk_scores": RISK_SCORES,
     "user_lines": LINES,
     "attempt_lines": LINES,

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from payvigil.jobs.deliveries import FeatureStore, UserStore
-from payvigil.plans.loading import merge_user_delivery, refresh_features_from_delivery
+from payvigil.jobs.late_labels import ToxicityStore
+from payvigil.plans.loading import merge_user_delivery, propagate_late_labels, refresh_features_from_delivery
+from payvigil.sources.lines import ATTEMPT_LAYOUT, read_line_files
 from payvigil.sources.tables import read_table, read_users_and_attempts
 from tests.support import Stopped, assert_same_rows, by_key, frame, run_sql, stopping_before_commit
 
@@ -56,3 +58,36 @@ def test_only_payers_and_their_card_sharers_are_rewritten(spark, tmp_path):
     rows = by_key(store.refresh(lines))
     assert [(rows[n]["new_attempts"], rows[n]["max_card_n_users"]) for n in (1, 2, 3)] == [(1, 2), (0, 2), (0, 1)]
     assert by_key(spark.read.parquet(store.features.latest())).keys() == {1, 2}
+
+
+def test_a_new_file_that_sorts_first_does_not_bring_the_old_lines_in_again(spark, tmp_path):
+    store = FeatureStore(frame(spark, "users", [{"id_user": 1}]), frame(spark, "attempts", []), str(tmp_path / "store"))
+    store.initialise()
+    for split, lines, total in (("train", 3, 3), ("test", 1, 4)):
+        (tmp_path / f"{split}_transactions.csv").write_text(",".join(ATTEMPT_LAYOUT.fields) + "\n1,,,,,,,,,,,," * lines)
+        assert store.refresh(read_line_files(spark, str(tmp_path), ATTEMPT_LAYOUT).lines).first().new_attempts == total
+
+
+def test_late_labels_survive_a_stop_and_a_repeat(spark, awkward_dir, tmp_path):
+    with stopping_before_commit("features", "delivery"), pytest.raises(Stopped):
+        propagate_late_labels(spark, awkward_dir, str(tmp_path))
+    before = run_sql("card_toxicity", awkward_dir)
+    assert_same_rows(ToxicityStore(spark, str(tmp_path)).features.read().select(before.column_names), before)
+    for _ in range(2):
+        propagated = propagate_late_labels(spark, awkward_dir, str(tmp_path))
+        assert_same_rows(propagated, run_sql("propagate_late_labels", awkward_dir))
+
+
+def test_a_label_reaches_only_those_who_share_a_card_or_name_and_can_be_withdrawn(spark, tmp_path):
+    used = {1: ("A", "ANN"), 2: ("A", None), 3: ("B", "ANN"), 4: ("B", "BOB")}
+    attempts = [{"id_user": user, "card_mask_hash": card, "card_holder": name} for user, (card, name) in used.items()]
+    store = ToxicityStore(spark, str(tmp_path))
+    store.initialise(frame(spark, "users", [{"id_user": user} for user in used]), frame(spark, "attempts", attempts))
+
+    def deliver(file_name: str, line: str) -> list[tuple]:
+        rows = store.apply(frame(spark, "user_lines", [{"line_id": 1, "file_name": file_name, "line": line}]))
+        return rows.sort("id_user").select("max_card_toxicity", "max_holder_toxicity", "newly_exposed").collect()
+
+    assert deliver("train.csv", "1,,,,,,1") == [(0, 0, False), (1, 0, True), (0, 1, True), (0, 0, False)]
+    assert by_key(spark.read.parquet(store.features.latest())).keys() == {1, 2, 3}
+    assert deliver("test.csv", "1,,,,,") == [(0, 0, False)] * 4

@@ -6,10 +6,10 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
-from payvigil.features.catalog import user_features
-from payvigil.features.definitions import product
+from payvigil.features.catalog import CATALOG, complete_features, user_features
 from payvigil.features.matrix import NEWER_BLOCKS, NEWER_FEATURES, feature_matrix, feature_names
 from payvigil.operators.categories import encode_with_rates, out_of_fold_rates
 from payvigil.operators.folds import assign_folds
@@ -123,9 +123,12 @@ def test_the_first_of_equally_frequent_names_dominates(spark):
     assert features.first().dominant_holder == "A"
 
 
-def test_a_product_of_huge_counts_saturates(spark):
-    counts = spark.range(1).selectExpr("300000000000 AS fails", "50000000000 AS cards")
-    assert counts.select(product("fails", "cards").column()).first()[0] == 2**63 - 1
+def test_a_product_of_huge_counts_is_true_as_a_double_and_an_error_as_a_long(spark):
+    counts = spark.range(1).selectExpr("300000000000 AS tx_fail", "50000000000 AS u_cards")
+    features = {name: CATALOG[name] for name in ("tx_fail", "u_cards", "fail_x_cards")}
+    assert complete_features(counts, features, as_doubles=True).first().fail_x_cards == 1.5e22
+    with pytest.raises(ArithmeticException):
+        complete_features(counts, features).collect()
 
 
 def test_target_encoding_leaves_out_the_own_fold(spark):

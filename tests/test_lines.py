@@ -11,6 +11,8 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from payvigil.cli import main
+from payvigil.jobs.ingest import import_report
 from payvigil.plans.loading import load_attempt_files, load_user_files
 from payvigil.sources.lines import ATTEMPT_LAYOUT, MISSING_TOKENS, USER_LAYOUT, parse_delivery, read_line_files
 from payvigil.sources.stored import StoredTable
@@ -83,9 +85,10 @@ def test_whatever_a_csv_writer_quotes_comes_back(spark, records, quoting):
 def test_a_folder_of_files_is_numbered_in_file_order(spark, tiny_dir, tmp_path, as_if_huge):
     write_csv_files(tiny_dir, tmp_path)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        lines = sorted(read_line_files(spark, str(tmp_path), ATTEMPT_LAYOUT).collect())
+        lines = sorted(read_line_files(spark, str(tmp_path), ATTEMPT_LAYOUT).lines.collect())
     expected = [line for path in sorted(tmp_path.glob("*transactions*")) for line in path.read_text().splitlines()]
-    assert [(row.line_id, row.line) for row in lines] == list(enumerate(expected, start=1))
+    records = [(number, line) for number, line in enumerate(expected, start=1) if not line.startswith("id_user")]
+    assert [(row.line_id, row.line) for row in lines] == records
 
 
 def test_tables_survive_a_trip_through_csv_files(spark, tiny_dir, tmp_path):
@@ -96,10 +99,43 @@ def test_tables_survive_a_trip_through_csv_files(spark, tiny_dir, tmp_path):
     assert_same_rows(load_attempt_files(spark, str(tmp_path)).select(attempts.columns), attempts)
 
 
-def test_columns_in_another_order_are_refused(spark, tmp_path):
-    (tmp_path / "test_users.csv").write_text("id_user,timestamp_reg,gender,email,reg_country,traffic_type\n")
-    with pytest.raises(ValueError, match="test_users.csv"):
-        load_user_files(spark, str(tmp_path))
+def write_headed_files(folder, **others: str) -> str:
+    contents = {
+        "train_users_1.csv": "is_fraud,traffic_type,reg_country,gender,email,timestamp_reg,id_user\n1,ppc,X,,a@b,,1\n",
+        "train_users_2+é %.csv/part-0": "2,,a@b,male,Y,ppc,0\n3,,,,,,maybe\n",
+        "test_users.csv": 'note,"email",gender,id_user,is_fraud,reg_country,timestamp_reg,traffic_type\n"a,b",,,4,,Z,,\n',
+        "test_transactions.csv": f"{','.join(ATTEMPT_LAYOUT.fields)}\n4,,0,,,,,,,,,,\n\n4,,-0,,,,,,,,,,\n",
+    }
+    for name, text in (contents | {f"{name}.csv": text for name, text in others.items()}).items():
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_text(text, encoding="utf-8")
+    return str(folder)
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    output = tmp_path / "out"
+    report = {row[:2]: row[2:] for row in import_report(spark, write_headed_files(tmp_path), str(output)).collect()}
+    users = StoredTable(spark, output / "users").read().select("id_user", "reg_country", "is_fraud", "split")
+    assert sorted(users.collect()) == [(1, "X", 1, "train"), (2, "Y", 0, "train"), (4, "Z", None, "test")]
+    rejected = StoredTable(spark, output / "users_by_file").read().where("n_rejected > 0")
+    assert rejected.collect() == [("train_users_2+é %.csv/part-0", "train", 1, 1)]
+    assert len(report) == 39
+    assert report["train_users", "email"] == (5, 2, 1, 0, 1)
+    assert report["train_users", "gender"] == (4, 2, 1, 1, 1)
+    assert report["test_transactions", "amount"] == (3, 2, 0, 0, 1)
+    assert report["train_transactions", "amount"] == (None, 0, 0, 0, 0)
+
+
+@pytest.mark.parametrize(
+    ("test_users", "message"),
+    [
+        ("id_user,timestamp_reg,gender,reg_country,traffic_type\n", "test_users.csv lacks email"),
+        (f"{','.join(USER_LAYOUT.fields)}\n4;;;;;;\n", "None of the 1 records of test_users"),
+    ],
+)
+def test_a_source_that_cannot_be_read_stops_the_import(spark, tmp_path, capsys, test_users, message):
+    assert main(["import", write_headed_files(tmp_path, test_users=test_users), str(tmp_path / "out")], spark) == 1
+    assert message in capsys.readouterr().err
 
 
 def test_a_rerun_replaces_the_table_and_the_quarantine(spark, awkward_dir, tmp_path):

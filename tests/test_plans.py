@@ -7,7 +7,9 @@ import re
 import pytest
 
 from payvigil.cli import main, named_queries
+from payvigil.features import matrix
 from payvigil.plans import behaviour, scores, screening
+from payvigil.sources.scratch import materialize
 from payvigil.sources.stored import StoredTable
 from tests.support import assert_same_rows, run_sql, settings
 
@@ -36,6 +38,20 @@ def test_plans_stay_in_the_jvm_and_gather_no_group(plan_of, query):
     assert not re.findall(r"Python|Pandas|Cartesian|NestedLoop|collect_(?:set|list)|percentile\(", plan_of(query))
 
 
+def test_all_rollups_of_ordinary_users_share_one_shuffle_of_the_attempts(plan_of, monkeypatch):
+    shuffles = set()
+
+    def noting(frame):
+        if "tx_count" in frame.columns:
+            plan = frame._jdf.queryExecution().executedPlan().toString()
+            shuffles.update(re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan))
+        return materialize(frame)
+
+    monkeypatch.setattr(matrix, "materialize", noting)
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(behaviour.build_feature_matrix))) == 2
+    assert [re.sub(r"#\w+", "", key) for key in shuffles] == ["id_user", "id_user"]
+
+
 def test_a_feature_family_reads_only_its_columns(plan_of):
     columns = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan_of(behaviour.status_counts)))))
     assert columns == {"id_user", "status", "card_mask_hash"}

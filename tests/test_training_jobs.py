@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from payvigil.cli import main
 from payvigil.errors import InputError
 from payvigil.evaluation.decisions import Cutoffs, propose_cutoffs
-from payvigil.features.matrix import NEWER_FEATURES
-from payvigil.jobs import training
-from payvigil.jobs.training import Dataset, TrainingRun
-from payvigil.models.boosters import QUICK_EFFORT
+from payvigil.features.encodings import ATTEMPT_ENCODINGS
+from payvigil.features.matrix import NEWER_BLOCKS, NEWER_FEATURES, feature_matrix
+from payvigil.jobs import dataset, training
+from payvigil.jobs.dataset import Dataset
+from payvigil.jobs.scoring import score_dataset
+from payvigil.jobs.training import ModelVersion, TrainingRun
+from payvigil.models.boosters import DEEP, Effort
 from payvigil.plans import learning, live
+from payvigil.plans.settings import SHOP_PROVIDERS, SHOP_TRAINING, TrainingSetup
 from payvigil.sources.stored import StoredTable
 from payvigil.sources.tables import read_table, stream_table
 from payvigil.streaming.verdicts import LiveVerdicts
@@ -31,6 +38,9 @@ from tests.support import (
     write_tables,
 )
 
+SMALL_TREES = TrainingSetup(Effort(max_rounds=10, max_depth=4), SHOP_PROVIDERS)
+STUMPS = TrainingSetup(Effort(max_rounds=2, max_depth=2), SHOP_PROVIDERS)
+
 
 @pytest.fixture(scope="module")
 def output(tmp_path_factory) -> str:
@@ -41,8 +51,8 @@ def output(tmp_path_factory) -> str:
 def run(spark, sample_dir, output) -> TrainingRun:
     """A run that was stopped after storing its models and scores, and whose later stages are made on demand."""
     with stopping_before_commit("blend"), pytest.raises(Stopped):
-        learning.score_users_end_to_end(spark, sample_dir, output)
-    return TrainingRun(Dataset(spark, sample_dir, output), QUICK_EFFORT)
+        learning.score_users_end_to_end(spark, sample_dir, output, SMALL_TREES)
+    return SMALL_TREES.run(spark, sample_dir, output)
 
 
 @pytest.fixture
@@ -62,7 +72,7 @@ def expected_verdict_lines(run: TrainingRun) -> list[str]:
 
 
 def test_three_different_models_rank_well_out_of_fold(spark, sample_dir, output, run):
-    scores = learning.train_boosted_ensemble(spark, sample_dir, output)
+    scores = learning.train_boosted_ensemble(spark, sample_dir, output, SMALL_TREES)
     identity = ["id_user", "is_fraud", "fold"]
     assert_same_rows(scores.select(identity), run_sql("users_in_folds", sample_dir).select(identity))
     rows = scores.toPandas()
@@ -74,8 +84,8 @@ def test_three_different_models_rank_well_out_of_fold(spark, sample_dir, output,
 
 
 def test_a_stopped_run_is_finished_from_its_stages(spark, sample_dir, output, run, without_fitting, monkeypatch):
-    monkeypatch.setattr(training, "feature_matrix", None)
-    rows = learning.score_users_end_to_end(spark, sample_dir, output).toPandas()
+    monkeypatch.setattr(dataset, "feature_matrix", None)
+    rows = learning.score_users_end_to_end(spark, sample_dir, output, SMALL_TREES).toPandas()
 
     unlabelled = read_table(spark, sample_dir, "users").where("is_fraud IS NULL")
     assert sorted(rows["id_user"]) == sorted(by_key(unlabelled)) and rows.notna().all(axis=None)
@@ -89,37 +99,51 @@ def test_a_stopped_run_is_finished_from_its_stages(spark, sample_dir, output, ru
     sizes = {name: report.count() for name, report in run.write_reports().items()}
     assert sizes == {
         **{"metrics": 1, "classification": 4, "top_percent_capture": 4, "threshold_sweep": 17},
-        **{"two_stage_policy": 110, "leaderboard": 18, "blends": 4, "folds": 5, "feature_importance": 50},
+        **{"two_stage_policy": 110, "leaderboard": 18, "blends": 4, "folds": 15, "learning_curves": 150},
+        "feature_importance": 50,
     }
+    summary = StoredTable(spark, f"{output}/verdict_summary").read().collect()
+    assert summary == [(rows["threshold"][0], len(rows), rows["is_fraud"].sum(), rows["is_fraud"].mean())]
 
 
 def test_the_command_line_reuses_stored_models(spark, sample_dir, output, run, without_fitting, tmp_path, capsys):
-    effort = ["--max-rounds", str(QUICK_EFFORT.max_rounds), "--max-depth", str(QUICK_EFFORT.max_depth)]
-    assert main(["train", sample_dir, output, *effort], spark) == 0
+    effort = ["--max-rounds", str(run.effort.max_rounds), "--max-depth", str(run.effort.max_depth)]
+    assert main(["train", sample_dir, output, *effort, "--providers", *SHOP_PROVIDERS], spark) == 0
     assert "threshold_sweep" in capsys.readouterr().out
     assert main(["score", sample_dir, str(tmp_path), "--models", run.location], spark) == 0
     assert verdict_lines(spark, str(tmp_path)) == expected_verdict_lines(run)
 
 
 def test_the_winner_of_the_comparison_writes_the_verdicts(spark, sample_dir, output, run):
-    rows = by_key(learning.champion_challenger_run(spark, sample_dir, output), "metric")
+    rows = by_key(learning.champion_challenger_run(spark, sample_dir, output, SMALL_TREES), "metric")
     wins = [metric for metric, row in rows.items() if row["better"] == "challenger"]
     (promoted,) = {row["promoted"] for row in rows.values()}
     assert len(rows) == 5 and promoted == ("f1" in wins or len(wins) >= 3)
 
-    champion = TrainingRun(run.dataset, QUICK_EFFORT, training.CHAMPION)
-    assert_same_rows(learning.train_previous_ensemble(spark, sample_dir, output), champion.blended.drop("score"))
+    champion = TrainingRun(run.dataset, run.effort, training.CHAMPION)
+    previous = learning.train_previous_ensemble(spark, sample_dir, output, SMALL_TREES)
+    assert_same_rows(previous, champion.blended.drop("score"))
     assert (rows["f1"]["champion"], rows["f1"]["challenger"]) == (champion.blend.f1, run.blend.f1)
     assert verdict_lines(spark, output) == expected_verdict_lines(run if promoted else champion)
     versions = StoredTable(spark, f"{output}/versions").read().groupBy("version", "n_features").count()
     assert sorted(versions.collect()) == [("challenger", 276, 3), ("champion", 242, 3)]
 
+    report = learning.promoted_version_report(spark, sample_dir, output, SMALL_TREES).collect()
+    winner = (run if promoted else champion).labelled.toPandas()
+    frauds = winner.loc[winner["is_fraud"] == 1, "score"]
+    assert sorted(row.threshold_pct for row in report) == list(range(10, 95, 5))
+    for row in report:
+        assert (row.version == "challenger", row.challenger_wins, row.n_frauds) == (promoted, len(wins), len(frauds))
+        assert (row.tp, row.n_flagged) == tuple((own > row.threshold_pct / 100).sum() for own in (frauds, winner.score))
+        assert row.blocked_fraud + row.reviewed_fraud == (frauds > row.low_pct / 100).sum()
+    assert StoredTable(spark, f"{output}/champion/reports/classification").read().count() == 4
+
 
 def test_reports_on_the_main_model(spark, sample_dir, output, run):
-    scores = learning.score_with_saved_models(spark, sample_dir, output).toPandas()
+    scores = learning.score_with_saved_models(spark, sample_dir, output, SMALL_TREES).toPandas()
     assert scores["score"].tolist() == pytest.approx(scores["score_at_fit"].tolist(), abs=1e-12)
 
-    for fold, row in by_key(learning.fold_training_report(spark, sample_dir, output), "fold").items():
+    for fold, row in by_key(learning.fold_training_report(spark, sample_dir, output, SMALL_TREES), "fold").items():
         labels, held_out = (scores.loc[scores["fold"] == fold, name] for name in ("is_fraud", "score"))
         assert (row["held_out_users"], row["held_out_frauds"]) == (len(labels), labels.sum())
         assert row["train_users"] == scores["fold"].count() - len(labels)
@@ -127,39 +151,107 @@ def test_reports_on_the_main_model(spark, sample_dir, output, run):
         assert row["roc_auc"] == pytest.approx(pairwise_auc(labels, held_out), abs=1e-6)
         assert (row["threshold"], row["f1"]) == tuned_f1(labels, held_out)
 
-    top = learning.top_feature_importance(spark, sample_dir, output).collect()
+    top = learning.top_feature_importance(spark, sample_dir, output, SMALL_TREES).collect()
     for scope, size in {"all": 30, "new": 20}.items():
         ranked = sorted((row for row in top if row.scope == scope), key=lambda row: (-row.importance, row.feature))
         assert [row.place for row in ranked] == list(range(1, size + 1)) and ranked[0].importance > 0
     assert {row.feature for row in top if row.scope == "new"} <= set(NEWER_FEATURES)
 
 
-def test_live_scores_end_at_the_batch_scores(spark, sample_dir, run, tmp_path):
-    attempts = pq.read_table(f"{sample_dir}/attempts.parquet").to_pylist()
+def test_patience_ends_the_fits_of_a_run(run):
+    impatient = ModelVersion("impatient", [replace(DEEP, learning_rate=0.5, patience=4)])
+    member = TrainingRun(run.dataset, Effort(max_rounds=40, max_depth=3), impatient).main_model
+    for fit in member.fits:
+        assert fit.model.getNumTrees == np.argmax(fit.curve) + 1 == fit.stop.rounds_run - 4 < 36
+
+
+def test_the_standard_budget_puts_a_real_share_of_frauds_above_the_block_cutoff(run):
+    main_model = replace(training.MAIN_MODEL_ONLY, name="full_size")
+    frauds = TrainingRun(run.dataset, SHOP_TRAINING.effort, main_model).scores.where("is_fraud = 1").toPandas()
+    assert (frauds["score_deep"] > Cutoffs().high).mean() > 0.3
+
+
+def test_ablation_starts_from_the_stored_main_model(spark, tiny_dir, tmp_path):
+    learning.score_users_end_to_end(spark, tiny_dir, str(tmp_path), STUMPS, ablation=True)
+    report = learning.feature_block_ablation(spark, tiny_dir, str(tmp_path), STUMPS)
+    assert_same_rows(report, StoredTable(spark, tmp_path / "challenger/reports/ablation").read())
+    scores = StoredTable(spark, tmp_path / "challenger/scores").read().dropna().toPandas()
+    _, f1 = tuned_f1(scores["is_fraud"], scores["score_deep"])
+    assert {row[:3] for row in report.collect()} == {(block, len(own), f1) for block, own in NEWER_BLOCKS.items()}
+
+
+def table_rows(data_dir: str, *names: str) -> list[list[dict]]:
+    return [pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in names]
+
+
+def test_a_newly_labelled_user_changes_no_fold_and_no_provider_at_scoring(spark, sample_dir, run, tmp_path):
+    users, attempts = table_rows(sample_dir, "users", "attempts")
+    source = write_tables(tmp_path, users=[{"id_user": -1, "is_fraud": 0, "split": "train"}, *users], attempts=attempts)
+    scored = score_dataset(spark, source, str(tmp_path / "out"), run.location)
+    assert_same_rows(scored.where("id_user != -1").select("id_user", "fold"), run.scores.select("id_user", "fold"))
+    assert scored.where("id_user = -1").first().fold in range(5)
+    features = StoredTable(spark, tmp_path / "out/features").read().where("id_user != -1")
+    assert_same_rows(*(matrix.select("id_user", "prov_enc") for matrix in (features, run.dataset.matrix)))
+
+
+def test_the_backtest_learns_nothing_from_later_labels(spark, sample_dir, tmp_path):
+    users, attempts = table_rows(sample_dir, "users", "attempts")
+    labelled = [user for user in users if user["is_fraud"] is not None and user["timestamp_reg"]]
+    later = {user["id_user"]: user["is_fraud"] for user in labelled if user["timestamp_reg"] >= learning.BACKTEST_CUT}
+    tested = learning.out_of_time_backtest(spark, sample_dir, str(tmp_path / "out"), STUMPS)
+    rows = tested.toPandas()
+    assert dict(zip(rows.id_user, rows.is_fraud)) == later and set(rows.train_users) == {len(labelled) - len(later)}
+    assert pairwise_auc(rows.is_fraud, rows.score) >= 0.75 and rows.notna().all(axis=None)
+    metrics = by_key(StoredTable(spark, tmp_path / "out/backtest").read(), "period")
+    assert metrics["later"]["recall"] == rows.flagged[rows.is_fraud == 1].mean()
+    assert metrics["past"]["n_users"] == rows.train_users[0]
+
+    flipped = [user | {"is_fraud": 1 - user["is_fraud"]} if user["id_user"] in later else user for user in users]
+    again = learning.out_of_time_backtest(spark, write_tables(tmp_path, users=flipped, attempts=attempts), setup=STUMPS)
+    assert_same_rows(again.drop("is_fraud"), tested.drop("is_fraud"))
+
+
+def test_live_verdicts_carry_on_from_the_deployed_history(spark, sample_dir, run, tmp_path):
+    stored, feed = table_rows(sample_dir, "attempts", "attempt_feed")
     cutoffs = Cutoffs(low=run.blend.threshold / 2, high=run.blend.threshold)
-    for arrivals in (attempts[1::2], attempts[::2]):
-        add_file(tmp_path, "attempts", arrivals)
-        job = LiveVerdicts(spark, str(tmp_path / "job")).prepare(run, cutoffs)
-        moves = job.catch_up(stream_table(spark, str(tmp_path), "attempts"))
 
-    bands, batch = by_key(job.bands.read()), by_key(run.blended)
-    assert bands.keys() == {row["id_user"] for row in attempts} & batch.keys()
-    for id_user in {row["id_user"] for row in arrivals} & batch.keys():
-        for model in run.blend.models:
-            assert bands[id_user][model] == pytest.approx(batch[id_user][model], abs=1e-9)
+    def resumed() -> LiveVerdicts:
+        return LiveVerdicts(spark, str(tmp_path / "job")).prepare(run, cutoffs)
+
+    add_file(tmp_path, "attempt_feed", feed[1::2] + stored[:50])
+    resumed().catch_up(stream_table(spark, str(tmp_path), "attempt_feed"))
+    add_file(tmp_path, "attempt_feed", feed[::2] + feed[:50])
+    with stopping_before_commit("bands", "batch_1"), pytest.raises(StreamingQueryException, match="Stopped"):
+        resumed().catch_up(stream_table(spark, str(tmp_path), "attempt_feed"))
+    moves = resumed().catch_up(stream_table(spark, str(tmp_path), "attempt_feed")).collect()
+
+    add_file(tmp_path, "attempts", {row["tx_id"]: row for row in feed + stored}.values())
+    users, attempts = read_table(spark, sample_dir, "users"), read_table(spark, str(tmp_path), "attempts")
+    current = resumed().features_of(users)
+    batch = feature_matrix(users, attempts, SHOP_PROVIDERS)
+    assert_same_rows(current.drop(*ATTEMPT_ENCODINGS), batch.drop(*ATTEMPT_ENCODINGS))
+    bands, scored = resumed().bands.read(), ["id_user", *run.blend.models]
+    assert_same_rows(bands.select(scored), run.ensemble.score(current).select(scored))
+
+    deployed, final = by_key(resumed().bands.read_before("batch_0")), by_key(bands)
+    entered = [(row["id_user"], row["band"]) for row in (*deployed.values(), *moves)]
+    left = [(move.id_user, move.previous_band) for move in moves]
+    assert moves and sorted(entered) == sorted(left + [(id_user, row["band"]) for id_user, row in final.items()])
+
 
-    replayed = dict.fromkeys(bands, "pass")
-    for move in moves.orderBy("n_attempts").collect():
-        assert replayed[move.id_user] == move.previous_band != move.band
-        replayed[move.id_user] = move.band
-    assert replayed == {id_user: row["band"] for id_user, row in bands.items()}
-    assert set(replayed.values()) == {"pass", "review", "block"}
+def test_a_large_account_is_rescored_when_it_has_grown_and_not_for_each_attempt(spark, run, tmp_path):
+    job = LiveVerdicts(spark, str(tmp_path / "job"), rescore_growth=1.0).prepare(run)
+    guest, size = job.bands.read().orderBy("n_attempts", ascending=False).first()[:2]
+    for new_ids, scored_on in ((range(-1, 0), size), (range(-size - 1, -1), 2 * size + 1)):
+        add_file(tmp_path, "attempts", [{"tx_id": tx_id, "id_user": guest} for tx_id in new_ids])
+        job.catch_up(stream_table(spark, str(tmp_path), "attempts"))
+        assert by_key(job.bands.read())[guest]["n_attempts"] == scored_on
 
 
 def test_the_live_query_uses_stored_models_and_proposed_cutoffs(spark, sample_dir, output, run, without_fitting):
-    moves = live.stream_live_verdicts(spark, sample_dir, output).collect()
+    moves = live.stream_live_verdicts(spark, sample_dir, output, SMALL_TREES).collect()
     cutoffs = propose_cutoffs(run.labelled, run.blend.threshold)
-    assert moves and all(move.previous_band == "pass" and move.score > cutoffs.low for move in moves)
+    assert moves and all((move.band == "pass") == (move.score <= cutoffs.low) for move in moves)
     assert all((move.band == "block") == (move.score > cutoffs.high) for move in moves)
 
 
