@@ -23,9 +23,11 @@ SYMBOLS = "[#*$%&|<>]"
 
 # The character classes are these four, small or caseless letters, gaps between words, and everything else.
 _RARER_CLASSES = (SYMBOLS, r"[\p{Lu}\p{Lt}]", r"\p{N}", r"[\p{P}&&[^#*%&]]")
+_CLASSES = len(_RARER_CLASSES) + 3
 _LETTERS_AND_GAPS = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 
 _REPEAT_WINDOW = 3
+_POSITION_BITS = 31
 _MILLION = 1_000_000
 _REFERENCE = "struct<lang: string, classes: array<long>, words: array<string>, counts: array<long>>"
 
@@ -54,15 +56,13 @@ class QualityRules(NamedTuple):
     def judge(self, docs: DataFrame, trusted: DataFrame | None = None) -> DataFrame:
         """Per row: `doc_id`, the base counts, `base_failed`, `kept`, the nearest reference and both distances to it.
 
-        References come from the `text` and `lang` of all rows of `trusted`, by default `docs` itself. The half that
-        is nearest to a first estimate gives the final one. A document's own label never decides its verdict.
+        References come from the `text` and `lang` of all rows of `trusted`, by default `docs` itself, that pass the
+        base rules and have characters like their language's median. A document's own label never decides its verdict.
         """
         common = self._common_words(docs if trusted is None else trusted)
         profiles = materialize(self._profiles(docs, common))
         examples = profiles if trusted is None else materialize(self._profiles(trusted, common))
-        sound = examples.where(~F.col("base_failed"))
-        rough = self._references(sound, common)
-        references = rough | self._references(_typical(self._compare(sound, rough)), common)
+        references = self._references(self._typical(examples.where("n_words > 0 AND NOT base_failed")), common)
         return self._compare(profiles, references).select(
             "doc_id",
             "n_words",
@@ -89,27 +89,30 @@ class QualityRules(NamedTuple):
     def _profiles(self, docs: DataFrame, common: dict[str | None, list[str]]) -> DataFrame:
         """Everything that is needed of each text: base counts, `classes` and the `uses` of common words."""
         vocabulary = sorted({word for own in common.values() for word in own})
-
-        def from_words(all_words: Column) -> Column:
-            return F.struct(
+        text, all_words, rest, lines = map(F.col, ["text", "words", "rest", "lines"])
+        rarer_counts = [F.length(rest) - F.length(F.regexp_replace(rest, kind, "")) for kind in _RARER_CLASSES]
+        counted = (
+            docs.select(doc_id(), _language(docs), whole_text().alias("text"))
+            .withColumns(
+                {
+                    "words": words(text),
+                    "rest": F.regexp_replace(text, _LETTERS_AND_GAPS, ""),
+                    "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+                }
+            )
+            .withColumn("runs", _sorted_runs(all_words))
+            .select(
+                "doc_id",
+                "lang",
                 F.size(all_words).cast("long").alias("n_words"),
                 F.length(F.array_join(all_words, "")).cast("long").alias("word_chars"),
-                _repeated_words(all_words).cast("long").alias("n_repeat_words"),
+                (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+                _repeated_words(all_words, F.col("runs")).cast("long").alias("n_repeat_words"),
                 _tally(F.filter(all_words, lambda word: word.isin(vocabulary))).alias("uses"),
+                F.length(rest).alias("n_rarer"),
+                F.array(*rarer_counts).cast("array<long>").alias("rarer"),
             )
-
-        def from_rarer_characters(rest: Column) -> Column:
-            counts = [F.length(rest) - F.length(F.regexp_replace(rest, kind, "")) for kind in _RARER_CLASSES]
-            return F.struct(F.length(rest).alias("n_rarer"), F.array(*counts).cast("array<long>").alias("rarer"))
-
-        lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
-        counted = docs.select(
-            doc_id(),
-            _language(docs),
-            bind(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long").alias("n_dup_lines"),
-            bind(words(whole_text()), from_words).alias("by_word"),
-            bind(F.regexp_replace(whole_text(), _LETTERS_AND_GAPS, ""), from_rarer_characters).alias("by_character"),
-        ).select("doc_id", "lang", "n_dup_lines", "by_word.*", "by_character.*")
+        )
         n_words, n_rarer, rarer = F.col("n_words"), F.col("n_rarer"), F.col("rarer")
         others = F.array(F.col("word_chars") - n_rarer, n_words, n_rarer - total(rarer).cast("long"))
         repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * n_words
@@ -121,15 +124,25 @@ class QualityRules(NamedTuple):
             }
         ).drop("rarer", "n_rarer")
 
+    def _typical(self, profiles: DataFrame) -> DataFrame:
+        """The documents whose character classes are near their language's medians, which junk cannot shift."""
+        characters = F.col("word_chars") + F.col("n_words")
+        per_mille = (F.ceil(1000 * F.col("classes")[index] / characters) for index in range(_CLASSES))
+        medians = profiles.groupBy("lang").agg(F.array(*map(F.median, per_mille))).collect()
+        choices = (F.when(F.col("lang").eqNullSafe(language), F.lit(own)) for language, own in medians)
+        median = F.coalesce(*choices, F.col("classes"))
+        limit = self._limit(self.max_class_distance, _CLASSES - 1, characters)
+        return profiles.where(jensen_shannon(F.col("classes"), median) <= limit)
+
     def _references(self, profiles: DataFrame, common: dict[str | None, list[str]]) -> dict[str | None, dict]:
         """Counts per million words, summed by language, so that all documents weigh the same and reruns agree.
 
         Bins are words, or names with a space, which no word has.
         """
-        class_bins = [f"class {index}" for index in range(len(_RARER_CLASSES) + 3)]
+        class_bins = [f"class {index}" for index in range(_CLASSES)]
         size = F.create_map(F.lit("all words"), "n_words")
         bins = F.explode(F.map_concat(F.map_from_arrays(F.lit(class_bins), "classes"), size, "uses"))
-        by_bin = profiles.where("n_words > 0").select("lang", "n_words", bins).groupBy("lang", "key")
+        by_bin = profiles.select("lang", "n_words", bins).groupBy("lang", "key")
         pooled: dict[str | None, Counter[str]] = defaultdict(Counter)
         for language, name, count in by_bin.agg(F.expr(f"sum(value * {_MILLION} div n_words)")).collect():
             pooled[language][name] = count
@@ -161,7 +174,7 @@ class QualityRules(NamedTuple):
         def with_strain(found: Column) -> Column:
             characters = F.col("word_chars") + F.col("n_words")
             strain = F.greatest(
-                found["class_distance"] / self._limit(self.max_class_distance, F.size("classes") - 1, characters),
+                found["class_distance"] / self._limit(self.max_class_distance, _CLASSES - 1, characters),
                 found["word_distance"] / self._limit(self.max_word_distance, self.common_words, F.col("n_words")),
             )
             fields = (found[name].alias(name) for name in ("word_distance", "class_distance", "lang"))
@@ -194,42 +207,41 @@ def _language(docs: DataFrame) -> Column:
     return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
 
 
-def _typical(compared: DataFrame) -> DataFrame:
-    """The half of each language's documents that strain the limits least, which leaves the junk out."""
-    strain, typical = F.round("nearest.strain", 2), F.lit(False)
-    for language, median in compared.groupBy("lang").agg(F.median(strain)).collect():
-        typical |= F.col("lang").eqNullSafe(language) & (strain <= F.lit(median))
-    return compared.where(typical)
-
+def _run_at(all_words: Column, at: Column) -> list[Column]:
+    return [all_words[at], *(all_words[at + shift] for shift in range(1, _REPEAT_WINDOW))]
 
-def _repeated_words(all_words: Column) -> Column:
-    """The number of words in runs of three that occur more than once.
 
-    Sorting puts equal runs together. Numbers sort far faster than text, so all runs are first sorted as a hash with
-    their position in the lower bits, and only those that share a hash are then sorted by their words.
-    """
+def _sorted_runs(all_words: Column) -> Column:
+    """Each run of three words as a number, ascending: its hash in the upper bits, and its position in the lower."""
 
-    def run_at(at: Column) -> Column:
-        return F.concat_ws(" ", *(all_words[at + shift if shift else at] for shift in range(_REPEAT_WINDOW)))
+    def numbered(_: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_run_at(all_words, at)), _POSITION_BITS).bitwiseOR(at)
 
     openers = F.slice(all_words, 1, F.greatest(F.size(all_words) - _REPEAT_WINDOW + 1, F.lit(0)))
-    hashed = F.transform(openers, lambda _, at: F.shiftleft(F.crc32(run_at(at)), 31).bitwiseOR(at))
-    suspects = F.transform(_twins(hashed, lambda both: F.shiftright(both, 31)), lambda both: (both % 2**31).cast("int"))
-    spelled = F.transform(suspects, lambda at: F.struct(run_at(at).alias("run"), at.alias("at")))
-    repeated = _twins(spelled, lambda found: found["run"])["at"]
-    return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda at: F.sequence(at, at + _REPEAT_WINDOW - 1)))))
+    return F.sort_array(F.transform(openers, numbered))
+
+
+def _repeated_words(all_words: Column, runs: Column) -> Column:
+    """The number of words in runs that occur more than once. Runs that share a hash are compared by their words."""
 
+    def shares_hash(run: Column, index: Column) -> Column:
+        differences = (run.bitwiseXOR(F.get(runs, index + step)) for step in (-1, 1))
+        return F.least(*(F.shiftrightunsigned(bits, _POSITION_BITS) for bits in differences)) == 0
 
-def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
-    """The values that share their `key` with another. Values must sort by that key first."""
+    def spelled(run: Column) -> Column:
+        at = run.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_run_at(all_words, at)).alias("words"), at.alias("at"))
 
-    def with_equal_neighbour(ordered: Column) -> Column:
-        def has_twin(value: Column, index: Column) -> Column:
-            return (key(value) == key(F.get(ordered, index - 1))) | (key(value) == key(F.get(ordered, index + 1)))
+    def with_twin(ordered: Column) -> Column:
+        def has_twin(run: Column, index: Column) -> Column:
+            before, after = (F.get(ordered, index + step)["words"] for step in (-1, 1))
+            return (run["words"] == before) | (run["words"] == after)
 
-        return F.filter(ordered, has_twin)
+        return F.filter(ordered, has_twin)["at"]
 
-    return bind(F.sort_array(values), with_equal_neighbour)
+    repeated = bind(F.sort_array(F.transform(F.filter(runs, shares_hash), spelled)), with_twin)
+    covered = F.transform(repeated, lambda at: F.array(*(at + shift for shift in range(_REPEAT_WINDOW))))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
 
 def _tally(values: Column) -> Column:
