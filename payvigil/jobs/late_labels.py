@@ -54,7 +54,7 @@ class ToxicityStore:
             self.features.upsert(_toxicity(users, used, counts), INITIAL)
 
     def apply(self, lines: DataFrame) -> DataFrame:
-        """Merge a delivery. Returns every user's row with their earlier maxima, and whether they are `newly_exposed`."""
+        """Merge a delivery. Returns each user's row with their earlier maxima, and whether it is `newly_exposed`."""
         with scratch_scope(self.spark):
             changes, commit = self.user_store.apply(lines)
             if not self.features.has(commit):

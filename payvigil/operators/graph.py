@@ -76,8 +76,11 @@ def _arcs_to_forks(links: DataFrame, starts: DataFrame) -> DataFrame:
         if unfinished in (0, before):
             return arcs.where(~is_open).select("tail", "head", "length")
         sequels = arcs.selectExpr("tail AS head", "first AS onward", "struct(head, onward, length) AS sequel")
-        doubled = arcs.where(is_open).join(sequels, ["head", "onward"])
-        doubled = doubled.selectExpr("tail", "first", "sequel.head", "sequel.onward", "length + sequel.length AS length")
+        doubled = (
+            arcs.where(is_open)
+            .join(sequels, ["head", "onward"])
+            .selectExpr("tail", "first", "sequel.head", "sequel.onward", "length + sequel.length AS length")
+        )
         arcs = union_all(arcs.where(~is_open), doubled)
 
 
@@ -88,7 +91,8 @@ def _offers(arcs: DataFrame, reached: DataFrame) -> DataFrame:
 
 
 def _nearest(ways: DataFrame, *tie_breaks: str) -> DataFrame:
-    return ways.groupBy("tail").agg(F.min(F.struct("steps", "source", *tie_breaks)).alias("way")).select("tail", "way.*")
+    best = F.min(F.struct("steps", "source", *tie_breaks))
+    return ways.groupBy("tail").agg(best.alias("way")).select("tail", "way.*")
 
 
 def _search(arcs: DataFrame, starts: DataFrame) -> DataFrame:

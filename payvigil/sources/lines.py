@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from payvigil.errors import InputError
 from payvigil.functions.clock import SECOND
+from payvigil.operators.frames import aliased
 from payvigil.operators.ordered import number_rows
 from payvigil.operators.skew import salted_join
 from payvigil.sources import files, schemas
@@ -226,7 +227,7 @@ def read_line_files(spark: SparkSession, folder: str, layout: Layout) -> LineFil
 
 
 def _read_headers(numbered: DataFrame, layout: Layout) -> DataFrame:
-    firsts = numbered.groupBy("file_name").agg(F.min("line_id").alias("first_id"), F.min_by("line", "line_id").alias("line"))
+    firsts = numbered.groupBy("file_name").agg(*aliased({"first_id": "min(line_id)", "line": "min_by(line, line_id)"}))
     declared, found = _declared_fields(layout), _split_fields(F.col("line"))
     is_header = F.arrays_overlap(found, declared)
     names = F.when(is_header, found).otherwise(declared)

@@ -46,7 +46,8 @@ ATTEMPTS = _schema(
     payment_country=StringType(),
 )
 
-ATTEMPT_FEED = StructType([*_schema(arrival_id=LongType(), delivery_no=IntegerType(), arrived_at=TimestampType()), *ATTEMPTS])
+_ARRIVAL = _schema(arrival_id=LongType(), delivery_no=IntegerType(), arrived_at=TimestampType())
+ATTEMPT_FEED = StructType([*_ARRIVAL, *ATTEMPTS])
 
 RISK_SCORES = _schema(id_user=LongType(), p1=DoubleType(), p2=DoubleType(), p3=DoubleType(), p_old=DoubleType())
 

@@ -211,7 +211,8 @@ class StoredTable(VersionedFolder):
             self.replace(self.read())
         elif first is not None:
             kind, rows = live[first].kind, self._load(live[first:])
-            self._commit(kind, "merge", self._writer(self._newest(rows) if kind == _CHANGE else rows), len(live) - first)
+            merged = self._newest(rows) if kind == _CHANGE else rows
+            self._commit(kind, "merge", self._writer(merged), merges=len(live) - first)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))

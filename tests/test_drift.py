@@ -14,7 +14,8 @@ from tests.support import by_key
 def assert_close_to_exact(report: dict, rows: pd.DataFrame) -> None:
     for name, found in report.items():
         train, test = (rows.loc[rows["split"] == split, name] for split in ("train", "test"))
-        one, other = (np.sort(own.round(6)).searchsorted(rows[name].round(6), "right") / len(own) for own in (train, test))
+        points = rows[name].round(6)
+        one, other = (np.sort(own.round(6)).searchsorted(points, "right") / len(own) for own in (train, test))
         assert found["ks_distance"] == pytest.approx(np.abs(one - other).max(), abs=0.004)
         exact = [len(train), len(test), train.mean(), test.mean(), train.std(), test.std()]
         assert list(found.values())[1:7] == pytest.approx(exact, abs=1e-6, rel=1e-9)

@@ -103,7 +103,9 @@ def write_headed_files(folder, **others: str) -> str:
     contents = {
         "train_users_1.csv": "is_fraud,traffic_type,reg_country,gender,email,timestamp_reg,id_user\n1,ppc,X,,a@b,,1\n",
         "train_users_2+é %.csv/part-0": "2,,a@b,male,Y,ppc,0\n3,,,,,,maybe\n",
-        "test_users.csv": 'note,"email",gender,id_user,is_fraud,reg_country,timestamp_reg,traffic_type\n"a,b",,,4,,Z,,\n',
+        "test_users.csv": (
+            'note,"email",gender,id_user,is_fraud,reg_country,timestamp_reg,traffic_type\n"a,b",,,4,,Z,,\n'
+        ),
         "test_transactions.csv": f"{','.join(ATTEMPT_LAYOUT.fields)}\n4,,0,,,,,,,,,,\n\n4,,-0,,,,,,,,,,\n",
     }
     for name, text in (contents | {f"{name}.csv": text for name, text in others.items()}).items():

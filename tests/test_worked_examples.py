@@ -175,10 +175,12 @@ def test_query_by_hand(spark, request, data, query, columns, expected):
 
 
 def test_the_library_knows_the_common_mail_providers(spark, shop):
-    assert [row.prov_enc for row in sorted(population.email_profile(spark, shop, EMAIL_PROVIDERS).collect())] == [6, 6, 6, 1]
+    profiles = population.email_profile(spark, shop, EMAIL_PROVIDERS)
+    assert [row.prov_enc for row in sorted(profiles.collect())] == [6, 6, 6, 1]
 
 
 def test_the_risk_table_is_stored_with_its_prior(spark, shop, tmp_path):
     population.category_risk_table(spark, shop, str(tmp_path))
     stored = StoredTable(spark, tmp_path / "category_risks").read().where("field = 'card_country'")
-    assert sorted(stored.select("category", "smoothed_rate", "prior").collect()) == [("X", 29 / 54, 0.5), ("Y", 25 / 52, 0.5)]
+    rates = stored.select("category", "smoothed_rate", "prior").collect()
+    assert sorted(rates) == [("X", 29 / 54, 0.5), ("Y", 25 / 52, 0.5)]
