@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,12 +24,12 @@ SYMBOLS = "[#*$%&|<>]"
 # The character classes are these four, small or caseless letters, gaps between words, and everything else.
 _RARER_CLASSES = (SYMBOLS, r"[\p{Lu}\p{Lt}]", r"\p{N}", r"[\p{P}&&[^#*%&]]")
 _CLASSES = len(_RARER_CLASSES) + 3
-_LETTERS_AND_GAPS = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+_LETTERS_AND_GAPS = r"[\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 
 _REPEAT_WINDOW = 3
 _POSITION_BITS = 31
 _MILLION = 1_000_000
-_REFERENCE = "struct<lang: string, classes: array<long>, words: array<string>, counts: array<long>>"
+_REFERENCE = "struct<lang: string, class_shares: array<double>, words: array<string>, word_shares: array<double>>"
 
 
 class QualityRules(NamedTuple):
@@ -89,99 +89,106 @@ class QualityRules(NamedTuple):
     def _profiles(self, docs: DataFrame, common: dict[str | None, list[str]]) -> DataFrame:
         """Everything that is needed of each text: base counts, `classes` and the `uses` of common words."""
         vocabulary = sorted({word for own in common.values() for word in own})
-        text, all_words, rest, lines = map(F.col, ["text", "words", "rest", "lines"])
-        rarer_counts = [F.length(rest) - F.length(F.regexp_replace(rest, kind, "")) for kind in _RARER_CLASSES]
+
+        # Lambdas read an array much faster where it is made than after it has been packed into a row.
+        def from_words(all_words: Column) -> Column:
+            repeated = bind(_sorted_runs(all_words), lambda runs: _repeated_words(all_words, runs))
+            return F.struct(
+                F.size(all_words).cast("long").alias("n_words"),
+                repeated.cast("long").alias("n_repeat_words"),
+                _tally(F.filter(all_words, lambda word: word.isin(vocabulary))).alias("uses"),
+            )
+
+        def count_of(kind: str) -> Column:
+            return (F.length("rest") - F.length(F.regexp_replace("rest", kind, ""))).cast("long")
+
+        text = F.col("text")
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+        spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
         counted = (
             docs.select(doc_id(), _language(docs), whole_text().alias("text"))
-            .withColumns(
-                {
-                    "words": words(text),
-                    "rest": F.regexp_replace(text, _LETTERS_AND_GAPS, ""),
-                    "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
-                }
-            )
-            .withColumn("runs", _sorted_runs(all_words))
+            .withColumn("rest", F.regexp_replace(text, "[a-z ]+", ""))
             .select(
                 "doc_id",
                 "lang",
-                F.size(all_words).cast("long").alias("n_words"),
-                F.length(F.array_join(all_words, "")).cast("long").alias("word_chars"),
-                (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-                _repeated_words(all_words, F.col("runs")).cast("long").alias("n_repeat_words"),
-                _tally(F.filter(all_words, lambda word: word.isin(vocabulary))).alias("uses"),
-                F.length(rest).alias("n_rarer"),
-                F.array(*rarer_counts).cast("array<long>").alias("rarer"),
+                bind(words(text), from_words).alias("by_word"),
+                bind(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long").alias("n_dup_lines"),
+                (F.length(text) - spaces - count_of(r"[\x09-\x0D]")).alias("word_chars"),
+                (F.length("rest") - count_of(_LETTERS_AND_GAPS)).alias("n_rarer"),
+                F.array(*map(count_of, _RARER_CLASSES)).alias("rarer"),
             )
+            .select("*", "by_word.*")
         )
         n_words, n_rarer, rarer = F.col("n_words"), F.col("n_rarer"), F.col("rarer")
         others = F.array(F.col("word_chars") - n_rarer, n_words, n_rarer - total(rarer).cast("long"))
         repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * n_words
+        shares = F.transform(F.concat(rarer, others), lambda count: F.try_divide(count, F.col("word_chars") + n_words))
         return counted.withColumns(
-            {
-                "n_symbols": rarer[0],
-                "classes": F.concat(rarer, others),
-                "base_failed": (n_words < self.min_words) | repetitive,
-            }
-        ).drop("rarer", "n_rarer")
+            {"n_symbols": rarer[0], "class_shares": shares, "base_failed": (n_words < self.min_words) | repetitive}
+        ).drop("by_word", "rarer", "n_rarer")
 
     def _typical(self, profiles: DataFrame) -> DataFrame:
         """The documents whose character classes are near their language's medians, which junk cannot shift."""
         characters = F.col("word_chars") + F.col("n_words")
-        per_mille = (F.ceil(1000 * F.col("classes")[index] / characters) for index in range(_CLASSES))
+        per_mille = (F.ceil(1000 * F.col("class_shares")[index]) for index in range(_CLASSES))
         medians = profiles.groupBy("lang").agg(F.array(*map(F.median, per_mille))).collect()
-        choices = (F.when(F.col("lang").eqNullSafe(language), F.lit(own)) for language, own in medians)
-        median = F.coalesce(*choices, F.col("classes"))
+        choices = (F.when(F.col("lang").eqNullSafe(language), F.lit(_shares(own))) for language, own in medians)
+        median = F.coalesce(*choices, F.col("class_shares"))
         limit = self._limit(self.max_class_distance, _CLASSES - 1, characters)
-        return profiles.where(jensen_shannon(F.col("classes"), median) <= limit)
+        return profiles.where(jensen_shannon(F.col("class_shares"), median) <= limit)
 
-    def _references(self, profiles: DataFrame, common: dict[str | None, list[str]]) -> dict[str | None, dict]:
-        """Counts per million words, summed by language, so that all documents weigh the same and reruns agree.
+    def _references(self, profiles: DataFrame, common: dict[str | None, list[str]]) -> list[dict]:
+        """The mean shares per language. They are summed as whole millionths, so that reruns agree.
 
         Bins are words, or names with a space, which no word has.
         """
         class_bins = [f"class {index}" for index in range(_CLASSES)]
-        size = F.create_map(F.lit("all words"), "n_words")
-        bins = F.explode(F.map_concat(F.map_from_arrays(F.lit(class_bins), "classes"), size, "uses"))
-        by_bin = profiles.select("lang", "n_words", bins).groupBy("lang", "key")
+        bins = F.map_concat(
+            F.map_from_arrays(F.lit(class_bins), "class_shares"),
+            F.create_map(F.lit("all words"), F.lit(1.0)),
+            F.transform_values("uses", lambda _, count: count / F.col("n_words")),
+        )
+        by_bin = profiles.select("lang", F.explode(bins)).groupBy("lang", "key")
         pooled: dict[str | None, Counter[str]] = defaultdict(Counter)
-        for language, name, count in by_bin.agg(F.expr(f"sum(value * {_MILLION} div n_words)")).collect():
+        for language, name, count in by_bin.agg(F.sum(F.floor(F.col("value") * _MILLION))).collect():
             pooled[language][name] = count
 
-        references = {}
-        for language, counts in pooled.items():
-            if counts["all words"] >= self.min_reference_docs * _MILLION:
-                uses = [counts[word] for word in common[language]]
-                references[language] = {
-                    "lang": language,
-                    "classes": [counts[name] for name in class_bins],
-                    "words": common[language],
-                    "counts": [*uses, counts["all words"] - sum(uses)],
-                }
-        return {language: own for language, own in references.items() if language is not None} or references
-
-    def _compare(self, profiles: DataFrame, references: dict[str | None, dict]) -> DataFrame:
+        def reference(language: str | None) -> dict:
+            counts = pooled[language]
+            uses = [counts[word] for word in common[language]]
+            return {
+                "lang": language,
+                "class_shares": _shares([counts[name] for name in class_bins]),
+                "words": common[language],
+                "word_shares": _shares([*uses, counts["all words"] - sum(uses)]),
+            }
+
+        known = [name for name, counts in pooled.items() if counts["all words"] >= self.min_reference_docs * _MILLION]
+        return [reference(language) for language in known if language is not None or known == [None]]
+
+    def _compare(self, profiles: DataFrame, references: list[dict]) -> DataFrame:
         """Adds `nearest`, the reference that strains the limits least, and the verdict `kept`."""
+        n_words, characters = F.col("n_words"), F.col("word_chars") + F.col("n_words")
+        limits = {
+            "word_distance": self._limit(self.max_word_distance, self.common_words, n_words),
+            "class_distance": self._limit(self.max_class_distance, _CLASSES - 1, characters),
+        }
 
         def distances(reference: Column) -> Column:
-            uses = F.transform(reference["words"], lambda word: F.coalesce(F.col("uses")[word], F.lit(0)))
-            with_rest = bind(uses, lambda own: F.array_append(own, F.col("n_words") - total(own).cast("long")))
+            uses = F.transform(reference["words"], lambda word: F.coalesce(F.col("uses")[word] / n_words, F.lit(0.0)))
+            word_shares = bind(uses, lambda own: F.array_append(own, F.greatest(1 - total(own), F.lit(0.0))))
             return F.struct(
                 reference["lang"].alias("lang"),
-                jensen_shannon(F.col("classes"), reference["classes"]).alias("class_distance"),
-                jensen_shannon(with_rest, reference["counts"]).alias("word_distance"),
+                jensen_shannon(F.col("class_shares"), reference["class_shares"]).alias("class_distance"),
+                jensen_shannon(word_shares, reference["word_shares"]).alias("word_distance"),
             )
 
         def with_strain(found: Column) -> Column:
-            characters = F.col("word_chars") + F.col("n_words")
-            strain = F.greatest(
-                found["class_distance"] / self._limit(self.max_class_distance, _CLASSES - 1, characters),
-                found["word_distance"] / self._limit(self.max_word_distance, self.common_words, F.col("n_words")),
-            )
-            fields = (found[name].alias(name) for name in ("word_distance", "class_distance", "lang"))
-            return F.struct(strain.alias("strain"), *fields)
+            strain = F.greatest(*(found[name] / limit for name, limit in limits.items()))
+            return F.struct(strain.alias("strain"), *(found[name].alias(name) for name in (*limits, "lang")))
 
-        compared = F.transform(constant_array(list(references.values()), _REFERENCE), distances)
-        nearest = F.when(F.col("n_words") > 0, F.array_min(F.transform(compared, with_strain)))
+        compared = F.transform(constant_array(references, _REFERENCE), distances)
+        nearest = F.when(n_words > 0, F.array_min(F.transform(compared, with_strain)))
         within_limits = F.coalesce(F.col("nearest.strain") <= 1, F.lit(True))
         return profiles.withColumn("nearest", nearest).withColumn("kept", ~F.col("base_failed") & within_limits)
 
@@ -191,16 +198,17 @@ class QualityRules(NamedTuple):
 
 
 def jensen_shannon(left: Column, right: Column) -> Column:
-    """The Jensen-Shannon distance, 0 to 1, between two arrays of counts that each have a positive sum."""
+    """The Jensen-Shannon distance, 0 to 1, between two arrays of shares that each add up to 1."""
+
+    def nats(p: Column, q: Column) -> Column:
+        from_left, from_right = (F.when(own > 0, own * F.log(2.0 * own / (p + q))).otherwise(0.0) for own in (p, q))
+        return from_left + from_right
 
-    def shares(counts: Column) -> Column:
-        return bind(total(counts), lambda whole: F.transform(counts, lambda count: count / whole))
+    return F.sqrt(F.greatest(total(F.zip_with(left, right, nats)) / math.log(4), F.lit(0.0)))
 
-    def bits(p: Column, q: Column) -> Column:
-        return sum(F.when(share > 0, share * F.log2(2 * share / (p + q))).otherwise(0.0) for share in (p, q))
 
-    divergence = total(F.zip_with(bind(left, shares), bind(right, shares), bits)) / 2
-    return F.sqrt(F.greatest(divergence, F.lit(0.0)))
+def _shares(counts: Sequence[float]) -> list[float]:
+    return [count / sum(counts) for count in counts]
 
 
 def _language(docs: DataFrame) -> Column:
@@ -214,8 +222,8 @@ def _run_at(all_words: Column, at: Column) -> list[Column]:
 def _sorted_runs(all_words: Column) -> Column:
     """Each run of three words as a number, ascending: its hash in the upper bits, and its position in the lower."""
 
-    def numbered(_: Column, at: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*_run_at(all_words, at)), _POSITION_BITS).bitwiseOR(at)
+    def numbered(first: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(first, *_run_at(all_words, at)[1:]), _POSITION_BITS).bitwiseOR(at)
 
     openers = F.slice(all_words, 1, F.greatest(F.size(all_words) - _REPEAT_WINDOW + 1, F.lit(0)))
     return F.sort_array(F.transform(openers, numbered))

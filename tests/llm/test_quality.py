@@ -27,7 +27,8 @@ def base_counts(doc_id: int | None, text: str | None) -> tuple:
 
 def clean_rows() -> list[tuple]:
     random = Random(10)
-    return [(number, prose(random, random.randint(50, 400), name), name) for number, name in enumerate(["aa", "bb"] * 20)]
+    languages = enumerate(["aa", "bb"] * 20)
+    return [(number, prose(random, random.randint(50, 400), name), name) for number, name in languages]
 
 
 def junk_rows() -> list[tuple]:
@@ -73,14 +74,15 @@ def test_agrees_with_the_labels_of_the_sample(spark, sample_dir):
 
 
 def test_jensen_shannon_by_hand(spark):
-    pairs = [([1, 1], [5, 5]), ([3, 0], [0, 2]), ([1, 0], [1, 1])]
+    pairs = [([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([1.0, 0.0], [0.5, 0.5])]
     distances = spark.range(1).select(*(jensen_shannon(F.lit(left), F.lit(right)) for left, right in pairs)).first()
     assert list(distances) == pytest.approx([0, 1, math.sqrt(1.5 - 0.75 * math.log2(3))])
 
 
 def test_too_few_documents_for_a_reference(spark):
     assert QualityRules().judge(documents(spark, [])).collect() == []
-    assert tally(QualityRules().judge(documents(spark, junk_rows()[:1])).select("kept", "reference")) == tally([(True, None)])
+    lone = QualityRules().judge(documents(spark, junk_rows()[:1]))
+    assert lone.select("kept", "reference").collect() == [(True, None)]
 
 
 def test_runs_no_python(spark):
