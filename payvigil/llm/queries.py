@@ -27,6 +27,27 @@ MAX_REPEATS = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 
+# What `repeated_passages` returns, in DuckDB SQL. The tests compare the two.
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS all_words FROM documents
+), words AS (
+    SELECT doc_id, unnest(all_words) AS word, generate_subscripts(all_words, 1) AS place FROM texts
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead AS size
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+), judged AS (
+    SELECT *, size = 20 AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeats FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM texts LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))

@@ -21,7 +21,8 @@ def test_targets_by_hand(spark):
     docs = documents(spark, [(number, "w " * size, "aa", name) for number, (name, size) in enumerate(sizes.items())])
     report = plan_mix(docs, cyclic_weights(docs, (5, 2, 1)), [1.5], max_repeats=2).report()
     # Of 600 words, a, d and e are capped at once and b after the first resharing; c and null split the other 300.
-    assert {row.source: row.target for row in report.collect()} == {"a": 20, "b": 200, "c": 150, "d": 80, "e": 0, None: 150}
+    targets = {row.source: row.target for row in report.collect()}
+    assert targets == {"a": 20, "b": 200, "c": 150, "d": 80, "e": 0, None: 150}
 
 
 @pytest.mark.parametrize("bucket_bits", [3, 12])
@@ -47,7 +48,8 @@ def test_equals_sorting_by_draw(spark, as_if_huge, bucket_bits):
 
 def test_the_sample_is_the_report_however_rows_are_partitioned(spark):
     docs, again = documents(spark, corpus()), documents(spark, corpus()[::-1], partitions=5)
-    weights = spark.createDataFrame([("hot", 1.0), (None, 3.0), ("Zoo", 0.0), ("é", None), ("unseen", 9.0)], "source string, weight double")
+    by_source = {"hot": 1.0, None: 3.0, "Zoo": 0.0, "é": None, "unseen": 9.0}
+    weights = spark.createDataFrame(list(by_source.items()), "source string, weight double")
     report = plan_mix(docs, weights, [0.5], max_repeats=3).report().collect()
     sample = plan_mix(again, weights, [0.5], max_repeats=3).sample(again)
     assert sample.columns == docs.columns

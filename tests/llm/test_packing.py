@@ -49,7 +49,7 @@ def assert_full_and_gapless(pieces: list) -> None:
         assert used == own[0].tier or (used < own[0].tier and number == len(sequences) - 1)
 
 
-BITS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c", "'s", "'", "the", "é", "42", "!!", "😀", "<|endoftext|>"]
+BITS = [*" \n\t\u00a0\u2003\x85\x1c'é😀", "  ", "'s", "the", "42", "!!", "<|endoftext|>"]
 
 
 @settings(deadline=None, database=None, max_examples=400)

@@ -10,17 +10,20 @@ from tests.llm.corpus import documents, odd_rows, prose, tally
 
 
 def run_stages(spark, folder, rows) -> dict:
-    documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    docs.write.parquet(f"{folder}/documents.parquet")
     corpus_pipeline.run(spark, str(folder), f"{folder}/stages")
     return {name: spark.read.parquet(f"{folder}/stages/{name}") for name, _ in corpus_pipeline.STAGES}
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
     random = Random(20)
-    clean = [(number, prose(random, 150, name), name, f"s{number % 3}") for number, name in enumerate(["aa", "bb"] * 30)]
+    languages = enumerate(["aa", "bb"] * 30)
+    clean = [(number, prose(random, 150, name), name, f"s{number % 3}") for number, name in languages]
     # The token is made up for the test.
     leaky = (102, f"{prose(random, 80)} token=madeUpForThisTest", "aa", "s0")
-    planted = [(100, *clean[0][1:]), (101, f"{clean[1][1]} zu", "bb", "s1"), leaky, (103, "чужой язык " * 9, None, "s0")]
+    foreign = (103, "чужой язык " * 9, None, "s0")
+    planted = [(100, *clean[0][1:]), (101, f"{clean[1][1]} zu", "bb", "s1"), leaky, foreign]
     stages = run_stages(spark, tmp_path, clean + planted + odd_rows(3000))
     ids = {name: {row.doc_id for row in stage.select("doc_id").collect()} for name, stage in stages.items()}
 
@@ -32,7 +35,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     (changed,) = stages["secret_scan"].exceptAll(stages["near_duplicates"]).collect()
     assert changed.text == leaky[1].replace("madeUpForThisTest", "[REDACTED]") and changed.n_chars == len(changed.text)
 
-    before, after = (sum(len(row.text.split()) for row in stages[name].collect()) for name in ("secret_scan", "source_mix"))
+    around_mix = (stages[name].collect() for name in ("secret_scan", "source_mix"))
+    before, after = (sum(len(row.text.split()) for row in rows) for rows in around_mix)
     assert after == pytest.approx(1.5 * before, rel=0.1)
     assert tally(stages["packing"].where("start = 0").select("doc_id")) == tally(stages["source_mix"].select("doc_id"))
 

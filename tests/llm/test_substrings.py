@@ -3,6 +3,7 @@ from __future__ import annotations
 from random import Random
 from unittest.mock import patch
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from payvigil.llm import substrings
 from payvigil.llm.arrays import split_words
+from payvigil.llm.queries import REPEATED_PASSAGES_SQL, repeated_passages
 from payvigil.llm.substrings import remove_repeats
 from tests.llm.corpus import documents, id_order, odd_rows, prose, tally, words_of
 
@@ -34,8 +36,10 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
 def corpus() -> list[tuple]:
     random = Random(1)
     passage, line = prose(random, 60), prose(random, 9)
-    texts = [f"{prose(random, random.randrange(40))}\n{random.choice([passage, line])}  {prose(random, 25)}" for _ in range(90)]
-    texts += [texts[3]] * 5 + ["ha " * 300, "tick tock " * 40, " ".join(passage.split()[:19]), " ".join(passage.split()[5:25])]
+    openings = [prose(random, random.randrange(40)) for _ in range(90)]
+    texts = [f"{opening}\n{random.choice([passage, line])}  {prose(random, 25)}" for opening in openings]
+    texts += [texts[3]] * 5 + ["ha " * 300, "tick tock " * 40]
+    texts += [" ".join(passage.split()[:19]), " ".join(passage.split()[5:25])]
     texts += [" ".join(random.choices("01", k=1500)) for _ in range(20)]
     return [*zip(random.sample(range(1000), len(texts)), texts), *odd_rows()]
 
@@ -46,9 +50,16 @@ def test_matches_brute_force(spark, window, bucket_bytes):
     assert tally(cleaned.drop("removed")) == tally(brute_force(corpus(), window))
 
 
+def test_the_report_equals_its_sql(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        assert tally(repeated_passages(spark, sample_dir)) == tally(connection.sql(REPEATED_PASSAGES_SQL).fetchall())
+
+
 def test_reports_merged_spans_and_judges_on_the_input(spark):
     rows = [(1, "a b c x"), (2, "y a b c d e z a b c"), (3, "c d e")]
-    found = {row.doc_id: ([*map(tuple, row.removed)], row.text) for row in remove_repeats(documents(spark, rows), 3).collect()}
+    cleaned = remove_repeats(documents(spark, rows), 3).collect()
+    found = {row.doc_id: ([*map(tuple, row.removed)], row.text) for row in cleaned}
     assert found == {1: ([], "a b c x"), 2: ([(1, 4), (7, 10)], "y d e z"), 3: ([(0, 3)], "")}
 
 
@@ -63,7 +74,8 @@ def test_nothing_to_compare(spark, rows):
 
 
 def parcels_of(texts: list[str], common: np.ndarray, buckets: int) -> pa.Table:
-    batch = pa.record_batch({"place": range(len(texts)), "variant": np.arange(len(texts), dtype=np.int32), "text": texts})
+    numbers = np.arange(len(texts), dtype=np.int32)
+    batch = pa.record_batch({"place": numbers, "variant": numbers, "text": texts})
     return pa.Table.from_batches(substrings._super_kmers(batch, 20, 4, common, buckets))
 
 
