@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payvigil.llm.arrays import SPACE, bounds_of, ranges, text_portions
@@ -23,7 +23,7 @@ from payvigil.llm.columns import doc_id, whole_text
 
 UNDETERMINED = "und"
 
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 1 << 20
 _EXCERPT_CHARS = 256
 _EXCERPTS_PER_DOCUMENT = 16
 
@@ -101,20 +101,23 @@ def learn_languages(
     start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - span + 1, F.lit(1))).cast("int") + 1
     usable = labelled.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
     drawn = usable.select(
-        F.col("lang").cast("string"), F.xxhash64(text).alias("draw"), F.substring(text, start, span).alias("passage")
+        F.col("lang").cast("string"),
+        (F.xxhash64(text) / 2.0**64 + 0.5).alias("draw"),
+        F.substring(text, start, span).alias("passage"),
     )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    lowest = drawn.select("lang", "draw").distinct().withColumn("rank", rank).where(F.col("rank") <= max_documents)
-    cutoffs = lowest.groupBy("lang").agg(F.max("draw")).limit(max_languages + 1).collect()
-    if len(cutoffs) > max_languages:
+    sizes = drawn.groupBy("lang").agg(F.count_distinct("draw")).limit(max_languages + 1).collect()
+    if len(sizes) > max_languages:
         raise ValueError(f"The labels name more than {max_languages} languages.")
-    if not cutoffs:
+    if not sizes:
         return LanguageModel({})
 
-    cutoff = F.create_map(*(F.lit(value) for pair in cutoffs for value in pair))[F.col("lang")]
+    # A cut-off that lets a safe surplus through leaves only those few to be ranked, however large a language is.
+    cutoffs = [F.lit(value) for name, size in sizes for value in (name, (2 * max_documents + 50) / size)]
+    shortlist = drawn.where(F.col("draw") <= F.create_map(*cutoffs)[F.col("lang")]).distinct()
     passages = defaultdict(list)
-    for language, _, passage in sorted(drawn.where(F.col("draw") <= cutoff).distinct().collect()):
-        passages[language].append(passage)
+    for language, _, passage in sorted(shortlist.collect()):
+        if len(passages[language]) < max_documents:
+            passages[language].append(passage)
     return LanguageModel({name: suffix_automaton(_even_blend(own, max_chars)) for name, own in passages.items()})
 
 
