@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from payvigil.llm.columns import IDENTITY, doc_id, identified_rows, identity, whole_text
 from payvigil.operators.components import connected_components, smallest_connected
 from payvigil.operators.frames import union_all
-from payvigil.operators.skew import salted_join
+from payvigil.operators.skew import fits_broadcast, salted_join
 from payvigil.sources.scratch import materialize
 
 BLOCK_TEXTS = 256
@@ -52,9 +52,11 @@ def similarity_classes(
     nodes = materialize(folded.withColumn("node", F.monotonically_increasing_id()))
 
     seats = _seats(nodes)
-    candidates = nodes.join(seats, "node", "left_semi").select("node", "copies", "first.*")
-    texts = docs.select(*identity(), whole_text().alias("text")).dropDuplicates(IDENTITY)
-    texts = materialize(texts.join(candidates, IDENTITY).select("node", "copies", "text"))
+    candidates = materialize(nodes.join(seats, "node", "left_semi").select("node", "copies", "first.*"))
+    texts = docs.select(*identity(), whole_text().alias("text"))
+    if fits_broadcast(candidates):
+        texts = texts.join(F.broadcast(candidates), IDENTITY, "left_semi")
+    texts = materialize(texts.dropDuplicates(IDENTITY).join(candidates, IDENTITY).select("node", "copies", "text"))
 
     spokes = None
     if not count_links:
