@@ -24,7 +24,11 @@ LEAF_DEPTH = len(RANGE_BITS) + 3
 
 
 def audit_replica(spark: SparkSession, trusted: str, replica: str) -> DataFrame:
-    """Where the archive in the folder `replica` differs from that in `trusted`; see `compare_trees`."""
+    """Where the archive in the folder `replica` differs from that in `trusted`; see `compare_trees`.
+
+    Records may be empty, of any size or repeated, and are told apart by file and offset. A header field that a record
+    lacks is null. An empty file counts as an absent one, and two empty archives are equal.
+    """
 
     def tree_of(archive: str) -> str:
         tree = scratch_folder(spark, "merkle")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payvigil.llm.columns import WORD, doc_id, whole_text
+from payvigil.operators.ordered import number_rows
 from payvigil.operators.skew import salted_join
 from payvigil.sources.scratch import materialize
 
@@ -91,9 +92,10 @@ def plan_mix(
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """`source` and `weight`, dealing the weights of `cycle` in turn to the sources in order, null last."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
-    sources = docs.select(F.col("source").cast("string")).distinct()
-    return sources.withColumn("weight", F.lit([float(weight) for weight in cycle])[turn])
+    sources = materialize(docs.select(F.col("source").cast("string")).distinct())
+    numbered = number_rows(sources, [F.isnull("source"), F.coalesce("source", F.lit(""))], "turn")
+    weight = F.lit([float(weight) for weight in cycle])[(F.col("turn") - 1) % len(cycle)]
+    return numbered.select("source", weight.alias("weight"))
 
 
 def _source_key() -> Column:
