@@ -200,7 +200,7 @@ class StoredTable(VersionedFolder):
         self._commit(_CHANGE, commit, self._writer(changes.withColumn("_version", F.lit(self.commit_count()))))
 
     def _merge_newest(self) -> None:
-        """Merge back to the oldest folder that those after it outweigh several times, if there is one."""
+        """Merge back to the oldest folder that those after it outweigh `MERGE_WIDTH / 2` times, if there is one."""
         live = self._live()
         if len(live) < MERGE_WIDTH:
             return

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from payvigil.cli import main
 from payvigil.errors import InputError
-from payvigil.evaluation.decisions import Cutoffs, propose_cutoffs
+from payvigil.evaluation.decisions import Cutoffs, propose_cutoffs, two_stage_policy
 from payvigil.features.encodings import ATTEMPT_ENCODINGS
 from payvigil.features.matrix import NEWER_BLOCKS, NEWER_FEATURES, feature_matrix
 from payvigil.jobs import dataset, training
@@ -165,10 +165,11 @@ def test_patience_ends_the_fits_of_a_run(run):
         assert fit.model.getNumTrees == np.argmax(fit.curve) + 1 == fit.stop.rounds_run - 4 < 36
 
 
-def test_the_standard_budget_puts_a_real_share_of_frauds_above_the_block_cutoff(run):
-    main_model = replace(training.MAIN_MODEL_ONLY, name="full_size")
-    frauds = TrainingRun(run.dataset, SHOP_TRAINING.effort, main_model).scores.where("is_fraud = 1").toPandas()
-    assert (frauds["score_deep"] > Cutoffs().high).mean() > 0.3
+def test_with_the_standard_budget_the_proposed_policy_blocks_a_real_share_of_frauds(run):
+    standard = TrainingRun(run.dataset, SHOP_TRAINING.effort, replace(training.CHALLENGER, name="standard"))
+    policy = two_stage_policy(standard.labelled).where("chosen").first()
+    assert policy.blocked_fraud > 0.3 * (policy.blocked_fraud + policy.reviewed_fraud + policy.passed_fraud)
+    assert policy.blocked_fraud > 3 * policy.blocked_legit
 
 
 def test_ablation_starts_from_the_stored_main_model(spark, tiny_dir, tmp_path):
