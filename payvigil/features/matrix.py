@@ -100,6 +100,8 @@ def assemble_matrix(
         return materialize(join_wide(base, parts, "id_user"))
 
     ordinary, hot, rest = run_parallel(spark, of_ordinary_users, of_hot_users, from_other_users)
-    matrix = complete_features(rest.join(union_all(ordinary, hot), "id_user", "left"), CATALOG, as_doubles=True)
+    # These rows compress so well that Spark would hand far too many to one task, unless it is told how many tasks.
+    everyone = rest.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id_user")
+    matrix = complete_features(everyone.join(union_all(ordinary, hot), "id_user", "left"), CATALOG, as_doubles=True)
     names = sorted(set(matrix.columns) - {*schemas.USERS.names, *ROW_COLUMNS, *INTERMEDIATES})
     return matrix.selectExpr(*ROW_COLUMNS, *(f"double({name}) AS {name}" for name in names))
