@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The feature matrix generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Tree learners shuffle large arrays of numbers, which Java serialization writes one number at a time.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording a Python call site for each column triples the time that it takes to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The default, INT96, is slower to write and carries no statistics for skipping row groups.
