@@ -5,8 +5,10 @@ texts that collide in many bands are brought together once. A neighbourhood that
 blocks, and each pair of blocks is a tile. A tile returns a row per text: its number of links and a node that it is
 connected to. Two texts that meet in several neighbourhoods are compared only in the lowest, so no link counts twice.
 
-Where only the classes matter, each text is first checked against the lowest member of its neighbourhood, the hub.
-Those that match it need not be compared with each other, so a huge group of near copies costs one check per text.
+Each text is first checked against the lowest member of its neighbourhood, the hub, so that a huge group of near copies
+costs a few checks per text. Where only the classes matter, the texts that match the hub need not be compared with
+each other. Where links are counted, those within half the allowed distance of it form a clique: by the triangle
+inequality each two of them are linked, so their links follow from its size.
 """
 
 from __future__ import annotations
@@ -34,12 +36,17 @@ Verifier = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 
 
 def similarity_classes(
-    docs: DataFrame, sketch: Column, verify: Verifier, block_texts: int = BLOCK_TEXTS, count_links: bool = False
+    docs: DataFrame,
+    sketch: Column,
+    verify: Verifier,
+    block_texts: int = BLOCK_TEXTS,
+    within_half: Verifier | None = None,
 ) -> DataFrame:
     """Per row: `doc_id`, its identity, `class_id`, `class_size`, `is_first` in its class and, on request, `n_links`.
 
-    `sketch` is a struct of `digest`, equal only for copies, and `bands`, an array of hashes. `n_links` counts the
-    other rows that are copies or verified partners; a class is what links connect, named by its smallest id.
+    `sketch` is a struct of `digest`, equal only for copies, and `bands`, an array of hashes. A class is what links
+    connect, named by its smallest id. `n_links` counts the other rows that are copies or partners. To get it, pass
+    `within_half`, which accepts half the distance that `verify` does; that distance must be a metric.
     """
     sketched = docs.select(doc_id(), *identity(), F.octet_length(whole_text()).alias("bytes"), sketch.alias("sketch"))
     rows = materialize(sketched.select("doc_id", *IDENTITY, "bytes", "sketch.*"))
@@ -58,13 +65,15 @@ def similarity_classes(
         texts = texts.join(F.broadcast(candidates), IDENTITY, "left_semi")
     texts = materialize(texts.dropDuplicates(IDENTITY).join(candidates, IDENTITY).select("node", "copies", "text"))
 
-    spokes = None
-    if not count_links:
-        spokes = materialize(_compare_with_hubs(_in_blocks(seats, texts, block_texts), verify))
+    spokes = materialize(_compare_with_hubs(_in_blocks(seats, texts, block_texts), within_half or verify))
+    if within_half:
+        spokes = _cliques(spokes, candidates)
+        seats = _settle_largest_cliques(seats, spokes)
+    else:
         seats = seats.join(spokes, ["hub", "node"], "left").withColumn("settled", F.col("root").isNotNull())
     found = materialize(_compare_in_tiles(_in_blocks(seats, texts, block_texts), verify))
     classes = _describe_classes(rows, nodes, union_all(found, spokes))
-    return classes if count_links else classes.drop("n_links")
+    return classes if within_half else classes.drop("n_links")
 
 
 def first_of_each_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -93,7 +102,8 @@ def _seats(nodes: DataFrame) -> DataFrame:
     hubs = members.groupBy("band").agg(F.min("rank").alias("hub"), F.count("*").alias("size")).where("size > 1")
     met = salted_join(members.drop("rank"), hubs, ["band"], spread_by=["node"], how="inner")
     seats = met.select("node", "hub").distinct().join(nodes, "node")
-    return materialize(seats.selectExpr("node", "hub", "bytes", "xxhash64(digest) = hub AS is_hub", "false AS settled"))
+    unsettled = ("false AS settled", "node AS clique")
+    return materialize(seats.selectExpr("node", "hub", "bytes", "xxhash64(digest) = hub AS is_hub", *unsettled))
 
 
 def _in_blocks(seats: DataFrame, texts: DataFrame, block_texts: int) -> DataFrame:
@@ -106,7 +116,8 @@ def _in_blocks(seats: DataFrame, texts: DataFrame, block_texts: int) -> DataFram
     settled, draw = F.col("settled"), F.xxhash64("node")
     sizes = seats.groupBy("hub").agg(blocks_for(~settled).alias("open"), blocks_for(settled).alias("closed"))
     block = F.when(settled, F.col("open") + F.pmod(draw, "closed")).otherwise(F.pmod(draw, "open"))
-    seat = F.struct("hub", "is_hub", "settled", "open", F.expr("open + closed AS blocks"), block.alias("block"))
+    blocks = (F.col("open") + F.col("closed")).alias("blocks")
+    seat = F.struct("hub", "is_hub", "settled", "clique", "open", blocks, block.alias("block"))
     by_node = salted_join(seats, sizes, ["hub"], ["node"]).groupBy("node").agg(F.collect_list(seat).alias("seats"))
     seated = texts.join(by_node, "node").select(*texts.columns, F.col("seats.hub").alias("hubs"), F.inline("seats"))
     return seated.where("open > 0")
@@ -128,6 +139,23 @@ def _compare_with_hubs(seated: DataFrame, verify: Verifier) -> DataFrame:
     return compared.groupBy("hub", "node").agg(F.min("root").alias("root"))
 
 
+def _cliques(spokes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each `node` with the `root` of the lowest hub that it is close to, and its `links` to the others of that root."""
+    chosen = spokes.groupBy("node").agg(F.min_by("root", "hub").alias("root"))
+    members = materialize(chosen.join(candidates.select("node", "copies"), "node"))
+    sizes = members.groupBy("root").agg(F.sum("copies").alias("size"))
+    return salted_join(members, sizes, ["root"], ["node"]).selectExpr("node", "root", "size - copies AS links")
+
+
+def _settle_largest_cliques(seats: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Seats with their node's `clique`. In each neighbourhood the largest one is settled, and needs no tiles."""
+    seats = materialize(seats.join(cliques, "node", "left").withColumn("clique", F.coalesce("root", "node")))
+    sizes = seats.groupBy("hub", "clique").count()
+    largest = sizes.groupBy("hub").agg(F.max(F.struct("count", "clique"))["clique"].alias("largest"))
+    marked = salted_join(seats, largest, ["hub"], ["node"]).withColumn("settled", F.expr("clique = largest"))
+    return materialize(marked)
+
+
 def _compare_in_tiles(seated: DataFrame, verify: Verifier) -> DataFrame:
     """Compare each two blocks of a neighbourhood, unless both are settled."""
 
@@ -136,16 +164,17 @@ def _compare_in_tiles(seated: DataFrame, verify: Verifier) -> DataFrame:
 
     paired = seated.withColumn("other", F.expr("explode(sequence(0, if(settled, open, blocks) - 1))"))
     ends = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    tiles = paired.select("hub", *ends, "block", "node", "copies", "hubs", "text").groupBy("hub", "low", "high")
-    return tiles.applyInArrow(compare, "node long, root long, links long")
+    tiles = paired.select("hub", *ends, "block", "node", "copies", "clique", "hubs", "text")
+    return tiles.groupBy("hub", "low", "high").applyInArrow(compare, "node long, root long, links long")
 
 
 def _links_in_tile(tile: pa.Table, verify: Verifier) -> pa.Table:
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+    nodes, copies, blocks, cliques = (tile[name].to_numpy() for name in ("node", "copies", "block", "clique"))
     hub, low, high = (tile[name][0].as_py() for name in ("hub", "low", "high"))
     hub_lists = tile["hubs"].combine_chunks()
     hubs, owners = hub_lists.flatten().to_numpy(), hub_lists.value_parent_indices().to_numpy()
     due = shared_counts(hubs[hubs < hub], owners[hubs < hub], len(nodes)) == 0
+    due &= cliques[:, None] != cliques
     if low != high:
         due &= blocks[:, None] != blocks
     left, right = np.nonzero(np.triu(due, 1))

@@ -24,8 +24,8 @@ class JaccardJoin(NamedTuple):
     """Links documents whose sets of `ngram` consecutive words have a Jaccard similarity of at least `threshold`.
 
     A pair right at the threshold is found with probability `recall`, and more similar ones more surely, using at
-    most `max_hashes` MinHash values. Every link is verified, so none is false. A task compares two blocks of about
-    `block_texts` texts.
+    most `max_hashes` MinHash values. Every link is verified on the full sets, or follows from two such checks by the
+    triangle inequality, so none is false. A task compares two blocks of about `block_texts` texts.
 
     A text with fewer than `ngram` words is a single n-gram, so it is linked only to texts with the same words; null,
     empty and blank texts are all copies of each other. Repeated rows are copies too.
@@ -60,7 +60,8 @@ class JaccardJoin(NamedTuple):
             return pa.concat_arrays([_sketch(texts[part], ngram, multipliers) for part in parts])
 
         verify = partial(_similar_enough, ngram=ngram, threshold=self.threshold)
-        return similarity_classes(docs, sketch(whole_text()), verify, self.block_texts, count_links)
+        within_half = partial(verify, threshold=(1 + self.threshold) / 2) if count_links else None
+        return similarity_classes(docs, sketch(whole_text()), verify, self.block_texts, within_half)
 
 
 def choose_banding(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:

@@ -57,14 +57,29 @@ def test_deduplication_keeps_the_first_row_of_each_class_with_its_columns(spark)
     assert tally(kept.select("doc_id")) == tally({(name,) for _, name, _ in brute_force(corpus())})
 
 
-def test_a_group_of_near_copies_is_deduplicated_in_few_checks_per_text(spark, monkeypatch):
-    checks, similar_enough = spark.sparkContext.accumulator(0), jaccard._similar_enough
+@pytest.fixture
+def checks(spark, monkeypatch):
+    """The number of pairs whose sets are compared."""
+    compared, similar_enough = spark.sparkContext.accumulator(0), jaccard._similar_enough
 
     def counting(texts, left, right, **settings):
-        checks.add(len(left))
+        compared.add(len(left))
         return similar_enough(texts, left, right, **settings)
 
     monkeypatch.setattr(jaccard, "_similar_enough", counting)
+    return compared
+
+
+def test_the_links_in_a_tight_group_are_counted_in_few_checks_per_text(spark, checks):
+    """The last text is linked to all the others, but is too far from them to join their clique."""
+    text, random = prose(Random(21), 150), Random(22)
+    rows = [*((number, f"{text} {number}") for number in range(3000)), (3000, f"{text} {prose(random, 25)}")]
+    classes = JaccardJoin().classes(documents(spark, rows))
+    assert tally(classes.select("class_id", "n_links")) == {(0, 3000): 3001}
+    assert 3000 <= checks.value < 10 * 3000
+
+
+def test_a_group_of_near_copies_is_deduplicated_in_few_checks_per_text(spark, checks):
     text = prose(Random(21), 150)
     docs = documents(spark, [(number, f"{text} {number}") for number in range(3000)])
     assert [row.doc_id for row in JaccardJoin().deduplicate(docs).collect()] == [0]
