@@ -5,8 +5,9 @@ same minimiser, so they meet in the bucket that it names. Neighbouring windows m
 together as one string, a super-k-mer: the shuffle carries each word about three times instead of once per window.
 A bucket sorts its windows by their actual words, so no result rests on a hash.
 
-Two things keep buckets even. Equal super-k-mers in a batch are settled on the spot, and only the first one travels.
-And n-grams that a sample shows to be very common never act as minimisers.
+Three things keep buckets small. Equal super-k-mers in a batch are settled on the spot, and only the first one travels.
+N-grams that a sample shows to be very common never act as minimisers. And a bucket that still gets the same passage
+from very many batches settles those copies as they arrive, so its memory depends on its distinct passages alone.
 """
 
 from __future__ import annotations
@@ -84,8 +85,8 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
         for batch in small_batches(batches, _BATCH_BYTES):
             yield from _super_kmers(batch, window, ngram, common.value, buckets)
 
-    def count(parcels: pa.Table) -> pa.Table:
-        return _repeats_in_bucket(parcels, window)
+    def count(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _repeats_in_bucket(parcels, window, bucket_bytes)
 
     parcels = texts.mapInArrow(ship, "bucket long, runs binary, words binary")
     return parcels.groupBy("bucket").applyInArrow(count, "place long, variant int, start int, end int")
@@ -175,18 +176,39 @@ def _parcels(found: np.ndarray, strings: pa.Array, bucket: np.ndarray) -> pa.Rec
     )
 
 
-def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A bucket's runs, and the words that came with them as numbers that are equal only for equal words."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = [np.frombuffer(decompress(packed), np.uint8) for packed in parcels["runs"].to_pylist()]
-    found = np.frombuffer(b"".join(plane.reshape(_RUN.itemsize, -1).T.tobytes() for plane in planes), _RUN)
-    data = np.frombuffer(b"".join(map(decompress, parcels["words"].to_pylist())), np.uint8)
-    return found, spaced_words(data).dictionary_encode().indices.to_numpy()
+def _repeats_in_bucket(parcels: Iterator[pa.RecordBatch], window: int, bucket_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The repeated spans among a bucket's parcels. Copies are folded each time that the bucket has doubled."""
+    decompress, limit = zstandard.ZstdDecompressor().decompress, 2 * bucket_bytes
+    held_runs, held_words = bytearray(), bytearray()
 
+    def held() -> tuple[np.ndarray, pa.Array]:
+        return np.frombuffer(held_runs, _RUN), spaced_words(np.frombuffer(held_words, np.uint8))
 
-def _repeats_in_bucket(parcels: pa.Table, window: int) -> pa.Table:
-    found, codes = _unpack(parcels)
-    sent = found[~found["repeated"]]
+    for batch in parcels:
+        for planes, words in zip(batch["runs"].to_pylist(), batch["words"].to_pylist()):
+            held_runs += np.frombuffer(decompress(planes), np.uint8).reshape(_RUN.itemsize, -1).T.tobytes()
+            held_words += decompress(words)
+            if len(held_runs) + len(held_words) > limit:
+                repeats, firsts, their_words = _fold_copies(*held(), window)
+                held_runs, held_words = bytearray(firsts.tobytes()), bytearray(their_words)
+                limit = max(limit, 2 * (len(held_runs) + len(held_words)))
+                yield _as_spans(repeats, window)
+    yield _as_spans(_repeated_windows(*held(), window), window)
+
+
+def _fold_copies(found: np.ndarray, words: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs that repeat an earlier one whole, the others once each, and the bytes of those others' words."""
+    sent, (data, word_bounds) = found[~found["repeated"]], flat_bytes(words)
+    strings = cut_bytes(data, word_bounds[bounds_of(sent["windows"] + (window - 1))])
+    later = _not_first(strings.dictionary_encode().indices.to_numpy(), sent)
+    firsts, places = np.unique(sent[~later], return_index=True)
+    their_words, _ = flat_bytes(strings.filter(~later).take(places))
+    return np.concatenate([found[found["repeated"]], sent[later]]), firsts, their_words
+
+
+def _repeated_windows(found: np.ndarray, words: pa.Array, window: int) -> np.ndarray:
+    """Runs of the windows that also start at an earlier position."""
+    sent, codes = found[~found["repeated"]], words.dictionary_encode().indices.to_numpy()
     first_words = bounds_of(sent["windows"] + (window - 1))[:-1]
     starts = ranges(first_words, sent["windows"])
 
@@ -205,10 +227,12 @@ def _repeats_in_bucket(parcels: pa.Table, window: int) -> pa.Table:
     opening = np.flatnonzero(run_starts(starts - np.arange(len(starts))) | run_starts(owners))
     merged = suspects[repeated][opening]
     merged["windows"] = np.diff(opening, append=len(starts))
+    return np.concatenate([found[found["repeated"]], merged])
+
 
-    repeats = np.concatenate([found[found["repeated"]], merged])
+def _as_spans(repeats: np.ndarray, window: int) -> pa.RecordBatch:
     columns = {name: np.ascontiguousarray(repeats[name]) for name in (*IDENTITY, "start")}
-    return pa.table(columns | {"end": repeats["start"] + repeats["windows"] + (window - 1)})
+    return pa.record_batch(columns | {"end": repeats["start"] + repeats["windows"] + (window - 1)})
 
 
 def _without_spans(batch: pa.RecordBatch) -> pa.RecordBatch:

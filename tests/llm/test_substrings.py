@@ -73,21 +73,38 @@ def test_nothing_to_compare(spark, rows):
     assert tally(remove_repeats(documents(spark, rows)).drop("removed")) == tally(brute_force(rows, 20))
 
 
-def parcels_of(texts: list[str], common: np.ndarray, buckets: int) -> pa.Table:
-    numbers = np.arange(len(texts), dtype=np.int32)
+def parcels_of(texts: list[str], common: np.ndarray, buckets: int, first: int = 0) -> pa.Table:
+    numbers = np.arange(first, first + len(texts), dtype=np.int32)
     batch = pa.record_batch({"place": numbers, "variant": numbers, "text": texts})
     return pa.Table.from_batches(substrings._super_kmers(batch, 20, 4, common, buckets))
 
 
+def spans_and_peak_words(parcels: pa.Table, bucket_bytes: int = 8 << 20) -> tuple[list[dict], int]:
+    """What one bucket finds in the parcels, and the most words that it holds at a time."""
+    with patch.object(substrings, "spaced_words", wraps=substrings.spaced_words) as split:
+        batches = list(substrings._repeats_in_bucket(parcels.to_batches(), 20, bucket_bytes))
+    held = [call.args[0].tobytes().count(b" ") for call in split.call_args_list]
+    return pa.Table.from_batches(batches).to_pylist(), max(held)
+
+
 def test_colliding_hashes_remove_nothing():
     parcels = parcels_of([prose(Random(seed), 200) for seed in range(5)], NO_COMMON_NGRAMS, buckets=1)
     with patch.object(substrings, "ngram_hashes", lambda hashes, size: np.zeros(len(hashes), np.uint64)):
-        assert substrings._repeats_in_bucket(parcels, 20).num_rows == 0
+        assert spans_and_peak_words(parcels)[0] == []
 
 
 def test_each_word_travels_about_three_times():
-    _, codes = substrings._unpack(parcels_of([prose(Random(2), 20_000)], NO_COMMON_NGRAMS, buckets=8))
-    assert len(codes) < 3.5 * 20_000
+    _, sent = spans_and_peak_words(parcels_of([prose(Random(2), 20_000)], NO_COMMON_NGRAMS, buckets=8))
+    assert 20_000 < sent < 3.5 * 20_000
+
+
+def test_a_bucket_stays_small_when_every_batch_sends_it_the_same_passage():
+    """The earliest copy arrives late and many times, as a repeated row does."""
+    passage, numbers = prose(Random(5), 20), [*range(1, 500), *[0] * 500, *range(500, 1000)]
+    parcels = pa.concat_tables(parcels_of([passage], NO_COMMON_NGRAMS, 1, first=number) for number in numbers)
+    spans, peak_words = spans_and_peak_words(parcels, bucket_bytes=1000)
+    assert sorted((span["place"], span["start"], span["end"]) for span in spans) == [(n, 0, 20) for n in range(1, 1000)]
+    assert peak_words < 400
 
 
 def test_a_line_in_every_document_does_not_fill_one_bucket():
