@@ -5,8 +5,9 @@ same minimiser, so they meet in the bucket that it names. Neighbouring windows m
 together as one string, a super-k-mer: the shuffle carries each word about three times instead of once per window.
 A bucket sorts its windows by their actual words, so no result rests on a hash.
 
-Two things keep buckets even. Equal super-k-mers in a batch are settled on the spot, and only the first one travels.
-And n-grams that a sample shows to be very common never act as minimisers.
+Three things keep buckets even. Equal super-k-mers in a batch are settled on the spot, and only the first one travels.
+N-grams that a sample shows to be very common never act as minimisers. And a window that has no others is salted over
+many buckets; each names its earliest copy, and those few finalists are then compared by their words.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payvigil.llm.arrays import (
@@ -35,6 +37,7 @@ from payvigil.llm.arrays import (
     split_words,
 )
 from payvigil.llm.columns import IDENTITY, doc_id, identity, whole_text
+from payvigil.sources.scratch import materialize
 
 MINIMISER_WORDS = 4
 MAX_COMMON_NGRAMS = 1_000_000
@@ -46,7 +49,9 @@ _SIGHTINGS_OF_COMMON = 16
 _NO_MINIMISER = np.iinfo(np.int64).max
 
 # Consecutive windows of one document. Their words travel with them unless they are already known to be `repeated`.
-_RUN = np.dtype([("place", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("windows", "<i4"), ("repeated", "?")])
+_RUN = np.dtype(
+    [("place", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("windows", "<i4"), ("repeated", "?"), ("salted", "?")]
+)
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, bucket_bytes: int = 8 << 20) -> DataFrame:
@@ -65,7 +70,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, bucket_bytes: int = 8 << 2
 
     texts = docs.select(doc_id(), *identity(), whole_text().alias("text"))
     spans = _repeated_spans(texts.drop("doc_id"), window, bucket_bytes)
-    by_document = spans.groupBy(*IDENTITY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    by_document = spans.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     marked = texts.join(by_document, IDENTITY, "left").select("doc_id", "text", "spans")
     schema = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
     return marked.mapInArrow(cut_out, schema)
@@ -81,14 +86,18 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
     common = spark.sparkContext.broadcast(_common_ngrams(texts, ngram, min_documents=bucket_bytes / 1000))
 
     def ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _BATCH_BYTES):
-            yield from _super_kmers(batch, window, ngram, common.value, buckets)
+        for number, batch in enumerate(small_batches(batches, _BATCH_BYTES), TaskContext.get().partitionId() << 32):
+            yield from _super_kmers(batch, number, window, ngram, common.value, buckets)
 
     def count(parcels: pa.Table) -> pa.Table:
         return _repeats_in_bucket(parcels, window)
 
     parcels = texts.mapInArrow(ship, "bucket long, runs binary, words binary")
-    return parcels.groupBy("bucket").applyInArrow(count, "place long, variant int, start int, end int")
+    schema = "place long, variant int, start int, end int, finalist binary"
+    counted = materialize(parcels.groupBy("bucket").applyInArrow(count, schema), compression="zstd")
+    turn = F.rank().over(Window.partitionBy("finalist").orderBy(*IDENTITY, "start"))
+    beaten = counted.where("finalist IS NOT NULL").withColumn("turn", turn).where("turn > 1").drop("turn")
+    return counted.where("finalist IS NULL").unionByName(beaten).drop("finalist")
 
 
 def _ngram_ranks(word_hashes: np.ndarray, ngram: int) -> np.ndarray:
@@ -120,33 +129,50 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _super_kmers(
-    batch: pa.RecordBatch, window: int, ngram: int, common: np.ndarray, buckets: int
+    batch: pa.RecordBatch, number: int, window: int, ngram: int, common: np.ndarray, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """All windows of a batch, as parcels for their buckets."""
+    """All windows of a batch, as parcels for their buckets.
+
+    The batch's `number`, which a retried task repeats, picks its salt and the bucket that takes its settled runs. With
+    the square root of `buckets` as the number of salts, a window has about as many copies in a bucket as finalists.
+    """
+    _, distinct = np.unique(np.column_stack([batch[name] for name in IDENTITY]), axis=0, return_index=True)
+    batch = batch.take(distinct)
+    draw = int(scramble(np.array([number]))[0])
+
     words = split_words(batch["text"])
     starts, owners = words.windows(window)
     hashes = words.hashes()
     ranks = _ngram_ranks(hashes, ngram)
     ranks[common[np.searchsorted(common, ranks)] == ranks] = _NO_MINIMISER
     keys = _sliding_min(ranks, window - ngram + 1)[starts]
-    if (all_common := keys == _NO_MINIMISER).any():
-        keys[all_common] = _ngram_ranks(hashes, window)[starts[all_common]]
+    if (salted := keys == _NO_MINIMISER).any():
+        keys[salted] = _ngram_ranks(hashes, window)[starts[salted]] ^ (draw % math.isqrt(buckets))
 
-    opening = np.flatnonzero(run_starts(keys) | run_starts(owners))
+    opening = np.flatnonzero(run_starts(keys) | run_starts(salted) | run_starts(owners))
     first_word, owner = starts[opening], owners[opening]
     found = np.zeros(len(opening), _RUN)
     for name in IDENTITY:
         found[name] = batch[name].to_numpy()[owner]
     found["start"] = first_word - words.bounds[owner]
     found["windows"] = np.diff(opening, append=len(starts))
+    found["salted"] = salted[opening]
     bucket = (scramble(keys[opening]) % np.uint64(buckets)).astype(np.int64)
 
     sizes = found["windows"] + (window - 1)
     for part in portions(sizes, _WORDS_PER_SHIPMENT):
-        data, word_bounds = flat_bytes(words.spaced.take(ranges(first_word[part], sizes[part])))
-        strings, shipped = cut_bytes(data, word_bounds[bounds_of(sizes[part])]), found[part]
-        shipped["repeated"] = _not_first(strings.dictionary_encode().indices.to_numpy(), shipped)
-        yield _parcels(shipped, strings, np.where(shipped["repeated"], shipped["variant"] % buckets, bucket[part]))
+        strings, shipped = _passages(words.spaced, first_word[part], sizes[part]), found[part]
+        shipped["repeated"] = repeated = _not_first(strings.dictionary_encode().indices.to_numpy(), shipped)
+        # Settled runs that follow each other in a document become one, so a whole copy costs a single run.
+        heads = np.flatnonzero(~repeated | run_starts(repeated) | run_starts(owner[part]))
+        shipped["windows"][heads] = np.add.reduceat(shipped["windows"], heads)
+        yield _parcels(shipped[heads], strings.take(heads), np.where(repeated, draw % buckets, bucket[part])[heads])
+
+
+def _passages(spaced: pa.Array, first_words: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """One string for each range of words."""
+    data, word_bounds = flat_bytes(spaced.take(ranges(first_words, sizes)))
+    return cut_bytes(data, word_bounds[bounds_of(sizes)])
 
 
 def _not_first(contents: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -175,40 +201,55 @@ def _parcels(found: np.ndarray, strings: pa.Array, bucket: np.ndarray) -> pa.Rec
     )
 
 
-def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A bucket's runs, and the words that came with them as numbers that are equal only for equal words."""
+def _unpack(parcels: pa.Table) -> tuple[np.ndarray, pa.Array]:
+    """A bucket's runs, and the words that came with them."""
     decompress = zstandard.ZstdDecompressor().decompress
     planes = [np.frombuffer(decompress(packed), np.uint8) for packed in parcels["runs"].to_pylist()]
     found = np.frombuffer(b"".join(plane.reshape(_RUN.itemsize, -1).T.tobytes() for plane in planes), _RUN)
     data = np.frombuffer(b"".join(map(decompress, parcels["words"].to_pylist())), np.uint8)
-    return found, spaced_words(data).dictionary_encode().indices.to_numpy()
+    return found, spaced_words(data)
 
 
 def _repeats_in_bucket(parcels: pa.Table, window: int) -> pa.Table:
-    found, codes = _unpack(parcels)
+    """The spans that repeat within the bucket, and each salted window that does not, with its words as `finalist`."""
+    found, spaced = _unpack(parcels)
+    codes = spaced.dictionary_encode().indices.to_numpy()
     sent = found[~found["repeated"]]
     first_words = bounds_of(sent["windows"] + (window - 1))[:-1]
     starts = ranges(first_words, sent["windows"])
 
+    def owners_of(firsts: np.ndarray) -> np.ndarray:
+        return np.searchsorted(first_words, firsts, side="right") - 1
+
+    def as_runs(firsts: np.ndarray, windows: np.ndarray | int = 1) -> np.ndarray:
+        owners = owners_of(firsts)
+        located = sent[owners]
+        located["start"] += firsts - first_words[owners]
+        located["windows"] = windows
+        return located
+
     # A window whose hash is unique is unique itself. The others are sorted by their words.
     hashes = ngram_hashes(scramble(codes), window)[starts]
     _, groups, sizes = np.unique(hashes, return_inverse=True, return_counts=True)
-    starts = starts[sizes[groups] > 1]
-    spelled = np.column_stack([codes[starts + shift] for shift in range(window)])
+    suspects = starts[sizes[groups] > 1]
+    spelled = np.column_stack([codes[suspects + shift] for shift in range(window)])
     _, contents = np.unique(spelled.view(f"V{spelled.itemsize * window}").ravel(), return_inverse=True)
 
-    owners = np.searchsorted(first_words, starts, side="right") - 1
-    suspects = sent[owners]
-    suspects["start"] += starts - first_words[owners]
-    repeated = _not_first(contents, suspects)
-    starts, owners = starts[repeated], owners[repeated]
-    opening = np.flatnonzero(run_starts(starts - np.arange(len(starts))) | run_starts(owners))
-    merged = suspects[repeated][opening]
-    merged["windows"] = np.diff(opening, append=len(starts))
-
-    repeats = np.concatenate([found[found["repeated"]], merged])
-    columns = {name: np.ascontiguousarray(repeats[name]) for name in (*IDENTITY, "start")}
-    return pa.table(columns | {"end": repeats["start"] + repeats["windows"] + (window - 1)})
+    later = suspects[_not_first(contents, as_runs(suspects))]
+    opening = np.flatnonzero(run_starts(later - np.arange(len(later))) | run_starts(owners_of(later)))
+    repeats = np.concatenate([found[found["repeated"]], as_runs(later[opening], np.diff(opening, append=len(later)))])
+
+    finalists = np.setdiff1d(starts[np.repeat(sent["salted"], sent["windows"])], later, assume_unique=True)
+    passages = _passages(spaced, finalists, np.full_like(finalists, window))
+    return pa.concat_tables(
+        [_spans(repeats, window, pa.nulls(len(repeats))), _spans(as_runs(finalists), window, passages)]
+    )
+
+
+def _spans(found: np.ndarray, window: int, finalists: pa.Array) -> pa.Table:
+    columns = {name: np.ascontiguousarray(found[name]) for name in (*IDENTITY, "start")}
+    ends = found["start"] + found["windows"] + (window - 1)
+    return pa.table(columns | {"end": ends, "finalist": finalists.cast(pa.binary())})
 
 
 def _without_spans(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 from unittest.mock import patch
 
@@ -50,6 +51,14 @@ def test_matches_brute_force(spark, window, bucket_bytes):
     assert tally(cleaned.drop("removed")) == tally(brute_force(corpus(), window))
 
 
+def test_only_the_earliest_of_many_copies_in_many_partitions_stays(spark):
+    random = Random(6)
+    text, other = prose(random, 50), prose(random, 40)
+    rows = [(doc_id, text) for doc_id in range(10, 70)] + [(3, f"first {text}")] * 30 + [(80, f"{other} {text}")] * 30
+    cleaned = remove_repeats(documents(spark, rows, partitions=12), bucket_bytes=10_000)
+    assert tally(cleaned.drop("removed")) == tally(brute_force(rows, 20))
+
+
 def test_the_report_equals_its_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
@@ -73,10 +82,13 @@ def test_nothing_to_compare(spark, rows):
     assert tally(remove_repeats(documents(spark, rows)).drop("removed")) == tally(brute_force(rows, 20))
 
 
-def parcels_of(texts: list[str], common: np.ndarray, buckets: int) -> pa.Table:
-    numbers = np.arange(len(texts), dtype=np.int32)
-    batch = pa.record_batch({"place": numbers, "variant": numbers, "text": texts})
-    return pa.Table.from_batches(substrings._super_kmers(batch, 20, 4, common, buckets))
+def parcels_of(texts: list[str], common: np.ndarray, buckets: int, number: int = 0) -> pa.Table:
+    batch = pa.record_batch({"place": np.arange(len(texts)), "variant": np.zeros(len(texts), np.int32), "text": texts})
+    return pa.Table.from_batches(substrings._super_kmers(batch, number, 20, 4, common, buckets))
+
+
+def as_common(passage: str) -> np.ndarray:
+    return np.sort(np.append(substrings._ngram_ranks(split_words(pa.array([passage])).hashes(), 4), NO_COMMON_NGRAMS))
 
 
 def test_colliding_hashes_remove_nothing():
@@ -86,20 +98,34 @@ def test_colliding_hashes_remove_nothing():
 
 
 def test_each_word_travels_about_three_times():
-    _, codes = substrings._unpack(parcels_of([prose(Random(2), 20_000)], NO_COMMON_NGRAMS, buckets=8))
-    assert len(codes) < 3.5 * 20_000
+    _, words = substrings._unpack(parcels_of([prose(Random(2), 20_000)], NO_COMMON_NGRAMS, buckets=8))
+    assert len(words) < 3.5 * 20_000
 
 
 def test_a_line_in_every_document_does_not_fill_one_bucket():
     random, line = Random(3), "all rights are reserved by the owner of this page"
     texts = [f"{prose(random, 30)} {line} {prose(random, 30)}" for _ in range(2000)]
-    line_ngrams = substrings._ngram_ranks(split_words(pa.array([line])).hashes(), 4)
 
     def imbalance(common: np.ndarray) -> float:
         sizes = [len(words) for words in parcels_of(texts, common, buckets=64)["words"].to_pylist()]
         return max(sizes) / np.median(sizes)
 
-    assert imbalance(np.sort(np.append(line_ngrams, NO_COMMON_NGRAMS))) < 2 < imbalance(NO_COMMON_NGRAMS)
+    assert imbalance(as_common(line)) < 2 < imbalance(NO_COMMON_NGRAMS)
+
+
+def test_a_whole_copy_costs_one_run_and_no_words():
+    text = prose(Random(4), 500)
+    (runs_of_one, words_of_one), (runs_of_all, words_of_all) = (
+        substrings._unpack(parcels_of([text] * copies, NO_COMMON_NGRAMS, buckets=8)) for copies in (1, 100)
+    )
+    assert (len(runs_of_all), len(words_of_all)) == (len(runs_of_one) + 99, len(words_of_one))
+
+
+def test_copies_in_every_batch_are_spread_over_the_buckets():
+    text, load = prose(Random(5), 20), Counter()
+    for number in range(400):
+        load.update(parcels_of([text] * 3, as_common(text), buckets=400, number=number)["bucket"].to_pylist())
+    assert max(load.values()) < 50
 
 
 @settings(deadline=None, database=None)
