@@ -23,6 +23,7 @@ from payvigil.llm.arrays import cut_bytes, flat_bytes, ranges, small_batches
 from payvigil.llm.columns import doc_id, whole_text
 from payvigil.llm.packing_plan import Slot, plan_slots
 from payvigil.llm.tokens import BatchEncoder
+from payvigil.operators.skew import HOT_SAMPLES, skew_sample
 from payvigil.sources.scratch import materialize
 
 _BATCH_BYTES = 16 << 20
@@ -45,7 +46,8 @@ def pack_documents(
     of one tier and of similar attention cost, with as many tokens as `sequences_per_step` of the longest. Pieces are
     ranked in groups of about `group_tokens` tokens.
 
-    A null or empty text is the single token `end_id`. Every row is packed, so a repeated row is packed again.
+    A null or empty text is the single token `end_id`. Every row is packed, so a repeated row is packed again. The
+    layout does not depend on how `docs` is partitioned, unless one id, or null, has enough rows to crowd a task.
     """
     tiers = sorted(set(tiers))
     step_tokens = sequences_per_step * tiers[-1]
@@ -61,7 +63,8 @@ def pack_documents(
         offsets = (bounds // stored_as.itemsize).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, data.view(stored_as).astype(np.int32))
 
-    pieces = materialize(_tokenized_pieces(docs, definition, end_id, tiers[-1], stored_as), compression="zstd")
+    tokenized = _tokenized_pieces(docs, definition, end_id, tiers[-1], stored_as)
+    pieces = materialize(tokenized.withColumn("serial", F.monotonically_increasing_id()), compression="zstd")
     histogram = dict(pieces.groupBy("length").count().collect())
     slots = plan_slots(histogram, tiers, step_tokens)
     placed = _cut_at_sequence_ends(_with_positions(_ranked(pieces, histogram, group_tokens), slots))
@@ -120,15 +123,22 @@ def _tokenized_pieces(docs: DataFrame, definition: str, end_id: int, longest: in
     return texts.mapInArrow(tokenize, "doc_id long, start long, length long, doc_tokens long, packed binary")
 
 
+def _draw(pieces: DataFrame) -> Column:
+    """A hash of each piece's id and start, or of its stored `serial` where a sample shows that many share those."""
+    draw, sample = F.xxhash64("doc_id", "start"), skew_sample(pieces)
+    hot = [] if sample is None else sample.groupBy(draw).count().where(F.col("count") >= HOT_SAMPLES).collect()
+    return F.when(draw.isin([own for own, _ in hot]), F.xxhash64("serial")).otherwise(draw)
+
+
 def _ranked(pieces: DataFrame, histogram: dict[int, int], group_tokens: int) -> DataFrame:
     """Adds each piece's `rank`, from 0, among those of its length. Common lengths are ranked in many hashed groups."""
     tokens = (length * histogram.get(length, 1) for length in range(max(histogram, default=0) + 1))
     groups = constant_array([min(math.ceil(own / group_tokens), _MAX_GROUPS_PER_LENGTH) for own in tokens], "int")
-    draw = F.xxhash64("doc_id", "start")
-    grouped = pieces.withColumn("group", F.pmod(draw, groups[F.col("length")]))
+    drawn = pieces.withColumn("draw", _draw(pieces)).drop("serial")
+    grouped = drawn.withColumn("group", F.pmod("draw", groups[F.col("length")]))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count")
     offsets = grouped.groupBy("length", "group").count().select("length", "group", before.alias("before"))
-    in_group = Window.partitionBy("length", "group").orderBy(draw, "doc_id", "start", "doc_tokens", "packed")
+    in_group = Window.partitionBy("length", "group").orderBy("draw", "doc_id", "start", "doc_tokens", "packed")
     rank = F.col("before") + F.row_number().over(in_group) - 1
     return grouped.join(offsets, ["length", "group"]).withColumn("rank", rank)
 

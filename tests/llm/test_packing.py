@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from payvigil.llm import packing
 from payvigil.llm.packing import assemble_sequences, pack_documents
 from payvigil.llm.packing_plan import plan_slots
 from payvigil.llm.queries import TOKENIZER_FILE, packed_pieces, read_documents
@@ -87,6 +88,15 @@ def test_pieces_that_fill_no_sequence_are_cut(spark, tokenizer_file):
     assert max(Counter(piece.doc_id for piece in pieces).values()) == 2
 
 
+@pytest.mark.parametrize("hot_id", ["7", "null"])
+def test_the_pieces_of_one_id_are_ranked_in_many_groups(spark, as_if_huge, hot_id):
+    columns = f"bigint(if(id < 1000, {hot_id}, id)) AS doc_id", "0 AS start", "4 AS length", "4 AS doc_tokens"
+    pieces = spark.range(3000).selectExpr(*columns, "binary('same') AS packed", "id AS serial")
+    ranked = packing._ranked(pieces, {4: 3000}, group_tokens=400).collect()
+    assert sorted(piece.rank for piece in ranked) == list(range(3000))
+    assert max(Counter(piece.group for piece in ranked).values()) < 150
+
+
 def test_long_gaps_are_filled_from_shorter_tiers_and_steps_have_equal_cost():
     slots = plan_slots({16: 1, 13: 2, 9: 1, 7: 1, 5: 1, 3: 3, 2: 2}, tiers=[4, 8, 16], step_tokens=32)
     found = [(slot.tier, slot.position, slot.length, slot.end_rank - slot.first_rank) for slot in slots]
