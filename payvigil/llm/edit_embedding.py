@@ -19,11 +19,15 @@ from pyspark.sql import functions as F
 from payvigil.llm.arrays import bounds_of, random_bits, scramble, text_portions
 from payvigil.llm.banding import similarity_classes
 from payvigil.llm.columns import total, whole_text
+from payvigil.llm.edit_filters import EditLimit, EditScreen, candidate_keys
 
 _BATCH_BYTES = 16 << 20
 _SYMBOLS = 256
 _PAST_THE_END = _SYMBOLS
 
+# Fewer pairs are verified sooner than a screen is set up.
+_MIN_SCREENED_PAIRS = 8
+
 # Every eighth step moves on whatever its coin says, so a stride of characters never takes more than one cycle of coins.
 _FORCED_MOVE = 8
 _STRIDE = 128
@@ -54,19 +58,25 @@ class EditEmbedding(NamedTuple):
 
         return embed(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
-    def classes(self, docs: DataFrame, max_edits: int = 16, band_samples: int = 16) -> DataFrame:
+    @staticmethod
+    def classes(docs: DataFrame, max_edits: int = 16, edit_share: float = 0.0) -> DataFrame:
         """Per row: `doc_id`, `class_id` and `class_size`, where texts within `max_edits` edits are in one class.
 
-        Texts are compared if their fingerprints agree on a band of `band_samples` digits, and joined only if their
-        Levenshtein distance bears that out. Narrower bands miss fewer short texts but compare more. A class is named
+        With `edit_share`, the limit grows to that share of the shorter text's length. The classes are exact: texts are
+        compared if they share one of their `candidate_keys`, which close texts always do, while their fingerprints
+        may agree on no band. They are joined only if their Levenshtein distance is within the limit. A class is named
         by its smallest id. Equal texts, such as null and empty ones or repeated rows, are always in one class.
         """
-        bands = F.regexp_extract_all(self.fingerprint(whole_text()), F.lit(f".{{{band_samples}}}"), 0)
-        sketch = F.struct(
-            F.unhex(F.sha2(whole_text(), 256)).alias("digest"),
-            F.transform(bands, lambda digits, band: F.xxhash64(band, digits)).alias("bands"),
-        )
-        classes = similarity_classes(docs, sketch, partial(_spanning_links, max_edits=max_edits))
+        if max_edits < 0 or edit_share < 0:
+            raise ValueError("The edit limit cannot be negative.")
+        limit = EditLimit(max_edits, edit_share)
+
+        @F.arrow_udf("array<long>")
+        def keys(texts: pa.Array) -> pa.Array:
+            return candidate_keys(texts, limit)
+
+        sketch = F.struct(F.unhex(F.sha2(whole_text(), 256)).alias("digest"), keys(whole_text()).alias("bands"))
+        classes = similarity_classes(docs, sketch, partial(_spanning_links, limit=limit))
         return classes.select("doc_id", "class_id", "class_size")
 
 
@@ -107,14 +117,26 @@ def _slide(left: str, right: str, at: int, diagonal: int) -> int:
     return at
 
 
-def _spanning_links(texts: pa.Array, left: np.ndarray, right: np.ndarray, max_edits: int) -> np.ndarray:
-    """Enough verified pairs to connect all texts that are close; those already connected are not compared."""
+def _spanning_links(texts: pa.Array, left: np.ndarray, right: np.ndarray, limit: EditLimit) -> np.ndarray:
+    """Enough verified pairs to connect all texts that are close; those already connected are not compared.
+
+    Pairs are taken in mixed order and in growing portions, so a group of near copies is connected by the first few.
+    """
     strings, groups, linked = texts.to_pylist(), np.arange(len(texts)), np.zeros(len(left), bool)
     lengths = np.array([len(text) for text in strings])
-    for pair in np.flatnonzero(np.abs(lengths[left] - lengths[right]) <= max_edits):
-        one, other = left[pair], right[pair]
-        if groups[one] != groups[other] and within_edits(strings[one], strings[other], max_edits):
-            groups[groups == groups[other]], linked[pair] = groups[one], True
+    limits = limit.at(np.minimum(lengths[left], lengths[right]))
+    waiting = np.flatnonzero(np.abs(lengths[left] - lengths[right]) <= limits)
+    screen = EditScreen(strings) if len(waiting) >= _MIN_SCREENED_PAIRS else None
+    waiting, portion = waiting[np.argsort(scramble(waiting))], 4 * len(strings)
+    while len(waiting):
+        pairs, waiting = waiting[:portion], waiting[portion:]
+        if screen:
+            pairs = pairs[screen.may_be_within(left[pairs], right[pairs], limits[pairs])]
+        for pair in pairs:
+            one, other = left[pair], right[pair]
+            if groups[one] != groups[other] and within_edits(strings[one], strings[other], int(limits[pair])):
+                groups[groups == groups[other]], linked[pair] = groups[one], True
+        waiting, portion = waiting[groups[left[waiting]] != groups[right[waiting]]], 4 * portion
     return linked
 
 

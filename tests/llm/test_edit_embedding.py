@@ -4,12 +4,15 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from payvigil.llm import edit_embedding
 from payvigil.llm.edit_embedding import EditEmbedding, likeness, within_edits
+from payvigil.llm.edit_filters import EditLimit, EditScreen, candidate_keys
 from tests.llm.corpus import classes_of, documents, odd_rows, prose, tally
 
 
@@ -83,5 +86,41 @@ def test_classes_match_brute_force(spark):
     assert tally(classes.drop("class_size")) == tally(zip((row[0] for row in rows), classes_of(rows, links)))
 
 
+@pytest.mark.parametrize("options", [{}, {"edit_share": 0.03}], ids=["fixed", "growing"])
+def test_classes_are_exact_at_the_edit_limit_for_every_length(spark, options):
+    def limit(length: int) -> int:
+        return max(16, int(options.get("edit_share", 0) * length))
+
+    # The texts and their damage are made up for the test.
+    random = Random(11)
+    bases = [prose(random, 600)[:size] for size in (20, 40, 67, 130, 204, 271, 340, 550, 1000, 2400) for _ in range(3)]
+    texts = [edited(random, base, edits) for base in bases for edits in (0, limit(len(base)), limit(len(base)) + 4)]
+    rows, pairs = list(enumerate(texts)), combinations(enumerate(texts), 2)
+    links = [(a, b) for (a, one), (b, other) in pairs if within_edits(one, other, limit(min(len(one), len(other))))]
+    classes = EditEmbedding().classes(documents(spark, rows), **options)
+    assert tally(classes.drop("class_size")) == tally(enumerate(classes_of(rows, links)))
+
+
+@pytest.mark.parametrize("edits", [0, 1, 16])
+def test_close_texts_always_share_a_key(edits):
+    random = Random(12)
+    for size in range(edits + 1, 900):
+        text = random.choice([prose(random, 300), "ab😀" * 300, "a" * 900])[:size]
+        one, other = candidate_keys(pa.array([text, edited(random, text, edits)]), EditLimit(edits)).to_pylist()
+        assert set(one) & set(other)
+
+
+@pytest.mark.parametrize("limit", [0, 1, 5, 16, 56, 57])
+def test_the_screen_keeps_every_close_pair_and_few_others(limit):
+    random = Random(13)
+    bases = ["".join(random.choices("abc😀", k=size)) for size in (35, 70, 150)]
+    texts = ["", "a", *(edited(random, base, edits)[edits % 7 :] for base in bases for edits in range(30))]
+    left, right = np.triu_indices(len(texts))
+    close = np.array([within_edits(texts[a], texts[b], limit) for a, b in zip(left[::5], right[::5])])
+    passed = EditScreen(texts).may_be_within(left, right, np.full(len(left), limit))[::5]
+    assert passed[close].all()
+    assert limit > 56 or passed[~close].mean() < 0.02
+
+
 def test_empty_table(spark):
     assert EditEmbedding().classes(documents(spark, [])).count() == 0
