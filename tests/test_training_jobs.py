@@ -245,10 +245,39 @@ def test_a_large_account_is_rescored_when_it_has_grown_and_not_for_each_attempt(
     guest, size = job.bands.read().orderBy("n_attempts", ascending=False).first()[:2]
     for new_ids, scored_on in ((range(-1, 0), size), (range(-size - 1, -1), 2 * size + 1)):
         add_file(tmp_path, "attempts", [{"tx_id": tx_id, "id_user": guest} for tx_id in new_ids])
-        job.catch_up(stream_table(spark, str(tmp_path), "attempts"))
+        job.start(stream_table(spark, str(tmp_path), "attempts"), availableNow=True).awaitTermination()
         assert by_key(job.bands.read())[guest]["n_attempts"] == scored_on
 
 
+def test_skipped_accounts_and_cards_are_rescored_in_the_end(spark, run, tmp_path):
+    job = LiveVerdicts(spark, str(tmp_path / "job"), rescore_growth=1e9, settle_every=3).prepare(run)
+    card = job.sharing[0].counts.read().where("users > 1").orderBy("users", "card_mask_hash").first().card_mask_hash
+    sharers = {row.id_user for row in job.sharing[0].links.read().collect() if row.card_mask_hash == card}
+    deployed = by_key(job.bands.read())
+    payer = min(deployed.keys() - sharers)
+
+    def arrived(*attempts: dict):
+        if attempts:
+            add_file(tmp_path, "attempts", [{"id_user": payer, **attempt} for attempt in attempts])
+        return stream_table(spark, str(tmp_path), "attempts")
+
+    def newly_scored() -> int:
+        return by_key(job.bands.read())[payer]["n_attempts"] - deployed[payer]["n_attempts"]
+
+    with stopping_before_commit("bands", "settled"), pytest.raises(Stopped):
+        job.catch_up(arrived({"tx_id": -1, "card_mask_hash": card}))
+    assert newly_scored() == 0
+    job.catch_up(arrived())
+    assert newly_scored() == 1 and job.pending.read().isEmpty()
+    assert by_key(spark.read.parquet(job.bands.latest())).keys() == {payer, *sharers}
+
+    # The repeat makes a third batch, which has nothing new.
+    for expected in (1, 2):
+        job.start(arrived({"tx_id": -2}), availableNow=True).awaitTermination()
+        assert newly_scored() == expected
+    assert job.pending.read().isEmpty()
+
+
 def test_the_live_query_uses_stored_models_and_proposed_cutoffs(spark, sample_dir, output, run, without_fitting):
     moves = live.stream_live_verdicts(spark, sample_dir, output, SMALL_TREES).collect()
     cutoffs = propose_cutoffs(run.labelled, run.blend.threshold)
