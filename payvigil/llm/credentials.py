@@ -38,7 +38,10 @@ def _assigned_to(names: str) -> str:
 _BASE64 = "[A-Za-z0-9+/_-]"
 _MIXED_BASE64 = rf"(?={_BASE64}{{30}})(?={_BASE64}*[0-9])(?={_BASE64}*[A-Z])(?={_BASE64}*[a-z]){_BASE64}+=*"
 _SETTING = r"""[^\s"',;&]+"""
-_LOGIN = r"[^\s:/@]{1,256}"
+
+# These follow "://" and end at the next slash at the latest, so a scan stays linear however long they are.
+_LOGIN = r"[^\s:/@]++"
+_USER_INFO = r"[^\s/@]++"
 
 # In the order in which spans with the same start are listed.
 DETECTORS = (
@@ -48,11 +51,11 @@ DETECTORS = (
     Detector("access", IDENTIFIER, "", "AKIA[A-Z0-9]{14,}", strong=True),
     Detector("hex", BARE_SECRET, "", "[0-9a-f]{16,}", strong=True),
     Detector("password", NAMED_SECRET, _assigned_to("pass(?:word|wd)?|pwd|secret|token|[a-z]_?key"), _SETTING, 4),
-    Detector("password", NAMED_SECRET, f"://{_LOGIN}:", r"[^\s/@]{1,256}(?=@)"),
+    Detector("password", NAMED_SECRET, f"://{_LOGIN}:", f"{_USER_INFO}(?=@)"),
     Detector("opaque", BARE_SECRET, f"(?<!{_BASE64})", _MIXED_BASE64),
     Detector("user", IDENTIFIER, _assigned_to(r"user(?:name)?|login|\buid|(?:user|client|account|key)_?id"), _SETTING),
-    Detector("user", IDENTIFIER, "://", rf"{_LOGIN}(?=:[^\s/@]{{1,256}}@)"),
-    Detector("endpoint", ENDPOINT, r"://(?:[^\s/@]{1,513}@)?", r"[\w.-]*\w(?::\d+)?"),
+    Detector("user", IDENTIFIER, "://", f"{_LOGIN}(?=:{_USER_INFO}@)"),
+    Detector("endpoint", ENDPOINT, f"://(?:{_USER_INFO}@)?", r"[\w.-]*\w(?::\d+)?"),
     Detector("endpoint", ENDPOINT, _assigned_to("host(?:name)?|server|endpoint"), r"[\w.-]++(?::\d+)?(?!://)"),
     Detector("", SCOPE_END, "", r"\n[\x20\t\r]*(?=\n|\[[^\]\n]{1,80}\][\x20\t\r]*\n)"),
 )
