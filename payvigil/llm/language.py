@@ -27,8 +27,8 @@ _BATCH_BYTES = 1 << 20
 _EXCERPT_CHARS = 256
 _EXCERPTS_PER_DOCUMENT = 16
 
-# Rarer letters of a larger alphabet share symbols, which bounds the size of the transition table.
-_MAX_SYMBOLS = 62
+# The transitions of a larger alphabet are searched in sorted edges, since a full table of them would be too large.
+_MAX_DENSE_SYMBOLS = 62
 
 # Texts are parsed in stretches of this many characters side by side, so a long text takes no more steps than a short.
 _STRETCH = 512
@@ -46,6 +46,21 @@ class SuffixAutomaton(NamedTuple):
     edges: np.ndarray
 
 
+class _SparseTable(NamedTuple):
+    """A table that holds `values` at the sorted flat `offsets`, and elsewhere the `defaults` of its columns."""
+
+    offsets: np.ndarray
+    values: np.ndarray
+    defaults: np.ndarray
+
+    def take(self, offsets: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.offsets[:-1], offsets)
+        return np.where(self.offsets[at] == offsets, self.values[at], self.defaults[offsets % len(self.defaults)])
+
+
+_Table = np.ndarray | _SparseTable
+
+
 class LanguageModel(NamedTuple):
     """One automaton per language, in the order of their names, which also settles ties."""
 
@@ -132,7 +147,7 @@ def suffix_automaton(text: str) -> SuffixAutomaton:
     codes, _ = _letters([text])
     alphabet, counts = np.unique(codes, return_counts=True)
     by_frequency = alphabet[np.argsort(-counts, kind="stable")].tolist()
-    symbols = {code: rank % _MAX_SYMBOLS for rank, code in enumerate(by_frequency)}
+    symbols = {code: rank for rank, code in enumerate(by_frequency)}
 
     moves, links, depths, last = [{}], [-1], [0], 0
 
@@ -171,27 +186,31 @@ def _letters(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes[kept], np.add.reduceat(kept, bounds[:-1], dtype=np.int64)
 
 
-def _parsing_table(automaton: SuffixAutomaton) -> np.ndarray:
+def _parsing_table(automaton: SuffixAutomaton) -> _Table:
     """By state and symbol: twice the offset of the next state's row, plus 1 if the symbol starts a new phrase.
 
     The last row is the state in which nothing is matched. The last two columns are an unknown letter and padding.
     """
-    width = min(len(automaton.symbols), _MAX_SYMBOLS) + 2
-    states, symbols, targets = automaton.edges.T
-    restart = np.full(width, 2 * width * automaton.states + 1, np.int32)
+    width = len(automaton.symbols) + 2
+    states, symbols, targets = automaton.edges.T.astype(np.int64)
+    restart = np.full(width, 2 * width * automaton.states + 1, np.int64)
     restart[symbols[states == 0]] = 2 * width * targets[states == 0] + 1
     restart[-1] -= 1
-    table = np.tile(restart, (automaton.states + 1, 1))
+    if len(automaton.symbols) > _MAX_DENSE_SYMBOLS:
+        offsets = width * states + symbols
+        order = np.argsort(offsets)
+        return _SparseTable(offsets[order], 2 * width * targets[order], restart)
+    table = np.tile(restart.astype(np.int32), (automaton.states + 1, 1))
     table[states, symbols] = 2 * width * targets
     return table
 
 
-def _count_phrases(stretches: np.ndarray, automaton: SuffixAutomaton, table: np.ndarray) -> np.ndarray:
+def _count_phrases(stretches: np.ndarray, automaton: SuffixAutomaton, table: _Table) -> np.ndarray:
     """The number of phrases in each column of code points, where 0 is padding."""
-    width = table.shape[1]
-    symbol_of = np.full(max(stretches.max(), *automaton.symbols) + 1, width - 2, np.uint8)
+    width = len(automaton.symbols) + 2
+    symbol_of = np.full(max(stretches.max(), *automaton.symbols) + 1, width - 2, np.min_scalar_type(width))
     symbol_of[list(automaton.symbols)], symbol_of[0] = list(automaton.symbols.values()), width - 1
-    entries = np.full(stretches.shape[1], table[-1, -1])
+    entries = np.full(stretches.shape[1], 2 * width * automaton.states)
     phrases = np.zeros(stretches.shape[1], np.int32)
     for codes in stretches:
         entries = table.take((entries >> 1) + symbol_of.take(codes))
@@ -199,7 +218,7 @@ def _count_phrases(stretches: np.ndarray, automaton: SuffixAutomaton, table: np.
     return phrases
 
 
-def _best_languages(texts: Sequence[str], automata: dict[str, SuffixAutomaton], tables: list[np.ndarray]) -> pa.Array:
+def _best_languages(texts: Sequence[str], automata: dict[str, SuffixAutomaton], tables: list[_Table]) -> pa.Array:
     names = np.full(len(texts), UNDETERMINED, object)
     scores, match_lengths = np.zeros((2, len(texts)))
     if automata:

@@ -34,6 +34,19 @@ def test_phrases_are_the_longest_matches(known, text):
     assert automaton.states <= 2 * automaton.length
 
 
+@pytest.mark.parametrize("size", [61, 62, 63, 300, 20_000])
+def test_the_letters_of_a_large_alphabet_stay_apart(size):
+    # Made-up text in Chinese characters.
+    random, letters = Random(size), [chr(0x4E00 + number) for number in range(size)]
+    known = "".join(letters + random.choices(letters, k=3 * size))
+    text = "".join(random.choices([*letters, "z"], k=400)) + known[40:140]
+    expected, phrase = 0, "?"
+    for letter in text:
+        expected, phrase = (expected, phrase + letter) if phrase + letter in known else (expected + 1, letter)
+    automaton, padded = suffix_automaton(known), np.array([[*map(ord, text), 0, 0]]).T
+    assert language._count_phrases(padded, automaton, language._parsing_table(automaton)) == [expected]
+
+
 def test_held_out_accuracy(spark, sample_dir):
     guessed = language_predictions(spark, sample_dir).join(read_documents(spark, sample_dir), "doc_id")
     held_out = guessed.where("held_out").select("lang", "lang_pred", "score").collect()
