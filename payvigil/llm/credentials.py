@@ -68,12 +68,13 @@ def find_secrets(docs: DataFrame, reach: int = DEFAULT_REACH) -> DataFrame:
     """Per row: `doc_id` and `spans`, each with `kind`, `start`, `end` and whether it is `linked` to another part.
 
     Positions count code points from 0, with the end exclusive. Spans are ordered by start and then as `DETECTORS`
-    are; those of one detector never overlap. Parts are linked if at most `reach` characters lie between them. A null,
-    empty or clean text has an empty list.
+    are; those of one detector never overlap. A span is a value alone; what leads up to it, such as `token=`, begins at
+    its `match_start`. Parts are linked if at most `reach` characters lie between them. A null, empty or clean text has
+    an empty list.
     """
-    span = F.struct("start", "detector", "end", "kind", "linked")
+    span = F.struct("start", "detector", "end", "kind", "linked", "match_start")
     found = _reported_parts(docs, reach).groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    fields = ("kind", "start", "end", "linked")
+    fields = ("kind", "start", "end", "linked", "match_start")
     spans = F.transform("spans", lambda own: F.struct(*(own[name].alias(name) for name in fields)))
     joined = docs.select(doc_id(), *identity()).join(found, IDENTITY, "left")
     return joined.select("doc_id", F.coalesce(spans, F.array()).alias("spans"))
@@ -109,7 +110,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = DEFAU
 
 
 def _matches(text: Column, number: int) -> Column:
-    """For each match of a detector: the length of its value, and how far it ends beyond the match before it."""
+    """For each match of a detector: its length, that of its value, and how far it ends beyond the match before it."""
     pattern = f"{DETECTORS[number].lead}({DETECTORS[number].value})"
     pieces = F.arrays_zip(
         F.split(text, pattern).alias("gap"),
@@ -122,6 +123,7 @@ def _matches(text: Column, number: int) -> Column:
             F.lit(number).alias("detector"),
             index.alias("index"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
+            F.length(piece["match"]).alias("match_length"),
             F.length(piece["value"]).alias("length"),
         )
 
@@ -146,11 +148,11 @@ def _candidates(docs: DataFrame) -> DataFrame:
         found.withColumn("end", F.sum("advance").over(Window.partitionBy(*IDENTITY, "detector").orderBy("index")))
         .where(F.col("length") >= setting("min_length"))
         .withColumns({name: setting(name) for name in ("kind", "role", "strong")})
-        .withColumn("start", F.col("end") - F.col("length"))
+        .withColumns({"start": F.col("end") - F.col("length"), "match_start": F.col("end") - F.col("match_length")})
         .withColumn("scope", F.count_if(F.col("role") == SCOPE_END).over(so_far))
         .withColumn("strong_to", F.max(F.when(F.col("strong"), F.col("end")).otherwise(0)).over(so_far))
         .where((F.col("role") != SCOPE_END) & (F.col("strong") | (F.col("end") > F.col("strong_to"))))
-        .select(*IDENTITY, "scope", "detector", "kind", "role", "strong", "start", "end")
+        .select(*IDENTITY, "scope", "detector", "kind", "role", "strong", "start", "end", "match_start")
     )
 
 

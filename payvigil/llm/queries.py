@@ -104,7 +104,16 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as kind:start:end, with the counts and a digest of the strong ones."""
+    """Each document's secrets as kind:start:end, with the counts and a digest of the strong ones.
+
+    A strong span is the whole match of its pattern, so an assignment starts at its name.
+    """
+
+    def widened(span: Column, place: Column) -> Column:
+        among_strong = F.array_position(F.lit(list(STRONG_KINDS)), span["kind"])
+        start = F.when(among_strong > 0, span["match_start"]).otherwise(span["start"])
+        rank = F.when(among_strong > 0, among_strong).otherwise(len(STRONG_KINDS) + 1 + place)
+        return F.struct(start.alias("start"), rank.alias("rank"), span["kind"].alias("kind"), span["end"].alias("end"))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -112,7 +121,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda own: F.concat_ws(":", own.kind, own.start, own.end)), ",")
 
-    return find_secrets(read_documents(spark, data_dir)).select(
+    found = find_secrets(read_documents(spark, data_dir))
+    return found.withColumn("spans", F.sort_array(F.transform("spans", widened))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in STRONG_KINDS),
         F.sha2(listed(of_kinds(*STRONG_KINDS)), 256).alias("base_sha256"),
