@@ -10,6 +10,7 @@ import pytest
 
 from payvigil.functions.constants import constant_table
 from payvigil.operators.parallel import run_parallel
+from payvigil.sources.buckets import in_buckets_of, sorted_by_bucket
 from payvigil.sources.scratch import materialize, scratch_folder, scratch_scope
 from payvigil.sources.sizes import row_count
 from payvigil.sources.stored import StoredTable
@@ -64,6 +65,13 @@ def test_thirty_small_batches_neither_rewrite_nor_read_a_large_table(spark, tmp_
     assert 0 < rows_scanned(spark, reopened().read(within=spark.range(77, 78).toDF("key"))) < 300_000 / 20
 
 
+def test_a_lookup_of_many_keys_tests_each_row_against_one_range(spark):
+    wanted = spark.range(20_000).toDF("key")
+    nearby = in_buckets_of(wanted, "key")
+    assert str(nearby).count(">=") == 1
+    assert sorted_by_bucket(wanted, "key").where(nearby).count() == 20_000
+
+
 def test_a_commit_is_applied_once(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     for commit, key in [("a", 1), ("b", 2), ("a", 3)]:
