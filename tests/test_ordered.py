@@ -23,7 +23,7 @@ from payvigil.operators.ordered import (
 )
 from payvigil.operators.quantiles import quantile_sql, rank_tally
 from payvigil.operators.search import with_count_below
-from payvigil.operators.skew import MAX_BROADCAST_ROWS_SETTING, fits_broadcast, salted_join
+from payvigil.operators.skew import MAX_BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING, fits_broadcast, salted_join
 from payvigil.sources.scratch import materialize
 from tests.support import assert_same_rows, by_key, settings
 
@@ -153,3 +153,21 @@ def test_the_search_equals_bisection(spark, size):
     marks = sorted(Random(size).choices(range(100), k=size))
     found = with_count_below(spark.range(-1, 102), "below", F.col("id"), marks, "long").collect()
     assert found == [(value, bisect_left(marks, value)) for value in range(-1, 102)]
+
+
+@pytest.mark.parametrize("size", [6000, 12_000])
+def test_more_rows_make_more_tasks_rather_than_larger_ones(spark, size):
+    rows = spark.range(size).selectExpr("id", "id div 2 AS key")
+    with settings(spark, {ROWS_PER_TASK_SETTING: "100"}):
+        placed = OrderedGroups(rows, ["key"], ["id"]).accumulate({"place": count_before()})
+    tasks = placed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("every(place = id % 2)")).collect()
+    assert all(held < 200 and right for _, held, right in tasks)
+
+
+def test_slices_of_a_hot_group_carry_over_between_bounded_tasks(spark, as_if_huge):
+    rows = spark.range(SIZE).selectExpr("id", "id % 2 AS key")
+    with settings(spark, {ROWS_PER_TASK_SETTING: "200"}):
+        placed = OrderedGroups(rows, ["key"], ["id"]).accumulate({"place": count_before()})
+        linked = OrderedGroups(rows, ["key"], ["id"], {"prev": "id"}).accumulate({"place": count_before()})
+    assert_same_rows(placed, rows.selectExpr("*", "id div 2 AS place"))
+    assert_same_rows(linked, rows.selectExpr("*", "if(id < 2, NULL, id - 2) AS prev", "id div 2 AS place"))
