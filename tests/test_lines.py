@@ -15,6 +15,7 @@ from payvigil.cli import main
 from payvigil.jobs.ingest import import_report
 from payvigil.plans.loading import load_attempt_files, load_user_files
 from payvigil.sources.lines import ATTEMPT_LAYOUT, MISSING_TOKENS, USER_LAYOUT, parse_delivery, read_line_files
+from payvigil.sources.scratch import materialize
 from payvigil.sources.stored import StoredTable
 from payvigil.sources.tables import read_table
 from tests.support import assert_same_rows, by_key, frame, settings, write_csv_files
@@ -91,6 +92,24 @@ def test_a_folder_of_files_is_numbered_in_file_order(spark, tiny_dir, tmp_path,
     assert [(row.line_id, row.line) for row in lines] == records
 
 
+def test_lines_are_numbered_across_blocks_from_one_stored_copy(spark, tmp_path, monkeypatch):
+    for name in ("a", "b"):
+        (tmp_path / f"test_users_{name}.csv").write_text("".join(f"{name}{number}\n" for number in range(1, 2001)))
+    sizes = []
+
+    def noting(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("payvigil.sources.lines.materialize", noting)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}):
+        lines = read_line_files(spark, str(tmp_path), USER_LAYOUT).lines
+    expected = [(before + no, no, f"{name}{no}") for before, name in ((0, "a"), (2000, "b")) for no in range(1, 2001)]
+    assert sorted(lines.select("line_id", "line_no", "line").collect()) == expected
+    assert sizes.count(4000) == 1
+
+
 def test_tables_survive_a_trip_through_csv_files(spark, tiny_dir, tmp_path):
     write_csv_files(tiny_dir, tmp_path)
     users = read_table(spark, tiny_dir, "users").replace("", None)
