@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -13,9 +14,11 @@ from payvigil.features.catalog import CATALOG, complete_features, user_features
 from payvigil.features.matrix import NEWER_BLOCKS, NEWER_FEATURES, feature_matrix, feature_names
 from payvigil.operators.categories import encode_with_rates, out_of_fold_rates
 from payvigil.operators.folds import assign_folds
+from payvigil.operators.skew import ROWS_PER_TASK_SETTING
 from payvigil.plans import behaviour, population, sql
+from payvigil.sources.scratch import materialize
 from payvigil.sources.tables import read_table
-from tests.support import assert_same_rows, at, by_key, frame, run_sql
+from tests.support import assert_same_rows, at, by_key, frame, run_sql, settings
 
 STORY = [
     (0, "fail", "card_init", "A", 1.0, "antifraud"),
@@ -111,6 +114,26 @@ def test_the_matrix_holds_every_family_unchanged(spark, awkward_dir, as_if_huge)
     assert covered == Counter(names)
 
 
+def test_many_attempts_are_rolled_up_in_more_tasks_and_in_short_stages(spark, monkeypatch):
+    users = frame(spark, "users", [{"id_user": user} for user in range(10)])
+    rows = [{"tx_id": n, "id_user": n % 9, "timestamp_tr": at(n * n), "card_mask_hash": f"{n % 4}"} for n in range(60)]
+    attempts, plans = frame(spark, "attempts", rows), []
+    in_one_stage = feature_matrix(users, attempts).toArrow()
+
+    def noting(table):
+        if "tx_count" in table.columns:
+            plans.append(table._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(table)
+
+    monkeypatch.setattr("payvigil.features.matrix.materialize", noting)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 2)
+    with settings(spark, {ROWS_PER_TASK_SETTING: "10"}):
+        assert_same_rows(feature_matrix(users, attempts), in_one_stage)
+    (plan,) = plans
+    assert set(re.findall(r"Exchange hashpartitioning\(id_user#\w+, (\d+)\)", plan)) == {"6"}
+    assert len(re.findall(r"- Aggregate \[", plan)) == 1
+
+
 def test_the_newer_blocks(case_rows):
     assert [len(block) for block in NEWER_BLOCKS.values()] == [6, 6, 4, 2, 8, 5, 2, 1]
     assert len(set(NEWER_FEATURES) & case_rows["no attempts"].keys()) == 34
