@@ -43,15 +43,17 @@ class ToxicityStore:
         if self.features.exists():
             return
         with scratch_scope(self.spark):
-            used = self.values.append_unseen(attempts.select("id_user", *(own.key for own in self.sharing)), INITIAL)
-            history = History(users, used)
+            keys = [store.key for store in self.sharing]
+            used = self.values.append_unseen(attempts.select("id_user", *keys), INITIAL)
+            labelled = materialize(salted_join(used, users.select("id_user", "is_fraud"), ["id_user"], spread_by=keys))
             run_parallel(
                 self.spark,
                 lambda: self.user_store.initialise(users),
-                lambda: map_parallel(self.spark, lambda store: store.add_attempts(history, INITIAL), self.sharing),
+                lambda: map_parallel(self.spark, lambda store: store.initialise(labelled, INITIAL), self.sharing),
             )
             counts = {store.grain: store.counts.read() for store in self.sharing}
-            self.features.upsert(_toxicity(users, used, counts), INITIAL)
+            links = {store.grain: store.links.read() for store in self.sharing}
+            self.features.upsert(_toxicity(users, used, counts, links), INITIAL)
 
     def apply(self, lines: DataFrame) -> DataFrame:
         """Merge a delivery. Returns each user's row with their earlier maxima, and whether it is `newly_exposed`."""
@@ -81,6 +83,6 @@ class ToxicityStore:
         self.features.upsert(_toxicity(users, used, counts), commit)
 
 
-def _toxicity(users: DataFrame, used: DataFrame, counts: dict) -> DataFrame:
-    history = History(users, used, Population(prior=0.0, statistics=counts))
+def _toxicity(users: DataFrame, used: DataFrame, counts: dict, links: dict | None = None) -> DataFrame:
+    history = History(users, used, Population(prior=0.0, statistics=counts, links=links))
     return with_features(users, history, TOXICITY).select("id_user", "is_fraud", *TOXICITY)

@@ -78,6 +78,16 @@ def test_late_labels_survive_a_stop_and_a_repeat(spark, awkward_dir, tmp_path):
         assert_same_rows(propagated, run_sql("propagate_late_labels", awkward_dir))
 
 
+def test_the_first_toxicity_comes_from_the_stored_links_and_counts_missing_cards(spark, tmp_path, monkeypatch):
+    users = [{"id_user": user, "is_fraud": label} for user, label in {1: 1, 2: None, 3: 0}.items()]
+    used = [(1, "A"), (2, "A"), (2, "A"), (2, None), (2, None), (3, "A"), (3, None), (9, "A")]
+    attempts = [{"id_user": user, "card_mask_hash": card} for user, card in used]
+    monkeypatch.setattr("payvigil.features.attempts.History.usage", None)
+    store = ToxicityStore(spark, str(tmp_path))
+    store.initialise(frame(spark, "users", users), frame(spark, "attempts", attempts))
+    assert dict(store.features.read().select("id_user", "mean_card_toxicity").collect()) == {1: 0, 2: 0.25, 3: 1}
+
+
 def test_a_label_reaches_only_those_who_share_a_card_or_name_and_can_be_withdrawn(spark, tmp_path):
     used = {1: ("A", "ANN"), 2: ("A", None), 3: ("B", "ANN"), 4: ("B", "BOB")}
     attempts = [{"id_user": user, "card_mask_hash": card, "card_holder": name} for user, (card, name) in used.items()]
