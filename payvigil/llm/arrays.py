@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -47,6 +49,25 @@ def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator
             yield batch[portion]
 
 
+def release_memory() -> None:
+    """Hand the memory that Arrow and the C library have freed, but still hold, back to the operating system."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing_memory(results: Iterable) -> Iterator:
+    """The `results` of a task, with `release_memory` after each one is made and at the end.
+
+    Spark keeps its Python workers for later tasks, which would otherwise start from this task's peak.
+    """
+    for result in results:
+        release_memory()
+        yield result
+        del result
+    release_memory()
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The integers of each range, one range after another."""
     bounds = bounds_of(sizes)

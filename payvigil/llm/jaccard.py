@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -13,7 +14,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payvigil.llm.arrays import bounds_of, ngram_hashes, random_bits, scramble, split_words, text_portions
+from payvigil.llm.arrays import (
+    bounds_of,
+    ngram_hashes,
+    random_bits,
+    releasing_memory,
+    scramble,
+    split_words,
+    text_portions,
+)
 from payvigil.llm.banding import BLOCK_TEXTS, first_of_each_class, shared_counts, similarity_classes
 from payvigil.llm.columns import IDENTITY, whole_text
 
@@ -54,11 +63,14 @@ class JaccardJoin(NamedTuple):
         multipliers = random_bits(bands * rows, "minhash", self.seed).astype(np.uint32).reshape(bands, rows) | 1
         ngram = self.ngram
 
-        @F.arrow_udf("digest binary, bands array<long>")
-        def sketch(texts: pa.Array) -> pa.Array:
+        def sketch_batch(texts: pa.Array) -> pa.Array:
             parts = text_portions(texts, _BATCH_BYTES)
             return pa.concat_arrays([_sketch(texts[part], ngram, multipliers) for part in parts])
 
+        @F.arrow_udf("digest binary, bands array<long>")
+        def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return releasing_memory(map(sketch_batch, batches))
+
         verify = partial(_similar_enough, ngram=ngram, threshold=self.threshold)
         within_half = partial(verify, threshold=(1 + self.threshold) / 2) if count_links else None
         return similarity_classes(docs, sketch(whole_text()), verify, self.block_texts, within_half)

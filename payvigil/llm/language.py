@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payvigil.llm.arrays import SPACE, bounds_of, ranges, text_portions
+from payvigil.llm.arrays import SPACE, bounds_of, ranges, releasing_memory, text_portions
 from payvigil.llm.columns import doc_id, whole_text
 
 UNDETERMINED = "und"
@@ -93,14 +93,17 @@ class LanguageModel(NamedTuple):
     def _guess(self, docs: DataFrame) -> Column:
         shared = docs.sparkSession.sparkContext.broadcast({name: tuple(own) for name, own in self.automata.items()})
 
-        @F.arrow_udf("lang_pred string, score double, match_length double")
-        def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def guess_each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             automata = {name: SuffixAutomaton(*fields) for name, fields in shared.value.items()}
             tables = [_parsing_table(automaton) for automaton in automata.values()]
             for texts in batches:
                 parts = text_portions(texts, _BATCH_BYTES)
                 yield pa.concat_arrays([_best_languages(texts[part].to_pylist(), automata, tables) for part in parts])
 
+        @F.arrow_udf("lang_pred string, score double, match_length double")
+        def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return releasing_memory(guess_each(batches))
+
         return guess(whole_text())
 
 

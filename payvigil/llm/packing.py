@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from payvigil.functions.constants import constant_array, constant_table
-from payvigil.llm.arrays import cut_bytes, flat_bytes, ranges, small_batches
+from payvigil.llm.arrays import cut_bytes, flat_bytes, ranges, releasing_memory, small_batches
 from payvigil.llm.columns import doc_id, whole_text
 from payvigil.llm.packing_plan import Slot, plan_slots
 from payvigil.llm.tokens import BatchEncoder
@@ -120,7 +120,8 @@ def _tokenized_pieces(docs: DataFrame, definition: str, end_id: int, longest: in
             )
 
     texts = docs.select(doc_id(), whole_text().alias("text"))
-    return texts.mapInArrow(tokenize, "doc_id long, start long, length long, doc_tokens long, packed binary")
+    schema = "doc_id long, start long, length long, doc_tokens long, packed binary"
+    return texts.mapInArrow(lambda batches: releasing_memory(tokenize(batches)), schema)
 
 
 def _draw(pieces: DataFrame) -> Column:

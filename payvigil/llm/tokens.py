@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from payvigil.llm.arrays import SPACE, bounds_of, cut_bytes, flat_bytes
+from payvigil.llm.arrays import SPACE, bounds_of, cut_bytes, flat_bytes, release_memory
 
 # The pattern by which the byte-level pre-tokenizer splits a text.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,6 +50,8 @@ class BatchEncoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
+        del is_cut
+        release_memory()
         distinct = words.dictionary.cast(pa.large_string())
         calls = range(0, max(len(distinct), 1), _WORDS_PER_CALL)
         spellings = pa.concat_arrays([self._encode_words(distinct[at : at + _WORDS_PER_CALL]) for at in calls])
