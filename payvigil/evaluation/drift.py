@@ -2,41 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payvigil.functions.constants import constant_array, constant_table
+from payvigil.operators.frames import quoted
 from payvigil.operators.parallel import map_parallel
 from payvigil.sources.scratch import materialize, scratch_scope
 
-# A split's share at or below any value is known to 1 / QUANTILES + 1 / SKETCH_ACCURACY, so a distance to 0.004.
+# A split's share at or below any value is known to 0.5 / QUANTILES + 1 / SKETCH_ACCURACY + 1 / THINNING_ACCURACY, so a
+# distance to 0.004.
 QUANTILES = 1000
 SKETCH_ACCURACY = 1000
+THINNING_ACCURACY = 2000
 DECIMALS = 6
 
 _SPLITS = ("train", "test")
 _FEATURES_PER_PASS = 35
+_ROWS_PER_BLOCK = 200_000
+
+# Spark stops compiling an aggregation at 100 fields, and the moments of a feature take six.
+_MOMENTS_PER_PASS = 12
 
 
 def feature_drift(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: its mean and deviation in the train and the test `split`, and their Kolmogorov-Smirnov distance.
 
-    Each task sends one mergeable quantile sketch per feature and split, so no row is shuffled or sorted. Values count
-    as equal if they agree to `DECIMALS` places. A measure is null where a split has too few users for it.
+    Each task sends one mergeable quantile sketch per feature and split, so no row is shuffled. Values count as equal
+    if they agree to `DECIMALS` places. A measure is null where a split has too few users for it.
     """
     levels = constant_array([(step + 0.5) / QUANTILES for step in range(QUANTILES)], "double")
 
     def compare(names: Sequence[str]) -> list[dict]:
-        summaries = (
-            F.struct(F.avg(name), F.stddev_samp(name), F.percentile_approx(name, levels, SKETCH_ACCURACY)).alias(name)
-            for name in names
-        )
-        splits = {row.split: row for row in stored.groupBy("split").agg(F.count("*").alias("n"), *summaries).collect()}
-        return [_describe(name, splits) for name in names]
+        moments, values = _moments(stored, names), stored.select("split", *names)
+        filled = {split: min(own[name].filled for name in names) for split, own in moments.items()}
+        blocks = values.rdd.getNumPartitions() + sum(own["n"] for own in moments.values()) // _ROWS_PER_BLOCK
+        # In each block, a rank and the number of values are both off by at most half a step.
+        steps = {split: max(1, count // (blocks * THINNING_ACCURACY)) for split, count in filled.items()}
+        sketches = (F.percentile_approx(name, levels, SKETCH_ACCURACY).alias(name) for name in names)
+        quantiles = {row.split: row for row in _thinned(values, steps).groupBy("split").agg(*sketches).collect()}
+        return [_describe(name, moments, quantiles) for name in names]
 
     with scratch_scope(matrix.sparkSession):
         stored = materialize(matrix.where(F.col("split").isin(*_SPLITS)))
@@ -49,12 +60,51 @@ def feature_drift(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def _describe(feature: str, splits: dict) -> dict:
+def _moments(rows: DataFrame, names: Sequence[str]) -> dict[str, dict]:
+    """Per split: its size `n` and, for each of `names`, the mean, the deviation and the number of `filled` values."""
+    splits = {}
+    for some in batched(names, _MOMENTS_PER_PASS):
+        own = (F.struct(F.avg(name), F.stddev_samp(name), F.count(name).alias("filled")).alias(name) for name in some)
+        for row in rows.groupBy("split").agg(F.count("*").alias("n"), *own).collect():
+            splits.setdefault(row.split, {}).update(row.asDict())
+    return splits
+
+
+def _thinned(values: DataFrame, steps: Mapping[str, int]) -> DataFrame:
+    """Each feature sorted on its own within blocks of rows, with the middle value of every run of its split's step.
+
+    That has the same quantiles, and sorting a block costs far less than feeding a sketch with it value by value.
+    """
+    if all(step == 1 for step in steps.values()):
+        return values
+    names, block_rows = values.drop("split").columns, _ROWS_PER_BLOCK
+
+    def middles(column: pa.ChunkedArray, step: int) -> pa.Array:
+        # Nulls become NaN, which sorts last.
+        places = np.arange(step // 2, len(column), step)
+        return pa.array(np.sort(column.to_numpy())[places], mask=places >= len(column) - column.null_count)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            parts = [first]
+            while sum(map(len, parts)) < block_rows and (batch := next(batches, None)) is not None:
+                parts.append(batch)
+            block = pa.Table.from_batches(parts)
+            for split, step in steps.items():
+                own = block.filter(pc.equal(block["split"], split))
+                kept = [middles(own[name], step) for name in names]
+                yield pa.record_batch([own["split"][: len(kept[0])].combine_chunks(), *kept], ["split", *names])
+
+    doubles = values.selectExpr("split", *(f"double({name}) AS {name}" for name in quoted(names)))
+    return doubles.mapInArrow(thin, doubles.schema)
+
+
+def _describe(feature: str, moments: dict, sketched: dict) -> dict:
     described, quantiles = {"feature": feature, "n_train": 0, "n_test": 0}, []
-    for split, row in splits.items():
-        mean, deviation, own = row[feature]
-        described |= {f"n_{split}": row.n, f"{split}_mean": mean, f"{split}_std": deviation}
-        quantiles.append([round(value, DECIMALS) for value in own])
+    for split, own in moments.items():
+        mean, deviation, _ = own[feature]
+        described |= {f"n_{split}": own["n"], f"{split}_mean": mean, f"{split}_std": deviation}
+        quantiles.append([round(value, DECIMALS) for value in sketched[split][feature]])
     if len(quantiles) == len(_SPLITS):
         one, other = (np.searchsorted(own, np.ravel(quantiles), side="right") for own in quantiles)
         described["ks_distance"] = float(np.abs(one - other).max() / QUANTILES)

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from payvigil.evaluation import drift
 from payvigil.evaluation.drift import feature_drift
 from payvigil.plans import behaviour
 from tests.support import by_key
@@ -35,6 +36,30 @@ def test_shifts_ties_and_rounding_noise(spark):
     assert report["noise"]["ks_distance"] == 0
 
 
+def test_large_splits_reach_the_sketches_as_few_values_with_the_same_quantiles(spark, monkeypatch):
+    thinned, counts = drift._thinned, []
+
+    def noting(values, steps):
+        kept = thinned(values, steps)
+        counts.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(drift, "_thinned", noting)
+    rows = spark.range(500_000, numPartitions=2).selectExpr(
+        "if(id % 3 = 0 AND id > 250000, 'test', 'train') AS split",
+        "id AS rising",
+        "double(id % 3) AS periodic",
+        "exp(3 * randn(1)) AS heavy_tail",
+        "if(id % 5 = 0, NULL, randn(2) + id % 3) AS gaps",
+    )
+    report, exact = by_key(feature_drift(rows, rows.columns[1:]), "feature"), rows.toPandas()
+    filled = exact.dropna()
+    gaps = report.pop("gaps") | {f"n_{split}": size for split, size in filled["split"].value_counts().items()}
+    assert_close_to_exact(report, exact)
+    assert_close_to_exact({"gaps": gaps}, filled)
+    assert counts[0] < len(exact) / 10
+
+
 def test_the_whole_matrix(spark, tiny_dir):
     report = by_key(behaviour.feature_drift_report(spark, tiny_dir), "feature")
     assert len(report) == 276
