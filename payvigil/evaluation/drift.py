@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from payvigil.functions.constants import constant_array, constant_table
 from payvigil.operators.frames import quoted
 from payvigil.operators.parallel import map_parallel
-from payvigil.sources.scratch import materialize, scratch_scope
+from payvigil.operators.skew import is_large
+from payvigil.sources.scratch import materialize, materialize_wide, scratch_scope
 
 # A split's share at or below any value is known to 0.5 / QUANTILES + 1 / SKETCH_ACCURACY + 1 / THINNING_ACCURACY, so a
 # distance to 0.004.
@@ -49,8 +50,9 @@ def feature_drift(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
         quantiles = {row.split: row for row in _thinned(values, steps).groupBy("split").agg(*sketches).collect()}
         return [_describe(name, moments, quantiles) for name in names]
 
+    store = materialize_wide if is_large(matrix) else materialize
     with scratch_scope(matrix.sparkSession):
-        stored = materialize(matrix.where(F.col("split").isin(*_SPLITS)))
+        stored = store(matrix.where(F.col("split").isin(*_SPLITS)))
         passes = map_parallel(matrix.sparkSession, compare, batched(features, _FEATURES_PER_PASS))
     return constant_table(
         matrix.sparkSession,

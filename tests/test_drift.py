@@ -8,8 +8,9 @@ import pytest
 
 from payvigil.evaluation import drift
 from payvigil.evaluation.drift import feature_drift
+from payvigil.operators.skew import MIN_HOT_ROWS_SETTING
 from payvigil.plans import behaviour
-from tests.support import by_key
+from tests.support import by_key, settings
 
 
 def assert_close_to_exact(report: dict, rows: pd.DataFrame) -> None:
@@ -60,6 +61,20 @@ def test_large_splits_reach_the_sketches_as_few_values_with_the_same_quantiles(s
     assert counts[0] < len(exact) / 10
 
 
+def test_a_large_matrix_is_copied_a_column_at_a_time(spark, monkeypatch):
+    thinned, read = drift._thinned, []
+
+    def noting(values, steps):
+        read.extend(values.inputFiles())
+        return thinned(values, steps)
+
+    monkeypatch.setattr(drift, "_thinned", noting)
+    rows = spark.range(90).selectExpr("if(id % 3 = 0, 'test', 'train') AS split", "id % 6 / 7 AS share")
+    with settings(spark, {MIN_HOT_ROWS_SETTING: "8"}):
+        assert_close_to_exact(by_key(feature_drift(rows, ["share"]), "feature"), rows.toPandas())
+    assert read and all(path.endswith(".orc") for path in read)
+
+
 def test_the_whole_matrix(spark, tiny_dir):
     report = by_key(behaviour.feature_drift_report(spark, tiny_dir), "feature")
     assert len(report) == 276

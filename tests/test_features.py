@@ -14,7 +14,7 @@ from payvigil.features.catalog import CATALOG, complete_features, user_features
 from payvigil.features.matrix import NEWER_BLOCKS, NEWER_FEATURES, feature_matrix, feature_names
 from payvigil.operators.categories import encode_with_rates, out_of_fold_rates
 from payvigil.operators.folds import assign_folds
-from payvigil.operators.skew import ROWS_PER_TASK_SETTING
+from payvigil.operators.skew import MIN_HOT_ROWS_SETTING, ROWS_PER_TASK_SETTING
 from payvigil.plans import behaviour, population, sql
 from payvigil.sources.scratch import materialize
 from payvigil.sources.tables import read_table
@@ -134,6 +134,15 @@ def test_many_attempts_are_rolled_up_in_more_tasks_and_in_short_stages(spark, mo
     assert len(re.findall(r"- Aggregate \[", plan)) == 1
 
 
+def test_the_features_of_many_users_are_stored_a_column_at_a_time(spark):
+    users = frame(spark, "users", [{"id_user": user} for user in range(20)])
+    attempts = frame(spark, "attempts", [{"tx_id": n, "id_user": n, "amount": n / 7} for n in range(10)])
+    with settings(spark, {MIN_HOT_ROWS_SETTING: "8"}):
+        matrix = feature_matrix(users, attempts)
+    assert {path.rpartition(".")[2] for path in matrix.inputFiles()} == {"orc"}
+    assert dict(matrix.select("id_user", "amt_sum").collect()) == {n: n / 7 if n < 10 else 0 for n in range(20)}
+
+
 def test_the_newer_blocks(case_rows):
     assert [len(block) for block in NEWER_BLOCKS.values()] == [6, 6, 4, 2, 8, 5, 2, 1]
     assert len(set(NEWER_FEATURES) & case_rows["no attempts"].keys()) == 34

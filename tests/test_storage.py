@@ -11,7 +11,7 @@ import pytest
 from payvigil.functions.constants import constant_table
 from payvigil.operators.parallel import run_parallel
 from payvigil.sources.buckets import in_buckets_of, sorted_by_bucket
-from payvigil.sources.scratch import materialize, scratch_folder, scratch_scope
+from payvigil.sources.scratch import materialize, materialize_wide, scratch_folder, scratch_scope
 from payvigil.sources.sizes import row_count
 from payvigil.sources.stored import StoredTable
 from tests.support import Stopped, settings, stopping_before_commit
@@ -133,3 +133,10 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(spark, "table")
+
+
+def test_a_wide_copy_keeps_extreme_and_missing_values(spark):
+    rows = [(0, 2**63 - 1, float("inf"), "Ї 😀"), (1, -(2**63), float("nan"), ""), (2, None, 5e-324, None)]
+    table = spark.createDataFrame(rows, "place int, whole long, fraction double, text string")
+    assert repr(sorted(map(tuple, materialize_wide(table).collect()))) == repr(rows)
+    assert materialize_wide(table.limit(0)).collect() == []
