@@ -6,6 +6,7 @@ from pathlib import Path
 from random import Random
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from payvigil.functions.constants import constant_table
@@ -140,3 +141,13 @@ def test_a_wide_copy_keeps_extreme_and_missing_values(spark):
     table = spark.createDataFrame(rows, "place int, whole long, fraction double, text string")
     assert repr(sorted(map(tuple, materialize_wide(table).collect()))) == repr(rows)
     assert materialize_wide(table.limit(0)).collect() == []
+
+
+def test_a_wide_table_keeps_only_small_dictionaries(spark, tmp_path):
+    flags = (f"double(id % 2) AS flag_{number}" for number in range(100))
+    table = StoredTable(spark, str(tmp_path))
+    stored = table.replace(spark.range(20_000, numPartitions=1).selectExpr("double(id % 4000) AS varied", *flags))
+    (path,) = Path(table.latest()).glob("*.parquet")
+    columns = pq.read_metadata(path).row_group(0)
+    assert [columns.column(place).has_dictionary_page for place in (0, 1)] == [False, True]
+    assert stored.select("varied").toArrow()["varied"].to_pylist() == list(range(4000)) * 5
